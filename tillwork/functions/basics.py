@@ -26,12 +26,3 @@ def most_frequent(value: Column, count: Column, tie_break: Column) -> Column:
     """
     rank = F.struct((-count).alias("rarity"), tie_break.alias("tie_break"))
     return F.min_by(value, F.when(value.isNotNull(), rank))
-
-
-def evaluated_once(expression: Column) -> Column:
-    """``expression`` as a top-level column that later filters reuse instead of recomputing.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    repeats a costly parse for every mention. A generator of exactly one row prevents that.
-    """
-    return F.explode(F.array(expression))

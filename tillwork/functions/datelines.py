@@ -5,8 +5,6 @@ layouts are regular expressions. Names match in any case, a space stands for any
 white space, and the weekday has to be a real name but needn't fit the date.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,69 +19,66 @@ MONTHS = (
 # Two-digit years from this one on lie in the 1900s, earlier ones in the 2000s (the POSIX rule).
 CENTURY_PIVOT = 69
 
-_MONTH_NAME = f"({'|'.join(MONTHS)})"
+_DAY = "(?<day>[0-9]{1,2})"
+_MONTH = "(?<month>[0-9]{1,2})"
+_MONTH_NAME = "(?<month>[a-z]++)"
+_YEAR = "(?<year>[0-9]{4})"
+_SHORT_YEAR = "(?<year>[0-9]{2})"
+
+# What follows the weekday and its comma in each layout.
+LAYOUTS = {
+    "month_first": f"{_MONTH_NAME} {_DAY}, {_YEAR}",
+    "dotted": rf"{_DAY}\.{_MONTH}\.{_SHORT_YEAR}",
+    "day_first": f"{_DAY} {_MONTH_NAME} {_YEAR}",
+}
 
 
-def _pattern(date_part: str) -> str:
-    spaced = f"(?:{'|'.join(WEEKDAYS)}), {date_part}".replace(" ", r"\p{IsWhite_Space}++")
+def _pattern(layout: str) -> str:
+    spaced = f"(?:{'|'.join(WEEKDAYS)}), {LAYOUTS[layout]}".replace(" ", r"\p{IsWhite_Space}++")
     return rf"(?i)\A{spaced}\z"
 
 
-_MONTH_FIRST = _pattern(_MONTH_NAME + " ([0-9]{1,2}), ([0-9]{4})")
-_DOTTED = _pattern(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})")
-_DAY_FIRST = _pattern("([0-9]{1,2}) " + _MONTH_NAME + " ([0-9]{4})")
-
-
-def _parts(text: Column, pattern: str) -> list[Column]:
-    return [F.regexp_extract(text, pattern, group) for group in (1, 2, 3)]
+def _reordered(text: Column, layout: str) -> Column:
+    """``year-month-day`` as printed, if ``text`` has the shape of ``layout``."""
+    pattern = _pattern(layout)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
 
 
 def _number_in(names: list[str], name: Column) -> Column:
-    return F.array_position(F.lit(names), F.lower(name))
+    return F.find_in_set(F.lower(name), F.lit(",".join(names)))
 
 
-def _date(year: Column, month: Column, day: Column) -> Column:
-    return parse_iso_date(F.concat_ws("-", year, month.cast("string"), day))
+def _date(reordered: Column) -> Column:
+    year, month, day = (F.get(F.split(reordered, "-"), place) for place in range(3))
+    century = F.when(F.length(year) == 4, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    by_name = _number_in(MONTHS, month).cast("string")
+    month_no = F.when(F.length(month) <= 2, month).otherwise(by_name)
+    return parse_iso_date(F.concat(century, year, F.lit("-"), month_no, F.lit("-"), day))
 
 
 def parse_month_first(text: Column) -> Column:
     """The date of a text like ``Tuesday, March 5, 1996``, else null."""
-    month, day, year = _parts(text, _MONTH_FIRST)
-    return F.when(text.rlike(_MONTH_FIRST), _date(year, _number_in(MONTHS, month), day))
+    return _date(_reordered(text, "month_first"))
 
 
 def parse_dotted(text: Column) -> Column:
     """The date of a text like ``Tuesday, 05.03.96`` (day, month, year), else null."""
-    day, month, year = _parts(text, _DOTTED)
-    century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
-    return F.when(text.rlike(_DOTTED), _date(F.concat(century, year), month, day))
+    return _date(_reordered(text, "dotted"))
 
 
 def parse_day_first(text: Column) -> Column:
     """The date of a text like ``Tuesday, 5 March 1996``, else null."""
-    day, month, year = _parts(text, _DAY_FIRST)
-    return F.when(text.rlike(_DAY_FIRST), _date(year, _number_in(MONTHS, month), day))
-
-
-LAYOUTS: dict[str, Callable[[Column], Column]] = {
-    "month_first": parse_month_first,
-    "dotted": parse_dotted,
-    "day_first": parse_day_first,
-}
+    return _date(_reordered(text, "day_first"))
 
 
 def parse_in_layout(text: Column, layout: Column) -> Column:
     """The date of ``text`` read in the named ``layout`` only; null if it doesn't fit."""
-    return F.coalesce(*(F.when(layout == name, parse(text)) for name, parse in LAYOUTS.items()))
+    return _date(F.coalesce(*(F.when(layout == name, _reordered(text, name)) for name in LAYOUTS)))
 
 
 def layout_of(text: Column) -> Column:
     """The name of the one layout whose shape ``text`` has, whether or not its date exists."""
-    return (
-        F.when(text.rlike(_MONTH_FIRST), "month_first")
-        .when(text.rlike(_DOTTED), "dotted")
-        .when(text.rlike(_DAY_FIRST), "day_first")
-    )
+    return F.coalesce(*(F.when(text.rlike(_pattern(name)), name) for name in LAYOUTS))
 
 
 def has_right_weekday(text: Column, day: Column) -> Column:

@@ -44,7 +44,8 @@ def plate_parts(text: Column) -> Column:
 
 def plate_message(parts: Column) -> Column:
     """The message for a result of ``plate_parts``."""
-    valid = F.format_string(VALID_MESSAGE, parts["number"], parts["region"])
+    before, between, after = map(F.lit, VALID_MESSAGE.split("%s"))
+    valid = F.concat(before, parts["number"], between, parts["region"], after)
     return F.when(parts.isNotNull(), valid).otherwise(INVALID_MESSAGE)
 
 

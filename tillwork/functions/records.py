@@ -22,7 +22,6 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
-_JSON_SPACE = " \t\r\n"
 
 
 def csv_fields(line: Column) -> Column:
@@ -60,14 +59,14 @@ def is_json_object(line: Column, fields: Column) -> Column:
 
     Ordinary lines are settled by string tests; only doubtful ones are parsed again.
     """
-    body = F.btrim(line, F.lit(_JSON_SPACE))
     # A variant refuses a nested object with a repeated key, which is still standard JSON.
     syntax_only = F.from_json(line, f"{_CORRUPT} string", _STANDARD_JSON)
     well_formed = fields[_CORRUPT].isNull() | syntax_only[_CORRUPT].isNull()
-    closes_once = F.octet_length(F.substring_index(body, "}", 1)) == F.octet_length(body) - 1
+    closes_once = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
+    is_plain = line.startswith("{") & closes_once
     # Trailing content breaks an enclosing array, lengthens it, or closes it before the added 0.
     stands_alone = _has_length(line, "]", 1) & _has_length(line, ",0]", 2)
-    return body.startswith("{") & body.endswith("}") & well_formed & (closes_once | stands_alone)
+    return well_formed & (is_plain | (line.rlike(r"\A[ \t\r\n]*\{") & stands_alone))
 
 
 def _has_length(line: Column, ending: str, length: int) -> Column:

@@ -9,6 +9,7 @@ from tillwork.operators.customers import (
     payment_tallies,
     profiles_from_tallies,
 )
+from tillwork.plans.scratch import cached
 from tillwork.sources.keyed_table import KeyedTable, require_in_step
 from tillwork.sources.lines import log_position
 
@@ -51,8 +52,9 @@ class ProfileStore:
         require_in_step(tag, self.tallies, self.profiles)
         if tag not in self.tallies.tags:
             # All tallies of a touched customer are written, so the change alone gives the profile.
-            touched = self.tallies.read().join(added, "customer_id", "left_semi")
-            self.tallies.upsert(combine_tallies(touched.unionByName(added)), tag)
+            with cached(added):
+                touched = self.tallies.read_matching(added, "customer_id")
+                self.tallies.upsert(combine_tallies(touched.unionByName(added)), tag)
         if tag not in self.profiles.tags:
             self.profiles.upsert(profiles_from_tallies(self.tallies.changes(tag)), tag)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.operators.customers import customer_profile
 from tillwork.operators.orders import dated_orders, undated_orders, with_period
 from tillwork.operators.revenue import REPORTS, chart_series
-from tillwork.plans.scratch import checkpoint
+from tillwork.plans.ordering import Ranking
 from tillwork.sources.folders import require_apart
 from tillwork.sources.lines import log_position, open_lines
 from tillwork.sources.order_export import decode_orders
@@ -49,11 +49,12 @@ def build_revenue_report(spark: SparkSession, export_folder: str, output_folder:
     """
     with _open_export(spark, export_folder, output_folder) as orders:
         write_table(undated_orders(orders), f"{output_folder}/undated")
-        series = checkpoint(chart_series(orders))
+        series = Ranking(chart_series(orders), ["label"], within=["report"])
     for report in REPORTS:
-        points = series.where(F.col("report") == report).select("label", "revenue")
-        write_table(points.orderBy("label"), f"{output_folder}/{report}")
-    return series
+        points = series.in_order().where(F.col("report") == report)
+        write_table(points.select("label", "revenue"), f"{output_folder}/{report}")
+    place = F.col("row_no").cast("int").alias("place")
+    return series.numbered().select("report", "label", place, "revenue")
 
 
 def store_completed_orders(shop_orders: DataFrame, output_folder: str) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import or_empty, total
+from tillwork.functions.basics import or_empty
 from tillwork.operators.funnel import find_buyers
-from tillwork.plans.joins import fits_broadcast
+from tillwork.plans.joins import broadcast_limit, measure_bytes
 from tillwork.plans.ordering import with_previous
 from tillwork.plans.scratch import checkpoint
 from tillwork.plans.shares import with_share
@@ -26,13 +26,16 @@ SOURCE_MARK = ">"
 
 MOVES_PER_CHECKPOINT = 5
 
+_AFTER_ALL_VISITS = 2**63 - 1
+
 
 def removal_effects(visits: DataFrame, purchases: DataFrame, max_moves: int = 30) -> DataFrame:
     """Per source: the chance of buying within ``max_moves``, with and without it, and the ratio."""
     moves = checkpoint(path_moves(visits, purchases))
     # Nothing leads back to the start, so the walk without it is the undisturbed one.
     removals = moves.select(F.col("origin").alias("removed")).distinct()
-    walk = _walk_in_tasks if fits_broadcast(moves) else _walk_by_joins
+    is_small = measure_bytes(moves) <= broadcast_limit(moves.sparkSession)
+    walk = _walk_in_tasks if is_small else _walk_by_joins
     chances = checkpoint(walk(removals, moves, max_moves))
     is_base = F.col("removed") == START
     base = chances.where(is_base).agg(F.max("chance")).scalar()
@@ -49,20 +52,27 @@ def removal_effects(visits: DataFrame, purchases: DataFrame, max_moves: int = 30
 
 def path_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """The ``chance`` of each observed move from ``origin`` to ``target``, over all paths."""
-    states = visits.where(F.col("user_id").isNotNull()).select(
+    visited = visits.where(F.col("user_id").isNotNull()).select(
         "user_id", "seq", F.concat(F.lit(SOURCE_MARK), or_empty(F.col("source"))).alias("target")
     )
-    arrivals = with_previous(states, "user_id", "seq", "target").select(
-        F.coalesce("previous", F.lit(START)).alias("origin"), "target"
+    bought = checkpoint(find_buyers(purchases).select("user_id")).withColumns(
+        {"seq": F.lit(_AFTER_ALL_VISITS), "target": F.lit(BOUGHT)}
+    )
+    arrivals = (
+        with_previous(visited.unionByName(bought), "user_id", "seq", "target")
+        .where(F.col("previous").isNotNull() | (F.col("target") != BOUGHT))
+        .groupBy(F.coalesce("previous", F.lit(START)).alias("origin"), "target")
+        .count()
     )
-    outcome = F.when(F.col("category").isNotNull(), BOUGHT).otherwise(LOST)
-    endings = (
-        states.groupBy("user_id")
-        .agg(F.max_by("target", "seq").alias("origin"))
-        .join(find_buyers(purchases), "user_id", "left")
-        .select("origin", outcome.alias("target"))
+    # Whoever enters a source and makes no move from it is lost: its arrivals less its departures.
+    origin, target, count, lost = F.col("origin"), F.col("target"), F.col("count"), F.lit(LOST)
+    entries = F.stack(F.lit(3), origin, target, count, target, lost, count, origin, lost, -count)
+    counts = (
+        arrivals.select(entries.alias("origin", "target", "count"))
+        .groupBy(origin, target)
+        .agg(F.sum(count).alias("count"))
+        .where((count > 0) & (origin != BOUGHT))
     )
-    counts = arrivals.unionByName(endings).groupBy("origin", "target").count()
     return with_share(counts, "count", within="origin", name="chance").drop("count")
 
 
@@ -110,7 +120,5 @@ def _walk_by_joins(removals: DataFrame, moves: DataFrame, max_moves: int) -> Dat
             .groupBy("removed", F.col("target").alias("origin"))
             .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
         )
-    bought = walks.where(F.col("origin") == BOUGHT)
-    return removals.join(bought, "removed", "left").groupBy("removed").agg(
-        total("mass").alias("chance")
-    )
+    bought = walks.where(F.col("origin") == BOUGHT).select("removed", F.col("mass").alias("chance"))
+    return removals.join(bought, "removed", "left").fillna(0.0)

@@ -26,15 +26,18 @@ def _logs() -> list[Column]:
     return [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in SPEND]
 
 
-def _distances(point: Column, centres: tuple[Point, ...]) -> Column:
+def _distances(centres: tuple[Point, ...]) -> Column:
+    """The squared distances of the column ``point`` from the centres."""
+
     def squared_distance(centre: Point) -> Column:
-        return sum((point[axis] - value) ** 2 for axis, value in enumerate(centre))
+        terms = [f"pow(point[{axis}] - {value:.17e}, 2)" for axis, value in enumerate(centre)]
+        return F.expr(" + ".join(terms))
 
     return F.array(*map(squared_distance, centres)).cast("array<double>")
 
 
-def _nearest(point: Column, centres: tuple[Point, ...]) -> Column:
-    distances = _distances(point, centres)
+def _nearest(centres: tuple[Point, ...]) -> Column:
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -52,7 +55,7 @@ class Segments:
     def assign(self, spend: DataFrame) -> DataFrame:
         """Add the ``segment`` to rows of ``customer_spend``, known customers or new ones."""
         placed = spend.withColumn("point", self.point())
-        return placed.withColumn("segment", _nearest(F.col("point"), self.centres)).drop("point")
+        return placed.withColumn("segment", _nearest(self.centres)).drop("point")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the scaling and the centres as a one-row table."""
@@ -71,7 +74,8 @@ def fit_segments(spend: DataFrame, count: int = 4) -> Segments:
     """Learn ``count`` segments from rows of ``customer_spend``. Each pass is one aggregate."""
     by_spend = Ranking(spend, ["total_spend", "customer_id"])
     spreads = [F.when(F.max(value) > F.min(value), F.stddev_pop(value)) for value in _logs()]
-    scales = tuple(1 / spread if spread else 0.0 for spread in by_spend.in_order().agg(*spreads).first())
+    measured = by_spend.in_order().agg(*spreads).first()
+    scales = tuple(1 / spread if spread else 0.0 for spread in measured)
     point = Segments(scales, ()).point().alias("point")
 
     cut = F.floor((F.col("row_no") - 1) * count / F.col("group_total"))
@@ -82,10 +86,10 @@ def fit_segments(spend: DataFrame, count: int = 4) -> Segments:
 
 def _refine(points: DataFrame, centres: tuple[Point, ...]) -> tuple[Point, ...]:
     """Move the centres to the means of their points until the segments have settled."""
-    point, earlier = F.col("point"), None
+    earlier = None
     for _ in range(MAX_PASSES):
-        was = None if earlier is None else _nearest(point, earlier)
-        means, moved = _means(points, _nearest(point, centres), was)
+        was = None if earlier is None else _nearest(earlier)
+        means, moved = _means(points, _nearest(centres), was)
         if earlier is not None and moved <= SETTLED_SHARE:
             return earlier
         outlier = _farthest(points, means) if len(means) < len(centres) else None
@@ -111,6 +115,6 @@ def _means(
 
 def _farthest(points: DataFrame, centres: tuple[Point, ...]) -> Point | None:
     """The point farthest from all centres, to restart an emptied segment; None if all coincide."""
-    gap = F.array_min(_distances(F.col("point"), centres))
+    gap = F.array_min(_distances(centres))
     found = points.where(gap > 1e-12).orderBy(gap.desc(), "point").first()
     return tuple(found.point) if found else None

@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import evaluated_once
+from tillwork.functions.basics import total
 from tillwork.functions.datelines import has_right_weekday, layout_of, parse_in_layout
 from tillwork.functions.dates import days_between
 from tillwork.plans.joins import Lookup
+from tillwork.plans.projection import with_computed
 
 
-def _with_issue_date(datelines: DataFrame) -> DataFrame:
-    issue_date = parse_in_layout(F.col("date_text"), F.col("layout"))
-    return datelines.withColumn("issue_date", evaluated_once(issue_date))
+def _with_issue_date(datelines: DataFrame, layout: str) -> DataFrame:
+    issue_date = parse_in_layout(F.col("date_text"), F.col(layout))
+    return with_computed(datelines, "issue_date", issue_date)
+
+
+def _layouts(newspapers: DataFrame) -> Lookup:
+    return Lookup(newspapers.select("source", "layout"), "source")
+
+
+def _distinct_texts(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
+    """Each listed paper's texts with their ``count``, so that an issue's text is parsed once."""
+    texts = datelines.groupBy("source", "date_text").count()
+    return _layouts(newspapers).join(texts, "inner", spread_by=["date_text"])
 
 
 def normalize_dates(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
@@ -19,14 +30,14 @@ def normalize_dates(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
 
     No row is dropped: an unlisted paper has neither, and a text that doesn't fit has no date.
     """
-    layouts = Lookup(newspapers.select("source", "layout"), "source")
-    return _with_issue_date(layouts.join(datelines, "left", spread_by=["dateline_id"]))
+    laid_out = _layouts(newspapers).join(datelines, "left", spread_by=["dateline_id"])
+    return _with_issue_date(laid_out, "layout")
 
 
-def normalize_any_layout(datelines: DataFrame) -> DataFrame:
-    """Add the ``layout`` that fits ``date_text`` and its ``issue_date``; nulls if none fits."""
-    dated = _with_issue_date(datelines.withColumn("layout", layout_of(F.col("date_text"))))
-    return dated.withColumn("layout", F.when(F.col("issue_date").isNotNull(), F.col("layout")))
+def normalize_any_layout(datelines: DataFrame, name: str = "layout") -> DataFrame:
+    """Add the ``issue_date`` of ``date_text`` and, as ``name``, the layout that fits; or nulls."""
+    dated = _with_issue_date(datelines.withColumn(name, layout_of(F.col("date_text"))), name)
+    return dated.withColumn(name, F.when(F.col("issue_date").isNotNull(), F.col(name)))
 
 
 def issue_gaps(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
@@ -36,7 +47,7 @@ def issue_gaps(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
     """
     next_issue = F.lead("issue_date").over(Window.partitionBy("source").orderBy("issue_date"))
     return (
-        normalize_dates(datelines, newspapers)
+        _with_issue_date(_distinct_texts(datelines, newspapers), "layout")
         .where(F.col("issue_date").isNotNull())
         .select("source", "issue_date")
         .distinct()
@@ -52,18 +63,17 @@ def issue_gaps(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
 
 def audit_dates(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
     """Per listed paper: texts that fit its layout, another or none, and wrong weekdays."""
-    text, day = F.col("date_text"), F.col("issue_date")
-    fits_another = day.isNull() & parse_in_layout(text, layout_of(text)).isNotNull()
+    parsed = F.col("fitted") == F.col("layout")
+    kinds = {
+        "dateline_count": F.lit(True),
+        "parsed": parsed,
+        "other_layout": ~parsed,
+        "unreadable": F.col("fitted").isNull(),
+        "wrong_weekday": parsed & ~has_right_weekday(F.col("date_text"), F.col("issue_date")),
+    }
     counts = (
-        normalize_dates(datelines, newspapers)
-        .where(F.col("layout").isNotNull())
+        normalize_any_layout(_distinct_texts(datelines, newspapers), "fitted")
         .groupBy("source")
-        .agg(
-            F.count("*").alias("dateline_count"),
-            F.count(day).alias("parsed"),
-            F.count_if(fits_another).alias("other_layout"),
-            (F.count("*") - F.count(day) - F.count_if(fits_another)).alias("unreadable"),
-            F.count_if(~has_right_weekday(text, day)).alias("wrong_weekday"),
-        )
+        .agg(*(total(F.when(kind, F.col("count"))).alias(name) for name, kind in kinds.items()))
     )
     return newspapers.select("source").join(counts, "source", "left").fillna(0)

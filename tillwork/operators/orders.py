@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from tillwork.functions.basics import evaluated_once, total
+from tillwork.functions.basics import total
 from tillwork.functions.dates import PERIOD_LABELS, parse_iso_date
+from tillwork.plans.projection import with_computed
 
 COMPLETED = "Completed"
 AMOUNTS = ("total_price", "addon_total")
@@ -38,8 +39,7 @@ def customer_orders(orders: DataFrame) -> DataFrame:
 
 def with_valid_day(orders: DataFrame) -> DataFrame:
     """The orders with a valid date, which is added as ``order_day``."""
-    dated = orders.withColumn("order_day", evaluated_once(order_day()))
-    return dated.where(F.col("order_day").isNotNull())
+    return with_computed(orders, "order_day", order_day()).where(F.col("order_day").isNotNull())
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from tillwork.operators.orders import (
     sums,
     with_period,
 )
-from tillwork.plans.ordering import Ranking
+from tillwork.plans.skew import spread
 
 MEASURES = ("order_count", "revenue", "addon_revenue")
 REPORTS = ("shipping_type", "product_type", "month", "quarter")
 
-_SUBTOTAL_LETTERS = {"quarter": "Q", "product_type": "P", "shipping_type": "S"}
+_SUBTOTAL_LETTERS = {"Q": "quarter", "P": "product_type", "S": "shipping_type"}
 
 
 def _month() -> Column:
@@ -49,7 +49,7 @@ def addon_revenue(orders: DataFrame, grain: str) -> DataFrame:
 
 
 def chart_series(orders: DataFrame) -> DataFrame:
-    """All four ``REPORTS`` from one pass, as ``report``, ``label``, ``place`` and ``revenue``.
+    """All four ``REPORTS`` from one pass, as ``report``, ``label`` and ``revenue``.
 
     Shipping and product types get the revenue from goods, months and quarters that from add-ons.
     """
@@ -67,15 +67,13 @@ def chart_series(orders: DataFrame) -> DataFrame:
         point("month", month_label(F.col("month")), "addon_revenue"),
         point("quarter", quarter_label(F.col("month")), "addon_revenue"),
     )
-    series = (
+    return (
         cells.agg(*revenue_measures())
         .select(F.inline(points))
         .where(F.col("label").isNotNull())
         .groupBy("report", "label")
         .agg(*sums("revenue"))
     )
-    ranked = Ranking(series, ["label"], within=["report"]).numbered()
-    return ranked.select("report", "label", F.col("row_no").cast("int").alias("place"), "revenue")
 
 
 def revenue_subtotals(orders: DataFrame) -> DataFrame:
@@ -84,32 +82,44 @@ def revenue_subtotals(orders: DataFrame) -> DataFrame:
     ``grouped_by`` spells the subset with the letters Q, P and S, or is ``total``; the other
     columns hold ``ALL``. An order with a null label is left out only where that label is used.
     """
-    in_subset = {name: F.grouping(name) == 0 for name in _SUBTOTAL_LETTERS}
-    letters = [F.when(in_subset[name], letter) for name, letter in _SUBTOTAL_LETTERS.items()]
-    cube = (
-        completed_orders(orders)
-        .withColumn("quarter", F.trunc(order_day(), "quarter"))
-        .cube(*_SUBTOTAL_LETTERS)
-        .agg(
-            F.concat_ws("", *letters).alias("letters"),
-            F.count_distinct("customer_id").alias("customers"),
-            *revenue_measures(),
-        )
+    labels = list(_SUBTOTAL_LETTERS.values())
+    completed = completed_orders(orders).withColumn("quarter", F.trunc(order_day(), "quarter"))
+    # Sums roll up from the finest cells. Distinct customers don't, but once a customer's cells
+    # are in one task, their eightfold expansion is deduplicated there and never shuffled.
+    amounts = _in_every_subset(completed.groupBy(*labels).agg(*revenue_measures()))
+    customer_cells = completed.dropna(subset="customer_id").select(*labels, "customer_id")
+    customers = (
+        _in_every_subset(spread(customer_cells.distinct(), "customer_id"))
+        .distinct()
+        .groupBy("grouped_by", *labels)
+        .agg(F.count("*").alias("customers"))
     )
 
     def shown(letter: str, label: Column) -> Column:
-        return F.when(F.col("letters").contains(letter), label).otherwise("ALL")
-
-    return cube.select(
-        F.when(F.col("letters") == "", "total").otherwise(F.col("letters")).alias("grouped_by"),
-        shown("Q", quarter_label(F.col("quarter"))).alias("quarter_label"),
-        shown("P", F.col("product_type")).alias("product_type"),
-        shown("S", F.col("shipping_type")).alias("shipping_type"),
-        "order_count",
-        "customers",
-        "revenue",
-        "addon_revenue",
-    ).dropna(subset=["quarter_label", "product_type", "shipping_type"])
+        return F.when(F.col("grouped_by").contains(letter), label).otherwise("ALL")
+
+    return (
+        amounts.unionByName(customers, allowMissingColumns=True)
+        .groupBy(
+            "grouped_by",
+            shown("Q", quarter_label(F.col("quarter"))).alias("quarter_label"),
+            shown("P", F.col("product_type")).alias("product_type"),
+            shown("S", F.col("shipping_type")).alias("shipping_type"),
+        )
+        .agg(*sums("order_count"), total("customers").alias("customers"), *sums(*MEASURES[1:]))
+        .dropna()
+    )
+
+
+def _in_every_subset(cells: DataFrame) -> DataFrame:
+    """Each row once per ``grouped_by``, with null for the labels outside that subset."""
+    subsets = ["total", "Q", "P", "S", "QP", "QS", "PS", "QPS"]
+    return cells.withColumn("grouped_by", F.explode(F.lit(subsets))).withColumns(
+        {
+            name: F.when(F.col("grouped_by").contains(letter), F.col(name))
+            for letter, name in _SUBTOTAL_LETTERS.items()
+        }
+    )
 
 
 def addon_attach_by_month(orders: DataFrame) -> DataFrame:

@@ -19,22 +19,22 @@ SKETCH_BITS = 14
 RANK_ACCURACY = 2000
 
 
-def _distinct_sketch(value: Column) -> Column:
-    return F.hll_sketch_agg(value, SKETCH_BITS)
+def _distinct_sketch(name: str) -> Column:
+    return F.hll_sketch_agg(name, SKETCH_BITS)
 
 
 def source_reach(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per source: the exact ``visit_count``, and estimates of distinct visitors and buyers."""
-    buyers = Lookup(find_buyers(purchases).select("user_id", F.lit(True).alias("buys")), "user_id")
-    # Sketches ignore the empty string, which is a user here, so they are fed hashes.
-    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    # Hashes make the join narrow, and sketches would ignore the empty id, which is a user here.
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")).alias("user")
+    buyers = Lookup(find_buyers(purchases).select(user, user.alias("buyer")), "user")
     return (
-        buyers.join(visits, "left", spread_by=["seq"])
+        buyers.join(visits.select("seq", user, "source"), "left", spread_by=["seq"])
         .groupBy(or_empty(F.col("source")).alias("source"))
         .agg(
             F.count("*").alias("visit_count"),
-            F.hll_sketch_estimate(_distinct_sketch(user)).alias("visitors"),
-            F.hll_sketch_estimate(_distinct_sketch(F.when(F.col("buys"), user))).alias("buyers"),
+            F.hll_sketch_estimate(_distinct_sketch("user")).alias("visitors"),
+            F.hll_sketch_estimate(_distinct_sketch("buyer")).alias("buyers"),
         )
     )
 
@@ -45,10 +45,7 @@ def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
         dated_orders(orders)
         .where(F.col("customer_id").isNotNull())
         .groupBy(F.trunc("order_day", "month").alias("month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            _distinct_sketch(F.col("customer_id")).alias("sketch"),
-        )
+        .agg(F.count("*").alias("order_count"), _distinct_sketch("customer_id").alias("sketch"))
     )
 
 

@@ -22,15 +22,6 @@ def visits_per_source(visits: DataFrame) -> DataFrame:
     )
 
 
-def funnel_counts(user_sources: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per source and category: the ``visit_count`` of buyers, and how many ``buyers`` they are."""
-    return (
-        user_sources.join(buyers, "user_id")
-        .groupBy("source", "category")
-        .agg(F.sum("visit_count").alias("visit_count"), F.count("*").alias("buyers"))
-    )
-
-
 def source_conversion(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per source: its visits and visitors, how many of each are in the funnel, and the rates."""
     bought = F.col("category").isNotNull()
@@ -54,7 +45,12 @@ def source_category_mix(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 
     Sources can be one-off links, so even one category's list may be too long for one task.
     """
-    counts = funnel_counts(visits_per_source(visits), find_buyers(purchases))
+    counts = (
+        visits_per_source(visits)
+        .join(find_buyers(purchases), "user_id")
+        .groupBy("category", "source")
+        .agg(F.sum("visit_count").alias("visit_count"), F.count("*").alias("buyers"))
+    )
     order = [F.desc("buyers"), F.desc("visit_count"), "source"]
     ranked = Ranking(counts, order, within=["category"]).numbered(total_of="visit_count")
     return ranked.select(

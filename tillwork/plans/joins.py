@@ -2,30 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillwork.functions.basics import total
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.skew import find_hot_keys
+from tillwork.plans.skew import find_hot_keys, shuffle_partitions
 
 BROADCAST_SETTING = "spark.tillwork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# What a broadcast hash table spends on each row and each field, apart from text.
+# What a hash table spends on each row and each field, apart from text.
 _ROW_BYTES = 40
 _FIELD_BYTES = 12
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are within ``spark.tillwork.broadcastBytes``."""
+def measure_bytes(rows: DataFrame) -> int:
+    """How much memory a hash table of all ``rows`` would take."""
     width = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, (NumericType, BooleanType, DateType)):
             width += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return rows.agg(total(width)).first()[0] <= limit
+    return rows.agg(total(width)).first()[0]
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast, from ``spark.tillwork.broadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 class Lookup:
@@ -39,7 +43,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self.key = key
         self.table = checkpoint(table)
-        self.is_small = fits_broadcast(self.table)
+        self.size = measure_bytes(self.table)
 
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Add the lookup's columns to ``rows``; ``how`` is ``inner`` or ``left``.
@@ -51,9 +55,13 @@ class Lookup:
             raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
         if rows.schema[self.key].dataType != self.table.schema[self.key].dataType:
             raise TypeError(f"{self.key} must have the same type on both sides to hash alike")
-        if self.is_small:
+        limit = broadcast_limit(rows.sparkSession)
+        if self.size <= limit:
             return rows.join(F.broadcast(self.table), self.key, how)
         lanes = find_hot_keys(rows, self.key).lanes()
         dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
         copied = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copied.hint("merge"), [self.key, "_lane"], how).drop("_lane")
+        # Hashing spares the large side its sort, but each task's part of the lookup has to fit.
+        fits_tasks = self.size <= limit * shuffle_partitions(rows.sparkSession)
+        strategy = "shuffle_hash" if fits_tasks else "merge"
+        return dealt.join(copied.hint(strategy), [self.key, "_lane"], how).drop("_lane")

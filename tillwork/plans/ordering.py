@@ -74,13 +74,13 @@ class Ranking:
 def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding row, null for its first row.
 
-    ``order`` is numeric and unique within a key; no column may be null. The history of a hot
+    ``order`` is numeric, ``value`` breaks its ties, and no column may be null. The history of a hot
     key is cut into stretches at quantiles of ``order``. Each stretch has its own window, and its
     first row takes the last value of the stretch before it.
     """
     hot = find_hot_keys(rows, key)
     if not hot.loads:
-        history = Window.partitionBy(key).orderBy(order)
+        history = Window.partitionBy(key).orderBy(order, value)
         return rows.withColumn("previous", F.lag(value).over(history))
 
     quantiles = [piece / hot.pieces for piece in range(1, hot.pieces)]
@@ -93,10 +93,10 @@ def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFram
     carried = (
         stretched.where(hot.is_hot())
         .groupBy(key, "_stretch")
-        .agg(F.max_by(value, order).alias("_last"))
+        .agg(F.max(F.struct(order, value))[value].alias("_last"))
         .select(key, "_stretch", F.lag("_last").over(stretches).alias("_carried"))
     )
-    within_stretch = F.lag(value).over(Window.partitionBy(key, "_stretch").orderBy(order))
+    within_stretch = F.lag(value).over(Window.partitionBy(key, "_stretch").orderBy(order, value))
     return (
         stretched.withColumn("_lagged", within_stretch)
         .join(carried, [key, "_stretch"], "left")

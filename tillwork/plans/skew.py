@@ -13,10 +13,14 @@ MAX_PIECES = 16_384
 BUCKETS_PER_PIECE = 32
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that this session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:

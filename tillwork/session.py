@@ -10,7 +10,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state grows with the number of users and reads, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

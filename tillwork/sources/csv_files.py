@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import evaluated_once
 from tillwork.functions.records import csv_fields
+from tillwork.plans.projection import with_computed
 from tillwork.sources.lines import after_first_line
 from tillwork.sources.rejects import OK
 
@@ -54,11 +54,8 @@ def split_records(lines: DataFrame, width: int) -> DataFrame:
         .when(count == 0, "blank")
         .otherwise("wrong_field_count")
     )
-    return (
-        after_first_line(lines)
-        .withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
-        .withColumn("status", status)
-    )
+    split = with_computed(after_first_line(lines), "fields", csv_fields(F.col("line")))
+    return split.withColumn("status", status)
 
 
 def split_under_header(lines: DataFrame) -> tuple[list[str], DataFrame]:

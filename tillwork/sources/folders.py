@@ -28,15 +28,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def require_apart(spark: SparkSession, output: str, *others: str) -> None:
-    """Refuse an ``output`` folder that holds, or lies in, a folder that must stay unchanged."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute address with its scheme, ending in a slash."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
-    def qualified(location: str) -> str:
-        file_system, path = _locate(spark, location)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
-    written = qualified(output)
-    for other in others:
-        kept = qualified(other)
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an ``output`` folder that holds, or lies in, an input that must stay unchanged."""
+    written = qualified(spark, output)
+    for location in inputs:
+        kept = qualified(spark, location)
         if kept.startswith(written) or written.startswith(kept):
-            raise ValueError(f"The output folder {output} overlaps {other}")
+            raise ValueError(f"The output folder {output} overlaps the input {location}")

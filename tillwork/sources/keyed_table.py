@@ -60,17 +60,24 @@ class KeyedTable:
         return [commit.tag for commit in _since(self._commits, _LOAD) if commit.kind == _UPSERT]
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those just before the upsert tagged ``before`` if there is one."""
+        """The current rows, or those just before the upsert tagged ``before`` if there is one.
+
+        While the upserts are small, the full copy is filtered by them without being shuffled.
+        """
         commits = self._commits[: self._place(before)] if before in self.tags else self._commits
-        if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        base, *upserts = _since(commits, _LOAD, _COPY)
-        rows = self._scan([base])
+        needed = _since(commits, _LOAD, _COPY)
+        rows, upserts = self._scan(needed[:1]), needed[1:]
         if upserts:
             changed = self._scan(upserts)
             same_key = [rows[key].eqNullSafe(changed[key]) for key in self._keys]
-            rows = rows.join(changed, same_key, "left_anti").unionByName(self._newest(upserts))
-        return rows.where(~F.col("_deleted")).select(*self._schema.names)
+            newest = self._newest(changed) if len(upserts) > 1 else changed
+            rows = rows.join(changed, same_key, "left_anti").unionByName(newest)
+        return self._live(rows)
+
+    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key``, one of the table's keys, occurs in ``wanted``."""
+        every_version = self._scan(_since(self._commits, _LOAD, _COPY))
+        return self._live(self._newest(every_version.join(wanted, key, "left_semi")))
 
     def changes(self, tag: str) -> DataFrame:
         """The rows that were given to the upsert ``tag``, with all their columns."""
@@ -104,16 +111,19 @@ class KeyedTable:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
+        if not commits:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(0).select(*nulls).limit(0)
         folders = [self._data(commit.name) for commit in commits]
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def _newest(self, upserts: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(upserts)
-        if len(upserts) == 1:
-            return rows
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
         return rows.groupBy(*self._keys).agg(newest).select("newest.*")
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(*self._schema.names)
+
     def _commit(
         self, rows: DataFrame, kind: str, tag: str = "", delete_if: Column | None = None
     ) -> None:

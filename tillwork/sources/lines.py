@@ -5,6 +5,7 @@ pass counts the lines of each split; the second adds those offsets to each line'
 split. The lines themselves are neither shuffled nor sorted.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import Lookup
+from tillwork.sources.folders import qualified
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
 # A long file may be stored in pieces, in folders that name the file and the piece's first line.
 _PIECE_PATH = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
@@ -33,7 +36,7 @@ def open_lines(spark: SparkSession, path: str, line_end: str | None = None) -> I
         spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     try:
         text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-        yield number_lines(with_origin(text))
+        yield number_lines(with_origin(text), path)
     finally:
         if unpinned:
             spark.conf.unset(_SPLIT_COUNT_SETTING)
@@ -48,8 +51,12 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of ``with_origin``, which must still be in the order they were read."""
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Number the lines of ``with_origin``, which must still be in the order they were read.
+
+    Files are named by their paths below ``folder``.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(scanned.sparkSession, folder))
     rows = scanned.withColumn("row_id", F.monotonically_increasing_id())
     split_id = F.xxhash64("path", "split_start").alias("split_id")
     file_so_far = Window.partitionBy("path").orderBy("split_start")
@@ -61,7 +68,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             split_id,
             "first_id",
             "length",
-            _file_name(F.col("path")).alias("file_name"),
+            _file_name(F.col("path"), root).alias("file_name"),
             (_first_line(F.col("path")) + lines_before).alias("first_line"),
         )
     )
@@ -74,10 +81,13 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return placed.select("file_name", line_no.otherwise(changed).alias("line_no"), "line")
 
 
-def _file_name(path: Column) -> Column:
-    of_piece = _unescape(_unescape(F.regexp_extract(path, _PIECE_PATH, 1)))
-    own = _unescape(F.substring_index(path, "/", -1))
-    return F.when(path.rlike(_PIECE_PATH), of_piece).otherwise(own)
+def _file_name(path: Column, root: str) -> Column:
+    plain = _unescape(F.regexp_replace(path, _SCHEME_AND_HOST, ""))
+    return (
+        F.when(plain.rlike(_PIECE_PATH), _unescape(F.regexp_extract(plain, _PIECE_PATH, 1)))
+        .when(plain.startswith(root), F.substr(plain, F.lit(len(root) + 1)))
+        .otherwise(F.substring_index(plain, "/", -1))
+    )
 
 
 def _first_line(path: Column) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import evaluated_once
 from tillwork.functions.records import is_json_object, is_json_string, json_fields
+from tillwork.plans.projection import with_computed
 from tillwork.sources.lines import after_first_line
 from tillwork.sources.rejects import OK, is_ok, line_if_rejected
 
@@ -22,23 +22,19 @@ def decode_purchases(lines: DataFrame) -> DataFrame:
     line, record = F.col("line"), F.col("record")
     user_id, category = record["user_id"], record["category"]
     well_typed = is_json_string(user_id) & (F.is_variant_null(category) | is_json_string(category))
+    no_object = F.when(line.rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed")
     status = (
-        F.when(F.btrim(line, F.lit(" \t")) == "", "blank")
-        .when(~is_json_object(line, record), "malformed")
+        F.when(~is_json_object(line, record), no_object)
         .when(user_id.isNull() | category.isNull(), "missing_key")
         .when(~well_typed, "wrong_type")
         .otherwise(OK)
     )
-    return (
-        after_first_line(lines)
-        .withColumn("record", json_fields(line, PURCHASE_SCHEMA))
-        .withColumn("status", evaluated_once(status))
-        .select(
-            "file_name",
-            "line_no",
-            "status",
-            F.when(is_ok(), user_id.cast("string")).alias("user_id"),
-            F.when(is_ok(), category.cast("string")).alias("category"),
-            line_if_rejected(),
-        )
+    parsed = after_first_line(lines).withColumn("record", json_fields(line, PURCHASE_SCHEMA))
+    return with_computed(parsed, "status", status).select(
+        "file_name",
+        "line_no",
+        "status",
+        F.when(is_ok(), user_id.cast("string")).alias("user_id"),
+        F.when(is_ok(), category.cast("string")).alias("category"),
+        line_if_rejected(),
     )

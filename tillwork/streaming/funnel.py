@@ -35,7 +35,7 @@ def stream_funnel(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_visit_funnel(
-            number_lines(batch),
+            number_lines(batch, watched_folder),
             buyers,
             f"{output_folder}/funnel/batch={batch_id}",
             f"{output_folder}/rejected/batch={batch_id}",

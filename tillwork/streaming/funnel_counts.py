@@ -6,13 +6,12 @@ null source their last purchase. For the users of a batch it then withdraws what
 the counts before and adds what they contribute now.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import or_empty
-from tillwork.operators.funnel import buyers_among
+from tillwork.functions.basics import is_present, or_empty
 from tillwork.operators.orders import sums
-from tillwork.operators.traffic import funnel_counts
+from tillwork.plans.scratch import cached
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
 from tillwork.streaming.runner import batch_tag, run, watch_table
@@ -20,7 +19,6 @@ from tillwork.streaming.runner import batch_tag, run, watch_table
 _ACTIVITY = "user_id string, source string, visit_count bigint, category string, seq bigint"
 _COUNTS = "source string, category string, visit_count bigint, buyers bigint"
 _PAIR = ["source", "category"]
-_MEASURES = ["visit_count", "buyers"]
 
 
 def stream_funnel_counts(
@@ -46,41 +44,58 @@ def stream_funnel_counts(
     events = visits.unionByName(purchases, allowMissingColumns=True).dropna(subset="user_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_events(batch, batch_tag(batch_id), activity, counts)
+        tag = batch_tag(batch_id)
+        if tag not in activity.tags:
+            _record_activity(batch, tag, activity)
+        if tag not in counts.tags:
+            _update_counts(activity.changes(tag), tag, counts)
 
     run(output_folder, interval, counts=events.writeStream.foreachBatch(apply))
     return counts.read()
 
 
-def _apply_events(events: DataFrame, tag: str, activity: KeyedTable, counts: KeyedTable) -> None:
-    earlier = activity.read(before=tag)
-    if tag not in activity.tags:
-        touched = earlier.join(events.select("user_id").distinct(), "user_id", "left_semi")
+def _record_activity(events: DataFrame, tag: str, activity: KeyedTable) -> None:
+    """Rewrite all activity rows of the batch's users, each with its values from before."""
+    summary = events.groupBy("user_id", "source", "category").agg(
+        *sums("visit_count"), F.max("seq").alias("seq")
+    )
+    with cached(summary):
+        stored = activity.read_matching(summary, "user_id").withColumns(
+            {"old_count": F.col("visit_count"), "old_category": F.col("category")}
+        )
         merged = (
-            touched.unionByName(events)
+            stored.unionByName(summary, allowMissingColumns=True)
             .groupBy("user_id", "source")
             .agg(
-                *sums("visit_count"),
+                *sums("visit_count", "old_count"),
                 F.max_by("category", "seq").alias("category"),
                 F.max("seq").alias("seq"),
+                F.max("old_category").alias("old_category"),
             )
         )
         activity.upsert(merged, tag)
-    if tag not in counts.tags:
-        after = activity.changes(tag)
-        before = earlier.join(after.select("user_id").distinct(), "user_id", "left_semi")
-        withdrawn = _contribution(before).withColumns({name: -F.col(name) for name in _MEASURES})
-        change = _contribution(after).unionByName(withdrawn).withColumn("touched", F.lit(True))
-        updated = (
-            change.unionByName(counts.read(), allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(*sums(*_MEASURES), F.bool_or("touched").alias("touched"))
-            .where("touched")
-            .drop("touched")
-        )
-        counts.upsert(updated, tag, delete_if=F.col("visit_count") == 0)
 
 
-def _contribution(activity: DataFrame) -> DataFrame:
-    visited = activity.where(F.col("source").isNotNull()).select("user_id", "source", "visit_count")
-    return funnel_counts(visited, buyers_among(activity).select("user_id", "category"))
+def _update_counts(changed: DataFrame, tag: str, counts: KeyedTable) -> None:
+    """Withdraw what the ``changed`` activity added to the counts and add what it does now."""
+
+    def entry(sign: int, category: str, visit_count: str) -> Column:
+        return F.struct(
+            F.col(category).alias("category"),
+            (sign * F.col(visit_count)).alias("visit_count"),
+            F.lit(sign).alias("buyers"),
+        )
+
+    is_purchase = F.col("source").isNull()
+    visited = changed.where(~is_purchase).select("user_id", "source", "visit_count", "old_count")
+    bought = changed.where(is_purchase).select("user_id", "category", "old_category")
+    entries = F.array(entry(-1, "old_category", "old_count"), entry(1, "category", "visit_count"))
+    updated = (
+        visited.join(bought, "user_id")
+        .select("source", F.inline(entries), F.lit(True).alias("touched"))
+        .where(is_present(F.col("category")) & F.col("visit_count").isNotNull())
+        .unionByName(counts.read(), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(*sums("visit_count", "buyers"), F.bool_or("touched").alias("touched"))
+    )
+    counts.upsert(updated.where("touched"), tag, delete_if=F.col("visit_count") == 0)
