@@ -16,6 +16,10 @@ MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN")
 # One RFC 4180 field: group 1 is the inside of a quoted field, group 2 a bare field.
 _CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
+# A JSON string, and what an array, object, boolean or number looks like when read as text.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_RENDERED_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.eE0-9]++)\z)'
+
 _CORRUPT = "_corrupt_record"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -47,32 +51,33 @@ def null_if_missing(field: Column, words: Sequence[str] = MISSING_WORDS) -> Colu
 def json_fields(line: Column, schema: str) -> Column:
     """A struct of ``schema`` from the top level of the JSON object that ``line`` starts with.
 
-    In a field of type variant, an absent key is SQL null and an explicit ``null`` is a variant
-    null. If a key comes twice its last value counts. Check the line with ``is_json_object``
-    before trusting the values.
+    If a key comes twice its last value counts. The checks below take this struct; they settle
+    ordinary lines from it and parse only doubtful lines again.
     """
     return F.from_json(line, f"{schema}, {_CORRUPT} string", _STANDARD_JSON)
 
 
 def is_json_object(line: Column, fields: Column) -> Column:
-    """Whether ``line`` is exactly one standard JSON object, given its ``json_fields``.
-
-    Ordinary lines are settled by string tests; only doubtful ones are parsed again.
-    """
-    # A variant refuses a nested object with a repeated key, which is still standard JSON.
-    syntax_only = F.from_json(line, f"{_CORRUPT} string", _STANDARD_JSON)
-    well_formed = fields[_CORRUPT].isNull() | syntax_only[_CORRUPT].isNull()
+    """Whether ``line`` is exactly one standard JSON object."""
     closes_once = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
     is_plain = line.startswith("{") & closes_once
     # Trailing content breaks an enclosing array, lengthens it, or closes it before the added 0.
     stands_alone = _has_length(line, "]", 1) & _has_length(line, ",0]", 2)
-    return well_formed & (is_plain | (line.rlike(r"\A[ \t\r\n]*\{") & stands_alone))
+    return fields[_CORRUPT].isNull() & (is_plain | (line.rlike(r"\A[ \t\r\n]*\{") & stands_alone))
 
 
 def _has_length(line: Column, ending: str, length: int) -> Column:
     return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending))).eqNullSafe(length)
 
 
-def is_json_string(value: Column) -> Column:
-    """Whether a value of ``json_fields`` was a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def has_json_key(line: Column, fields: Column, key: str) -> Column:
+    """Whether the object has ``key`` at its top level, if only with the value ``null``."""
+    return fields[key].isNotNull() | F.array_contains(F.json_object_keys(line), key)
+
+
+def is_json_string(line: Column, fields: Column, key: str) -> Column:
+    """Whether ``key`` holds a JSON string, and not a value that Spark has rendered as one."""
+    # Once every string, keys included, starts with an underscore, only a real string has one.
+    marked = F.from_json(F.regexp_replace(line, _JSON_STRING, '"_$1"'), f"`_{key}` string")
+    is_doubtful = fields[key].rlike(_RENDERED_VALUE)
+    return fields[key].isNotNull() & (~is_doubtful | marked[f"_{key}"].startswith("_"))

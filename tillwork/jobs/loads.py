@@ -35,8 +35,11 @@ def load_purchase_log(purchase_lines: DataFrame, output_folder: str) -> DataFram
     """
     with cached(decode_purchases(purchase_lines)) as decoded:
         good, rejected = _store(decoded, output_folder)
-    every_line = good.withColumn("status", F.lit(OK)).unionByName(rejected, True)
-    return every_line.select("file_name", "line_no", "status", "user_id", "category")
+    return (
+        good.withColumn("status", F.lit(OK))
+        .unionByName(rejected, allowMissingColumns=True)
+        .select("file_name", "line_no", "status", "user_id", "category")
+    )
 
 
 def load_visit_log(visit_lines: DataFrame, output_folder: str) -> DataFrame:
@@ -49,7 +52,8 @@ def load_visit_log(visit_lines: DataFrame, output_folder: str) -> DataFrame:
     return (
         good.withColumns({"field_count": F.lit(len(VISIT_SCHEMA)), "status": F.lit(OK)})
         .unionByName(counted, allowMissingColumns=True)
-        .select("file_name", "line_no", "field_count", is_ok().alias("is_good"), "user_id", "source")
+        .withColumn("is_good", is_ok())
+        .select("file_name", "line_no", "field_count", "is_good", "user_id", "source")
     )
 
 

@@ -34,8 +34,9 @@ def train_completion_model(shop_orders: DataFrame, cutoff: date, output_folder:
     labelled = labelled_orders(shop_orders)
     model = fit_completion(labelled.where(F.col("order_day") < cutoff))
     model.write().overwrite().save(f"{output_folder}/model")
-    scored = score_orders(model, labelled.where(F.col("order_day") >= cutoff))
-    scores = write_table(scored.select("seq", "completed", "probability"), f"{output_folder}/scores")
+    later = labelled.where(F.col("order_day") >= cutoff)
+    scored = score_orders(model, later).select("seq", "completed", "probability")
+    scores = write_table(scored, f"{output_folder}/scores")
     write_table(completion_error(scores), f"{output_folder}/quality")
     return scores
 

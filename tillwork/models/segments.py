@@ -81,10 +81,10 @@ def fit_segments(spend: DataFrame, count: int = 4) -> Segments:
     cut = F.floor((F.col("row_no") - 1) * count / F.col("group_total"))
     centres, _ = _means(by_spend.numbered().select(point, cut.alias("cut")), F.col("cut"))
     with cached(by_spend.in_order().select(point)) as points:
-        return Segments(scales, _refine(points, centres))
+        return Segments(scales, _refine(points, centres, count))
 
 
-def _refine(points: DataFrame, centres: tuple[Point, ...]) -> tuple[Point, ...]:
+def _refine(points: DataFrame, centres: tuple[Point, ...], count: int) -> tuple[Point, ...]:
     """Move the centres to the means of their points until the segments have settled."""
     earlier = None
     for _ in range(MAX_PASSES):
@@ -92,7 +92,7 @@ def _refine(points: DataFrame, centres: tuple[Point, ...]) -> tuple[Point, ...]:
         means, moved = _means(points, _nearest(centres), was)
         if earlier is not None and moved <= SETTLED_SHARE:
             return earlier
-        outlier = _farthest(points, means) if len(means) < len(centres) else None
+        outlier = _farthest(points, means) if len(means) < count else None
         earlier, centres = (None, (*means, outlier)) if outlier else (centres, means)
     return centres
 

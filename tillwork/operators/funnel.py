@@ -71,7 +71,7 @@ def preview_lookup(purchases: DataFrame, count: int = 5) -> DataFrame:
 
 
 def lookup_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The ``delivered`` lookup rows that are new or differ, with ``old_category`` and ``change``."""
+    """The ``delivered`` rows that are new or differ, with ``old_category`` and ``change``."""
     known = stored.select(
         "user_id", F.col("category").alias("old_category"), F.lit("updated").alias("change")
     )

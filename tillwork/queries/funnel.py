@@ -116,7 +116,8 @@ FROM lookup FULL JOIN log_lookup USING (user_id)
 
 def funnel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the delivered purchase log inserts, updates and deletes in a stored funnel."""
-    visits, purchases, delivery = read_tables(spark, data_dir, "visits", "purchases", "purchase_log")
+    visits, purchases = read_tables(spark, data_dir, "visits", "purchases")
+    delivery = read_table(spark, data_dir, "purchase_log")
     store_folder = scratch_folder(spark, "funnel-store")
     deliveries.store_funnel(visits, purchases, store_folder)
     return deliveries.refresh_funnel(visits, delivery, store_folder)

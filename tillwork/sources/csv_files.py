@@ -36,7 +36,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
     each file is read by one task, which suits the part files of ``write_csv``. Files from outside
     belong in ``split_records``, which accounts for every line.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    # The parser's default for this character is NUL, which it would then drop from quoted values.
+    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
     rows = reader.csv(path, mode="FAILFAST", multiLine=multi_line, recursiveFileLookup=True)
     return rows.fillna("")
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.records import is_json_object, is_json_string, json_fields
+from tillwork.functions.records import has_json_key, is_json_object, is_json_string, json_fields
 from tillwork.plans.projection import with_computed
 from tillwork.sources.lines import after_first_line
 from tillwork.sources.rejects import OK, is_ok, line_if_rejected
 
-# Variants keep the JSON type of a value, so that the id 7 is not mistaken for the id "7".
-PURCHASE_SCHEMA = "user_id variant, category variant"
+PURCHASE_SCHEMA = "user_id string, category string"
 
 
 def decode_purchases(lines: DataFrame) -> DataFrame:
@@ -21,11 +20,13 @@ def decode_purchases(lines: DataFrame) -> DataFrame:
     """
     line, record = F.col("line"), F.col("record")
     user_id, category = record["user_id"], record["category"]
-    well_typed = is_json_string(user_id) & (F.is_variant_null(category) | is_json_string(category))
+    has_keys = has_json_key(line, record, "user_id") & has_json_key(line, record, "category")
+    typed_category = category.isNull() | is_json_string(line, record, "category")
+    well_typed = is_json_string(line, record, "user_id") & typed_category
     no_object = F.when(line.rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed")
     status = (
         F.when(~is_json_object(line, record), no_object)
-        .when(user_id.isNull() | category.isNull(), "missing_key")
+        .when(~has_keys, "missing_key")
         .when(~well_typed, "wrong_type")
         .otherwise(OK)
     )
