@@ -13,30 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import or_empty
+from tillwork.models.chain import Chain
 from tillwork.operators.funnel import find_buyers
-from tillwork.plans.joins import broadcast_limit, measure_bytes
 from tillwork.plans.ordering import with_previous
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.shares import with_share
 from tillwork.plans.skew import spread
 
 # A source's state is its name behind SOURCE_MARK, so no source can be taken for another state.
 START, BOUGHT, LOST = "start", "bought", "lost"
 SOURCE_MARK = ">"
 
-MOVES_PER_CHECKPOINT = 5
-
 _AFTER_ALL_VISITS = 2**63 - 1
 
 
 def removal_effects(visits: DataFrame, purchases: DataFrame, max_moves: int = 30) -> DataFrame:
     """Per source: the chance of buying within ``max_moves``, with and without it, and the ratio."""
-    moves = checkpoint(path_moves(visits, purchases))
+    chain = Chain(_count_moves(visits, purchases))
     # Nothing leads back to the start, so the walk without it is the undisturbed one.
-    removals = moves.select(F.col("origin").alias("removed")).distinct()
-    is_small = measure_bytes(moves) <= broadcast_limit(moves.sparkSession)
-    walk = _walk_in_tasks if is_small else _walk_by_joins
-    chances = checkpoint(walk(removals, moves, max_moves))
+    removals = chain.moves.select(F.col("origin").alias("removed")).distinct()
+    walk = _walk_in_tasks if chain.is_small else _walk_by_joins
+    chances = checkpoint(walk(removals, chain, max_moves))
     is_base = F.col("removed") == START
     base = chances.where(is_base).agg(F.max("chance")).scalar()
     return (
@@ -50,8 +46,8 @@ def removal_effects(visits: DataFrame, purchases: DataFrame, max_moves: int = 30
     )
 
 
-def path_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The ``chance`` of each observed move from ``origin`` to ``target``, over all paths."""
+def _count_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The ``count`` of each observed move from ``origin`` to ``target``, over all paths."""
     visited = visits.where(F.col("user_id").isNotNull()).select(
         "user_id", "seq", F.concat(F.lit(SOURCE_MARK), or_empty(F.col("source"))).alias("target")
     )
@@ -67,26 +63,25 @@ def path_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     # Whoever enters a source and makes no move from it is lost: its arrivals less its departures.
     origin, target, count, lost = F.col("origin"), F.col("target"), F.col("count"), F.lit(LOST)
     entries = F.stack(F.lit(3), origin, target, count, target, lost, count, origin, lost, -count)
-    counts = (
+    return (
         arrivals.select(entries.alias("origin", "target", "count"))
         .groupBy(origin, target)
         .agg(F.sum(count).alias("count"))
         .where((count > 0) & (origin != BOUGHT))
     )
-    return with_share(counts, "count", within="origin", name="chance").drop("count")
 
 
-def _walk_in_tasks(removals: DataFrame, moves: DataFrame, max_moves: int) -> DataFrame:
+def _walk_in_tasks(removals: DataFrame, chain: Chain, max_moves: int) -> DataFrame:
     """Share the removals out among tasks, which each walk a broadcast copy of the chain."""
-    table = moves.toArrow().to_pydict()
+    table = chain.moves.toArrow().to_pydict()
     index = {state: place for place, state in enumerate({BOUGHT, LOST, START, *table["origin"]})}
     origins, targets = ([index[state] for state in table[end]] for end in ("origin", "target"))
-    chain = removals.sparkSession.sparkContext.broadcast(
+    shared = removals.sparkSession.sparkContext.broadcast(
         (index, np.array(origins), np.array(targets), np.array(table["chance"]))
     )
 
     def chance_without(removed: str) -> float:
-        places, origin, target, chance = chain.value
+        places, origin, target, chance = shared.value
         mass = np.zeros(len(places))
         mass[places[START]] = 1.0
         bought = 0.0
@@ -101,24 +96,24 @@ def _walk_in_tasks(removals: DataFrame, moves: DataFrame, max_moves: int) -> Dat
             chances = [chance_without(removed) for removed in batch["removed"].to_pylist()]
             yield batch.append_column("chance", pa.array(chances, pa.float64()))
 
-    return spread(removals, "removed").mapInArrow(add_chances, "removed string, chance double")
+    # Spark would fold a shuffle on the bare column into the one before it, and then coalesce both.
+    dealt = spread(removals, F.xxhash64("removed"))
+    return dealt.mapInArrow(add_chances, "removed string, chance double")
 
 
-def _walk_by_joins(removals: DataFrame, moves: DataFrame, max_moves: int) -> DataFrame:
+def _walk_by_joins(removals: DataFrame, chain: Chain, max_moves: int) -> DataFrame:
     """Walk a chain that is too large to broadcast: one join per move, for all removals at once.
 
-    Only reached states have rows. Mass that has bought matches no move and stays where it is.
+    Only reached states have rows.
     """
     walks = removals.select("removed", F.lit(START).alias("origin"), F.lit(1.0).alias("mass"))
-    for done in range(max_moves):
-        if done and done % MOVES_PER_CHECKPOINT == 0:
-            walks = checkpoint(walks)
-        walks = (
-            walks.join(moves.hint("merge"), "origin", "left")
-            .fillna({"target": BOUGHT, "chance": 1.0})
+    bought = walks.withColumn("mass", F.lit(0.0))
+    for _ in range(max_moves):
+        walks = checkpoint(
+            chain.follow(walks)
             .where((F.col("target") != F.col("removed")) & (F.col("target") != LOST))
             .groupBy("removed", F.col("target").alias("origin"))
             .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
         )
-    bought = walks.where(F.col("origin") == BOUGHT).select("removed", F.col("mass").alias("chance"))
-    return removals.join(bought, "removed", "left").fillna(0.0)
+        bought = bought.unionByName(walks.where(F.col("origin") == BOUGHT))
+    return bought.groupBy("removed").agg(F.sum("mass").alias("chance"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import is_present, total
+from tillwork.models.chain import Chain
 from tillwork.operators.funnel import purchase_lookup
 from tillwork.operators.traffic import category_steps
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.shares import with_share
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -16,14 +16,13 @@ def project_category_shares(purchases: DataFrame, steps: int = 12) -> DataFrame:
     """Each category's ``buyer_share`` now (``step`` 0) and after each of the next purchases.
 
     Purchases without a category are ignored. Users are expected to switch categories as often as
-    they did so far, and a category that nobody ever left keeps its buyers. Each step is a join of
-    the shares with the observed moves, so the number of categories is not limited.
+    they did so far, and a category that nobody ever left keeps its buyers.
     """
     usable = purchases.where(F.col("user_id").isNotNull() & is_present(F.col("category")))
-    moves = _moves(usable)
+    chain = Chain(_count_moves(usable))
     stays = F.col("origin") == F.col("target")
-    present_share = F.col("users") / moves.agg(F.sum("users")).scalar()
-    state = moves.where(stays).select("origin", F.array(present_share).alias("shares"))
+    present_share = F.col("users") / chain.moves.agg(F.sum("users")).scalar()
+    state = chain.moves.where(stays).select("origin", F.array(present_share).alias("shares"))
     # A category's earlier shares travel along its move to itself, so each step is a single join.
     history = F.max(F.when(stays, F.col("shares")))
     arriving = F.sum(F.element_at("shares", -1) * F.col("chance"))
@@ -31,7 +30,7 @@ def project_category_shares(purchases: DataFrame, steps: int = 12) -> DataFrame:
         if step and step % STEPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
         state = (
-            state.join(moves, "origin")
+            chain.follow(state)
             .groupBy("target")
             .agg(F.array_append(history, arriving).alias("shares"))
             .withColumnRenamed("target", "origin")
@@ -40,27 +39,25 @@ def project_category_shares(purchases: DataFrame, steps: int = 12) -> DataFrame:
     return by_step.select("step", F.col("origin").alias("category"), "buyer_share")
 
 
-def _moves(purchases: DataFrame) -> DataFrame:
-    """The ``chance`` of each move from ``origin`` to ``target``.
+def _count_moves(purchases: DataFrame) -> DataFrame:
+    """The ``count`` of each move from ``origin`` to ``target``.
 
-    Every category has a move to itself, if only with chance 0, and that row counts the ``users``
+    Every category has a move to itself, if only with count 0, and that row counts the ``users``
     who are in the category now.
     """
     origin, target = F.col("origin"), F.col("target")
     steps = category_steps(purchases).groupBy("old_category", "new_category").count()
     ends = F.posexplode(F.array("old_category", "new_category")).alias("is_move", "target")
     moved = steps.select(F.col("old_category").alias("origin"), ends, "count").select(
-        origin, target, (F.col("is_move") * F.col("count")).alias("moves")
+        origin, target, (F.col("is_move") * F.col("count")).alias("count")
     )
     present = (
         purchase_lookup(purchases)
         .groupBy(F.col("category").alias("origin"), F.col("category").alias("target"))
         .agg(F.count("*").alias("users"))
     )
-    counts = (
+    return (
         moved.unionByName(present, allowMissingColumns=True)
         .groupBy(origin, target)
-        .agg(total("moves").alias("moves"), total("users").alias("users"))
+        .agg(total("count").alias("count"), total("users").alias("users"))
     )
-    chances = with_share(counts, "moves", within="origin", name="chance")
-    return checkpoint(chances.fillna(1.0, "chance").drop("moves"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import most_frequent
-from tillwork.functions.dates import quarter_label
+from tillwork.functions.dates import month_index, month_label, quarter_label
 from tillwork.operators.orders import customer_orders, dated_orders, spend_measures, sums
 from tillwork.plans.ordering import Ranking
 
@@ -129,3 +129,30 @@ def top_customers_per_quarter(orders: DataFrame, count: int = 10) -> DataFrame:
         .withColumn("quarter_label", quarter_label(F.col("quarter")))
         .select("quarter_label", "place", "customer_id", *SPEND)
     )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many buy again in each later month.
+
+    Both windows see one row per month, so the calendar bounds them.
+    """
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    months_later = month_index(F.col("month")) - month_index(F.col("cohort"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        dated_orders(orders)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("order_day", "month").alias("month"))
+        .agg(*spend_measures())
+        .withColumn("cohort", first_month)
+        .groupBy("cohort", months_later.alias("months_later"))
+        .agg(F.count("*").alias("customers"), *sums("total_spend", "addon_spend"))
+        .select(
+            month_label(F.col("cohort")).alias("cohort_label"),
+            "months_later",
+            "customers",
+            (F.col("customers") / cohort_size).alias("retention"),
+            "total_spend",
+            "addon_spend",
+        )
+    )

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import total
-from tillwork.functions.datelines import has_right_weekday, layout_of, parse_in_layout
+from tillwork.functions.basics import most_frequent, total
+from tillwork.functions.datelines import (
+    CENTURY_PIVOT,
+    has_right_weekday,
+    layout_of,
+    parse_in_layout,
+)
 from tillwork.functions.dates import days_between
 from tillwork.plans.joins import Lookup
 from tillwork.plans.projection import with_computed
@@ -77,3 +82,48 @@ def audit_dates(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
         .agg(*(total(F.when(kind, F.col("count"))).alias(name) for name, kind in kinds.items()))
     )
     return newspapers.select("source").join(counts, "source", "left").fillna(0)
+
+
+def guess_layouts(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
+    """The layout that reads most of each paper's texts, to complete and check the list of papers.
+
+    ``listed_layout`` is null for an unlisted paper. Papers without a readable text are left out.
+    """
+    texts = datelines.where(F.col("source").isNotNull()).groupBy("source", "date_text").count()
+    layout, votes = F.col("layout"), F.col("votes")
+    guesses = (
+        normalize_any_layout(texts)
+        .where(layout.isNotNull())
+        .groupBy("source", "layout")
+        .agg(F.sum("count").alias("votes"))
+        .groupBy("source")
+        .agg(
+            most_frequent(layout, votes, layout).alias("guessed_layout"),
+            F.sum(votes).alias("readable"),
+            (F.max(votes) / F.sum(votes)).alias("agreement"),
+        )
+    )
+    listed = newspapers.select("source", layout.alias("listed_layout"))
+    return guesses.join(listed, "source", "left")
+
+
+def repair_centuries(datelines: DataFrame) -> DataFrame:
+    """The two-digit years that were put in the future, with their date a century earlier.
+
+    ``68`` is read as 2068, though an archive means 1968. The future starts after the last year
+    that any dateline prints in full, leaving out misprints that no two-digit year could reach.
+    ``weekday_confirms`` says that the printed weekday is that of the ``repaired_date``.
+    """
+    dated = normalize_any_layout(datelines)
+    is_short, year = F.col("layout") == "dotted", F.year("issue_date")
+    in_full = normalize_any_layout(datelines.select("date_text").distinct()).where(~is_short)
+    repaired = F.add_months("issue_date", -100 * 12)
+    last_year = in_full.where(year < 2000 + CENTURY_PIVOT).agg(F.max(year)).scalar()
+    is_future = (year >= 2000) & (year > last_year)
+    return dated.where(is_short & is_future).select(
+        "dateline_id",
+        "source",
+        "issue_date",
+        repaired.alias("repaired_date"),
+        has_right_weekday(F.col("date_text"), repaired).alias("weekday_confirms"),
+    )

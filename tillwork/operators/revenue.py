@@ -147,6 +147,27 @@ def addon_attach_by_month(orders: DataFrame) -> DataFrame:
     )
 
 
+def addons_by_product(exported_orders: DataFrame) -> DataFrame:
+    """Which add-ons sell with which product type, from the export's list of ``extras``.
+
+    ``sold`` counts the mentions of an add-on. An order has only one add-on total, so ``price``
+    is the mean over the orders that hold this add-on alone, null if there are none.
+    """
+    addons = F.array_remove(F.split("extras", ","), "")
+    alone = F.when(F.array_size("addons") == 1, F.col("addon_total"))
+    return (
+        completed_orders(exported_orders)
+        .where(F.col("product_type").isNotNull())
+        .withColumn("addons", addons)
+        .select("product_type", F.explode("addons").alias("addon"), alone.alias("alone"))
+        .groupBy("product_type", "addon")
+        .agg(
+            F.count("*").alias("sold"),
+            F.try_divide(F.sum("alone").cast("double"), F.count("alone")).alias("price"),
+        )
+    )
+
+
 def audit_exclusions(orders: DataFrame) -> DataFrame:
     """Account for every order once per report: ``counted``, or the reason it was left out.
 

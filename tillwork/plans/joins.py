@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillwork.functions.basics import total
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.skew import find_hot_keys, shuffle_partitions
+from tillwork.plans.skew import LANE, find_hot_keys, shuffle_partitions
 
 BROADCAST_SETTING = "spark.tillwork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -48,8 +48,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Add the lookup's columns to ``rows``; ``how`` is ``inner`` or ``left``.
 
-        ``spread_by`` names columns that tell the rows of one key apart, such as a row id. The
-        lane is a hash of them, so a retried task deals its rows out as before.
+        ``spread_by`` names columns that tell the rows of one key apart, such as a row id.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
@@ -58,10 +57,8 @@ class Lookup:
         limit = broadcast_limit(rows.sparkSession)
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self.key, how)
-        lanes = find_hot_keys(rows, self.key).lanes()
-        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
-        copied = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        hot = find_hot_keys(rows, self.key)
         # Hashing spares the large side its sort, but each task's part of the lookup has to fit.
         fits_tasks = self.size <= limit * shuffle_partitions(rows.sparkSession)
-        strategy = "shuffle_hash" if fits_tasks else "merge"
-        return dealt.join(copied.hint(strategy), [self.key, "_lane"], how).drop("_lane")
+        copied = hot.copy(self.table).hint("shuffle_hash" if fits_tasks else "merge")
+        return hot.deal(rows, spread_by).join(copied, [self.key, LANE], how).drop(LANE)

@@ -1,6 +1,8 @@
 """Finding the keys that would overload a task, and spreading work evenly."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ MAX_PIECES = 16_384
 # With this many hash buckets per piece, at most 1 in 32 ordinary keys shares a hot bucket.
 BUCKETS_PER_PIECE = 32
 
+# The column that salts a join key.
+LANE = "_lane"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that this session shuffles into."""
@@ -45,8 +50,20 @@ class HotKeys:
         """Whether the row's key lies in a hot bucket."""
         return _bucket(self.key, self.pieces).isin(list(self.loads))
 
-    def lanes(self) -> Column:
-        """Into how many pieces the rows of the row's key should be cut; 1 for an ordinary key."""
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row in one ``LANE`` of its key. A hot key has as many as its size calls for.
+
+        ``spread_by`` names columns that tell the rows of one key apart, such as a row id. The
+        lane is a hash of them, so a retried task deals its rows out as before.
+        """
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(*spread_by), self._lanes).cast("int"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row in every ``LANE`` of its key, to meet the rows that were dealt out."""
+        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+
+    @cached_property
+    def _lanes(self) -> Column:
         needed = [load * self.pieces // self.row_count + 1 for load in self.loads.values()]
         if not needed:
             return F.lit(1)

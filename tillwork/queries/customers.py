@@ -18,6 +18,16 @@ from tillwork.streaming.sales import stream_customer_profiles
 _PROFILES = profiles("shop_orders", "seq")
 
 
+def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's completed orders, and their spend on goods and on add-ons."""
+    return money_as_double(customers.customer_spend(read_table(spark, data_dir, "shop_orders")))
+
+
+CUSTOMER_SPEND_SQL = f"""
+WITH {_PROFILES} SELECT customer_id, order_count, total_spend, addon_spend FROM profiles
+"""
+
+
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend, add-on spend and preferred payment method."""
     return money_as_double(customers.customer_profile(read_table(spark, data_dir, "shop_orders")))
@@ -141,6 +151,24 @@ QUALIFY place <= 10
 """
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in later months, and what they spend."""
+    return money_as_double(customers.cohort_retention(read_table(spark, data_dir, "shop_orders")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {DATED}, cohorts AS (
+    SELECT customer_id, min(month_label) AS cohort_label, min(order_day) AS first_day,
+           count(*) OVER (PARTITION BY min(month_label)) AS cohort_size
+    FROM dated WHERE customer_id IS NOT NULL GROUP BY 1
+)
+SELECT cohort_label, date_diff('month', first_day, order_day)::INT AS months_later,
+       count(DISTINCT customer_id) AS customers, customers / any_value(cohort_size) AS retention,
+       {money("total_price")} AS total_spend, {money("addon_total")} AS addon_spend
+FROM dated JOIN cohorts USING (customer_id) GROUP BY 1, 2
+"""
+
+
 def approx_customers_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per month, quarter and all time, from monthly sketches."""
     orders = read_table(spark, data_dir, "shop_orders")

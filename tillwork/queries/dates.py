@@ -88,6 +88,38 @@ GROUP BY 1
 """
 
 
+def newspaper_layout_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout that each paper, listed or not, really prints its dates in."""
+    return newspapers.guess_layouts(*read_tables(spark, data_dir, "datelines", "newspapers"))
+
+
+NEWSPAPER_LAYOUT_GUESS_SQL = f"""
+WITH {_READINGS}, votes AS (
+    SELECT source, fitted, count(*) OVER (PARTITION BY source, fitted) AS agreeing
+    FROM datelines JOIN readings USING (dateline_id) WHERE source IS NOT NULL
+)
+SELECT source, first(fitted ORDER BY agreeing DESC, fitted) AS guessed_layout, count(*) AS readable,
+       max(agreeing) / count(*) AS agreement, layout AS listed_layout
+FROM votes LEFT JOIN newspapers USING (source) GROUP BY source, layout
+"""
+
+
+def newspaper_century_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datelines whose two-digit year was put in the future, moved back a century."""
+    return newspapers.repair_centuries(read_table(spark, data_dir, "datelines"))
+
+
+NEWSPAPER_CENTURY_REPAIR_SQL = f"""
+WITH {_READINGS}
+SELECT dateline_id, source, issue_date, (issue_date - INTERVAL 100 YEAR)::DATE AS repaired_date,
+       weekday = lower(dayname(repaired_date)) AS weekday_confirms
+FROM datelines JOIN readings USING (dateline_id)
+WHERE fitted = 'dotted' AND year(issue_date) >= 2000
+  AND year(issue_date) > (SELECT max(year(issue_date)) FROM readings
+                          WHERE fitted <> 'dotted' AND year(issue_date) < 2069)
+"""
+
+
 def date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of days of each requested period, joined by commas."""
     ranges_folder = table_path(data_dir, "date_ranges")

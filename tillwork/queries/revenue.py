@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.jobs.sales import build_revenue_report, store_completed_orders
 from tillwork.jobs.training import train_completion_model
 from tillwork.models.forecast import forecast_addon_revenue
-from tillwork.operators import revenue
+from tillwork.operators import order_quality, revenue
 from tillwork.operators.daily_revenue import revenue_calendar, revenue_per_range
 from tillwork.operators.orders import AMOUNTS, money_as_double
 from tillwork.plans.ordering import head
 from tillwork.plans.scratch import scratch_folder
 from tillwork.queries.sql_parts import COMPLETED, DATED, EXPORTED, RANGE_DAYS, iso_date, money
 from tillwork.sources.archive import restore_log
+from tillwork.sources.order_export import decode_orders
+from tillwork.sources.rejects import split_rejects
 from tillwork.sources.tables import read_table
 from tillwork.streaming.replay import replay_table
 from tillwork.streaming.sales import stream_period_revenue
@@ -168,6 +170,58 @@ FROM months
 """
 
 
+def addon_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which add-ons the order export sells with each product type, and at what price."""
+    orders, _ = split_rejects(decode_orders(read_table(spark, data_dir, "order_export")))
+    return revenue.addons_by_product(orders)
+
+
+ADDON_SALES_BY_PRODUCT_SQL = f"""
+WITH {EXPORTED}, sold AS (
+    SELECT *, unnest(addons) AS addon, CASE WHEN len(addons) = 1 THEN addon_total END AS alone
+    FROM (SELECT *, regexp_extract_all(extras, '[^,]+') AS addons FROM exported)
+    WHERE order_status = 'Completed' AND product_type IS NOT NULL
+)
+SELECT product_type, addon, count(*) AS sold, avg(alone) AS price FROM sold GROUP BY 1, 2
+"""
+
+
+def repeated_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue comes from orders that repeat an earlier one."""
+    return money_as_double(order_quality.repeated_orders(_orders(spark, data_dir)))
+
+
+REPEATED_ORDERS_AUDIT_SQL = f"""
+WITH {DATED}, marked AS (
+    SELECT *, customer_id IS NOT NULL AND row_number() OVER copies > 1 AS is_repeat FROM dated
+    WINDOW copies AS (PARTITION BY customer_id, payment_method, total_price, addon_total,
+                                   shipping_type, product_type, purchase_date ORDER BY seq)
+)
+SELECT month_label, count(*) AS order_count, count(*) FILTER (is_repeat) AS repeated_orders,
+       {money("if(is_repeat, total_price, 0)")} AS repeated_revenue,
+       {money("if(is_repeat, addon_total, 0)")} AS repeated_addon_revenue
+FROM marked GROUP BY 1
+"""
+
+
+def order_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses and labels that are only another spelling of a more usual one."""
+    return order_quality.label_variants(_orders(spark, data_dir))
+
+
+ORDER_LABEL_VARIANTS_SQL = """
+SELECT column_name, label, first(label) OVER spellings AS usual_label, count(*) AS order_count
+FROM shop_orders UNPIVOT (
+    label FOR column_name IN (order_status, payment_method, shipping_type, product_type)
+)
+GROUP BY 1, 2
+WINDOW spellings AS (
+    PARTITION BY column_name, lower(trim(label, ' ')) ORDER BY count(*) DESC, label
+)
+QUALIFY label <> usual_label
+"""
+
+
 def excluded_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders and how much money each report leaves out, and why."""
     return money_as_double(revenue.audit_exclusions(_orders(spark, data_dir)))
