@@ -1,6 +1,7 @@
 """One Spark session and the table folders, shared by all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import HealthCheck, settings
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import save_tables
 from tillwork.plans.joins import BROADCAST_SETTING
-from tillwork.session import build_session
+from tillwork.session import build_session, temporary_setting
 
 # Each example is a Spark job over many generated rows, so a few examples go a long way.
 settings.register_profile(
@@ -28,8 +29,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillwork tests",
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -42,18 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_setting(spark, key, value))
 
 
 @pytest.fixture

@@ -5,9 +5,11 @@ from unittest import mock
 import pytest
 
 from tests.support import bag, frame, save_files, save_table, stopped_at_commit, stored
+from tillwork.jobs.profile_store import ProfileStore
 from tillwork.streaming import funnel
 from tillwork.streaming.funnel_counts import stream_funnel_counts
 from tillwork.streaming.plates import stream_plate_registry
+from tillwork.streaming.runner import batch_tag
 from tillwork.streaming.sales import stream_customer_profiles, stream_period_revenue
 
 both_sides_of_a_commit = pytest.mark.parametrize("committed", [False, True])
@@ -115,3 +117,11 @@ def test_reads_sent_again_after_a_restart_are_ignored(arrive, run, tmp_path):
     arrive("plate_reads", (5, plate), (6, None), (2, plate))
     assert run(stream_plate_registry, "plate_reads") == bag([(plate, "А222ВС", "96", 2, 2, 5)])
     assert stored(tmp_path / "out/invalid") == bag([(6, None)])
+
+
+def test_results_without_their_checkpoint_are_refused(spark, arrive, run, tmp_path):
+    store = ProfileStore(spark, f"{tmp_path}/out")
+    store.merge_orders(frame("shop_orders", [order(1)]), batch_tag(0))
+    arrive("shop_orders", order(2))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        run(stream_customer_profiles, "shop_orders")

@@ -154,7 +154,7 @@ def purchase_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup after all purchases have streamed in, out of order."""
     feed = replay_table(read_table(spark, data_dir, "purchases"))
     output_folder = scratch_folder(spark, "lookup-stream")
-    return stream_purchase_lookup(spark, feed.folder, output_folder, feed.files_per_batch)
+    return stream_purchase_lookup(spark, feed.folder, output_folder, **feed.sizing)
 
 
 PURCHASE_LOOKUP_STREAM_SQL = """

@@ -38,7 +38,7 @@ def plate_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of vehicles after all reads have streamed in, repeated ones counted once."""
     feed = replay_table(read_table(spark, data_dir, "plate_reads"))
     output_folder = scratch_folder(spark, "plate-stream")
-    return stream_plate_registry(spark, feed.folder, output_folder, feed.files_per_batch)
+    return stream_plate_registry(spark, feed.folder, output_folder, **feed.sizing)
 
 
 PLATE_REGISTRY_STREAM_SQL = f"""

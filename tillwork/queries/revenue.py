@@ -297,8 +297,7 @@ def period_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and quarterly revenue after all orders have streamed in, out of order."""
     feed = replay_table(_orders(spark, data_dir))
     output_folder = scratch_folder(spark, "revenue-stream")
-    stored = stream_period_revenue(spark, feed.folder, output_folder, feed.files_per_batch)
-    return money_as_double(stored)
+    return money_as_double(stream_period_revenue(spark, feed.folder, output_folder, **feed.sizing))
 
 
 PERIOD_REVENUE_STREAM_SQL = f"""

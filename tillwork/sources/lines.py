@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import Lookup
+from tillwork.session import temporary_setting
 from tillwork.sources.folders import qualified
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
@@ -31,15 +32,10 @@ def open_lines(spark: SparkSession, path: str, line_end: str | None = None) -> I
     cores, so that number is pinned for the block: both passes then cut the files alike even if
     executors come and go.
     """
-    unpinned = spark.conf.get(_SPLIT_COUNT_SETTING, None) is None
-    if unpinned:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    try:
+    pinned = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, _SPLIT_COUNT_SETTING, pinned):
         text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
         yield number_lines(with_origin(text), path)
-    finally:
-        if unpinned:
-            spark.conf.unset(_SPLIT_COUNT_SETTING)
 
 
 def with_origin(text: DataFrame) -> DataFrame:

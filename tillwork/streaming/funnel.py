@@ -42,7 +42,7 @@ def stream_funnel(
         )
 
     lines = with_origin(watch(spark, "value string", files_per_batch).text(watched_folder))
-    run(output_folder, interval, funnel=lines.writeStream.foreachBatch(append))
+    run(spark, {"funnel": lines.writeStream.foreachBatch(append)}, output_folder, interval)
     return read_funnel(spark, f"{output_folder}/funnel")
 
 
@@ -52,6 +52,7 @@ def stream_purchase_lookup(
     output_folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each user's last category current as purchases arrive, in any order.
 
@@ -70,5 +71,5 @@ def stream_purchase_lookup(
             F.count("*").alias("purchase_count"),
         )
     )
-    run(output_folder, interval, lookup=upsert_into(users, lookup))
+    run(spark, {"lookup": upsert_into(users, lookup)}, output_folder, interval, state_partitions)
     return lookup.read()

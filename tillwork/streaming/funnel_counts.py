@@ -14,7 +14,7 @@ from tillwork.operators.orders import sums
 from tillwork.plans.scratch import cached
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
-from tillwork.streaming.runner import batch_tag, run, watch_table
+from tillwork.streaming.runner import batch_tag, require_checkpoint, run, watch_table
 
 _ACTIVITY = "user_id string, source string, visit_count bigint, category string, seq bigint"
 _COUNTS = "source string, category string, visit_count bigint, buyers bigint"
@@ -37,6 +37,7 @@ def stream_funnel_counts(
     require_apart(spark, output_folder, visit_folder, purchase_folder)
     activity = KeyedTable(spark, f"{output_folder}/activity", _ACTIVITY, ["user_id", "source"])
     counts = KeyedTable(spark, f"{output_folder}/counts", _COUNTS, _PAIR)
+    require_checkpoint(spark, output_folder, activity)
     visits = watch_table(spark, visit_folder, "visits", visit_files_per_batch).select(
         "user_id", or_empty(F.col("source")).alias("source"), F.lit(1).alias("visit_count")
     )
@@ -50,7 +51,7 @@ def stream_funnel_counts(
         if tag not in counts.tags:
             _update_counts(activity.changes(tag), tag, counts)
 
-    run(output_folder, interval, counts=events.writeStream.foreachBatch(apply))
+    run(spark, {"counts": events.writeStream.foreachBatch(apply)}, output_folder, interval)
     return counts.read()
 
 

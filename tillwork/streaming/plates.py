@@ -21,6 +21,7 @@ def stream_plate_registry(
     output_folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Validate plate reads as they arrive and keep a registry of the valid plates.
 
@@ -31,10 +32,9 @@ def stream_plate_registry(
     registry = KeyedTable(spark, f"{output_folder}/registry", _REGISTRY, ["car_id"])
     reads = watch_table(spark, watched_folder, "plate_reads", files_per_batch)
     invalid = reads.where(~is_valid_plate(F.col("car_id"))).dropDuplicates(["read_id"])
-    run(
-        output_folder,
-        interval,
-        registry=upsert_into(plate_registry(reads), registry),
-        invalid=append_to(invalid, f"{output_folder}/invalid"),
-    )
+    writers = {
+        "registry": upsert_into(plate_registry(reads), registry),
+        "invalid": append_to(invalid, f"{output_folder}/invalid"),
+    }
+    run(spark, writers, output_folder, interval, state_partitions)
     return registry.read()

@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.plans.scratch import scratch_folder
+from tillwork.plans.skew import shuffle_partitions
 from tillwork.sources.archive import restore_log
 
 BATCHES = 3
 
 
 class Feed(NamedTuple):
-    """A folder to watch, and how many of its files to take at a time."""
+    """A folder to watch, how many of its files to take at a time, and the state that they need."""
 
     folder: str
     files_per_batch: int
+    state_partitions: int
+
+    @property
+    def sizing(self) -> dict[str, int]:
+        """The options for a job that keeps state."""
+        return {"files_per_batch": self.files_per_batch, "state_partitions": self.state_partitions}
 
 
 def replay_table(rows: DataFrame, batches: int = BATCHES) -> Feed:
@@ -34,4 +41,6 @@ def replay_log(lines: DataFrame, batches: int = BATCHES) -> Feed:
 
 def _feed(spark: SparkSession, folder: str, batches: int) -> Feed:
     file_count = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
-    return Feed(folder, max(ceil(file_count / batches), 1))
+    # Spark never coalesces state partitions, so a short history gets no more than it can use.
+    useful = max(file_count, spark.sparkContext.defaultParallelism)
+    return Feed(folder, max(ceil(file_count / batches), 1), min(useful, shuffle_partitions(spark)))

@@ -1,8 +1,14 @@
 """Reading watched folders and running streaming queries to their end."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tillwork.plans.skew import shuffle_partitions
+from tillwork.session import temporary_setting
+from tillwork.sources.folders import list_names
 from tillwork.sources.keyed_table import KeyedTable
 from tillwork.sources.tables import SCHEMAS
 
@@ -42,21 +48,33 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
-def run(output_folder: str, interval: str | None, **writers: DataStreamWriter) -> None:
+def require_checkpoint(spark: SparkSession, output_folder: str, table: KeyedTable) -> None:
+    """Refuse to number batches from 0 again: ``table`` would skip them as repeats."""
+    if batch_tag(0) in table.tags and not list_names(spark, f"{output_folder}/checkpoints"):
+        raise RuntimeError(f"{output_folder} has results but no checkpoint; use a new folder")
+
+
+def run(
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    output_folder: str,
+    interval: str | None,
+    state_partitions: int | None = None,
+) -> None:
     """Run the named ``writers`` side by side, each with its checkpoint in ``output_folder``.
 
     Without an ``interval`` they take in the files that are there and stop. With one, such as
-    ``"5 minutes"``, they keep polling. If one fails, the others are stopped too.
+    ``"5 minutes"``, they keep polling. If one fails, the others are stopped too. The first run
+    fixes the number of ``state_partitions``, by default the session's shuffle partitions.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    queries = []
-    try:
-        for name, writer in writers.items():
-            checkpoint_folder = f"{output_folder}/checkpoints/{name}"
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_folder))
-        running = queries
+    partitions = state_partitions or shuffle_partitions(spark)
+    with ExitStack() as started:
+        running = []
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", partitions):
+            for name, writer in writers.items():
+                location = f"{output_folder}/checkpoints/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=location))
+                started.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in queries:
-            query.stop()

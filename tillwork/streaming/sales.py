@@ -8,7 +8,14 @@ from tillwork.jobs.profile_store import ProfileStore
 from tillwork.operators.orders import AMOUNTS, dated_orders, revenue_measures, undated_orders
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
-from tillwork.streaming.runner import append_to, batch_tag, run, upsert_into, watch_table
+from tillwork.streaming.runner import (
+    append_to,
+    batch_tag,
+    require_checkpoint,
+    run,
+    upsert_into,
+    watch_table,
+)
 
 _PERIODS = (
     "grain string, label string, order_count bigint, "
@@ -29,6 +36,7 @@ def stream_customer_profiles(
     """
     require_apart(spark, output_folder, watched_folder)
     store = ProfileStore(spark, output_folder)
+    require_checkpoint(spark, output_folder, store.tallies)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge_orders(batch, batch_tag(batch_id))
@@ -36,7 +44,7 @@ def stream_customer_profiles(
     orders = watch_table(spark, watched_folder, "shop_orders", files_per_batch).select(
         "seq", "customer_id", "order_status", "payment_method", *AMOUNTS
     )
-    run(output_folder, interval, profiles=orders.writeStream.foreachBatch(merge))
+    run(spark, {"profiles": orders.writeStream.foreachBatch(merge)}, output_folder, interval)
     return store.profiles.read()
 
 
@@ -46,6 +54,7 @@ def stream_period_revenue(
     output_folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep monthly and quarterly revenue current as orders arrive, however late.
 
@@ -60,10 +69,9 @@ def stream_period_revenue(
         .groupBy("grain", "label")
         .agg(*revenue_measures())
     )
-    run(
-        output_folder,
-        interval,
-        periods=upsert_into(totals, periods),
-        undated=append_to(undated_orders(orders), f"{output_folder}/undated"),
-    )
+    writers = {
+        "periods": upsert_into(totals, periods),
+        "undated": append_to(undated_orders(orders), f"{output_folder}/undated"),
+    }
+    run(spark, writers, output_folder, interval, state_partitions)
     return periods.read()
