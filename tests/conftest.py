@@ -8,8 +8,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import save_tables
-from tillwork.plans.joins import BROADCAST_SETTING
+from tests.support import NO_BROADCAST, save_tables
 from tillwork.session import build_session, temporary_setting
 
 # Each example is a Spark job over many generated rows, so a few examples go a long way.
@@ -31,11 +30,16 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny plans, so start-up cost matters more than throughput.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
@@ -52,8 +56,8 @@ def configure(spark):
 @pytest.fixture
 def no_broadcast(configure):
     """Make every join take the path that it takes when its tables are huge."""
-    configure(BROADCAST_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in NO_BROADCAST.items():
+        configure(key, value)
 
 
 @pytest.fixture

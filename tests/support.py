@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwork.plans.joins import BROADCAST_SETTING
 from tillwork.sources import keyed_table
 from tillwork.sources.tables import SCHEMAS, table_path
 
+NO_BROADCAST = {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """``schema`` is a column list or the name of one of the shop's tables."""

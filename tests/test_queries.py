@@ -1,38 +1,76 @@
 """Every query against its SQL statement: on the shop's tables, on edge cases and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import NO_BROADCAST, assert_same_table, plan_of, run_sql
 from tillwork.queries.catalog import QUERIES, sql_of
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check(spark, name, data_dir):
-    settings = spark.conf.getAll
     result = QUERIES[name](spark, data_dir)
     rows = result.toArrow()
     if sql_of(name):
         assert_same_table(rows, run_sql(data_dir, sql_of(name)))
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
-    assert spark.conf.getAll == settings
+    plan = plan_of(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return rows.num_rows
+
+
+def check_all(request, spark, data_dir, settings):
+    """Check the selected queries side by side, each in its own session; they mostly wait."""
+
+    def check_one(name):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        before = session.conf.getAll
+        row_count = check(session, name, data_dir)
+        assert session.conf.getAll == before
+        assert not session.streams.active
+        return row_count
+
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        row_counts = {name: pool.submit(check_one, name) for name in names}
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
-    assert not spark.streams.active
-    return rows
+    return row_counts
+
+
+@pytest.fixture(scope="module")
+def on_shop_tables(request, spark, shop_dir):
+    return check_all(request, spark, shop_dir, {})
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    # Samoa skipped 30 December 2011, which trips up any date that passes through a timestamp.
+    settings = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Apia"}
+    return check_all(request, spark, awkward_dir, settings)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return check_all(request, spark, empty_dir, {})
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_shop_tables(spark, shop_dir, name):
-    assert check(spark, name, shop_dir).num_rows > 0
+def test_shop_tables(on_shop_tables, name):
+    assert on_shop_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, configure, name):
-    # Samoa skipped 30 December 2011, which trips up any date that passes through a timestamp.
-    configure("spark.sql.session.timeZone", "Pacific/Apia")
-    assert check(spark, name, awkward_dir).num_rows > 0
+def test_awkward_tables_without_broadcasts(on_awkward_tables, name):
+    assert on_awkward_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert check(spark, name, empty_dir).num_rows == 0
+def test_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == 0
