@@ -19,6 +19,8 @@ from tillwork.sources.inference import read_inferred
 from tillwork.sources.lines import fingerprint, open_lines
 from tillwork.sources.listed_files import count_lines, read_file_list
 from tillwork.sources.order_export import decode_orders
+from tillwork.sources.rejects import fail_on_rejects
+from tillwork.sources.visit_log import decode_visits
 
 FILES = {
     "long.txt": [f"строка {no}" * (no % 4) for no in range(200)],
@@ -96,6 +98,15 @@ def test_a_ragged_row_fails_a_trusted_read(spark, tmp_path):
         read_csv(spark, folder, "a string, b string", multi_line=False).collect()
 
 
+def test_a_bad_line_can_fail_the_job_whatever_is_selected():
+    def count_visits(*lines):
+        return fail_on_rejects(decode_visits(frame("visit_log", numbered({"log": lines})))).count()
+
+    assert count_visits("header", "a,ad") == 1
+    with pytest.raises(SparkRuntimeException, match="log, line 3: wrong_field_count"):
+        count_visits("header", "a,ad", "a,ad,more")
+
+
 def export(*files):
     return frame("order_export", numbered({f"{no}.csv": lines for no, lines in enumerate(files)}))
 
@@ -125,6 +136,13 @@ def test_types_are_inferred_from_every_line():
     )
 
 
+@pytest.mark.parametrize("separator", ";\t|^")
+def test_other_separators_and_words_for_missing(separator):
+    lines = [line.replace("/", separator) for line in ("a/b", "?/1,5", '2/"NA/"')]
+    typed = read_inferred(export(lines), separator, missing_words=["?"])
+    assert bag(typed.select("a", "b")) == bag([(None, "1,5"), (2, f"NA{separator}")])
+
+
 def test_the_inferred_export_has_the_values_of_the_typed_one(spark, shop_dir):
     typed = [row[:-1] for row in sql_rows(shop_dir, ORDER_EXPORT_LOAD_SQL)]
     assert bag(order_export_inferred(spark, shop_dir).drop("Purchase Date")) == bag(typed)

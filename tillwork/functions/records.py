@@ -5,6 +5,7 @@ a JSON object and turn numbers into strings. A load that has to quarantine such
 them, so it reads text and decodes it with these expressions.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 # Field contents that stand for a missing value in spreadsheet exports.
 MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
-# One RFC 4180 field: group 1 is the inside of a quoted field, group 2 a bare field.
-_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
-
 # A JSON string, and what an array, object, boolean or number looks like when read as text.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _RENDERED_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.eE0-9]++)\z)'
@@ -28,18 +26,23 @@ _STANDARD_JSON = {
 }
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, separator: str = ",") -> Column:
     """The unquoted, untrimmed fields of one RFC 4180 line, as an array.
 
     An empty line has no fields. A line with broken quoting gives null.
     """
-    # A line holds no LF, so LF can stand in for the commas that really separate fields.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_CSV_FIELD}", "\n$1$2")
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"{separator!r} can't separate CSV fields")
+    between = re.escape(separator)
+    # Group 1 is the inside of a quoted field, group 2 a bare field.
+    field = f'(?:"((?:[^"]++|"")*+)"|([^"{between}]*+))'
+    # A line holds no LF, so LF can stand in for the separators that lie outside quotes.
+    separated = F.regexp_replace(F.concat(F.lit(separator), line), between + field, "\n$1$2")
     unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
     return (
         F.when(line == "", F.array())
-        .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), F.split(unquoted, "\n"))
+        .when(~line.contains('"'), F.split(line, between))
+        .when(line.rlike(rf"\A{field}(?:{between}{field})*+\z"), F.split(unquoted, "\n"))
     )
 
 

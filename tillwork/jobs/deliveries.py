@@ -18,6 +18,7 @@ from tillwork.operators.funnel import (
     purchase_lookup,
 )
 from tillwork.plans.joins import Lookup
+from tillwork.plans.scratch import cached
 from tillwork.sources.keyed_table import KeyedTable, require_in_step
 from tillwork.sources.lines import fingerprint, log_position
 from tillwork.sources.order_export import decode_orders
@@ -64,9 +65,12 @@ def _apply_purchases(
 ) -> DataFrame:
     if delivery not in lookup.tags:
         rejected_folder = f"{store_folder}/rejected/delivery={delivery}"
-        with good_records(decode_purchases(lines), rejected_folder) as purchases:
-            delivered = purchase_lookup(purchases, log_position())
-            lookup.upsert(lookup_changes(lookup.read(), delivered), delivery)
+        with (
+            good_records(decode_purchases(lines), rejected_folder) as purchases,
+            cached(purchase_lookup(purchases, log_position())) as delivered,
+        ):
+            known = lookup.read_matching(delivered, "user_id")
+            lookup.upsert(lookup_changes(known, delivered), delivery)
     return lookup.changes(delivery)
 
 

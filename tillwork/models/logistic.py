@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwork.plans.scratch import checkpoint
 
+# Later iterations only polish the weights of rare labels, in the fourth decimal of the loss.
+MAX_ITERATIONS = 25
+
 
 def fit_logistic(
     examples: DataFrame, inputs: Sequence[str], label: str, encoder: Transformer, penalty: float
@@ -36,7 +39,7 @@ def fit_logistic(
         weightCol="weight",
         regParam=penalty / cells.agg(F.sum("weight")).first()[0],
         standardization=False,
-        tol=1e-5,
+        maxIter=MAX_ITERATIONS,
     )
     return Pipeline(stages=[encoder, regression]).fit(cells)
 

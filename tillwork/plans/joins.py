@@ -32,6 +32,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows``, which should be cached or stored, and broadcast them if they fit."""
+    return F.broadcast(rows) if measure_bytes(rows) <= broadcast_limit(rows.sparkSession) else rows
+
+
 class Lookup:
     """A table with one row per ``key``, computed and measured once and joined any number of times.
 

@@ -3,18 +3,19 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many short plans; these two cut the time spent building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Stream state grows with the number of users and reads, so it is kept off the heap.
+}
+
+# Stream state grows with the number of users and reads, so it is kept off the heap unless the
+# cluster has chosen otherwise.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,9 +24,12 @@ DEFAULTS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    """Start or reuse a session with the library's settings, overridden by ``settings``."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in STATE_STORE_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -42,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
     return rows.fillna("")
 
 
-def split_records(lines: DataFrame, width: int) -> DataFrame:
+def split_records(lines: DataFrame, width: int, separator: str = ",") -> DataFrame:
     """Add ``fields`` and ``status`` to the numbered lines that follow each header.
 
     ``status`` is ``ok`` for exactly ``width`` fields, else ``bad_quoting``, ``blank`` or
@@ -55,18 +55,18 @@ def split_records(lines: DataFrame, width: int) -> DataFrame:
         .when(count == 0, "blank")
         .otherwise("wrong_field_count")
     )
-    split = with_computed(after_first_line(lines), "fields", csv_fields(F.col("line")))
+    split = with_computed(after_first_line(lines), "fields", csv_fields(F.col("line"), separator))
     return split.withColumn("status", status)
 
 
-def split_under_header(lines: DataFrame) -> tuple[list[str], DataFrame]:
+def split_under_header(lines: DataFrame, separator: str = ",") -> tuple[list[str], DataFrame]:
     """The column names in the files' header, and their ``split_records`` of that width.
 
     One header is fetched now. A file with another header fails the job that reads the records,
     because its values would land in the wrong columns. No files give no names.
     """
     is_header = F.col("line_no") == 1
-    names = csv_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
+    names = csv_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)), separator)
     first = lines.where(is_header).select(names).first()
     header = (first[0] if first else None) or []
     agrees = names.eqNullSafe(F.lit(header).cast("array<string>"))
@@ -75,4 +75,4 @@ def split_under_header(lines: DataFrame) -> tuple[list[str], DataFrame]:
         "line_no",
         F.when(~is_header | agrees, F.col("line_no")).otherwise(F.raise_error(complaint)),
     )
-    return header, split_records(checked, len(header))
+    return header, split_records(checked, len(header), separator)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwork.plans.joins import broadcast_if_small
 from tillwork.sources.folders import create_marker, list_names
 
 # After this many upserts a new full copy is written, which keeps reads cheap.
@@ -30,7 +31,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def parse(cls, name: str) -> "_Commit":
-        version, kind, _attempt, tag = name.split("-", 3)
+        version, kind, _, tag = name.split("-", 3)
         return cls(name, int(version), kind, unquote(tag))
 
 
@@ -75,9 +76,13 @@ class KeyedTable:
         return self._live(rows)
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key``, one of the table's keys, occurs in ``wanted``."""
+        """The current rows whose ``key``, one of the table's keys, occurs in cached ``wanted``.
+
+        Few wanted keys are broadcast, so a small batch doesn't shuffle a large table.
+        """
         every_version = self._scan(_since(self._commits, _LOAD, _COPY))
-        return self._live(self._newest(every_version.join(wanted, key, "left_semi")))
+        keys = broadcast_if_small(wanted.select(key))
+        return self._live(self._newest(every_version.join(keys, key, "left_semi")))
 
     def changes(self, tag: str) -> DataFrame:
         """The rows that were given to the upsert ``tag``, with all their columns."""
@@ -97,7 +102,8 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Data folders that the current rows don't need, for a retention policy to remove.
 
-        Ask only while no write is running: an unfinished write looks like an abandoned one.
+        Ask only while no write is running: an unfinished write looks like an abandoned one. Once
+        they are gone, old tags still count as applied, but their rows can no longer be read.
         """
         needed = {commit.name for commit in _since(self._commits, _LOAD, _COPY)}
         stored = list_names(self._spark, f"{self._folder}/data")

@@ -32,6 +32,12 @@ def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, decoded.where(~is_ok()).select("file_name", "line_no", "status", "line")
 
 
+def fail_on_rejects(decoded: DataFrame) -> DataFrame:
+    """The records, for callers who want no quarantine: any bad line fails the job that reads it."""
+    complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "status")
+    return decoded.where(is_ok() | F.raise_error(complaint).isNull()).drop("status", "line")
+
+
 def quarantine(decoded: DataFrame, folder: str) -> DataFrame:
     """Overwrite ``folder`` with the rejected lines and return the good records."""
     good, rejected = split_rejects(decoded)
