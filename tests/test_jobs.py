@@ -15,6 +15,8 @@ from tests.support import (
     stored,
 )
 from tillwork.jobs import dates, funnel, line_counts, loads, plates, sales
+from tillwork.sources import rejects
+from tillwork.sources.tables import write_table
 
 PURCHASE_LOG = {
     "10.txt": [purchase("skipped", "x"), *(purchase("a", f"c{no}") for no in range(30)), "{torn"],
@@ -45,6 +47,21 @@ def test_the_lookup_follows_log_order_across_splits(spark, tmp_path, tiny_splits
     assert stored(tmp_path / "out/rejected") == bag([("10.txt", 32, "malformed", "{torn")])
 
 
+def test_losing_what_executors_hold_changes_nothing(spark, tmp_path, tiny_splits, monkeypatch):
+    def write_and_lose(rows, folder):
+        write_table(rows, folder)
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        cached_ids = list(spark._jsc.getPersistentRDDs().keySet())
+        assert cached_ids
+        for rdd_id in cached_ids:
+            blocks.removeRdd(rdd_id, True)
+
+    log_folder = save_files(tmp_path / "in", PURCHASE_LOG)
+    undisturbed = bag(funnel.build_purchase_lookup(spark, log_folder, f"{tmp_path}/out"))
+    monkeypatch.setattr(rejects, "write_table", write_and_lose)
+    assert bag(funnel.build_purchase_lookup(spark, log_folder, f"{tmp_path}/out")) == undisturbed
+
+
 def test_the_funnel_is_overwritten_and_its_inputs_are_kept(spark, tmp_path):
     purchases = save_files(tmp_path / "in/purchases", PURCHASE_LOG)
     visits = save_files(tmp_path / "in/visits", VISIT_LOG)

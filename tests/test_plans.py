@@ -103,6 +103,14 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "any") != scratch_folder(spark, "any")
 
 
+def test_the_configured_folder_wins_over_an_earlier_one():
+    chosen = ["file:/tmp/earlier"]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert shared_folder(session) == shared_folder(session) == "hdfs:///shared/"
+    assert len(chosen) == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

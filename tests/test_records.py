@@ -81,7 +81,7 @@ OBJECTS = st.lists(PAIRS, max_size=4).map(lambda pairs: "{" + ", ".join(pairs) +
 
 @example(TRICKY)
 @given(st.lists(OBJECTS, min_size=100, max_size=200))
-def test_purchase_lines_are_judged_like_standard_json(lines):
+def test_purchase_lines_are_read_like_standard_json(lines):
     decoded = decode_purchases(frame("purchase_log", numbered({"log": [GOOD, *lines]})))
     verdicts = [(row.status, row.user_id, row.category) for row in sorted(decoded.collect())]
     assert list(zip(lines, verdicts)) == [(line, decode_in_python(line)) for line in lines]

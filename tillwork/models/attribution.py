@@ -3,6 +3,9 @@
 Each visitor's path runs from a start state through their sources to having bought or being lost.
 A source matters as much as the chance of buying falls when every walk that enters it is lost
 (Anderl and others, "Mapping the customer journey", 2016).
+
+The visits are shuffled once, to count the moves. After that the work is one walk per source over
+the distinct moves: it grows with the variety of sources, not with the number of visits.
 """
 
 from collections.abc import Iterator

@@ -45,11 +45,13 @@ def _count_moves(purchases: DataFrame) -> DataFrame:
     Every category has a move to itself, if only with count 0, and that row counts the ``users``
     who are in the category now.
     """
-    origin, target = F.col("origin"), F.col("target")
-    steps = category_steps(purchases).groupBy("old_category", "new_category").count()
-    ends = F.posexplode(F.array("old_category", "new_category")).alias("is_move", "target")
-    moved = steps.select(F.col("old_category").alias("origin"), ends, "count").select(
-        origin, target, (F.col("is_move") * F.col("count")).alias("count")
+    old, new, never = F.col("old_category"), F.col("new_category"), F.lit(0).cast("long")
+    move_and_stay = F.stack(F.lit(2), old, new, F.col("count"), old, old, never)
+    moved = (
+        category_steps(purchases)
+        .groupBy(old, new)
+        .count()
+        .select(move_and_stay.alias("origin", "target", "count"))
     )
     present = (
         purchase_lookup(purchases)
@@ -58,6 +60,6 @@ def _count_moves(purchases: DataFrame) -> DataFrame:
     )
     return (
         moved.unionByName(present, allowMissingColumns=True)
-        .groupBy(origin, target)
+        .groupBy("origin", "target")
         .agg(total("count").alias("count"), total("users").alias("users"))
     )

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     process. A cluster without it is an error, as executors couldn't see each other's files.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get(CHECKPOINT_SETTING, None)
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (named and normpath(urlparse(named).path or "/") not in in_use):
         context.setCheckpointDir(named or _temporary_folder(context.master))
     return context.getCheckpointDir()
 

@@ -228,7 +228,7 @@ def excluded_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXCLUDED_ORDERS_AUDIT_SQL = f"""
-WITH judged AS (
+WITH per_report AS (
     SELECT *, unnest(['customer', 'shipping_type', 'product_type', 'period']) AS report,
            unnest([customer_id IS NULL, shipping_type IS NULL, product_type IS NULL,
                    {iso_date("purchase_date")} IS NULL]) AS lacks_key
@@ -239,7 +239,7 @@ SELECT report,
             WHEN lower(trim(order_status, ' ')) = 'completed' THEN 'status_variant'
             ELSE 'not_completed' END AS outcome,
        count(*) AS order_count, {_REVENUES}
-FROM judged GROUP BY 1, 2
+FROM per_report GROUP BY 1, 2
 """
 
 
