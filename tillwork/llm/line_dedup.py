@@ -22,6 +22,14 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
+def _hashed(rows: DataFrame, label: str) -> DataFrame:
+    """The narrow side of a join. It grows with the corpus, so it is hashed partition by partition.
+
+    That broadcasts nothing at any size, and spares the texts and probes on the other side a sort.
+    """
+    return store(rows, label).hint("shuffle_hash")
+
+
 def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     """Where to probe, as (characters that the other line lacks, segment, shift).
 
@@ -80,7 +88,7 @@ def _shared_entries(lines: DataFrame, max_edits: int) -> DataFrame:
         .where((F.col("size") > 1) & F.col("has_listed"))
         .select("bucket", "size")
     )
-    return entries.join(store(shared, "line-buckets"), "bucket")
+    return entries.join(_hashed(shared, "line-buckets"), "bucket")
 
 
 def _odd_characters(line: Column) -> Column:
@@ -97,7 +105,7 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = lines.groupBy(F.col("place.doc").alias("doc")).agg(
         F.collect_list(F.struct("line_id", "place")).alias("wanted")
     )
-    split = texts.join(store(wanted, "wanted-lines"), "doc").withColumn("all", F.split("text", "\n"))
+    split = texts.join(_hashed(wanted, "wanted-lines"), "doc").withColumn("all", F.split("text", "\n"))
     found = F.transform(
         "wanted", lambda one: one.withField("line", _trimmed(F.get("all", one["place"]["line_no"])))
     )
@@ -167,7 +175,7 @@ def _cleaned(
     kept = F.transform(F.array_except(every_line, "removed"), lambda no: F.get("lines", no))
     return (
         docs.select(key, F.struct("*").alias("row"))
-        .join(store(first_lines, "first-lines"), "doc", "left")
+        .join(_hashed(first_lines, "first-lines"), "doc", "left")
         .withColumn("lines", F.split(F.col("row")[text_col].cast("string"), "\n"))
         .withColumn("filled", F.coalesce(filled, no_lines))
         .withColumn("removed", F.array_except("filled", F.coalesce("firsts", no_lines)))
