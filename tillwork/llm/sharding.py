@@ -42,7 +42,7 @@ def assign_shards(
         .withField("shard", F.col("shard"))
         .withField("slot", F.col("rows_before") - F.col("first_row"))
     )
-    return placed.join(F.broadcast(starts), "shard").select(F.inline(F.array(row)))
+    return placed.join(F.broadcast(starts), "shard").select(row.alias("row")).select("row.*")
 
 
 def write_shards(
