@@ -4,46 +4,59 @@ Each visitor's path runs from a start state through their sources to having boug
 A source matters as much as the chance of buying falls when every walk that enters it is lost
 (Anderl and others, "Mapping the customer journey", 2016).
 
-The visits are shuffled once, to count the moves. After that the work is one walk per source over
-the distinct moves: it grows with the variety of sources, not with the number of visits.
+What is lost is the chance of first arriving at the source and buying afterwards. That follows from
+three series: of arriving there, of returning there and of buying from there. No source needs a
+walk through the whole chain for them. Walks stop at the next hub, one of the few states with most
+ways out, and all sources share the walks between hubs. The result is exact for any set of hubs.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.basics import or_empty
+from tillwork.functions.basics import or_empty, total
 from tillwork.models.chain import Chain
+from tillwork.models.series import all_walks, first_times, followed_by
 from tillwork.operators.funnel import find_buyers
 from tillwork.plans.ordering import with_previous
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.skew import spread
 
 # A source's state is its name behind SOURCE_MARK, so no source can be taken for another state.
 START, BOUGHT, LOST = "start", "bought", "lost"
 SOURCE_MARK = ">"
 
+# The walks between hubs are worked out in one task and broadcast: 17 MB for 30 moves.
+HUBS = 256
+
 _AFTER_ALL_VISITS = 2**63 - 1
+_ROUNDING_ERROR = 1e-14
+_WALKS = "origin string, target string, series array<double>"
 
 
-def removal_effects(visits: DataFrame, purchases: DataFrame, max_moves: int = 30) -> DataFrame:
+def removal_effects(
+    visits: DataFrame, purchases: DataFrame, max_moves: int = 30, hub_count: int = HUBS
+) -> DataFrame:
     """Per source: the chance of buying within ``max_moves``, with and without it, and the ratio."""
     chain = Chain(_count_moves(visits, purchases))
-    # Nothing leads back to the start, so the walk without it is the undisturbed one.
-    removals = chain.moves.select(F.col("origin").alias("removed")).distinct()
-    walk = _walk_in_tasks if chain.is_small else _walk_by_joins
-    chances = checkpoint(walk(removals, chain, max_moves))
-    is_base = F.col("removed") == START
-    base = chances.where(is_base).agg(F.max("chance")).scalar()
+    sources = checkpoint(chain.moves.where(F.col("origin") != START).groupBy("origin").count())
+    busiest = sources.orderBy(F.desc("count"), "origin").limit(hub_count).select("origin")
+    ends = visits.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([START, BOUGHT])))
+    hubs = F.broadcast(checkpoint(busiest.union(ends)))
+    legs = _legs(chain, hubs, max_moves)
+    series = _series_by_source(sources.select("origin"), hubs, legs, max_moves)
+
+    def within_reach(chances: Column | str) -> Column:
+        return F.aggregate(chances, F.lit(0.0), lambda so_far, chance: so_far + chance)
+
+    left = F.col("base_chance") - within_reach("through")
     return (
-        chances.where(~is_base)
+        series.withColumn("through", followed_by(first_times("arrive", "return"), "buy"))
+        .withColumn("base_chance", within_reach("base"))
         .select(
-            F.substr("removed", F.lit(len(SOURCE_MARK) + 1)).alias("source"),
-            base.alias("base_chance"),
-            F.col("chance").alias("chance_without"),
+            F.substr("source", F.lit(len(SOURCE_MARK) + 1)).alias("source"),
+            "base_chance",
+            F.when(left > _ROUNDING_ERROR * F.col("base_chance"), left)
+            .otherwise(0.0)
+            .alias("chance_without"),
         )
         .withColumn("kept_share", F.try_divide("chance_without", "base_chance"))
     )
@@ -74,49 +87,77 @@ def _count_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def _walk_in_tasks(removals: DataFrame, chain: Chain, max_moves: int) -> DataFrame:
-    """Share the removals out among tasks, which each walk a broadcast copy of the chain."""
-    table = chain.moves.toArrow().to_pydict()
-    index = {state: place for place, state in enumerate({BOUGHT, LOST, START, *table["origin"]})}
-    origins, targets = ([index[state] for state in table[end]] for end in ("origin", "target"))
-    shared = removals.sparkSession.sparkContext.broadcast(
-        (index, np.array(origins), np.array(targets), np.array(table["chance"]))
+def _legs(chain: Chain, hubs: DataFrame, max_moves: int) -> DataFrame:
+    """The ``series`` of walks with no hub on the way that touch a hub or end where they began."""
+
+    def with_hub_mark(walks: DataFrame, end: str) -> DataFrame:
+        marks = hubs.select(F.col("origin").alias(end), F.lit(True).alias(f"{end}_is_hub"))
+        return walks.join(marks, end, "left").fillna(False)
+
+    walks, found = with_hub_mark(chain.moves, "origin"), None
+    for moves in range(1, max_moves + 1):
+        walks = with_hub_mark(walks.where(F.col("target") != LOST), "target")
+        walks = checkpoint(walks.withColumn("moves", F.lit(moves)))
+        found = walks if found is None else found.unionByName(walks)
+        going_on = walks.where(~F.col("target_is_hub"))
+        if going_on.isEmpty():
+            break
+        underway = going_on.select("origin", "origin_is_hub", "target", "chance")
+        walks = (
+            chain.follow(underway.toDF("first", "origin_is_hub", "origin", "mass"))
+            .groupBy(F.col("first").alias("origin"), "origin_is_hub", "target")
+            .agg(F.sum(F.col("mass") * F.col("chance")).alias("chance"))
+        )
+    by_moves = (total(F.when(F.col("moves") == n, F.col("chance"))) for n in range(max_moves + 1))
+    return checkpoint(
+        found.where("origin_is_hub OR target_is_hub OR origin = target")
+        .groupBy("origin", "origin_is_hub", "target", "target_is_hub")
+        .agg(F.array(*by_moves).alias("series"))
     )
 
-    def chance_without(removed: str) -> float:
-        places, origin, target, chance = shared.value
-        mass = np.zeros(len(places))
-        mass[places[START]] = 1.0
-        bought = 0.0
-        for _ in range(max_moves):
-            mass = np.bincount(target, mass[origin] * chance, len(places))
-            mass[places[removed]] = 0.0
-            bought += mass[places[BOUGHT]]
-        return bought
-
-    def add_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = [chance_without(removed) for removed in batch["removed"].to_pylist()]
-            yield batch.append_column("chance", pa.array(chances, pa.float64()))
 
-    # Spark would fold a shuffle on the bare column into the one before it, and then coalesce both.
-    dealt = spread(removals, F.xxhash64("removed"))
-    return dealt.mapInArrow(add_chances, "removed string, chance double")
+def _series_by_source(
+    sources: DataFrame, hubs: DataFrame, legs: DataFrame, max_moves: int
+) -> DataFrame:
+    """Per ``source`` the series ``arrive``, ``return`` and ``buy``, beside the undisturbed ``base``.
 
-
-def _walk_by_joins(removals: DataFrame, chain: Chain, max_moves: int) -> DataFrame:
-    """Walk a chain that is too large to broadcast: one join per move, for all removals at once.
-
-    Only reached states have rows.
+    A return is a leg out to a hub, a walk between hubs and a leg back in. Putting the start in
+    place of the first leg, or the purchase in place of the last, gives the other three.
     """
-    walks = removals.select("removed", F.lit(START).alias("origin"), F.lit(1.0).alias("mass"))
-    bought = walks.withColumn("mass", F.lit(0.0))
-    for _ in range(max_moves):
-        walks = checkpoint(
-            chain.follow(walks)
-            .where((F.col("target") != F.col("removed")) & (F.col("target") != LOST))
-            .groupBy("removed", F.col("target").alias("origin"))
-            .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
+    from_hub, to_hub = F.col("origin_is_hub"), F.col("target_is_hub")
+    links = legs.where(from_hub & to_hub).select("origin", "target", "series")
+    between = links.groupBy().applyInArrow(all_walks, _WALKS)
+
+    at_once = F.lit([1.0] + [0.0] * max_moves)
+    stay = sources.join(hubs, "origin", "left_semi").select("origin", "origin", at_once)
+    out = legs.where(~from_hub & to_hub).select("origin", "target", "series").union(stay)
+    back = legs.where(from_hub & ~to_hub).select("target", "origin", "series").union(stay)
+    out = out.union(sources.select("origin", F.lit(START), at_once))
+    back = back.union(sources.select("origin", F.lit(BOUGHT), at_once))
+
+    starts, buys = F.col("origin") == START, F.col("target") == BOUGHT
+    kind = F.when(starts & buys, "base").when(starts, "arrive").when(buys, "buy").otherwise("return")
+    by_hubs = (
+        out.toDF("source", "origin", "out")
+        .join(back.toDF("source", "target", "back"), "source")
+        .join(F.broadcast(between), ["origin", "target"])
+        .select("source", kind, followed_by(followed_by("out", "series"), "back"))
+    )
+    past_hubs = legs.where(~from_hub & ~to_hub).select("origin", F.lit("return"), "series")
+    unmoved = sources.join(hubs, "origin", "left_anti").select("origin", F.lit("return"), at_once)
+    summed = F.array(*(F.sum(F.col("series")[n]) for n in range(max_moves + 1)))
+    never = F.lit([0.0] * (max_moves + 1))
+    return (
+        by_hubs.union(past_hubs)
+        .union(unmoved)
+        .toDF("source", "kind", "series")
+        .groupBy("source", "kind")
+        .agg(summed.alias("series"))
+        .groupBy("source")
+        .agg(
+            *(
+                F.coalesce(F.max(F.when(F.col("kind") == name, F.col("series"))), never).alias(name)
+                for name in ("base", "arrive", "return", "buy")
+            )
         )
-        bought = bought.unionByName(walks.where(F.col("origin") == BOUGHT))
-    return bought.groupBy("removed").agg(F.sum("mass").alias("chance"))
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwork.plans.scratch import checkpoint
 
-# Later iterations only polish the weights of rare labels, in the fourth decimal of the loss.
-MAX_ITERATIONS = 25
+# The fit ends when the loss changes by less than the tolerance. One that never does is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 5000
 
 
 def fit_logistic(
@@ -39,9 +40,13 @@ def fit_logistic(
         weightCol="weight",
         regParam=penalty / cells.agg(F.sum("weight")).first()[0],
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
-    return Pipeline(stages=[encoder, regression]).fit(cells)
+    model = Pipeline(stages=[encoder, regression]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The fit of {label} did not converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -9,31 +9,30 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import total
 from tillwork.models.logistic import fit_logistic, with_probability
-from tillwork.operators.funnel import find_buyers
+from tillwork.operators.funnel import buyer_lookup
 from tillwork.operators.traffic import visits_per_source
 from tillwork.plans.joins import Lookup
+from tillwork.plans.ordering import Ranking
 from tillwork.sources.tables import write_table
 
 # A source's buyer share is pulled towards the overall share as if by this many more visitors.
 PRIOR_VISITORS = 10
 PENALTY = 0.01
 
-# Scores are compared in this many steps when the area under the ROC curve is measured.
-ROC_STEPS = 100_000
-
 _INPUTS = ["lift", "log_visits", "log_sources"]
 
 
 def labelled_sources(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per identified visitor and source: the ``visit_count`` and whether the user ``is_buyer``."""
+    user_sources = visits_per_source(visits.where(F.col("user_id").isNotNull()))
     return (
-        visits_per_source(visits.where(F.col("user_id").isNotNull()))
-        .join(find_buyers(purchases), "user_id", "left")
+        buyer_lookup(purchases)
+        .join(user_sources, "left", spread_by=["source"])
         .select("user_id", "source", "visit_count", F.isnotnull("category").alias("is_buyer"))
     )
 
@@ -102,14 +101,21 @@ class PropensityModel:
 
 
 def propensity_quality(scored: DataFrame) -> DataFrame:
-    """One row: users, buyers and the area under the ROC curve, null unless both classes occur."""
-    steps = scored.groupBy(F.round(F.col("probability") * ROC_STEPS).alias("score")).agg(
-        F.count_if("is_buyer").alias("buyers"), F.count_if(~F.col("is_buyer")).alias("others")
+    """One row: users, buyers and the exact area under the ROC curve, null without both classes.
+
+    The area follows from the buyers' ranks by score; equal scores share their mean rank.
+    """
+    ranked = Ranking(scored.select("probability", "user_id", "is_buyer"), ["probability", "user_id"])
+    ties = ranked.numbered().groupBy("probability")
+    ties = ties.agg(
+        F.count("*").alias("users"),
+        F.count_if("is_buyer").alias("buyers"),
+        F.avg("row_no").alias("rank"),
     )
-    beaten = F.sum("others").over(Window.orderBy("score")) - F.col("others") / 2
-    buyers, others = total("buyers"), total("others")
-    return steps.withColumn("wins", F.col("buyers") * beaten).agg(
-        (buyers + others).alias("users"),
+    users, buyers = total("users"), total("buyers")
+    wins = F.sum(F.col("buyers") * F.col("rank")) - buyers * (buyers + 1.0) / 2
+    return ties.agg(
+        users.alias("users"),
         buyers.alias("buyers"),
-        F.try_divide(F.sum("wins"), buyers.cast("double") * others).alias("area_under_roc"),
+        F.try_divide(wins, buyers.cast("double") * (users - buyers)).alias("area_under_roc"),
     )

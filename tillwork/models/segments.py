@@ -15,9 +15,10 @@ from tillwork.plans.ordering import Ranking
 from tillwork.plans.scratch import cached
 from tillwork.sources.tables import write_table
 
-# The search ends once no more than this share of customers would change segment.
+# The search ends once no more than this share of customers would change segment. One that
+# never gets there is an error.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 Point = tuple[float, ...]
 
@@ -94,7 +95,7 @@ def _refine(points: DataFrame, centres: tuple[Point, ...], count: int) -> tuple[
             return earlier
         outlier = _farthest(points, means) if len(means) < count else None
         earlier, centres = (None, (*means, outlier)) if outlier else (centres, means)
-    return centres
+    raise RuntimeError(f"The segments did not converge in {MAX_PASSES} passes")
 
 
 def _means(
