@@ -14,6 +14,7 @@ from tillwork.functions.datelines import parse_day_first, parse_dotted, parse_mo
 from tillwork.functions.dates import date_range, month_label, parse_iso_date, quarter_label
 from tillwork.operators.date_guessing import convert_dates, rank_date_formats
 from tillwork.operators.date_ranges import expand_date_ranges, ranges_per_day
+from tillwork.operators.newspapers import repair_centuries
 from tillwork.queries.dates import purchase_date_format_guess
 
 DAYS = st.lists(st.dates(), min_size=50, max_size=100)
@@ -136,3 +137,15 @@ def test_the_shops_dates_are_recognised_as_iso(spark, shop_dir):
     assert len(converted) > 0.9 * len(rows)
     for row in converted:
         assert row.parsed_date == date(*map(int, row.purchase_date.split("-")))
+
+
+def test_an_archive_of_dotted_dates_is_repaired_only_after_the_given_day():
+    # 12 October was a Saturday in 2013 and a Sunday in 1913.
+    texts = ["Friday, 11.10.13", "Sunday, 12.10.13", "Saturday, 12.10.13"]
+    datelines = frame("datelines", [(no, "Post", text) for no, text in enumerate(texts)])
+    assert bag(repair_centuries(datelines, as_of=date(2013, 10, 11))) == bag(
+        [
+            (1, "Post", date(2013, 10, 12), date(1913, 10, 12), "repaired"),
+            (2, "Post", date(2013, 10, 12), None, "unresolved"),
+        ]
+    )

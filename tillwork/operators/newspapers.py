@@ -1,15 +1,12 @@
 """A newspaper archive: printed dates, each paper's layout, and what is missing or misprinted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import most_frequent, total
-from tillwork.functions.datelines import (
-    CENTURY_PIVOT,
-    has_right_weekday,
-    layout_of,
-    parse_in_layout,
-)
+from tillwork.functions.datelines import has_right_weekday, layout_of, parse_dotted, parse_in_layout
 from tillwork.functions.dates import days_between
 from tillwork.plans.joins import Lookup
 from tillwork.plans.projection import with_computed
@@ -107,23 +104,24 @@ def guess_layouts(datelines: DataFrame, newspapers: DataFrame) -> DataFrame:
     return guesses.join(listed, "source", "left")
 
 
-def repair_centuries(datelines: DataFrame) -> DataFrame:
-    """The two-digit years that were put in the future, with their date a century earlier.
+def repair_centuries(datelines: DataFrame, as_of: date) -> DataFrame:
+    """The datelines whose two-digit year is read as a day after ``as_of``.
 
-    ``68`` is read as 2068, though an archive means 1968. The future starts after the last year
-    that any dateline prints in full, leaving out misprints that no two-digit year could reach.
-    ``weekday_confirms`` says that the printed weekday is that of the ``repaired_date``.
+    ``68`` is read as 2068, though an archive means 1968. If the printed weekday is that of the day
+    a century earlier, that is the ``repaired_date`` and the ``status`` is ``repaired``. Otherwise
+    something else is misprinted: there is no such date and the status is ``unresolved``.
     """
-    dated = normalize_any_layout(datelines)
-    is_short, year = F.col("layout") == "dotted", F.year("issue_date")
-    in_full = normalize_any_layout(datelines.select("date_text").distinct()).where(~is_short)
-    repaired = F.add_months("issue_date", -100 * 12)
-    last_year = in_full.where(year < 2000 + CENTURY_PIVOT).agg(F.max(year)).scalar()
-    is_future = (year >= 2000) & (year > last_year)
-    return dated.where(is_short & is_future).select(
-        "dateline_id",
-        "source",
-        "issue_date",
-        repaired.alias("repaired_date"),
-        has_right_weekday(F.col("date_text"), repaired).alias("weekday_confirms"),
+    text, day = F.col("date_text"), F.col("issue_date")
+    earlier = F.add_months(day, -100 * 12)
+    confirmed = has_right_weekday(text, earlier) & (F.dayofmonth(earlier) == F.dayofmonth(day))
+    return (
+        with_computed(datelines, "issue_date", parse_dotted(text))
+        .where(day > as_of)
+        .select(
+            "dateline_id",
+            "source",
+            "issue_date",
+            F.when(confirmed, earlier).alias("repaired_date"),
+            F.when(confirmed, "repaired").otherwise("unresolved").alias("status"),
+        )
     )

@@ -1,5 +1,7 @@
 """Dates as people write them: newspaper datelines, requested periods and unstated formats."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,18 +107,19 @@ FROM votes LEFT JOIN newspapers USING (source) GROUP BY source, layout
 
 
 def newspaper_century_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The datelines whose two-digit year was put in the future, moved back a century."""
-    return newspapers.repair_centuries(read_table(spark, data_dir, "datelines"))
+    """The two-digit years read as later than today, moved back a century if the weekday agrees."""
+    return newspapers.repair_centuries(read_table(spark, data_dir, "datelines"), date.today())
 
 
 NEWSPAPER_CENTURY_REPAIR_SQL = f"""
-WITH {_READINGS}
-SELECT dateline_id, source, issue_date, (issue_date - INTERVAL 100 YEAR)::DATE AS repaired_date,
-       weekday = lower(dayname(repaired_date)) AS weekday_confirms
-FROM datelines JOIN readings USING (dateline_id)
-WHERE fitted = 'dotted' AND year(issue_date) >= 2000
-  AND year(issue_date) > (SELECT max(year(issue_date)) FROM readings
-                          WHERE fitted <> 'dotted' AND year(issue_date) < 2069)
+WITH {_READINGS}, future AS (
+    SELECT *, (issue_date - INTERVAL 100 YEAR)::DATE AS earlier
+    FROM readings WHERE fitted = 'dotted' AND issue_date > current_date
+)
+SELECT dateline_id, source, issue_date,
+       CASE WHEN weekday = lower(dayname(earlier)) THEN earlier END AS repaired_date,
+       if(repaired_date IS NULL, 'unresolved', 'repaired') AS status
+FROM datelines JOIN future USING (dateline_id)
 """
 
 
