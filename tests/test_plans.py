@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
-from tillwork.plans.joins import BROADCAST_SETTING, Lookup, measure_bytes
+from tillwork.plans.joins import BROADCAST_SETTING, Lookup, StandingLookup, measure_bytes
 from tillwork.plans.ordering import Ranking, with_previous
 from tillwork.plans.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tillwork.plans.shares import with_share
@@ -54,6 +54,14 @@ def test_a_shuffled_lookup_spreads_the_hot_key(skewed, names, no_broadcast, conf
     assert largest_task_share(Lookup(names, "key").join(skewed, "left", ["id"])) < 3 / 32
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_standing_lookup_is_not_shuffled_again(skewed, names, no_broadcast, how):
+    joined = StandingLookup(names, "key").join(skewed, how, spread_by=["id"])
+    first_lanes, further_lanes = plan_of(joined).split("SortMergeJoin")[1:]
+    assert (first_lanes.count("Exchange"), further_lanes.count("Exchange")) == (1, 2)
+    assert bag(joined) == bag(skewed.join(names, "key", how))
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(skewed):
     with pytest.raises(TypeError, match="same type"):
         Lookup(frame("id int", [(1,)]), "id").join(skewed, "left", ["id"])

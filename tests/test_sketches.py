@@ -5,7 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, sql_rows
+from tests.support import bag, plan_of, sql_rows
+from tillwork.operators import bloom as bloom_filter
 from tillwork.operators.bloom import build_filter, keep_likely_members
 from tillwork.operators.sketches import source_reach
 from tillwork.queries.customers import approx_customers_per_period, approx_spend_percentiles
@@ -92,7 +93,19 @@ def test_the_prefilter_keeps_whole_users_and_every_buyer(spark, data_dir):
 def test_the_bloom_filter_is_compact_and_rarely_wrong(spark):
     keys = spark.range(200_000).withColumn("key", F.hex("id"))
     bloom = build_filter(keys.where("id < 50000"), "key")
-    passed = keep_likely_members(keys, "key", bloom, "id")
-    assert bloom.count() * 64 < 2 * 50_000
+    passed = keep_likely_members(keys, "key", bloom)
+    assert bloom.agg(F.sum(F.size("words"))).first()[0] * 8 < 2 * 50_000
     assert passed.where("id < 50000").count() == 50_000
     assert passed.where("id >= 50000").count() < 0.005 * 150_000
+
+
+def test_a_filter_beyond_the_broadcast_limit_still_shuffles_no_row(spark, request, monkeypatch):
+    keys = spark.range(300_000).withColumn("key", F.hex("id"))
+    bloom = build_filter(keys.where("id < 100000"), "key").checkpoint()
+    at_once = keep_likely_members(keys, "key", bloom)
+    request.getfixturevalue("no_broadcast")
+    monkeypatch.setattr(bloom_filter, "checkpoint", lambda rows: rows)
+    in_shares = keep_likely_members(keys, "key", bloom)
+    assert plan_of(in_shares).count("BroadcastHashJoin") == 3
+    assert "hashpartitioning" not in plan_of(in_shares)
+    assert in_shares.toArrow().sort_by("id") == at_once.toArrow().sort_by("id")

@@ -25,4 +25,4 @@ def summarise_buyers(purchases: DataFrame, output_folder: str) -> DataFrame:
 def likely_funnel_visits(visits: DataFrame, summary_folder: str) -> DataFrame:
     """Thin ``visits`` with the filter of ``summarise_buyers``. No visit of a buyer is lost."""
     bloom = visits.sparkSession.read.parquet(f"{summary_folder}/buyers")
-    return keep_likely_members(visits, "user_id", bloom, row_id="seq")
+    return keep_likely_members(visits, "user_id", bloom)

@@ -1,29 +1,36 @@
 """A blocked Bloom filter held as a table, so that it can outgrow any one machine.
 
 Each key sets one bit in each of the eight words of one 512-bit block (Putze, Sanders and Singler,
-"Cache-, Hash- and Space-Efficient Bloom Filters", 2007). A block is a row, building is a
-``bit_or`` aggregate, and probing is one join.
+"Cache-, Hash- and Space-Efficient Bloom Filters", 2007). Building is a ``bit_or`` aggregate.
+Blocks are packed into pages of 64 KiB, one per row, so a broadcast costs little more than the bits.
 """
 
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.plans.joins import Lookup
+from tillwork.plans.joins import broadcast_limit
 from tillwork.plans.scratch import checkpoint
 
 # About 14 bits per key, which lets 0.2% of other keys pass.
 KEYS_PER_BLOCK = 36
+BLOCKS_PER_PAGE = 1024
 
 _WORDS = [f"word_{place}" for place in range(8)]
+_PAGE_BYTES = BLOCKS_PER_PAGE * len(_WORDS) * 8
 
 
 def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 
 
+def _page() -> Column:
+    return F.floor(F.col("block") / BLOCKS_PER_PAGE)
+
+
 def _bits(key: str) -> list[Column]:
     """The key's bit in each word, taken from a second hash six bits at a time."""
     hashed = F.xxhash64(key, F.lit("bits"))
@@ -31,21 +38,46 @@ def _bits(key: str) -> list[Column]:
 
 
 def build_filter(members: DataFrame, key: str) -> DataFrame:
-    """A filter of the values of ``key``, sized for their number. Empty blocks have no row."""
+    """A filter of the values of ``key``, sized for their number."""
     keys = checkpoint(members.select(key))
     block_count = keys.count() // KEYS_PER_BLOCK + 1
+    one = F.col(key).isNotNull().cast("long")
     words = [
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias(word)
+        F.bit_or(F.call_function("shiftleft", one, bit.cast("int"))).alias(word)
         for word, bit in zip(_WORDS, _bits(key))
     ]
-    blocks = keys.groupBy(_block(key, block_count).alias("block")).agg(*words)
-    return blocks.withColumn("block_count", F.lit(block_count).cast("long"))
+    every_block = members.sparkSession.range(block_count).toDF("block")
+    in_order = F.array_sort(F.collect_list(F.struct("block", F.array(*_WORDS).alias("words"))))
+    return (
+        keys.withColumn("block", _block(key, block_count))
+        .unionByName(every_block, allowMissingColumns=True)
+        .groupBy("block")
+        .agg(*words)
+        .groupBy(_page().alias("page"))
+        .agg(F.flatten(in_order["words"]).alias("words"))
+        .withColumn("block_count", F.lit(block_count).cast("long"))
+    )
+
 
+def keep_likely_members(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in the filter: all members, few others, and no null.
 
-def keep_likely_members(rows: DataFrame, key: str, bloom: DataFrame, row_id: str) -> DataFrame:
-    """The ``rows`` whose ``key`` may be in the filter: all members, few others, and no null."""
-    (block_count,) = bloom.select("block_count").first() or (1,)
+    The rows are never shuffled. A filter beyond the broadcast limit is probed one share at a
+    time, each in its own scan of the rows.
+    """
+    (block_count,) = bloom.select("block_count").first()
     probes = rows.where(F.col(key).isNotNull()).withColumn("block", _block(key, block_count))
-    is_set = [F.bit_get(word, bit.cast("int")) == 1 for word, bit in zip(_WORDS, _bits(key))]
-    probed = Lookup(bloom.drop("block_count"), "block").join(probes, "inner", spread_by=[row_id])
-    return probed.where(reduce(and_, is_set)).select(*rows.columns)
+    first_word = (F.col("block") % BLOCKS_PER_PAGE * len(_WORDS)).cast("int")
+    is_set = [
+        F.bit_get(F.get("words", first_word + place), bit.cast("int")) == 1
+        for place, bit in enumerate(_bits(key))
+    ]
+    pages_at_once = max(broadcast_limit(rows.sparkSession) // _PAGE_BYTES, 1)
+    passed = [
+        probes.withColumn("page", _page())
+        .join(F.broadcast(bloom.where(F.col("page").between(first, first + pages_at_once - 1))), "page")
+        .where(reduce(and_, is_set))
+        .select(*rows.columns)
+        for first in range(0, ceil(block_count / BLOCKS_PER_PAGE), pages_at_once)
+    ]
+    return reduce(DataFrame.union, [*map(checkpoint, passed[:-1]), passed[-1]])

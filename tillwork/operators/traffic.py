@@ -1,14 +1,15 @@
 """Reports on who reaches the funnel and from where.
 
 Visits are counted per user before they meet the purchases, so a user with millions of visits
-joins as a handful of rows. A null source counts as the empty one.
+joins as a handful of rows; one with millions of one-off sources is spread over many tasks. A null
+source counts as the empty one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import is_present, most_frequent, or_empty
-from tillwork.operators.funnel import find_buyers
+from tillwork.operators.funnel import buyer_lookup, find_buyers
 from tillwork.plans.ordering import Ranking, with_previous
 from tillwork.plans.shares import with_share
 
@@ -26,8 +27,8 @@ def source_conversion(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per source: its visits and visitors, how many of each are in the funnel, and the rates."""
     bought = F.col("category").isNotNull()
     return (
-        visits_per_source(visits)
-        .join(find_buyers(purchases), "user_id", "left")
+        buyer_lookup(purchases)
+        .join(visits_per_source(visits), "left", spread_by=["source"])
         .groupBy("source")
         .agg(
             F.sum("visit_count").alias("visit_count"),
@@ -46,8 +47,8 @@ def source_category_mix(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     Sources can be one-off links, so even one category's list may be too long for one task.
     """
     counts = (
-        visits_per_source(visits)
-        .join(find_buyers(purchases), "user_id")
+        buyer_lookup(purchases)
+        .join(visits_per_source(visits), "inner", spread_by=["source"])
         .groupBy("category", "source")
         .agg(F.sum("visit_count").alias("visit_count"), F.count("*").alias("buyers"))
     )

@@ -1,6 +1,7 @@
 """Many-to-one joins that broadcast only what was measured and salt hot keys otherwise."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillwork.functions.basics import total
 from tillwork.plans.scratch import checkpoint
-from tillwork.plans.skew import LANE, find_hot_keys, shuffle_partitions
+from tillwork.plans.skew import LANE, find_hot_keys, shuffle_partitions, spread
+from tillwork.session import temporary_setting
 
 BROADCAST_SETTING = "spark.tillwork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -57,13 +59,38 @@ class Lookup:
         """
         if how not in ("inner", "left"):
             raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-        if rows.schema[self.key].dataType != self.table.schema[self.key].dataType:
+        if rows.schema[self.key].simpleString() != self.table.schema[self.key].simpleString():
             raise TypeError(f"{self.key} must have the same type on both sides to hash alike")
         limit = broadcast_limit(rows.sparkSession)
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self.key, how)
-        hot = find_hot_keys(rows, self.key)
         # Hashing spares the large side its sort, but each task's part of the lookup has to fit.
         fits_tasks = self.size <= limit * shuffle_partitions(rows.sparkSession)
-        copied = hot.copy(self.table).hint("shuffle_hash" if fits_tasks else "merge")
-        return hot.deal(rows, spread_by).join(copied, [self.key, LANE], how).drop(LANE)
+        hot = find_hot_keys(rows, self.key)
+        strategy = "shuffle_hash" if fits_tasks else "merge"
+        return self._join_lanes(hot.deal(rows, spread_by), hot.copy(self.table), how, strategy)
+
+    def _join_lanes(self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str) -> DataFrame:
+        return dealt.join(copied.hint(strategy), [self.key, LANE], how).drop(LANE)
+
+
+class StandingLookup(Lookup):
+    """A ``Lookup`` for batch after batch. If too large to broadcast, it is shuffled only once.
+
+    Every key's first lane is stored in the partitions that joins need. A batch then shuffles just
+    its own rows and the further lanes of its hot keys. It is read twice, so it should be cached.
+    """
+
+    @cached_property
+    def _first_lanes(self) -> DataFrame:
+        spark = self.table.sparkSession
+        lanes = checkpoint(self.table.withColumn(LANE, F.lit(0)))
+        # A checkpoint remembers its partitioning only if its plan was not adaptive.
+        with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            return checkpoint(spread(lanes, self.key, LANE).sortWithinPartitions(self.key, LANE))
+
+    def _join_lanes(self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str) -> DataFrame:
+        is_first = F.col(LANE) < 1
+        first = super()._join_lanes(dealt.where(is_first), self._first_lanes, how, strategy)
+        further = super()._join_lanes(dealt.where(~is_first), copied.where(~is_first), how, strategy)
+        return first.unionByName(further)
