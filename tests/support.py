@@ -56,7 +56,7 @@ def purchase(user_id: str, category: str | None) -> str:
 def save_files(folder: Path, files: dict[str, list[str]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 

@@ -38,3 +38,9 @@ def test_any_query_can_be_saved(spark, awkward_dir, tmp_path):
 def test_an_input_inside_the_output_folder_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         run(spark, "export-visits", tmp_path / "visits", tmp_path)
+
+
+def test_a_switch_takes_no_value(spark, tmp_path):
+    log_folder = save_files(tmp_path / "in", {"log": ["header", "not JSON"]})
+    with pytest.raises(Exception, match="log, line 2: malformed"):
+        run(spark, "build-purchase-lookup", log_folder, tmp_path / "out", "--strict")

@@ -93,3 +93,21 @@ def test_merged_exports_can_overturn_a_preference(spark, tmp_path):
             ]
         )
     assert (4, 2, 20, 2, "Cash", "updated") in bag(deliveries.merge_profiles(second, store))
+
+
+def test_a_growing_inbox_counts_each_file_once(tmp_path):
+    def merge(*names):
+        files = dict.fromkeys(names, [EXPORT_HEADER, "1,Completed,Cash,,,10,,1,,"])
+        merged = deliveries.merge_profiles(frame("order_export", numbered(files)), str(tmp_path))
+        return merged.first().total_spend
+
+    with stopped_at_commit(1):
+        merge("b")
+    assert [merge("a"), merge("a", "b"), merge("b")] == [10, 20, 20]
+
+
+def test_an_old_log_in_a_new_delivery_overwrites_nothing(tmp_path):
+    old, new = ({name: ["header", purchase("a", name)]} for name in ("old", "new"))
+    for files in (old, old | new):
+        lookup = deliveries.upsert_lookup(frame("purchase_log", numbered(files)), str(tmp_path))
+    assert bag(lookup) == bag([("a", "new", "old", "updated")])

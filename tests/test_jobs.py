@@ -15,8 +15,12 @@ from tests.support import (
     stored,
 )
 from tillwork.jobs import dates, funnel, line_counts, loads, plates, sales
+from tillwork.plans.joins import Lookup, StandingLookup
 from tillwork.sources import rejects
+from tillwork.sources.order_export import REQUIRED_HEADINGS
 from tillwork.sources.tables import write_table
+from tillwork.sources.visit_log import decode_visits
+from tillwork.streaming.funnel import stream_funnel
 
 PURCHASE_LOG = {
     "10.txt": [purchase("skipped", "x"), *(purchase("a", f"c{no}") for no in range(30)), "{torn"],
@@ -192,3 +196,65 @@ def test_counts_and_errors_go_to_separate_text_files(tmp_path):
 
     assert text("out/counts") == "3 notes\n"
     assert text("errors/missing") == "not\\nthere: file not found\n"
+
+
+BROKEN_TEXTS = ["a\nb", "a\rb", "a\r\nb", "\n", "a\r"]
+
+
+@pytest.mark.parametrize("job", ["ordered", "batch", "stream"])
+def test_every_funnel_writer_keeps_line_breaks(spark, tmp_path, job):
+    bought = [(str(no), text) for no, text in enumerate(BROKEN_TEXTS)]
+    purchases = frame("purchases", [(int(user), user, text) for user, text in bought])
+    visits = save_files(tmp_path / "visits", {"log": ["", *(f"{user},ad" for user, _ in bought)]})
+    out = f"{tmp_path}/out"
+    if job == "ordered":
+        table = purchases.selectExpr("seq", "user_id", "'ad' AS source")
+        returned = funnel.export_ordered_funnel(table, purchases, out).drop("row_no", "seq")
+    elif job == "batch":
+        log = save_files(tmp_path / "log", {"log": ["", *(purchase(*pair) for pair in bought)]})
+        returned = funnel.build_funnel(spark, log, visits, out)
+    else:
+        returned = stream_funnel(purchases, visits, out)
+    written = (row for part in part_files(tmp_path / "out/funnel") for row in csv_records(part)[1:])
+    assert bag(written) == bag(returned) == bag((user, "ad", text) for user, text in bought)
+
+
+@pytest.mark.parametrize("lookup", [Lookup, StandingLookup])
+def test_each_visit_is_decoded_once_even_without_broadcasts(spark, tmp_path, no_broadcast, lookup):
+    decodings = spark.sparkContext.accumulator(0)
+
+    def count_decodings(batches):
+        for batch in batches:
+            decodings.add(len(batch))
+            yield batch
+
+    decoded = decode_visits(frame("visit_log", numbered(VISIT_LOG)))
+    buyers = lookup(frame("user_id string, category string", [("b", "tea")]), "user_id")
+    counted = decoded.mapInArrow(count_decodings, decoded.schema)
+    funnel.write_visit_funnel(counted, buyers, f"{tmp_path}/funnel", f"{tmp_path}/rejected")
+    assert decodings.value == 8
+    assert funnel.read_funnel(spark, f"{tmp_path}/funnel").count() == 3
+
+
+@pytest.mark.parametrize("date_format", ["MM/dd/yyyy", "infer"])
+def test_an_export_with_eight_columns_month_first_dates_and_a_line_break(spark, tmp_path, date_format):
+    orders = ['1,Completed,Cash,"Big', 'TV",10,1,Post,04/01/2024', "1,Completed,Cash,TV,5,2,Post,4/13/2024"]
+    folder = save_files(tmp_path / "in", {"orders.csv": [",".join(REQUIRED_HEADINGS), *orders]})
+    series = sales.build_revenue_report(
+        spark, folder, f"{tmp_path}/out", date_format, strict=True, multi_line=True
+    )
+    assert bag(series.select("label", "revenue")) == bag(
+        [("Post", 15), ("Big\nTV", 10), ("TV", 5), ("2024-04", 3), ("2024Q2", 3)]
+    )
+
+
+def test_strict_jobs_stop_at_bad_input_and_publish_nothing(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    with pytest.raises(Exception, match="10.txt, line 32: malformed"):
+        funnel.build_purchase_lookup(spark, save_files(tmp_path / "a", PURCHASE_LOG), out, True)
+    with pytest.raises(Exception, match="orders.csv, line 6: wrong_field_count"):
+        sales.build_customer_profiles(spark, save_files(tmp_path / "b", EXPORT), out, True)
+    whole_lines = save_files(tmp_path / "c", {"orders.csv": EXPORT["orders.csv"][:-1]})
+    with pytest.raises(Exception, match="Not a date in the format yyyy-MM-dd: someday"):
+        sales.build_revenue_report(spark, whole_lines, out, strict=True)
+    assert {part.parent.name for part in part_files(tmp_path / "out")} <= {"rejected"}

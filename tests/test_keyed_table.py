@@ -52,8 +52,8 @@ def test_a_failed_write_leaves_the_table_whole(reopen):
     assert len(reopen().unused_folders()) == 1
 
 
-def test_a_new_full_copy_keeps_rows_and_tags(reopen, monkeypatch):
-    monkeypatch.setattr(keyed_table, "UPSERTS_PER_COPY", 2)
+def test_merging_layers_keeps_rows_and_tags(reopen, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     for no in range(6):
         reopen().upsert(rows(last=no, **{f"k{no}": no}), str(no))
     assert contents(reopen()) == {"last": 5, **{f"k{no}": no for no in range(6)}}
@@ -67,3 +67,15 @@ def test_replacing_forgets_the_applied_tags(reopen):
     reopen().upsert(rows(a=1), "delivery")
     reopen().replace(rows(b=2))
     assert (contents(reopen()), reopen().tags) == ({"b": 2}, [])
+
+
+def test_tiny_upserts_never_rewrite_a_large_table(spark, reopen):
+    reopen().replace(spark.range(100_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    base_files = set(reopen().read().inputFiles())
+    for no in range(30):
+        reopen().upsert(rows(**{str(no): no % 2}), str(no), delete_if=F.col("value") == 0)
+    current = reopen().read()
+    assert base_files < set(current.inputFiles())
+    assert len({file.rpartition("/")[0] for file in current.inputFiles()}) <= 13
+    assert dict(current.where("int(key) < 30").collect()) == {str(no): 1 for no in range(1, 30, 2)}
+    assert (current.count(), reopen().read(before="2").count()) == (100_000 - 15, 100_000 - 1)

@@ -2,6 +2,8 @@
 
 import gzip
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
@@ -9,15 +11,25 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from tests.awkward_tables import EXPORT_HEADER
-from tests.support import apply, bag, frame, numbered, part_files, save_files, sql_rows
+from tests.support import (
+    apply,
+    bag,
+    csv_records,
+    frame,
+    numbered,
+    part_files,
+    save_files,
+    sql_rows,
+)
 from tillwork.functions.text import line_count, newline_count
 from tillwork.plans.scratch import scratch_folder
 from tillwork.queries.logs import ORDER_EXPORT_LOAD_SQL, order_export_inferred
+from tillwork.sources import csv_files
 from tillwork.sources.archive import restore_log
-from tillwork.sources.csv_files import read_csv, write_csv
+from tillwork.sources.csv_files import join_quoted_lines, read_csv, read_written_csv, write_csv
 from tillwork.sources.inference import read_inferred
-from tillwork.sources.lines import fingerprint, open_lines
-from tillwork.sources.listed_files import count_lines, read_file_list
+from tillwork.sources.lines import file_fingerprints, fingerprint, open_lines
+from tillwork.sources.listed_files import count_lines, read_file_list, resolve_paths
 from tillwork.sources.order_export import decode_orders
 from tillwork.sources.rejects import fail_on_rejects
 from tillwork.sources.visit_log import decode_visits
@@ -64,14 +76,32 @@ def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark):
     archived = numbered({**FILES, "_журнал": ["header", *marked]})
     folder = restore_log(frame("visit_log", archived), lines_per_piece=7)
     assert len(spark.read.text(folder).inputFiles()) > 30
-    with open_lines(spark, folder) as lines:
+    with open_lines(spark, folder, in_pieces=True) as lines:
         assert bag(lines) == bag(archived)
 
 
+def test_a_path_that_only_looks_like_a_piece_is_an_ordinary_file(spark, tmp_path):
+    files = {"file_name=a/first_line=8/log": ["x"]}
+    with open_lines(spark, save_files(tmp_path, files)) as lines:
+        assert bag(lines) == bag(numbered(files))
+
+
+@pytest.mark.parametrize("name", ["_late.txt", ".day1.csv", "2024/01/_late.txt", "_old/a.txt"])
+def test_a_file_that_spark_would_skip_fails_the_job_by_name(spark, tmp_path, name):
+    folder = save_files(tmp_path, dict.fromkeys(["A.txt", "_SUCCESS", ".upload.tmp"], ["x"]))
+    with open_lines(spark, folder) as lines:
+        assert bag(lines) == bag([("A.txt", 1, "x")])
+    save_files(tmp_path, {name: ["y"]})
+    with pytest.raises(ValueError, match=name.removesuffix("/a.txt")), open_lines(spark, folder):
+        pass
+
+
 def test_a_fingerprint_follows_content_but_not_storage_order():
     lines = numbered({"a": ["x", "y"]})
     same, swapped = lines[::-1], numbered({"a": ["y", "x"]})
-    marks = [fingerprint(frame("visit_log", rows)) for rows in (lines, same, swapped)]
+    marks = [
+        fingerprint(file_fingerprints(frame("visit_log", rows))) for rows in (lines, same, swapped)
+    ]
     assert marks[0] == marks[1] != marks[2]
 
 
@@ -88,8 +118,14 @@ VALUES = st.text('a, "\\#\r\n\t\x00\N{BYTE ORDER MARK}\U0001f600', max_size=5)
 @given(st.lists(st.tuples(VALUES, VALUES), min_size=80, max_size=150))
 def test_any_text_survives_csv(spark, records):
     folder = scratch_folder(spark, "csv")
+    records = [*records, ("a", "b")]
     write_csv(frame("a string, b string", records), folder)
-    assert bag(read_csv(spark, folder, "a string, b string")) == bag(records)
+    parts = [csv_records(part) for part in part_files(Path(urlparse(folder).path))]
+    assert all(part[0] == ["a", "b"] for part in parts)
+    assert bag(record for part in parts for record in part[1:]) == bag(records)
+    assert bag(read_written_csv(spark, folder, ["a", "b"])) == bag(records)
+    folded = ([value.replace("\r\n", "\n") for value in record] for record in records)
+    assert bag(read_csv(spark, folder, "a string, b string")) == bag(folded)
 
 
 def test_a_ragged_row_fails_a_trusted_read(spark, tmp_path):
@@ -162,8 +198,40 @@ def test_listed_files_count_alike_however_they_are_cut(spark, tmp_path, range_by
     (tmp_path / "list").write_text("\n".join(names))
     file_list = read_file_list(spark, str(tmp_path / "list"), str(tmp_path))
     counts = count_lines(file_list, range_bytes)
-    assert bag(counts.where("found").drop("found")) == bag(
+    assert bag(counts.where("found").drop("found", "error")) == bag(
         [("_draft", 3, 3), (".saved", 2, 3), ("empty.gz", 0, 0), (names[-2], 2, 3)]
     )
-    missing = [(name, False, None, None) for name in ("gone", ".")]
+    missing = [(name, False, None, None, "file not found") for name in ("gone", ".")]
     assert bag(counts.where("NOT found")) == bag(missing)
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system():
+    paths = ["/data/a.txt", "b.txt", "file:/c", "s3a://bucket/d"]
+    resolved = apply(lambda path: resolve_paths(path, "hdfs://head:8020/user/shop/"), paths)
+    assert resolved == ["hdfs://head:8020/data/a.txt", "hdfs://head:8020/user/shop/b.txt", *paths[2:]]
+
+
+def test_an_unreadable_file_gets_a_reason_and_stops_nothing(tmp_path):
+    save_files(tmp_path, {"good": ["x"]})
+    listed = [("good", f"{tmp_path}/good"), ("bad", "nowhere://host/bad")]
+    bad, good = sorted(count_lines(frame("file_name string, path string", listed)).collect())
+    assert tuple(good) == ("good", True, 1, 1, None)
+    assert not bad.found and "nowhere" in bad.error
+
+
+def test_inference_takes_any_numeral_and_any_heading():
+    lines = ["line_no,id,ID,,flag,note", f'+1,{10**19},1e3,.5,True,"two', 'lines"', "2,7,1,5.,false,1"]
+    typed = read_inferred(export(lines), multi_line=True)
+    assert typed.columns[2:] == ["line_no_1", "id", "ID_3", "_4", "flag", "note"]
+    assert bag(typed.drop("file_name")) == bag(
+        [(2, 1, str(10**19), 1000.0, 0.5, True, "two\nlines"), (4, 2, "7", 1.0, 5.0, False, "1")]
+    )
+
+
+def test_quoted_line_breaks_are_joined_and_a_runaway_quote_fails(no_broadcast, monkeypatch):
+    lines = export(["h", 'a,"b', "", 'c""', 'd","e', 'f"', "g", '"never closed', "i"], ['"x"', "y"])
+    records = [(1, "h"), (2, 'a,"b\n\nc""\nd","e\nf"'), (7, "g"), (8, '"never closed'), (9, "i")]
+    assert bag(join_quoted_lines(lines).drop("file_name")) == bag([*records, (1, '"x"'), (2, "y")])
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
+    with pytest.raises(SparkRuntimeException, match="0.csv, line 2: a quote stays open"):
+        join_quoted_lines(lines)

@@ -117,6 +117,41 @@ def test_reads_sent_again_after_a_restart_are_ignored(arrive, run, tmp_path):
     arrive("plate_reads", (5, plate), (6, None), (2, plate))
     assert run(stream_plate_registry, "plate_reads") == bag([(plate, "А222ВС", "96", 2, 2, 5)])
     assert stored(tmp_path / "out/invalid") == bag([(6, None)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoints/registry/offsets/0").read_text()
+
+
+def stream_funnel_of_one_buyer(spark, watched_folder, output_folder):
+    return funnel.stream_funnel(frame("purchases", [(1, "a", "tea")]), watched_folder, output_folder)
+
+
+every_stream = pytest.mark.parametrize(
+    "job, tables, result",
+    [
+        (stream_funnel_of_one_buyer, ["visit_log"], "funnel/batch=2"),
+        (funnel.stream_purchase_lookup, ["purchases"], "lookup/data"),
+        (stream_funnel_counts, ["visits", "purchases"], "activity/data"),
+        (stream_customer_profiles, ["shop_orders"], "profiles/data"),
+        (stream_period_revenue, ["shop_orders"], "undated"),
+        (stream_plate_registry, ["plate_reads"], "registry/data"),
+    ],
+)
+
+
+@every_stream
+def test_no_stream_starts_over_on_top_of_results(run, tmp_path, job, tables, result):
+    save_files(tmp_path / "out" / result, {"part-0": ["from an earlier run"]})
+    for table in tables:
+        save_files(tmp_path / table, {})
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        run(job, *tables)
+
+
+@every_stream
+def test_no_stream_passes_over_a_file_for_its_name(run, tmp_path, job, tables, result):
+    for table in tables:
+        save_files(tmp_path / table, {".day1.csv": ["header", "a,ad"]})
+    with pytest.raises(ValueError, match=".day1.csv"):
+        run(job, *tables)
 
 
 def test_results_without_their_checkpoint_are_refused(spark, arrive, run, tmp_path):
@@ -125,3 +160,15 @@ def test_results_without_their_checkpoint_are_refused(spark, arrive, run, tmp_pa
     arrive("shop_orders", order(2))
     with pytest.raises(RuntimeError, match="no checkpoint"):
         run(stream_customer_profiles, "shop_orders")
+
+
+def test_one_visit_writes_one_activity_row_and_one_count(arrive, run, tmp_path):
+    arrive("visits", *((seq, "robot", f"link {seq}") for seq in range(20_000)))
+    arrive("purchases", (1, "robot", "tea"))
+    run(stream_funnel_counts, "visits", "purchases")
+    arrive("visits", (20_000, "robot", "link 7"))
+    counts = run(stream_funnel_counts, "visits", "purchases")
+    assert counts.total() == 20_000 and ("link 7", "tea", 2, 1) in counts
+    for table in ("activity", "counts"):
+        (written,) = tmp_path.glob(f"out/{table}/data/*{batch_tag(1)}")
+        assert stored(written, "source", "visit_count") == bag([("link 7", 2)])

@@ -83,8 +83,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             convert = _CONVERTERS.get(parameter.annotation, str)
-            if parameter.default is not parameter.empty:
-                option = f"--{_dashed(parameter.name)}"
+            option = f"--{_dashed(parameter.name)}"
+            if parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
+            elif parameter.default is not parameter.empty:
                 command.add_argument(option, type=convert, default=parameter.default)
             elif parameter.annotation is not SparkSession:
                 command.add_argument(parameter.name, type=convert)

@@ -7,6 +7,8 @@ them, so it reads text and decodes it with these expressions.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +28,11 @@ _STANDARD_JSON = {
 }
 
 
-def csv_fields(line: Column, separator: str = ",") -> Column:
+def csv_fields(line: Column, separator: str = ",", multi_line: bool = False) -> Column:
     """The unquoted, untrimmed fields of one RFC 4180 line, as an array.
 
-    An empty line has no fields. A line with broken quoting gives null.
+    An empty line has no fields. A line with broken quoting gives null. Only with ``multi_line``,
+    which is slower, may a field hold an LF.
     """
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} can't separate CSV fields")
@@ -39,13 +42,40 @@ def csv_fields(line: Column, separator: str = ",") -> Column:
     # A line holds no LF, so LF can stand in for the separators that lie outside quotes.
     separated = F.regexp_replace(F.concat(F.lit(separator), line), between + field, "\n$1$2")
     unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    fields = F.split(unquoted, "\n")
+    if multi_line:
+        raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{between}({field})"))
+        fields = F.transform(raw, _unquote)
     return (
         F.when(line == "", F.array())
         .when(~line.contains('"'), F.split(line, between))
-        .when(line.rlike(rf"\A{field}(?:{between}{field})*+\z"), F.split(unquoted, "\n"))
+        .when(line.rlike(rf"\A{field}(?:{between}{field})*+\z"), fields)
     )
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def csv_line(values: Sequence[Column], quote_all: bool = False) -> Column:
+    """One RFC 4180 record. Values with a comma, quote or line break are quoted; null is empty."""
+
+    def field(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        needs_quotes = reduce(or_, (text.contains(mark) for mark in ',"\r\n'))
+        return quoted if quote_all else F.when(needs_quotes, quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, values))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line of CSV leaves a quoted field open, or closes one that an earlier line opened."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes % 2 == 1
+
+
 def null_if_missing(field: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
     """``field``, or null if it is exactly one of the ``words`` for a missing value."""
     return F.when(~field.isin(*words), field)

@@ -2,8 +2,9 @@
 
 A ``store_`` job builds the tables from history, once. Each delivery is then applied without going
 back to that history. A delivery is known by the fingerprint of its lines, so applying it again
-changes nothing and reports what the first application did. Every write is atomic, and a stopped
-run is finished by repeating it.
+changes nothing and reports what the first application did. Files that came with an earlier
+delivery are passed over, so a growing inbox can be applied again and again. Every write is atomic,
+and a stopped run is finished by repeating it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,40 @@ from tillwork.operators.funnel import (
     purchase_lookup,
 )
 from tillwork.plans.joins import Lookup
-from tillwork.plans.scratch import cached
+from tillwork.plans.scratch import cached, checkpoint
+from tillwork.sources.folders import list_names
 from tillwork.sources.keyed_table import KeyedTable, require_in_step
-from tillwork.sources.lines import fingerprint, log_position
+from tillwork.sources.lines import file_fingerprints, fingerprint, log_position
 from tillwork.sources.order_export import decode_orders
 from tillwork.sources.purchase_log import decode_purchases
 from tillwork.sources.rejects import good_records
+from tillwork.sources.tables import write_table
+
+
+class _Delivery:
+    """Delivered files. Each is known by its name and content, and all together by ``tag``."""
+
+    def __init__(self, lines: DataFrame, store_folder: str):
+        self._lines = lines
+        self._files = checkpoint(file_fingerprints(lines))
+        self._receipts = f"{store_folder}/delivered"
+        self.tag = fingerprint(self._files)
+        self.rejected_folder = f"{store_folder}/rejected/delivery={self.tag}"
+
+    def unseen_lines(self, table: KeyedTable) -> DataFrame:
+        """Write the delivery's receipt, and return the lines of the files that ``table`` lacks.
+
+        A receipt counts only once the table has its tag, so a stopped run hides no file.
+        """
+        spark = self._lines.sparkSession
+        write_table(self._files, f"{self._receipts}/{self.tag}")
+        applied = set(list_names(spark, self._receipts)) & set(table.tags)
+        if not applied:
+            return self._lines
+        folders = (f"{self._receipts}/{tag}" for tag in applied)
+        known = spark.read.schema(self._files.schema).parquet(*folders)
+        unseen = Lookup(self._files.subtract(known).select("file_name"), "file_name")
+        return unseen.join(self._lines, "inner", spread_by=["line_no"])
 
 
 def lookup_table(spark: SparkSession, store_folder: str) -> KeyedTable:
@@ -48,30 +77,28 @@ def store_lookup(purchases: DataFrame, store_folder: str) -> DataFrame:
 def upsert_lookup(purchase_lines: DataFrame, store_folder: str) -> DataFrame:
     """Apply delivered purchase log lines: add new users and overwrite known ones.
 
-    Writes to ``lookup`` and ``rejected``. Returns every user with ``category``, ``old_category``
-    and the ``change``: ``inserted``, ``updated`` or ``unchanged``.
+    Writes to ``lookup``, ``delivered`` and ``rejected``. Returns every user with ``category``,
+    ``old_category`` and the ``change``: ``inserted``, ``updated`` or ``unchanged``.
     """
     lookup = lookup_table(purchase_lines.sparkSession, store_folder)
-    delivery = fingerprint(purchase_lines)
-    changes = _apply_purchases(lookup, purchase_lines, delivery, store_folder)
-    unchanged = lookup.read(before=delivery).join(changes, "user_id", "left_anti")
+    delivery = _Delivery(purchase_lines, store_folder)
+    changes = _apply_purchases(lookup, delivery)
+    unchanged = lookup.read(before=delivery.tag).join(changes, "user_id", "left_anti")
     return changes.unionByName(
         unchanged.withColumns({"old_category": F.col("category"), "change": F.lit("unchanged")})
     )
 
 
-def _apply_purchases(
-    lookup: KeyedTable, lines: DataFrame, delivery: str, store_folder: str
-) -> DataFrame:
-    if delivery not in lookup.tags:
-        rejected_folder = f"{store_folder}/rejected/delivery={delivery}"
+def _apply_purchases(lookup: KeyedTable, delivery: _Delivery) -> DataFrame:
+    if delivery.tag not in lookup.tags:
+        decoded = decode_purchases(delivery.unseen_lines(lookup))
         with (
-            good_records(decode_purchases(lines), rejected_folder) as purchases,
+            good_records(decoded, delivery.rejected_folder) as purchases,
             cached(purchase_lookup(purchases, log_position())) as delivered,
         ):
             known = lookup.read_matching(delivered, "user_id")
-            lookup.upsert(lookup_changes(known, delivered), delivery)
-    return lookup.changes(delivery)
+            lookup.upsert(lookup_changes(known, delivered), delivery.tag)
+    return lookup.changes(delivery.tag)
 
 
 def store_funnel(visits: DataFrame, purchases: DataFrame, store_folder: str) -> DataFrame:
@@ -85,18 +112,18 @@ def store_funnel(visits: DataFrame, purchases: DataFrame, store_folder: str) ->
 def refresh_funnel(visits: DataFrame, purchase_lines: DataFrame, store_folder: str) -> DataFrame:
     """Bring the stored funnel up to date with delivered purchase log lines.
 
-    Writes to ``lookup``, ``funnel`` and ``rejected``. Only the visits of users whose category
-    changed are written; they are returned with their ``change``.
+    Writes to ``lookup``, ``funnel``, ``delivered`` and ``rejected``. Only the visits of users whose
+    category changed are written; they are returned with their ``change``.
     """
     lookup = lookup_table(visits.sparkSession, store_folder)
     stored = funnel_table(visits.sparkSession, store_folder)
-    delivery = fingerprint(purchase_lines)
-    require_in_step(delivery, lookup, stored)
-    changed_users = _apply_purchases(lookup, purchase_lines, delivery, store_folder)
-    if delivery not in stored.tags:
+    delivery = _Delivery(purchase_lines, store_folder)
+    require_in_step(delivery.tag, lookup, stored)
+    changed_users = _apply_purchases(lookup, delivery)
+    if delivery.tag not in stored.tags:
         rows = funnel_changes(visits, changed_users).withColumn("category", F.col("new_category"))
-        stored.upsert(rows, delivery, delete_if=F.col("change") == "delete")
-    return stored.changes(delivery).drop("category")
+        stored.upsert(rows, delivery.tag, delete_if=F.col("change") == "delete")
+    return stored.changes(delivery.tag).drop("category")
 
 
 def store_profiles(shop_orders: DataFrame, store_folder: str) -> DataFrame:
@@ -109,16 +136,16 @@ def store_profiles(shop_orders: DataFrame, store_folder: str) -> DataFrame:
 def merge_profiles(export_lines: DataFrame, store_folder: str) -> DataFrame:
     """Merge delivered order export lines into the stored customer profiles.
 
-    Writes to ``profiles``, ``tallies`` and ``rejected``. Returns every profile with its
-    ``change``: ``inserted``, ``updated`` or ``unchanged``.
+    Writes to ``profiles``, ``tallies``, ``delivered`` and ``rejected``. Returns every profile with
+    its ``change``: ``inserted``, ``updated`` or ``unchanged``.
     """
     store = ProfileStore(export_lines.sparkSession, store_folder)
-    delivery = fingerprint(export_lines)
-    if delivery not in store.profiles.tags:
-        rejected_folder = f"{store_folder}/rejected/delivery={delivery}"
-        with good_records(decode_orders(export_lines), rejected_folder) as orders:
-            store.merge_export(orders, delivery)
-    before, merged = store.profiles.read(before=delivery), store.profiles.changes(delivery)
+    delivery = _Delivery(export_lines, store_folder)
+    if delivery.tag not in store.profiles.tags:
+        decoded = decode_orders(delivery.unseen_lines(store.profiles))
+        with good_records(decoded, delivery.rejected_folder) as orders:
+            store.merge_export(orders, delivery.tag)
+    before, merged = store.profiles.read(before=delivery.tag), store.profiles.changes(delivery.tag)
     known = before.select("customer_id", F.lit("updated").alias("change"))
     touched = merged.join(known, "customer_id", "left").fillna("inserted", "change")
     untouched = before.join(merged, "customer_id", "left_anti")

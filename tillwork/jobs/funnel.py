@@ -6,29 +6,35 @@ from pyspark.sql import functions as F
 from tillwork.operators.funnel import FUNNEL_COLUMNS, buyer_lookup, funnel, last_per_key
 from tillwork.plans.joins import Lookup
 from tillwork.plans.ordering import Ranking
-from tillwork.sources.csv_files import read_csv, write_csv
+from tillwork.sources.csv_files import read_csv, read_written_csv, write_csv
 from tillwork.sources.folders import require_apart
 from tillwork.sources.lines import log_position, open_lines
 from tillwork.sources.purchase_log import decode_purchases
-from tillwork.sources.rejects import good_records, quarantine
+from tillwork.sources.rejects import good_records
 from tillwork.sources.tables import write_table
 from tillwork.sources.visit_log import decode_visits
 
 
 def read_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Read a funnel that any of the batch or streaming jobs wrote as CSV."""
-    return read_csv(spark, folder, ", ".join(f"{name} string" for name in FUNNEL_COLUMNS))
+    return read_written_csv(spark, folder, FUNNEL_COLUMNS)
 
 
-def build_purchase_lookup(spark: SparkSession, log_folder: str, output_folder: str) -> DataFrame:
+def build_purchase_lookup(
+    spark: SparkSession,
+    log_folder: str,
+    output_folder: str,
+    strict: bool = False,
+    in_pieces: bool = False,
+) -> DataFrame:
     """Store each user's last category from the purchase log files, and where they first appear.
 
-    Writes ``lookup`` and ``rejected``.
+    Writes ``lookup`` and ``rejected``. If ``strict``, a bad line fails the job instead.
     """
     require_apart(spark, output_folder, log_folder)
     with (
-        open_lines(spark, log_folder) as lines,
-        good_records(decode_purchases(lines), f"{output_folder}/rejected") as purchases,
+        open_lines(spark, log_folder, in_pieces=in_pieces) as lines,
+        good_records(decode_purchases(lines), f"{output_folder}/rejected", strict) as purchases,
     ):
         lookup = last_per_key(purchases, "user_id", "category", log_position()).select(
             "user_id",
@@ -40,33 +46,39 @@ def build_purchase_lookup(spark: SparkSession, log_folder: str, output_folder: s
 
 
 def build_funnel(
-    spark: SparkSession, purchase_folder: str, visit_folder: str, output_folder: str
+    spark: SparkSession,
+    purchase_folder: str,
+    visit_folder: str,
+    output_folder: str,
+    strict: bool = False,
+    multi_line: bool = False,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Write every visit of a buyer, with their last category, from the two logs' files.
 
-    Writes ``funnel`` as CSV, ``rejected/purchases`` and ``rejected/visits``. Visits go from the
-    scan through the join to the output and are never cached.
+    Writes ``funnel`` as CSV, ``rejected/purchases`` and ``rejected/visits``. If ``strict``, a bad
+    line fails the job instead. With ``multi_line``, quoted visit fields may hold line breaks.
     """
     require_apart(spark, output_folder, purchase_folder, visit_folder)
+    funnel_folder, rejected = f"{output_folder}/funnel", f"{output_folder}/rejected"
     with (
-        open_lines(spark, purchase_folder) as lines,
-        good_records(decode_purchases(lines), f"{output_folder}/rejected/purchases") as purchases,
+        open_lines(spark, purchase_folder, in_pieces=in_pieces) as lines,
+        good_records(decode_purchases(lines), f"{rejected}/purchases", strict) as purchases,
     ):
         buyers = buyer_lookup(purchases, log_position())
-    with open_lines(spark, visit_folder) as lines:
-        write_visit_funnel(
-            lines, buyers, f"{output_folder}/funnel", f"{output_folder}/rejected/visits"
-        )
-    return read_funnel(spark, f"{output_folder}/funnel")
+    with open_lines(spark, visit_folder, in_pieces=in_pieces) as lines:
+        decoded = decode_visits(lines, multi_line)
+        write_visit_funnel(decoded, buyers, funnel_folder, f"{rejected}/visits", strict)
+    return read_funnel(spark, funnel_folder)
 
 
 def write_visit_funnel(
-    lines: DataFrame, buyers: Lookup, funnel_folder: str, rejected_folder: str
+    decoded: DataFrame, buyers: Lookup, funnel_folder: str, rejected_folder: str, strict: bool = False
 ) -> None:
-    """Overwrite the two folders with the funnel and the rejects of numbered visit log lines."""
-    visits = quarantine(decode_visits(lines), rejected_folder)
-    matches = funnel(visits, buyers, visit_id=["file_name", "line_no"])
-    write_csv(matches.select(*FUNNEL_COLUMNS), funnel_folder)
+    """Overwrite the two folders with the funnel and the rejects; each visit is decoded once."""
+    with good_records(decoded, rejected_folder, strict) as visits:
+        matches = funnel(visits, buyers, visit_id=["file_name", "line_no"])
+        write_csv(matches.select(*FUNNEL_COLUMNS), funnel_folder)
 
 
 def export_ordered_funnel(visits: DataFrame, purchases: DataFrame, output_folder: str) -> DataFrame:

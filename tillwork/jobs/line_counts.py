@@ -13,12 +13,12 @@ def count_listed_files(file_list: DataFrame, output_folder: str, error_folder: s
     """Count the lines of each listed file. A missing file is logged and doesn't stop the job.
 
     Writes ``counts`` below the output folder, a newline count and a name per found file, and
-    ``missing`` below the error folder.
+    ``missing`` below the error folder, with the reason for each missing or unreadable file.
     """
     counts = checkpoint(count_lines(file_list))
     found, name = F.col("found"), on_one_line(F.col("file_name"))
     counted = F.format_string("%d %s", "newline_count", name)
     write_lines(counts.where(found), counted, f"{output_folder}/counts")
-    missing = F.format_string("%s: file not found", name)
+    missing = F.format_string("%s: %s", name, on_one_line(F.col("error")))
     write_lines(counts.where(~found), missing, f"{error_folder}/missing")
-    return counts
+    return counts.drop("error")

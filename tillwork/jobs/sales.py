@@ -6,8 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.date_formats import ISO_FORMAT, parse_date
 from tillwork.operators.customers import customer_profile
-from tillwork.operators.orders import dated_orders, undated_orders, with_period
+from tillwork.operators.date_guessing import rank_date_formats
+from tillwork.operators.orders import (
+    completed_orders,
+    dated_orders,
+    is_completed,
+    undated_orders,
+    with_period,
+)
 from tillwork.operators.revenue import REPORTS, chart_series
 from tillwork.plans.ordering import Ranking
 from tillwork.sources.folders import require_apart
@@ -16,40 +24,68 @@ from tillwork.sources.order_export import decode_orders
 from tillwork.sources.rejects import good_records
 from tillwork.sources.tables import write_table
 
+INFER = "infer"
+
 
 @contextmanager
 def _open_export(
-    spark: SparkSession, export_folder: str, output_folder: str
+    spark: SparkSession,
+    export_folder: str,
+    output_folder: str,
+    strict: bool,
+    multi_line: bool,
+    in_pieces: bool,
 ) -> Iterator[DataFrame]:
     require_apart(spark, output_folder, export_folder)
+    rejected_folder = f"{output_folder}/rejected"
     with (
-        open_lines(spark, export_folder) as lines,
-        good_records(decode_orders(lines), f"{output_folder}/rejected") as orders,
+        open_lines(spark, export_folder, in_pieces=in_pieces) as lines,
+        good_records(decode_orders(lines, multi_line), rejected_folder, strict) as orders,
     ):
         yield orders
 
 
 def build_customer_profiles(
-    spark: SparkSession, export_folder: str, output_folder: str
+    spark: SparkSession,
+    export_folder: str,
+    output_folder: str,
+    strict: bool = False,
+    multi_line: bool = False,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Store each customer's spend and preferred payment method from the order export files.
 
-    Writes ``profiles`` and ``rejected``.
+    Writes ``profiles`` and ``rejected``. If ``strict``, a bad line fails the job instead. With
+    ``multi_line``, quoted fields may hold line breaks.
     """
-    with _open_export(spark, export_folder, output_folder) as orders:
+    with _open_export(spark, export_folder, output_folder, strict, multi_line, in_pieces) as orders:
         return write_table(customer_profile(orders, log_position()), f"{output_folder}/profiles")
 
 
-def build_revenue_report(spark: SparkSession, export_folder: str, output_folder: str) -> DataFrame:
+def build_revenue_report(
+    spark: SparkSession,
+    export_folder: str,
+    output_folder: str,
+    date_format: str = ISO_FORMAT,
+    strict: bool = False,
+    multi_line: bool = False,
+    in_pieces: bool = False,
+) -> DataFrame:
     """Write the four revenue series from the order export files, ready to be charted.
 
     Writes ``shipping_type``, ``product_type``, ``month`` and ``quarter``, each a table of label
     and revenue in label order; ``undated``, the completed orders that the last two leave out; and
-    ``rejected``.
+    ``rejected``. ``date_format`` is a format such as MM/dd/yyyy, or ``infer`` for the one that
+    reads most dates. If ``strict``, a bad line or an unreadable date fails the job. With
+    ``multi_line``, quoted fields may hold line breaks.
     """
-    with _open_export(spark, export_folder, output_folder) as orders:
-        write_table(undated_orders(orders), f"{output_folder}/undated")
-        series = Ranking(chart_series(orders), ["label"], within=["report"])
+    with _open_export(spark, export_folder, output_folder, strict, multi_line, in_pieces) as orders:
+        if date_format == INFER:
+            ranked = rank_date_formats(completed_orders(orders), "purchase_date")
+            date_format = ranked[0] if ranked else ISO_FORMAT
+        day = parse_date(F.when(is_completed(), F.col("purchase_date")), date_format, strict)
+        write_table(undated_orders(orders, day), f"{output_folder}/undated")
+        series = Ranking(chart_series(orders, day), ["label"], within=["report"])
     for report in REPORTS:
         points = series.in_order().where(F.col("report") == report)
         write_table(points.select("label", "revenue"), f"{output_folder}/{report}")

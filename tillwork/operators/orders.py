@@ -47,9 +47,9 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return with_valid_day(completed_orders(orders))
 
 
-def undated_orders(orders: DataFrame) -> DataFrame:
-    """The completed orders that no period can hold, because their date is null or invalid."""
-    return completed_orders(orders).where(order_day().isNull())
+def undated_orders(orders: DataFrame, day: Column | None = None) -> DataFrame:
+    """The completed orders that no period can hold, as ``day``, by default the ISO date, is null."""
+    return completed_orders(orders).where((order_day() if day is None else day).isNull())
 
 
 def with_period(rows: DataFrame, day: str, *grains: str) -> DataFrame:

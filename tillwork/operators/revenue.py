@@ -48,12 +48,13 @@ def addon_revenue(orders: DataFrame, grain: str) -> DataFrame:
     return with_period(periods, "start", grain).select(label, "addon_revenue").orderBy(label)
 
 
-def chart_series(orders: DataFrame) -> DataFrame:
+def chart_series(orders: DataFrame, day: Column | None = None) -> DataFrame:
     """All four ``REPORTS`` from one pass, as ``report``, ``label`` and ``revenue``.
 
     Shipping and product types get the revenue from goods, months and quarters that from add-ons.
+    ``day`` is the order's date, by default ``purchase_date`` read as ISO.
     """
-    month = F.trunc(order_day(), "month").alias("month")
+    month = F.trunc(order_day() if day is None else day, "month").alias("month")
     cells = completed_orders(orders).groupBy("shipping_type", "product_type", month)
 
     def point(report: str, label: Column, amount: str) -> Column:

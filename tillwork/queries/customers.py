@@ -50,7 +50,8 @@ def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer profiles that are stored from the order export's CSV files."""
     export_folder = restore_log(read_table(spark, data_dir, "order_export"))
     output_folder = scratch_folder(spark, "profiles")
-    return money_as_double(build_customer_profiles(spark, export_folder, output_folder))
+    profiles = build_customer_profiles(spark, export_folder, output_folder, in_pieces=True)
+    return money_as_double(profiles)
 
 
 CUSTOMER_PROFILE_JOB_SQL = f"""

@@ -74,7 +74,7 @@ FROM visits JOIN buyers USING (user_id)
 def purchase_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup that is stored from the purchase log's JSON-lines files."""
     log_folder = restore_log(read_table(spark, data_dir, "purchase_log"))
-    return build_purchase_lookup(spark, log_folder, scratch_folder(spark, "lookup"))
+    return build_purchase_lookup(spark, log_folder, scratch_folder(spark, "lookup"), in_pieces=True)
 
 
 PURCHASE_LOOKUP_JOB_SQL = f"WITH {LOG_LOOKUP} SELECT * FROM log_lookup"
@@ -84,7 +84,8 @@ def purchase_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel CSV that is written from the purchase and visit log files."""
     purchase_folder = restore_log(read_table(spark, data_dir, "purchase_log"))
     visit_folder = restore_log(read_table(spark, data_dir, "visit_log"))
-    return build_funnel(spark, purchase_folder, visit_folder, scratch_folder(spark, "funnel"))
+    output_folder = scratch_folder(spark, "funnel")
+    return build_funnel(spark, purchase_folder, visit_folder, output_folder, in_pieces=True)
 
 
 PURCHASE_FUNNEL_JOB_SQL = f"""
@@ -141,7 +142,7 @@ def purchase_funnel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, visit_lines = read_tables(spark, data_dir, "purchases", "visit_log")
     feed = replay_log(visit_lines)
     output_folder = scratch_folder(spark, "funnel-stream")
-    return stream_funnel(purchases, feed.folder, output_folder, feed.files_per_batch)
+    return stream_funnel(purchases, feed.folder, output_folder, feed.files_per_batch, in_pieces=True)
 
 
 PURCHASE_FUNNEL_STREAM_JOB_SQL = f"""

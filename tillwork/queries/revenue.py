@@ -96,7 +96,8 @@ def revenue_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four chart series that are written from the order export's CSV files."""
     export_folder = restore_log(read_table(spark, data_dir, "order_export"))
     output_folder = scratch_folder(spark, "revenue-report")
-    return money_as_double(build_revenue_report(spark, export_folder, output_folder))
+    series = build_revenue_report(spark, export_folder, output_folder, in_pieces=True)
+    return money_as_double(series)
 
 
 REVENUE_REPORT_JOB_SQL = f"""

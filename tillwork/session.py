@@ -13,23 +13,11 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Stream state grows with the number of users and reads, so it is kept off the heap unless the
-# cluster has chosen otherwise.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in STATE_STORE_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

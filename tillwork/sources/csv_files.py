@@ -1,40 +1,73 @@
 """CSV in the RFC 4180 dialect: CRLF line ends, doubled quotes, nothing trimmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.records import csv_fields
+from tillwork.functions.records import csv_fields, csv_line, has_odd_quotes
+from tillwork.plans.joins import Lookup
+from tillwork.plans.ordering import Ranking
 from tillwork.plans.projection import with_computed
-from tillwork.sources.lines import after_first_line
+from tillwork.plans.scratch import checkpoint
+from tillwork.sources.lines import after_first_line, log_position, open_lines
 from tillwork.sources.rejects import OK
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+CRLF = "\r\n"
+
+# A stray quote would make one record of all lines up to the next. That fails the job instead.
+MAX_RECORD_LINES = 100_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
+# The low 33 bits of Spark's increasing id count the rows of a partition.
+_ROWS_PER_PARTITION = 1 << 33
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with CSV files. Each has a header, and there is one even without rows.
 
-    Null and empty text are both written as an empty field. An LF inside a value is written as a
-    line end, CRLF, which ``read_csv`` turns back.
+    Null and empty text are both written as an empty field, and all other text exactly as it is.
+    Spark's own CSV writer would turn an LF inside a value into CRLF, so records are written as text.
+    """
+    header = csv_line([F.lit(name) for name in rows.columns])
+    values = [rows[place] for place in range(len(rows.columns))]
+    plain = csv_line(values)
+    # Quotes keep a record from passing for a blank line or for the header.
+    record = F.when(plain.isin(F.lit(""), header), csv_line(values, quote_all=True)).otherwise(plain)
+    # Spark writes a file for the first partition even if it is empty, so a null record opens it.
+    opener = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("record"))
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    lines = opener.union(rows.select(record)).select(
+        F.concat_ws(CRLF, F.when(opens_file, header), "record")
+    )
+    lines.write.option("maxRecordsPerFile", 0).mode("overwrite").text(folder, lineSep=CRLF)
+
+
+def read_written_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read the text ``columns`` that ``write_csv`` wrote, with every line break in them unchanged.
+
+    Only a value with a CRLF spans lines, so lines are joined only if there is such a value.
     """
-    rows.write.options(**_DIALECT).csv(
-        folder,
-        mode="overwrite",
-        lineSep="\r\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    records = spark.read.text(folder, lineSep=CRLF, recursiveFileLookup=True).toDF("line")
+    line = F.col("line")
+    if records.where(has_odd_quotes(line)).count():
+        with open_lines(spark, folder, CRLF) as lines:
+            records = checkpoint(join_quoted_lines(lines, CRLF))
+    return (
+        records.where(line != csv_line([F.lit(name) for name in columns]))
+        .select(csv_fields(line, multi_line=True).alias("fields"))
+        .select(*(F.get("fields", place).alias(name) for place, name in enumerate(columns)))
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
     """Read trusted CSV files, skipping each header and binding fields to ``schema`` by position.
 
-    An empty text field is the empty string. With ``multi_line`` values may hold line breaks, and
-    each file is read by one task, which suits the part files of ``write_csv``. Files from outside
-    belong in ``split_records``, which accounts for every line.
+    An empty text field is the empty string. With ``multi_line`` values may hold line breaks, a
+    CRLF among them comes back as LF, and each file is read by one task. Files from outside belong
+    in ``split_records``, which accounts for every line.
     """
     # The parser's default for this character is NUL, which it would then drop from quoted values.
     reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
@@ -42,11 +75,44 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
     return rows.fillna("")
 
 
-def split_records(lines: DataFrame, width: int, separator: str = ",") -> DataFrame:
+def join_quoted_lines(lines: DataFrame, line_end: str = "\n") -> DataFrame:
+    """Make one ``line`` of the numbered lines of each record; it has the number of the first.
+
+    In a file, lines with an odd number of quotes open and close a field by turns. Only they and
+    the lines between them are shuffled, so files stay splittable. A field that is never closed
+    is left as it is.
+    """
+    edges = lines.where(has_odd_quotes(F.col("line"))).select("file_name", "line_no")
+    first, last = F.min("line_no"), F.max("line_no")
+    stray = F.raise_error(F.format_string("%s, line %d: a quote stays open", "file_name", first))
+    spanned = F.when(last - first < MAX_RECORD_LINES, F.sequence(first, last)).otherwise(stray)
+    members = (
+        Ranking(checkpoint(edges), ["line_no"], within=["file_name"])
+        .numbered()
+        .groupBy("file_name", F.ceil(F.col("row_no") / 2))
+        .agg(first.alias("first_line"), spanned.alias("spanned"))
+        .withColumn("line_no", F.explode("spanned"))
+        .select(log_position().alias("place"), "first_line")
+    )
+    placed = lines.withColumn("place", log_position())
+    marked = Lookup(members, "place").join(placed, "left", spread_by=["line_no"])
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = (
+        marked.where(F.col("first_line").isNotNull())
+        .groupBy("file_name", "first_line")
+        .agg(F.array_join(in_order["line"], line_end))
+    )
+    whole = marked.where(F.col("first_line").isNull())
+    return whole.select("file_name", "line_no", "line").union(joined)
+
+
+def split_records(
+    lines: DataFrame, width: Column | int, separator: str = ",", multi_line: bool = False
+) -> DataFrame:
     """Add ``fields`` and ``status`` to the numbered lines that follow each header.
 
     ``status`` is ``ok`` for exactly ``width`` fields, else ``bad_quoting``, ``blank`` or
-    ``wrong_field_count``.
+    ``wrong_field_count``. ``multi_line`` is for the output of ``join_quoted_lines``.
     """
     count = F.array_size("fields")
     status = (
@@ -55,15 +121,18 @@ def split_records(lines: DataFrame, width: int, separator: str = ",") -> DataFra
         .when(count == 0, "blank")
         .otherwise("wrong_field_count")
     )
-    split = with_computed(after_first_line(lines), "fields", csv_fields(F.col("line"), separator))
-    return split.withColumn("status", status)
+    fields = csv_fields(F.col("line"), separator, multi_line)
+    return with_computed(after_first_line(lines), "fields", fields).withColumn("status", status)
 
 
-def split_under_header(lines: DataFrame, separator: str = ",") -> tuple[list[str], DataFrame]:
+def split_under_header(
+    lines: DataFrame, separator: str = ",", multi_line: bool = False
+) -> tuple[list[str], DataFrame]:
     """The column names in the files' header, and their ``split_records`` of that width.
 
     One header is fetched now. A file with another header fails the job that reads the records,
-    because its values would land in the wrong columns. No files give no names.
+    because its values would land in the wrong columns. No files give no names. With
+    ``multi_line``, a quoted field may go on in the next lines.
     """
     is_header = F.col("line_no") == 1
     names = csv_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)), separator)
@@ -75,4 +144,5 @@ def split_under_header(lines: DataFrame, separator: str = ",") -> tuple[list[str
         "line_no",
         F.when(~is_header | agrees, F.col("line_no")).otherwise(F.raise_error(complaint)),
     )
-    return header, split_records(checked, len(header), separator)
+    records = join_quoted_lines(checked) if multi_line else checked
+    return header, split_records(records, len(header), separator, multi_line)

@@ -1,7 +1,14 @@
 """The few file system calls that DataFrames don't offer, on any file system that Spark reads."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What writers leave beside their data, and the usual names of uploads that are still under way.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_(?:spark_|common_)?metadata|\.DS_Store|.*\.(?:crc|tmp|part|_COPYING_)"
+)
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -22,6 +29,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob ``pattern`` matches; their names are not fetched."""
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def require_no_hidden_data(spark: SparkSession, location: str) -> None:
+    """Refuse an input with files or folders that Spark would pass over without a word.
+
+    Spark's readers skip every name that starts with ``_`` or ``.``, not only their own markers.
+    """
+    file_system, path = _locate(spark, location)
+    found = [entry for entry in file_system.globStatus(path) or () if entry.isFile()]
+    level = location.rstrip("/")
+    while count_matches(spark, f"{level}/*"):
+        found += file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{level}/[_.]*"))
+        level += "/*"
+    hidden = sorted(
+        address
+        for address in (entry.getPath().toString() for entry in found)
+        if (name := address.rpartition("/")[2])[0] in "_." and not _BOOKKEEPING.fullmatch(name)
+    )
+    if hidden:
+        raise ValueError(f"Spark can't read names that start with _ or .; rename or move {hidden}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears at once or not at all, also on object stores."""
     file_system, path = _locate(spark, location)

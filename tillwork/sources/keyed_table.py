@@ -2,7 +2,8 @@
 
 Every write goes to a new folder and counts only once an empty marker file of the same name
 exists. A run that stops midway therefore leaves the table as it was, and nothing is ever
-overwritten. An upsert stores only the changed rows; readers lay them over the last full copy.
+overwritten. An upsert stores only the changed rows; readers lay these layers over each other.
+Layers are merged only with others of about their size, so small upserts never rewrite a large table.
 """
 
 import uuid
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.plans.joins import broadcast_if_small
-from tillwork.sources.folders import create_marker, list_names
+from tillwork.sources.folders import create_marker, folder_bytes, list_names
 
-# After this many upserts a new full copy is written, which keeps reads cheap.
-UPSERTS_PER_COPY = 12
+# Beyond this many layers the newest are merged, which keeps reads cheap. An older layer joins the
+# merge if the newer ones together have reached this share of its bytes.
+MAX_LAYERS = 12
+MERGE_SHARE = 0.5
 
 _LOAD, _UPSERT, _COPY = "load", "upsert", "copy"
 
@@ -58,15 +61,15 @@ class KeyedTable:
     @property
     def tags(self) -> list[str]:
         """The tags of the upserts since the table was last replaced, oldest first."""
-        return [commit.tag for commit in _since(self._commits, _LOAD) if commit.kind == _UPSERT]
+        loaded = max((at for at, commit in enumerate(self._commits) if commit.kind == _LOAD), default=0)
+        return [commit.tag for commit in self._commits[loaded:] if commit.kind == _UPSERT]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the upsert tagged ``before`` if there is one.
 
-        While the upserts are small, the full copy is filtered by them without being shuffled.
+        While the upserts are small, the oldest layer is filtered by them without being shuffled.
         """
-        commits = self._commits[: self._place(before)] if before in self.tags else self._commits
-        needed = _since(commits, _LOAD, _COPY)
+        needed = self._layers(before)
         rows, upserts = self._scan(needed[:1]), needed[1:]
         if upserts:
             changed = self._scan(upserts)
@@ -75,14 +78,15 @@ class KeyedTable:
             rows = rows.join(changed, same_key, "left_anti").unionByName(newest)
         return self._live(rows)
 
-    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key``, one of the table's keys, occurs in cached ``wanted``.
+    def read_matching(self, wanted: DataFrame, *keys: str, before: str | None = None) -> DataFrame:
+        """The rows of ``read`` whose ``keys``, some of the table's, occur in cached ``wanted``.
 
         Few wanted keys are broadcast, so a small batch doesn't shuffle a large table.
         """
-        every_version = self._scan(_since(self._commits, _LOAD, _COPY))
-        keys = broadcast_if_small(wanted.select(key))
-        return self._live(self._newest(every_version.join(keys, key, "left_semi")))
+        versions = self._scan(self._layers(before))
+        sought = broadcast_if_small(wanted.select(F.struct(*keys).alias("_sought")))
+        same_key = [F.col(key).eqNullSafe(F.col("_sought")[key]) for key in keys]
+        return self._live(self._newest(versions.join(sought, same_key, "left_semi")))
 
     def changes(self, tag: str) -> DataFrame:
         """The rows that were given to the upsert ``tag``, with all their columns."""
@@ -95,8 +99,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str, delete_if: Column | None = None) -> None:
         """Insert or overwrite ``rows``, one per key, and remove those that meet ``delete_if``."""
-        if len(_since(self._commits, _LOAD, _COPY)) > UPSERTS_PER_COPY:
-            self._commit(self.read().hint("rebalance"), _COPY)
+        if len(self._layers()) > MAX_LAYERS:
+            self._merge_newest_layers()
         self._commit(rows, _UPSERT, tag, delete_if)
 
     def unused_folders(self) -> list[str]:
@@ -105,7 +109,7 @@ class KeyedTable:
         Ask only while no write is running: an unfinished write looks like an abandoned one. Once
         they are gone, old tags still count as applied, but their rows can no longer be read.
         """
-        needed = {commit.name for commit in _since(self._commits, _LOAD, _COPY)}
+        needed = {commit.name for commit in self._layers()}
         stored = list_names(self._spark, f"{self._folder}/data")
         return [self._data(name) for name in stored if name not in needed]
 
@@ -113,7 +117,29 @@ class KeyedTable:
         return f"{self._folder}/data/{name}"
 
     def _place(self, tag: str) -> int:
-        return max(place for place, commit in enumerate(self._commits) if commit.tag == tag)
+        places = enumerate(self._commits)
+        return max(place for place, commit in places if (commit.kind, commit.tag) == (_UPSERT, tag))
+
+    def _layers(self, before: str | None = None) -> list[_Commit]:
+        """The writes that hold the rows, oldest first. A copy's tag is the first version it covers."""
+        commits = self._commits[: self._place(before)] if before in self.tags else self._commits
+        layers: list[_Commit] = []
+        for commit in commits:
+            if commit.kind != _UPSERT:
+                layers = [layer for layer in layers if layer.version < int(commit.tag or 0)]
+            layers.append(commit)
+        return layers
+
+    def _merge_newest_layers(self) -> None:
+        layers = self._layers()
+        sizes = [folder_bytes(self._spark, self._data(layer.name)) for layer in layers]
+        first = len(layers) - 2
+        while first and sum(sizes[first:]) >= MERGE_SHARE * sizes[first - 1]:
+            first -= 1
+        # A deletion has to be remembered for as long as an older layer may hold its row.
+        rows = self._newest(self._scan(layers[first:])) if first else self.read()
+        deleted = F.col("_deleted") if first else None
+        self._commit(rows.hint("rebalance"), _COPY, str(layers[first].version), deleted)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
@@ -143,12 +169,6 @@ class KeyedTable:
         self._commits.append(_Commit.parse(name))
 
 
-def _since(commits: Sequence[_Commit], *kinds: str) -> Sequence[_Commit]:
-    """The commits from the last one of the given kinds on; all of them if there is none."""
-    start = max((place for place, commit in enumerate(commits) if commit.kind in kinds), default=0)
-    return commits[start:]
-
-
 def require_in_step(tag: str, leader: KeyedTable, follower: KeyedTable) -> None:
     """Refuse new work while another upsert has reached ``leader`` but not yet ``follower``."""
     unfinished = set(leader.tags) - set(follower.tags) - {tag}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwork.plans.joins import Lookup
 from tillwork.session import temporary_setting
-from tillwork.sources.folders import qualified
+from tillwork.sources.folders import qualified, require_no_hidden_data
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
@@ -24,18 +24,21 @@ _PIECE_PATH = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
 
 @contextmanager
-def open_lines(spark: SparkSession, path: str, line_end: str | None = None) -> Iterator[DataFrame]:
+def open_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, in_pieces: bool = False
+) -> Iterator[DataFrame]:
     """The numbered lines of the UTF-8 files at ``path``, to be used inside the ``with`` block.
 
-    LF, CRLF and CR all end a line unless ``line_end`` picks one. Files whose names start with
-    ``_`` or ``.`` are taken for bookkeeping and skipped. Spark sizes splits by the number of live
-    cores, so that number is pinned for the block: both passes then cut the files alike even if
-    executors come and go.
+    LF, CRLF and CR all end a line unless ``line_end`` picks one. A file whose name starts with
+    ``_`` or ``.`` is an error, unless it is a known marker. Spark sizes splits by the number of
+    live cores, so that number is pinned for the block: both passes then cut the files alike even
+    if executors come and go.
     """
+    require_no_hidden_data(spark, path)
     pinned = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
     with temporary_setting(spark, _SPLIT_COUNT_SETTING, pinned):
         text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-        yield number_lines(with_origin(text), path)
+        yield number_lines(with_origin(text), path, in_pieces)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -47,16 +50,18 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+def number_lines(scanned: DataFrame, folder: str, in_pieces: bool = False) -> DataFrame:
     """Number the lines of ``with_origin``, which must still be in the order they were read.
 
-    Files are named by their paths below ``folder``.
+    Files are named by their paths below ``folder``. With ``in_pieces``, the folder has the layout
+    of ``restore_log``, and the pieces of a file are named and numbered as that file.
     """
     root = re.sub(_SCHEME_AND_HOST, "", qualified(scanned.sparkSession, folder))
     rows = scanned.withColumn("row_id", F.monotonically_increasing_id())
     split_id = F.xxhash64("path", "split_start").alias("split_id")
     file_so_far = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("length").over(file_so_far) - F.col("length")
+    name, first_line = _piece_origin(F.col("path")) if in_pieces else _origin(F.col("path"), root)
     splits = (
         rows.groupBy("path", "split_start")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("length"))
@@ -64,8 +69,8 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
             split_id,
             "first_id",
             "length",
-            _file_name(F.col("path"), root).alias("file_name"),
-            (_first_line(F.col("path")) + lines_before).alias("first_line"),
+            name.alias("file_name"),
+            (first_line + lines_before).alias("first_line"),
         )
     )
     placed = Lookup(splits, "split_id").join(
@@ -77,17 +82,16 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     return placed.select("file_name", line_no.otherwise(changed).alias("line_no"), "line")
 
 
-def _file_name(path: Column, root: str) -> Column:
+def _origin(path: Column, root: str) -> tuple[Column, Column]:
     plain = _unescape(F.regexp_replace(path, _SCHEME_AND_HOST, ""))
-    return (
-        F.when(plain.rlike(_PIECE_PATH), _unescape(F.regexp_extract(plain, _PIECE_PATH, 1)))
-        .when(plain.startswith(root), F.substr(plain, F.lit(len(root) + 1)))
-        .otherwise(F.substring_index(plain, "/", -1))
-    )
+    below_root = F.when(plain.startswith(root), F.substr(plain, F.lit(len(root) + 1)))
+    return below_root.otherwise(F.substring_index(plain, "/", -1)), F.lit(1)
 
 
-def _first_line(path: Column) -> Column:
-    return F.coalesce(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("long"), F.lit(1))
+def _piece_origin(path: Column) -> tuple[Column, Column]:
+    name, first_line = (F.regexp_extract(_unescape(path), _PIECE_PATH, part) for part in (1, 2))
+    no_piece = F.raise_error(F.concat(F.lit("Not a piece of a restored file: "), path))
+    return _unescape(name), F.coalesce(first_line.try_cast("long"), no_piece)
 
 
 def _unescape(text: Column) -> Column:
@@ -104,11 +108,16 @@ def log_position() -> Column:
     return F.struct("file_name", "line_no")
 
 
-def fingerprint(lines: DataFrame) -> str:
-    """A name for a set of files that depends only on their names and contents."""
-    line_hash = F.xxhash64("file_name", "line_no", "line")
-    count, combined = lines.agg(F.count("*"), F.hex(F.bit_xor(line_hash))).first()
-    return f"{count}-{combined or 0}"
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``: its ``line_count`` and a ``checksum`` of its name and all its lines."""
+    checksum = F.bit_xor(F.xxhash64("file_name", "line_no", "line"))
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), checksum.alias("checksum"))
+
+
+def fingerprint(files: DataFrame) -> str:
+    """A name for a set of ``file_fingerprints`` that depends only on their names and contents."""
+    count, combined = files.agg(F.sum("line_count"), F.hex(F.bit_xor("checksum"))).first()
+    return f"{count or 0}-{combined or 0}"
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:

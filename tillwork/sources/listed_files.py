@@ -12,12 +12,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.plans.skew import spread
+from tillwork.sources.folders import qualified
 
 RANGE_BYTES = 32 * 1024 * 1024
+NOT_FOUND = "file not found"
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -35,26 +37,37 @@ def read_file_list(spark: SparkSession, list_path: str, base_folder: str) -> Dat
     return listed.select(name.alias("file_name"), path.alias("path"))
 
 
+def resolve_paths(path: Column, working_folder: str) -> Column:
+    """``path`` with a scheme, as Hadoop resolves it in the qualified ``working_folder``."""
+    root = working_folder.removesuffix(_URI.fullmatch(working_folder)["path"])
+    prefix = F.when(path.startswith("/"), root).otherwise(working_folder)
+    return F.when(path.rlike(r"\A[a-z][a-z0-9]*:/"), path).otherwise(F.concat(prefix, path))
+
+
 def count_lines(file_list: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Per listed UTF-8 file: whether it was ``found``, its ``newline_count`` and ``line_count``.
 
-    Files are cut into byte ranges that are counted apart, so a huge file is shared by many tasks.
-    Any cut is safe, because in UTF-8 the LF byte is never part of another character.
+    A file that is missing or can't be read has an ``error`` instead. Paths without a scheme lie on
+    the cluster's default file system. Files are cut into byte ranges that are counted apart, so a
+    huge file is shared by many tasks. Any cut is safe, because in UTF-8 the LF byte is never part
+    of another character.
     """
-    files = spread(file_list.select("file_name", "path"), "path").distinct()
-    sized = files.mapInArrow(_add_sizes, "file_name string, path string, size long")
+    path = resolve_paths(F.col("path"), qualified(file_list.sparkSession, ".")).alias("path")
+    files = spread(file_list.select("file_name", path), "path").distinct()
+    sized = files.mapInArrow(_add_sizes, "file_name string, path string, size long, error string")
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
     ranges = sized.withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes)))
     ).withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(range_bytes)))
     counted = spread(ranges, "path", "start").mapInArrow(
-        _add_counts, f"{ranges.schema.toDDL()}, newlines long, unfinished long"
+        _add_counts, "file_name string, newlines long, unfinished long, error string"
     )
-    found = F.bool_and(F.col("newlines").isNotNull())
+    found = F.bool_and(F.col("error").isNull())
     return counted.groupBy("file_name").agg(
         found.alias("found"),
         F.when(found, F.sum("newlines")).alias("newline_count"),
         F.when(found, F.sum("newlines") + F.sum("unfinished")).alias("line_count"),
+        F.min("error").alias("error"),
     )
 
 
@@ -76,39 +89,46 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return file_system, prefix.rstrip("/") + uri["path"]
 
 
-def _size(location: str) -> int | None:
-    file_system, path = _locate(location)
-    info = file_system.get_file_info(path)
-    return info.size if info.is_file else None
+def _reason(error: Exception) -> str:
+    return NOT_FOUND if isinstance(error, FileNotFoundError) else str(error)
+
+
+def _size(location: str | None) -> tuple[int | None, str | None]:
+    """A file's size, or else what is wrong with it."""
+    try:
+        file_system, path = _locate(location or "")
+        info = file_system.get_file_info(path)
+    except (OSError, pa.ArrowException) as error:
+        return None, _reason(error)
+    return (info.size, None) if info.is_file else (None, NOT_FOUND)
 
 
 def _add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = [_size(location) for location in batch["path"].to_pylist()]
-        yield batch.append_column("size", pa.array(sizes, pa.int64()))
+    for batch in filter(len, batches):
+        sizes, errors = zip(*map(_size, batch["path"].to_pylist()))
+        batch = batch.append_column("size", pa.array(sizes, pa.int64()))
+        yield batch.append_column("error", pa.array(errors, pa.string()))
 
 
-def _count(piece: dict) -> tuple[int | None, int | None]:
-    """The LFs in one byte range, and 1 if the file ends in it without a final LF."""
-    if piece["size"] is None:
-        return None, None
-    file_system, path = _locate(piece["path"])
+def _count(piece: dict) -> tuple[int, int, str | None]:
+    """The LFs in one byte range, 1 if the file ends in it without a final LF, and any error."""
+    if piece["error"]:
+        return 0, 0, piece["error"]
     try:
+        file_system, path = _locate(piece["path"])
         with file_system.open_input_file(path) as file:
             content = file.read_at(piece["length"], piece["start"])
-    except FileNotFoundError:
-        return None, None
+    except (OSError, pa.ArrowException) as error:
+        return 0, 0, _reason(error)
     is_last = piece["start"] + piece["length"] == piece["size"]
-    return content.count(b"\n"), int(is_last and content[-1:] not in (b"", b"\n"))
+    return content.count(b"\n"), int(is_last and content[-1:] not in (b"", b"\n")), None
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [_count(piece) for piece in batch.to_pylist()]
-        for place, name in enumerate(("newlines", "unfinished")):
-            values = pa.array([count[place] for count in counts], pa.int64())
-            batch = batch.append_column(name, values)
-        yield batch
+    for batch in filter(len, batches):
+        newlines, unfinished, errors = zip(*map(_count, batch.to_pylist()))
+        counts = {"file_name": batch["file_name"], "newlines": newlines, "unfinished": unfinished}
+        yield pa.record_batch(counts).append_column("error", pa.array(errors, pa.string()))
 
 
 def _write_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,15 +38,18 @@ def fail_on_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_ok() | F.raise_error(complaint).isNull()).drop("status", "line")
 
 
-def quarantine(decoded: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with the rejected lines and return the good records."""
-    good, rejected = split_rejects(decoded)
-    write_table(rejected, folder)
-    return good
-
-
 @contextmanager
-def good_records(decoded: DataFrame, rejected_folder: str) -> Iterator[DataFrame]:
-    """``quarantine`` for lines that are costly to decode: inside the block it is done only once."""
+def good_records(
+    decoded: DataFrame, rejected_folder: str, strict: bool = False
+) -> Iterator[DataFrame]:
+    """Overwrite ``rejected_folder`` with the rejected lines and give the good records.
+
+    Inside the block each line is decoded only once; what doesn't fit in memory waits on disk.
+    If ``strict``, a bad line fails the job before anything is written.
+    """
     with cached(decoded):
-        yield quarantine(decoded, rejected_folder)
+        if strict:
+            fail_on_rejects(decoded).count()
+        good, rejected = split_rejects(decoded)
+        write_table(rejected, rejected_folder)
+        yield good

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwork.sources.csv_files import split_records
+from tillwork.sources.csv_files import join_quoted_lines, split_records
 from tillwork.sources.rejects import is_ok, line_if_rejected
 
 VISIT_SCHEMA = StructType(
@@ -12,16 +12,18 @@ VISIT_SCHEMA = StructType(
 )
 
 
-def decode_visits(lines: DataFrame) -> DataFrame:
+def decode_visits(lines: DataFrame, multi_line: bool = False) -> DataFrame:
     """Bind the fields of every line after the header to ``VISIT_SCHEMA``, by position.
 
     A line is ``ok`` if it has exactly two fields; only then does it have values. An empty field
-    is the empty string, and words such as ``NA`` stay text.
+    is the empty string, and words such as ``NA`` stay text. With ``multi_line``, quoted fields
+    may hold line breaks.
     """
     values = [
         F.when(is_ok(), F.get("fields", place).cast(field.dataType)).alias(field.name)
         for place, field in enumerate(VISIT_SCHEMA)
     ]
-    return split_records(lines, len(VISIT_SCHEMA)).select(
+    records = join_quoted_lines(lines) if multi_line else lines
+    return split_records(records, len(VISIT_SCHEMA), multi_line=multi_line).select(
         "file_name", "line_no", "status", *values, line_if_rejected()
     )

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.jobs.funnel import read_funnel, write_visit_funnel
-from tillwork.operators.funnel import buyer_lookup
+from tillwork.operators.funnel import find_buyers
+from tillwork.plans.joins import StandingLookup
 from tillwork.sources.folders import make_folder, require_apart
 from tillwork.sources.keyed_table import KeyedTable
 from tillwork.sources.lines import number_lines, with_origin
+from tillwork.sources.visit_log import decode_visits
 from tillwork.streaming.runner import run, upsert_into, watch, watch_table
 
 _LOOKUP = (
@@ -21,6 +23,7 @@ def stream_funnel(
     output_folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Append the buyers' visits to the funnel as visit CSV files arrive.
 
@@ -31,18 +34,19 @@ def stream_funnel(
     spark = purchases.sparkSession
     require_apart(spark, output_folder, watched_folder)
     make_folder(spark, f"{output_folder}/funnel")
-    buyers = buyer_lookup(purchases)
+    buyers = StandingLookup(find_buyers(purchases), "user_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_visit_funnel(
-            number_lines(batch, watched_folder),
+            decode_visits(number_lines(batch, watched_folder, in_pieces)),
             buyers,
             f"{output_folder}/funnel/batch={batch_id}",
             f"{output_folder}/rejected/batch={batch_id}",
         )
 
     lines = with_origin(watch(spark, "value string", files_per_batch).text(watched_folder))
-    run(spark, {"funnel": lines.writeStream.foreachBatch(append)}, output_folder, interval)
+    writers = {"funnel": lines.writeStream.foreachBatch(append)}
+    run(spark, writers, [watched_folder], output_folder, interval, side_outputs=["rejected"])
     return read_funnel(spark, f"{output_folder}/funnel")
 
 
@@ -71,5 +75,6 @@ def stream_purchase_lookup(
             F.count("*").alias("purchase_count"),
         )
     )
-    run(spark, {"lookup": upsert_into(users, lookup)}, output_folder, interval, state_partitions)
+    writers = {"lookup": upsert_into(users, lookup)}
+    run(spark, writers, [watched_folder], output_folder, interval, state_partitions)
     return lookup.read()

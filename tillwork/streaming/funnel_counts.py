@@ -2,8 +2,8 @@
 
 A purchase moves all of a user's earlier visits to another category, which a stream-to-stream join
 can't take back. So the job stores each user's activity: a visit count per source, and under the
-null source their last purchase. For the users of a batch it then withdraws what they added to
-the counts before and adds what they contribute now.
+null source their last purchase. A visit changes only its own activity row and one count. Only a
+change of category fans out over all of a user's sources.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.basics import is_present, or_empty
 from tillwork.operators.orders import sums
+from tillwork.plans.joins import Lookup
 from tillwork.plans.scratch import cached
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
-from tillwork.streaming.runner import batch_tag, require_checkpoint, run, watch_table
+from tillwork.streaming.runner import batch_tag, run, watch_table
 
 _ACTIVITY = "user_id string, source string, visit_count bigint, category string, seq bigint"
 _COUNTS = "source string, category string, visit_count bigint, buyers bigint"
@@ -37,7 +38,6 @@ def stream_funnel_counts(
     require_apart(spark, output_folder, visit_folder, purchase_folder)
     activity = KeyedTable(spark, f"{output_folder}/activity", _ACTIVITY, ["user_id", "source"])
     counts = KeyedTable(spark, f"{output_folder}/counts", _COUNTS, _PAIR)
-    require_checkpoint(spark, output_folder, activity)
     visits = watch_table(spark, visit_folder, "visits", visit_files_per_batch).select(
         "user_id", or_empty(F.col("source")).alias("source"), F.lit(1).alias("visit_count")
     )
@@ -49,19 +49,21 @@ def stream_funnel_counts(
         if tag not in activity.tags:
             _record_activity(batch, tag, activity)
         if tag not in counts.tags:
-            _update_counts(activity.changes(tag), tag, counts)
+            _update_counts(activity, tag, counts)
 
-    run(spark, {"counts": events.writeStream.foreachBatch(apply)}, output_folder, interval)
+    writers = {"counts": events.writeStream.foreachBatch(apply)}
+    watched = [visit_folder, purchase_folder]
+    run(spark, writers, watched, output_folder, interval, side_outputs=["activity"])
     return counts.read()
 
 
 def _record_activity(events: DataFrame, tag: str, activity: KeyedTable) -> None:
-    """Rewrite all activity rows of the batch's users, each with its values from before."""
+    """Rewrite the activity rows that the batch touches, each with its values from before."""
     summary = events.groupBy("user_id", "source", "category").agg(
         *sums("visit_count"), F.max("seq").alias("seq")
     )
     with cached(summary):
-        stored = activity.read_matching(summary, "user_id").withColumns(
+        stored = activity.read_matching(summary, "user_id", "source").withColumns(
             {"old_count": F.col("visit_count"), "old_category": F.col("category")}
         )
         merged = (
@@ -77,26 +79,49 @@ def _record_activity(events: DataFrame, tag: str, activity: KeyedTable) -> None:
         activity.upsert(merged, tag)
 
 
-def _update_counts(changed: DataFrame, tag: str, counts: KeyedTable) -> None:
-    """Withdraw what the ``changed`` activity added to the counts and add what it does now."""
+def _new_visits(activity: KeyedTable, tag: str) -> DataFrame:
+    """What the batch's visits add to the counts, under their users' categories from before it."""
+    visited = activity.changes(tag).where(F.col("source").isNotNull())
+    users = visited.withColumn("source", F.lit(None).cast("string"))
+    bought = activity.read_matching(users, "user_id", "source", before=tag)
+    added = visited.select(
+        "user_id",
+        "source",
+        (F.col("visit_count") - F.coalesce("old_count", F.lit(0))).alias("visit_count"),
+        F.col("old_count").isNull().cast("long").alias("buyers"),
+    )
+    categories = Lookup(bought.select("user_id", "category"), "user_id")
+    return categories.join(added, "inner", spread_by=["source"]).drop("user_id")
+
+
+def _moved_visits(activity: KeyedTable, tag: str) -> DataFrame:
+    """All visits of the users whose category changed: out of the old one and into the new."""
 
-    def entry(sign: int, category: str, visit_count: str) -> Column:
+    def entry(sign: int, category: str) -> Column:
         return F.struct(
             F.col(category).alias("category"),
-            (sign * F.col(visit_count)).alias("visit_count"),
+            (sign * F.col("visit_count")).alias("visit_count"),
             F.lit(sign).alias("buyers"),
         )
 
-    is_purchase = F.col("source").isNull()
-    visited = changed.where(~is_purchase).select("user_id", "source", "visit_count", "old_count")
-    bought = changed.where(is_purchase).select("user_id", "category", "old_category")
-    entries = F.array(entry(-1, "old_category", "old_count"), entry(1, "category", "visit_count"))
-    updated = (
-        visited.join(bought, "user_id")
-        .select("source", F.inline(entries), F.lit(True).alias("touched"))
-        .where(is_present(F.col("category")) & F.col("visit_count").isNotNull())
-        .unionByName(counts.read(), allowMissingColumns=True)
+    moved = activity.changes(tag).where(~F.col("category").eqNullSafe(F.col("old_category")))
+    movers = Lookup(moved.select("user_id", "old_category", "category"), "user_id")
+    visited = activity.read_matching(movers.table, "user_id").where(F.col("source").isNotNull())
+    joined = movers.join(visited.drop("category"), "inner", spread_by=["source"])
+    return joined.select("source", F.inline(F.array(entry(-1, "old_category"), entry(1, "category"))))
+
+
+def _update_counts(activity: KeyedTable, tag: str, counts: KeyedTable) -> None:
+    """Rewrite the pairs whose counts the batch changes, and only those."""
+    changes = (
+        _new_visits(activity, tag)
+        .unionByName(_moved_visits(activity, tag))
+        .where(is_present(F.col("category")))
         .groupBy(*_PAIR)
-        .agg(*sums("visit_count", "buyers"), F.bool_or("touched").alias("touched"))
+        .agg(*sums("visit_count", "buyers"))
+        .where((F.col("visit_count") != 0) | (F.col("buyers") != 0))
     )
-    counts.upsert(updated.where("touched"), tag, delete_if=F.col("visit_count") == 0)
+    with cached(changes):
+        touched = counts.read_matching(changes, *_PAIR).unionByName(changes)
+        updated = touched.groupBy(*_PAIR).agg(*sums("visit_count", "buyers"))
+        counts.upsert(updated, tag, delete_if=F.col("visit_count") == 0)

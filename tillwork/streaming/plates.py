@@ -36,5 +36,5 @@ def stream_plate_registry(
         "registry": upsert_into(plate_registry(reads), registry),
         "invalid": append_to(invalid, f"{output_folder}/invalid"),
     }
-    run(spark, writers, output_folder, interval, state_partitions)
+    run(spark, writers, [watched_folder], output_folder, interval, state_partitions)
     return registry.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.plans.scratch import scratch_folder
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.sources.archive import restore_log
+from tillwork.sources.folders import count_matches
 
 BATCHES = 3
 
@@ -31,16 +32,16 @@ def replay_table(rows: DataFrame, batches: int = BATCHES) -> Feed:
     folder = scratch_folder(rows.sparkSession, "feed")
     wave = F.floor(F.rand(seed=0) * batches)
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
-    return _feed(rows.sparkSession, folder, batches)
+    return _feed(rows.sparkSession, folder, "*/part-*", batches)
 
 
 def replay_log(lines: DataFrame, batches: int = BATCHES) -> Feed:
     """Restore archived ``lines`` as text files that arrive in about ``batches``."""
-    return _feed(lines.sparkSession, restore_log(lines), batches)
+    return _feed(lines.sparkSession, restore_log(lines), "*/*/part-*", batches)
 
 
-def _feed(spark: SparkSession, folder: str, batches: int) -> Feed:
-    file_count = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+def _feed(spark: SparkSession, folder: str, files: str, batches: int) -> Feed:
+    file_count = count_matches(spark, f"{folder}/{files}")
     # Spark never coalesces state partitions, so a short history gets no more than it can use.
     useful = max(file_count, spark.sparkContext.defaultParallelism)
     return Feed(folder, max(ceil(file_count / batches), 1), min(useful, shuffle_partitions(spark)))

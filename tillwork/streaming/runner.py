@@ -1,18 +1,28 @@
 """Reading watched folders and running streaming queries to their end."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.session import temporary_setting
-from tillwork.sources.folders import list_names
+from tillwork.sources.folders import list_names, require_no_hidden_data
 from tillwork.sources.keyed_table import KeyedTable
 from tillwork.sources.tables import SCHEMAS
 
+# Stream state grows with the number of users and reads, so it is kept off the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 1
+_CHECK_SECONDS = 300
 
 
 def watch(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -48,33 +58,56 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
-def require_checkpoint(spark: SparkSession, output_folder: str, table: KeyedTable) -> None:
-    """Refuse to number batches from 0 again: ``table`` would skip them as repeats."""
-    if batch_tag(0) in table.tags and not list_names(spark, f"{output_folder}/checkpoints"):
-        raise RuntimeError(f"{output_folder} has results but no checkpoint; use a new folder")
+def _require_checkpoint(spark: SparkSession, checkpoint: str, results: Sequence[str]) -> None:
+    """Refuse to start from the first batch again on top of what earlier batches wrote."""
+    if not list_names(spark, f"{checkpoint}/offsets"):
+        for folder in results:
+            if set(list_names(spark, folder)) - {"_spark_metadata"}:
+                raise RuntimeError(f"{folder} has results but no checkpoint; use a new folder")
 
 
 def run(
     spark: SparkSession,
     writers: Mapping[str, DataStreamWriter],
+    watched_folders: Sequence[str],
     output_folder: str,
     interval: str | None,
     state_partitions: int | None = None,
+    side_outputs: Sequence[str] = (),
 ) -> None:
-    """Run the named ``writers`` side by side, each with its checkpoint in ``output_folder``.
+    """Run the ``writers`` side by side; each is named after its folder in ``output_folder``.
 
     Without an ``interval`` they take in the files that are there and stop. With one, such as
     ``"5 minutes"``, they keep polling. If one fails, the others are stopped too. The first run
-    fixes the number of ``state_partitions``, by default the session's shuffle partitions.
+    fixes the number of ``state_partitions``, by default the session's shuffle partitions, and
+    keeps state in RocksDB unless the session has chosen a store.
+
+    Results or ``side_outputs`` without their checkpoint are refused, and so is a watched file that
+    Spark would skip for its name.
     """
+    checkpoints = {name: f"{output_folder}/checkpoints/{name}" for name in writers}
+    for name, location in checkpoints.items():
+        results = [f"{output_folder}/{folder}" for folder in (name, *side_outputs)]
+        _require_checkpoint(spark, location, results)
+
+    def check_watched() -> float:
+        for folder in watched_folders:
+            require_no_hidden_data(spark, folder)
+        return monotonic() + _CHECK_SECONDS
+
+    next_check = check_watched()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    partitions = state_partitions or shuffle_partitions(spark)
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = state_partitions or shuffle_partitions(spark)
     with ExitStack() as started:
         running = []
-        with temporary_setting(spark, "spark.sql.shuffle.partitions", partitions):
+        with ExitStack() as changed:
+            for key, value in settings.items():
+                changed.enter_context(temporary_setting(spark, key, value))
             for name, writer in writers.items():
-                location = f"{output_folder}/checkpoints/{name}"
-                running.append(writer.trigger(**trigger).start(checkpointLocation=location))
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints[name]))
                 started.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if monotonic() > next_check:
+                next_check = check_watched()

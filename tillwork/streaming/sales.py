@@ -8,14 +8,7 @@ from tillwork.jobs.profile_store import ProfileStore
 from tillwork.operators.orders import AMOUNTS, dated_orders, revenue_measures, undated_orders
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
-from tillwork.streaming.runner import (
-    append_to,
-    batch_tag,
-    require_checkpoint,
-    run,
-    upsert_into,
-    watch_table,
-)
+from tillwork.streaming.runner import append_to, batch_tag, run, upsert_into, watch_table
 
 _PERIODS = (
     "grain string, label string, order_count bigint, "
@@ -36,7 +29,6 @@ def stream_customer_profiles(
     """
     require_apart(spark, output_folder, watched_folder)
     store = ProfileStore(spark, output_folder)
-    require_checkpoint(spark, output_folder, store.tallies)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge_orders(batch, batch_tag(batch_id))
@@ -44,7 +36,8 @@ def stream_customer_profiles(
     orders = watch_table(spark, watched_folder, "shop_orders", files_per_batch).select(
         "seq", "customer_id", "order_status", "payment_method", *AMOUNTS
     )
-    run(spark, {"profiles": orders.writeStream.foreachBatch(merge)}, output_folder, interval)
+    writers = {"profiles": orders.writeStream.foreachBatch(merge)}
+    run(spark, writers, [watched_folder], output_folder, interval, side_outputs=["tallies"])
     return store.profiles.read()
 
 
@@ -73,5 +66,5 @@ def stream_period_revenue(
         "periods": upsert_into(totals, periods),
         "undated": append_to(undated_orders(orders), f"{output_folder}/undated"),
     }
-    run(spark, writers, output_folder, interval, state_partitions)
+    run(spark, writers, [watched_folder], output_folder, interval, state_partitions)
     return periods.read()
