@@ -10,6 +10,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.jobs import (
+    branches,
     dates,
     deliveries,
     funnel,
@@ -18,6 +19,7 @@ from tillwork.jobs import (
     plates,
     sales,
     summaries,
+    timeline,
     training,
 )
 from tillwork.queries.catalog import save_query
@@ -26,6 +28,7 @@ from tillwork.sources.folders import qualified, require_apart
 from tillwork.sources.lines import open_lines
 from tillwork.sources.listed_files import read_file_list
 from tillwork.sources.tables import read_as
+from tillwork.streaming.abandoned import stream_abandoned_visits
 from tillwork.streaming.funnel import stream_funnel, stream_purchase_lookup
 from tillwork.streaming.funnel_counts import stream_funnel_counts
 from tillwork.streaming.plates import stream_plate_registry
@@ -39,6 +42,10 @@ JOBS: list[Callable[..., DataFrame]] = [
     sales.build_customer_profiles,
     sales.build_revenue_report,
     sales.store_completed_orders,
+    branches.combine_branch_orders,
+    branches.publish_branch_revenue,
+    timeline.build_timed_funnel,
+    timeline.build_purchase_history,
     dates.normalize_newspaper_dates,
     dates.list_range_days,
     plates.check_plates,
@@ -64,10 +71,11 @@ JOBS: list[Callable[..., DataFrame]] = [
     stream_customer_profiles,
     stream_period_revenue,
     stream_plate_registry,
+    stream_abandoned_visits,
     save_query,
 ]
 
-_CONVERTERS = {int | None: int, date: date.fromisoformat}
+_CONVERTERS = {int: int, int | None: int, date: date.fromisoformat}
 _WRITTEN_FOLDERS = ("output_folder", "error_folder", "store_folder")
 
 

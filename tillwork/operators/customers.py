@@ -11,6 +11,7 @@ from tillwork.functions.basics import most_frequent
 from tillwork.functions.dates import month_index, month_label, quarter_label
 from tillwork.operators.orders import customer_orders, dated_orders, spend_measures, sums
 from tillwork.plans.ordering import Ranking
+from tillwork.plans.scratch import checkpoint
 
 SPEND = ("order_count", "total_spend", "addon_spend")
 TALLY_KEYS = ("customer_id", "payment_method")
@@ -156,3 +157,37 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
             "addon_spend",
         )
     )
+
+
+def cross_sell(orders: DataFrame) -> DataFrame:
+    """Per ordered pair of product types: the customers who have both, ``confidence`` and ``lift``.
+
+    Customers with the same set of types are counted together before any pair is formed.
+    """
+    baskets = checkpoint(
+        customer_orders(orders)
+        .where(F.col("product_type").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("product_type")).alias("basket"))
+        .groupBy("basket")
+        .agg(F.count("*").alias("customers"))
+    )
+    everyone = baskets.agg(F.sum("customers")).scalar()
+    owned = baskets.withColumn("product_type", F.explode("basket"))
+    owners = owned.groupBy("product_type").agg(F.sum("customers").alias("owners"))
+    confidence = F.col("customers") / F.col("owners")
+    return (
+        owned.withColumn("other_type", F.explode("basket"))
+        .where(F.col("product_type") != F.col("other_type"))
+        .groupBy("product_type", "other_type")
+        .agg(*sums("customers"))
+        .join(owners, "product_type")
+        .join(owners.toDF("other_type", "other_owners"), "other_type")
+        .select(
+            "product_type",
+            "other_type",
+            "customers",
+            confidence.alias("confidence"),
+            (confidence / (F.col("other_owners") / everyone)).alias("lift"),
+        )
+    )

@@ -5,13 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.queries import customers, dates, funnel, logs, plates, revenue, text, traffic
+from tillwork.queries import (
+    branches,
+    customers,
+    dates,
+    funnel,
+    logs,
+    plates,
+    revenue,
+    text,
+    timeline,
+    traffic,
+)
 from tillwork.sources.folders import require_apart
 from tillwork.sources.tables import write_table
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (funnel, logs, traffic, customers, revenue, dates, plates, text)
+    for module in (funnel, timeline, logs, traffic, customers, revenue, branches, dates, plates, text)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

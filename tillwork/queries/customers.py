@@ -185,3 +185,23 @@ def customer_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer in one of four segments learnt from order count, spend and add-on spend."""
     orders = read_table(spark, data_dir, "shop_orders")
     return money_as_double(segment_customers(orders, scratch_folder(spark, "segments")))
+
+
+def product_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product types the same customers buy, and how much more often than by chance."""
+    return customers.cross_sell(read_table(spark, data_dir, "shop_orders"))
+
+
+PRODUCT_CROSS_SELL_SQL = """
+WITH owned AS (
+    SELECT customer_id, product_type, count(*) OVER (PARTITION BY product_type) AS owners
+    FROM shop_orders
+    WHERE order_status = 'Completed' AND customer_id IS NOT NULL AND product_type IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT one.product_type, other.product_type AS other_type, count(*) AS customers,
+       customers / one.owners AS confidence,
+       confidence / (other.owners / (SELECT count(DISTINCT customer_id) FROM owned)) AS lift
+FROM owned one JOIN owned other USING (customer_id)
+WHERE one.product_type <> other.product_type GROUP BY 1, 2, one.owners, other.owners
+"""

@@ -18,6 +18,8 @@ SCHEMAS = {
     "visit_log": LINES,
     "purchase_log": LINES,
     "order_export": LINES,
+    "branch_exports": LINES,
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
     "newspapers": "source string, layout string",
     "datelines": "dateline_id bigint, source string, date_text string",
     "date_ranges": "range_id bigint, start_date string, end_date string",

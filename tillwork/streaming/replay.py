@@ -1,5 +1,6 @@
 """Feeding stored history to a streaming job, to backfill it or to check it against a batch job."""
 
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -35,6 +36,16 @@ def replay_table(rows: DataFrame, batches: int = BATCHES) -> Feed:
     return _feed(rows.sparkSession, folder, "*/part-*", batches)
 
 
+def replay_by_day(rows: DataFrame, time: str, folder: str, waves: int = BATCHES) -> Iterator[int]:
+    """Add all ``rows`` to ``folder`` in ``waves`` of whole days, oldest first; pause after each."""
+    day = F.unix_date(F.to_date(time))
+    first, last = (value or 0 for value in rows.agg(F.min(day), F.max(day)).first())
+    wave = F.coalesce(F.floor((day - first) * waves / (last - first + 1)), F.lit(0))
+    for number in range(waves):
+        rows.where(wave == number).write.parquet(f"{folder}/wave={number}")
+        yield number
+
+
 def replay_log(lines: DataFrame, batches: int = BATCHES) -> Feed:
     """Restore archived ``lines`` as text files that arrive in about ``batches``."""
     return _feed(lines.sparkSession, restore_log(lines), "*/*/part-*", batches)
