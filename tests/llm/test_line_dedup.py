@@ -67,6 +67,18 @@ def test_removed_lines_match_brute_force(max_edits, no_broadcast):
     assert sorted(map(tuple, found), key=str) == plain_dedup(rows, max_edits)
 
 
+def test_the_lines_of_a_template_are_split_again_without_losing_a_match(monkeypatch):
+    splits, split_again = [], line_dedup._split_again
+    monkeypatch.setattr(line_dedup, "_split_again", lambda *a: splits.append(a) or split_again(*a))
+    random = Random(9)
+    lines = [f"Comment posted by {random.getrandbits(28):07x}" for _ in range(100)]
+    lines += [line[:9] + edited(random, line[9:], random.randint(2, 4)) for line in lines * 2]
+    rows = list(enumerate(random.sample(lines, len(lines))))
+    found = dedup_lines(documents(rows), lane_lines=20).collect()
+    assert sorted(map(tuple, found), key=str) == plain_dedup(rows, 2)
+    assert len(splits) >= 2
+
+
 def test_emptied_rows_go_other_columns_stay_and_no_python_runs(monkeypatch):
     plans, store = [], line_dedup.store
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Batches, map_batches, whole_groups
-from tillwork.llm.frames import store
+from tillwork.llm.frames import lane_count, shared_buckets, store
 
 LANE_ROWS = 512
 
@@ -25,12 +25,7 @@ def deal_tiles(entries: DataFrame, lane_rows: int = LANE_ROWS) -> DataFrame:
     An entry is either listed in its bucket or only probes it. Buckets in which nothing can be
     found are left out. Any two entries of another bucket face each other in exactly one tile.
     """
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max("listed").alias("has_listed"))
-        .where((F.col("size") > 1) & F.col("has_listed"))
-        .select("bucket", F.ceil(F.col("size") / lane_rows).alias("lanes"))
-    )
+    shared = shared_buckets(entries).select("bucket", lane_count(lane_rows).alias("lanes"))
     lanes = ("lane", "other")
     return (
         entries.join(store(shared, "buckets"), "bucket")

@@ -28,7 +28,8 @@ def char_count(chars: Column) -> Column:
     return F.shiftright(F.length(chars), 2)
 
 
-def _cut(chars: Column, skipped: Column | int, count: Column | int) -> Column:
+def cut(chars: Column, skipped: Column | int, count: Column | int) -> Column:
+    """The ``count`` characters of a ``fixed_width`` text after the first ``skipped``."""
     return F.substring(chars, skipped * _CHAR_BYTES + 1, count * _CHAR_BYTES)
 
 
@@ -85,7 +86,7 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     def take_column(band: Column, column: Column) -> Column:
         matches = sum(
-            (_cut(left, column + (bit - max_edits), 1) == _cut(right, column, 1)).cast("long")
+            (cut(left, column + (bit - max_edits), 1) == cut(right, column, 1)).cast("long")
             * (1 << bit)
             for bit in range(2 * max_edits + 1)
         )
@@ -104,10 +105,10 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     # A shared start and a shared end never change the distance, so only the middle is walked.
     def same_start(count: Column) -> Column:
-        return _cut(left, 0, count) == _cut(right, 0, count)
+        return cut(left, 0, count) == cut(right, 0, count)
 
     def same_end(count: Column) -> Column:
-        return _cut(left, rows - count, count) == _cut(right, columns - count, count)
+        return cut(left, rows - count, count) == cut(right, columns - count, count)
 
     def after(start: Column) -> Column:
         end = columns - _longest(shorter - start, same_end)

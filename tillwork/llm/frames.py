@@ -9,6 +9,7 @@ from tillwork.session import temporary_setting
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_LANE_GROWTH = 32
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,3 +48,23 @@ def document_key(id_col: str, text_col: str) -> Column:
 def row_hash(row: Column | str) -> Column:
     """A hash of a struct of any types, to order rows that tie on everything else."""
     return F.xxhash64(F.struct(row).cast("string"))
+
+
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` in which a ``listed`` entry meets another, with its ``size``."""
+    return (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.max("listed").alias("has_listed"))
+        .where((F.col("size") > 1) & F.col("has_listed"))
+        .select("bucket", "size")
+    )
+
+
+def lane_count(lane_rows: int) -> Column:
+    """Into how many lanes a bucket of ``size`` entries is dealt.
+
+    Each lane costs a copy of the bucket, so once there are many, they first grow to a fixed
+    multiple of ``lane_rows`` before more are added.
+    """
+    narrow, wide = (F.ceil(F.col("size") / rows) for rows in (lane_rows, _LANE_GROWTH * lane_rows))
+    return F.greatest(F.least(narrow, F.lit(_LANE_GROWTH)), wide)

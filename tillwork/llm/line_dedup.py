@@ -9,8 +9,8 @@ Only hashes are shuffled until a line shares a bucket. Everything is a built-in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.edit_distance import char_count, fixed_width, within_edits
-from tillwork.llm.frames import WORD, document_key, store
+from tillwork.llm.edit_distance import char_count, cut, fixed_width, within_edits
+from tillwork.llm.frames import WORD, document_key, lane_count, shared_buckets, store
 from tillwork.plans.skew import spread
 
 LANE_LINES = 256
@@ -47,14 +47,18 @@ def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     return sorted(places, key=lambda place: (place[0], abs(place[2])))
 
 
+def _segment_span(length: Column, segment: Column | int, max_edits: int) -> tuple[Column, Column]:
+    """The characters before a segment of a line of ``length``, and those in it."""
+    start, end = ((length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1))
+    return start, end - start
+
+
 def _bucket_keys(line: Column, length: Column, max_edits: int) -> Column:
     keys = []
     for lacking, segment, shift in _probe_places(max_edits):
         indexed_length = (length - lacking).cast("long")
-        start, end = (
-            (indexed_length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1)
-        )
-        piece = F.substring(line, start + shift + 1, end - start)
+        start, count = _segment_span(indexed_length, segment, max_edits)
+        piece = F.substring(line, start + shift + 1, count)
         keys.append(F.xxhash64(indexed_length, F.lit(segment), piece))
     return F.array(*keys)
 
@@ -78,17 +82,26 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
     )
 
 
-def _shared_entries(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The entries of the buckets in which a listed segment meets another line."""
-    entries = lines.select("line_id", F.posexplode("buckets").alias("slot", "bucket"))
-    entries = entries.select("line_id", "bucket", (F.col("slot") <= max_edits).alias("listed"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max("listed").alias("has_listed"))
-        .where((F.col("size") > 1) & F.col("has_listed"))
-        .select("bucket", "size")
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    return store(entries.join(_hashed(shared_buckets(entries), "buckets"), "bucket"), "line-entries")
+
+
+def _split_again(members: DataFrame, max_edits: int) -> DataFrame:
+    """Index and probe the ``rest`` of each line, without the segment that its bucket shares."""
+    places = F.expr(f"array({', '.join(map(str, _probe_places(max_edits)))})")
+    lacking, segment, shift = (F.get(places, "slot")[f"col{no}"] for no in (1, 2, 3))
+    rest = F.coalesce("rest", "chars")
+    start, count = _segment_span((char_count(rest) - lacking).cast("long"), segment, max_edits)
+    around = (cut(rest, 0, start + shift), cut(rest, start + shift + count, char_count(rest)))
+    slots = F.sequence(F.lit(0), F.array_size(places) - 1)
+    same_length = F.filter(slots, lambda slot: F.get(places, slot)["col1"] == lacking)
+    return (
+        members.withColumn("rest", F.concat(*around))
+        .withColumn("slot", F.explode(same_length))
+        .withColumn("bucket", F.xxhash64("bucket", segment, cut(rest, start + shift, count)))
+        .withColumn("listed", F.col("listed") & (F.col("slot") <= max_edits))
+        .drop("size")
     )
-    return entries.join(_hashed(shared, "line-buckets"), "bucket")
 
 
 def _odd_characters(line: Column) -> Column:
@@ -130,28 +143,58 @@ def _with_earlier_match(later: DataFrame, earlier: DataFrame, keys: list[str], m
     return later.alias("new").join(earlier.alias("old"), conditions, "left_semi").select("line_id")
 
 
+def _near_leader(members: DataFrame, max_edits: int) -> DataFrame:
+    """Ids of the lines that are close to the earliest line of one of their buckets."""
+    earliest = F.min(F.struct("place", "chars", "odd")).alias("first")
+    leaders = members.groupBy("bucket").agg(earliest).select("bucket", "first.*")
+    leaders = store(leaders.withColumn("listed", F.lit(True)), "line-leaders")
+    return _with_earlier_match(members, leaders, ["bucket"], max_edits)
+
+
+def _near_any(unsettled: DataFrame, members: DataFrame, max_edits: int, lane_lines: int):
+    """Ids of the ``unsettled`` lines that are close to any earlier member of their buckets."""
+    lanes = lane_count(lane_lines)
+    dealt = members.withColumn("lane", F.pmod(F.xxhash64("line_id"), lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copied = spread(unsettled, "line_id").withColumn("lane", every_lane)
+    return _with_earlier_match(copied, dealt, ["bucket", "lane"], max_edits)
+
+
+def _overfull(unsettled: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
+    """The buckets that are cheaper to split than to search.
+
+    Splitting until the lines come apart costs up to the square of their length for each.
+    """
+    length = F.min(char_count(F.coalesce("rest", "chars"))).cast("long")
+    too_many = (F.count("*") > lane_lines * (length / 8) ** 2) & (length >= 3 * (max_edits + 1))
+    marked = unsettled.groupBy("bucket").agg(too_many.alias("too_many"))
+    return marked.where("too_many").select("bucket")
+
+
 def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, lane_lines: int) -> DataFrame:
     """Ids of the distinct lines that have an earlier line within ``max_edits``.
 
     Every line is first held against the earliest of its bucket, which settles a large family of
-    near copies in linear time. Those left face the whole bucket, in lanes of bounded size.
+    near copies at once. Those left face the whole bucket, in lanes of bounded size. Where too many
+    are left, as with the lines of a template, the rest of the lines is cut into segments again.
     """
-    entries = store(_shared_entries(lines, max_edits), "line-entries")
-    suspects = lines.join(entries, "line_id", "left_semi")
-    members = store(entries.join(_spelled_out(suspects, texts), "line_id"), "line-members")
-
-    earliest = F.min(F.struct("place", "chars", "odd")).alias("first")
-    leaders = members.groupBy("bucket").agg(earliest).select("bucket", "first.*")
-    leaders = store(leaders.withColumn("listed", F.lit(True)), "line-leaders")
-    settled = store(_with_earlier_match(members, leaders, ["bucket"], max_edits), "settled-lines")
-
-    crowded = spread(members.where(F.col("size") > 2), "line_id")
-    lanes = F.ceil(F.col("size") / lane_lines)
-    dealt = crowded.withColumn("lane", F.pmod(F.xxhash64("line_id"), lanes))
-    unsettled = crowded.join(settled, "line_id", "left_anti")
-    copied = unsettled.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    rest = _with_earlier_match(copied, dealt, ["bucket", "lane"], max_edits)
-    return settled.union(store(rest, "near-lines"))
+    probes = lines.select("line_id", F.posexplode("buckets").alias("slot", "bucket"))
+    entries = _in_shared_buckets(probes.withColumn("listed", F.col("slot") <= max_edits))
+    suspects = _spelled_out(lines.join(entries, "line_id", "left_semi"), texts)
+    whole_lines = entries.join(suspects, "line_id").withColumn("rest", F.lit(None).cast("binary"))
+    members, settled = store(whole_lines, "line-members"), lines.select("line_id").limit(0)
+    while True:
+        settled = store(settled.union(_near_leader(members, max_edits)), "near-lines")
+        crowded = members.where(F.col("size") > 2)
+        unsettled = crowded.join(settled, "line_id", "left_anti")
+        overfull = store(_overfull(unsettled, max_edits, lane_lines), "overfull-buckets")
+        searching = unsettled.join(overfull, "bucket", "left_anti")
+        found = _near_any(searching, crowded, max_edits, lane_lines)
+        settled = store(settled.union(found), "near-lines")
+        if overfull.isEmpty():
+            return settled
+        regrouped = _split_again(crowded.join(overfull, "bucket", "left_semi"), max_edits)
+        members = _in_shared_buckets(regrouped)
 
 
 def _cleaned(

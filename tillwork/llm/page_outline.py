@@ -49,7 +49,10 @@ _FURNITURE_WORDS = _names(
     "popup promo recommended related replies reply respond share sharing side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget"
 )
-_HEADER_WORDS = _names("header")
+
+# A header with one of these words, or inside the article, holds the title and is no furniture.
+_ARTICLE_WORDS = _names("article entry post story")
+
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|no|with|is)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"\d{2,}")
@@ -96,7 +99,10 @@ def _role(tag: str, attributes: dict, names: str, in_article: bool) -> int:
     if attributes:
         words = {word.lower() for word in _CLASS_WORD.findall(_STATE_CLASS.sub("", names))}
         cues |= words & _FURNITURE_WORDS | {attributes.get("role")} & _FURNITURE_ROLES
-    if cues - _HEADER_WORDS if in_article else cues:
+        in_article |= not words.isdisjoint(_ARTICLE_WORDS)
+    if in_article:
+        cues.discard("header")
+    if cues:
         return FURNITURE
     if tag in _PROSE:
         return TITLE if tag == "h1" else PLAIN if names else PROSE
@@ -118,7 +124,7 @@ class PageOutline(HTMLParser):
         self._stack = [_Open("", self.nodes[0])]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._end_block()
         self._spread_furniture()
@@ -192,7 +198,7 @@ class PageOutline(HTMLParser):
             self._by_key[key] = Node(key, len(self.nodes), outer.node.index, short_hash(look), role)
             self.nodes.append(self._by_key[key])
             self.nodes[-1].marks_content = tag in ("main", "h1")
-        in_article = outer.in_article or role == ARTICLE
+        in_article = outer.in_article or role == ARTICLE or tag == "main"
         return _Open(tag, self._by_key[key], False, in_link, tag in _PROSE, in_article)
 
     def _end_block(self) -> None:
