@@ -10,7 +10,7 @@ import pyarrow as pa
 from tests.llm.corpus import components
 from tests.support import bag, frame
 from tillwork.llm.batches import whole_groups
-from tillwork.llm.buckets import deal_tiles, facing_pairs
+from tillwork.llm.buckets import deal_tiles, facing_pairs, with_crowded_sizes
 from tillwork.llm.components import connected_components, to_stars
 
 
@@ -38,8 +38,8 @@ def test_no_group_is_split_between_tables():
 def test_each_pair_of_a_crowded_bucket_meets_once_in_a_small_tile():
     entries = [(1, item, item % 3 > 0) for item in range(90)]
     entries += [(2, 100, True), (2, 101, False), (3, 102, False), (3, 103, False), (4, 104, True)]
-    dealt = deal_tiles(frame("bucket long, item long, listed boolean", entries), lane_rows=10)
-    tiles = dealt.orderBy("tile", "side").toArrow()
+    sized = with_crowded_sizes(frame("bucket long, item long, listed boolean", entries), 10)
+    tiles = deal_tiles(sized, lane_rows=10).orderBy("tile", "side").toArrow()
     items = tiles["item"].to_numpy()
     met = [sorted(p) for left, right in facing_pairs(tiles, 50) for p in zip(items[left], items[right])]
     assert bag(met) == bag(

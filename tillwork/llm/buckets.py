@@ -12,27 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Batches, map_batches, whole_groups
-from tillwork.llm.frames import lane_count, shared_buckets, store
+from tillwork.llm.frames import lane_count, store
+from tillwork.plans.joins import broadcast_if_small
 
 LANE_ROWS = 512
 
 _ROWS_AT_ONCE = 10_000
 
 
+def with_crowded_sizes(entries: DataFrame, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Add ``size``: that of the entry's ``bucket`` if it needs several lanes, else 1."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = store(sizes.where(F.col("size") > lane_rows), "crowded-buckets")
+    return entries.join(broadcast_if_small(crowded), "bucket", "left").fillna(1, "size")
+
+
 def deal_tiles(entries: DataFrame, lane_rows: int = LANE_ROWS) -> DataFrame:
-    """Give entries (``bucket``, ``item``, ``listed``) the ``tile`` and ``side`` where they meet.
+    """Give entries (``bucket``, ``size``, ``item``, ``listed``) their ``tile`` and ``side``.
 
-    An entry is either listed in its bucket or only probes it. Buckets in which nothing can be
-    found are left out. Any two entries of another bucket face each other in exactly one tile.
+    An entry is either listed in its bucket or only probes it. Any two entries of a bucket face
+    each other in exactly one tile.
     """
-    shared = shared_buckets(entries).select("bucket", lane_count(lane_rows).alias("lanes"))
     lanes = ("lane", "other")
     return (
-        entries.join(store(shared, "buckets"), "bucket")
+        entries.withColumn("lanes", lane_count(lane_rows))
         .withColumn("lane", F.pmod(F.xxhash64("item"), "lanes"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         .select(
-            *entries.drop("bucket").columns,
+            *entries.drop("bucket", "size").columns,
             F.xxhash64("bucket", F.least(*lanes), F.greatest(*lanes)).alias("tile"),
             F.signum(F.col("lane") - F.col("other")).cast("byte").alias("side"),
         )

@@ -13,7 +13,7 @@ from tillwork.llm.batches import Batches, map_batches
 from tillwork.llm.buckets import LANE_ROWS, deal_tiles, facing_pairs, search_tiles
 from tillwork.llm.components import to_stars, with_group_minimum
 from tillwork.llm.cross_polytope import CrossPolytope
-from tillwork.llm.frames import store
+from tillwork.llm.frames import in_shared_buckets, store
 
 _NUMBERS_AT_ONCE = 2_000_000
 _FINDINGS = pa.schema([("item", pa.int64()), ("parent", pa.int64()), ("links", pa.int64())])
@@ -129,7 +129,8 @@ def embedding_groups(
         (F.col("slot") % hashing.probes == 0).alias("listed"),
         table.alias("table"),
     )
-    tiles = deal_tiles(entries, lane_rows).join(items.drop("content", "first"), "item")
+    placed = deal_tiles(in_shared_buckets(entries), lane_rows)
+    tiles = placed.join(items.drop("content", "first"), "item")
     verify = partial(_verify, hashing, threshold)
     found = store(search_tiles(tiles, verify, "item long, parent long, links long"), "cosine-links")
 

@@ -26,6 +26,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def hashed_side(rows: DataFrame, label: str) -> DataFrame:
+    """``store`` the narrow side of a join, to be hashed partition by partition.
+
+    That broadcasts nothing at any size, and spares the texts or probes on the other side a sort.
+    """
+    return store(rows, label).hint("shuffle_hash")
+
+
 def text_or_empty(column: str) -> Column:
     """The text of ``column``, empty if it is null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -50,14 +58,15 @@ def row_hash(row: Column | str) -> Column:
     return F.xxhash64(F.struct(row).cast("string"))
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Each ``bucket`` in which a ``listed`` entry meets another, with its ``size``."""
-    return (
+def in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of each ``bucket`` in which a ``listed`` entry meets another, with its ``size``."""
+    shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max("listed").alias("has_listed"))
         .where((F.col("size") > 1) & F.col("has_listed"))
         .select("bucket", "size")
     )
+    return store(entries.join(hashed_side(shared, "buckets"), "bucket"), "entries")
 
 
 def lane_count(lane_rows: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.edit_distance import char_count, cut, fixed_width, within_edits
-from tillwork.llm.frames import WORD, document_key, lane_count, shared_buckets, store
+from tillwork.llm.frames import WORD, document_key, hashed_side, in_shared_buckets, lane_count, store
 from tillwork.plans.skew import spread
 
 LANE_LINES = 256
@@ -22,14 +22,6 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
-def _hashed(rows: DataFrame, label: str) -> DataFrame:
-    """The narrow side of a join. It grows with the corpus, so it is hashed partition by partition.
-
-    That broadcasts nothing at any size, and spares the texts and probes on the other side a sort.
-    """
-    return store(rows, label).hint("shuffle_hash")
-
-
 def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     """Where to probe, as (characters that the other line lacks, segment, shift).
 
@@ -82,10 +74,6 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
     )
 
 
-def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    return store(entries.join(_hashed(shared_buckets(entries), "buckets"), "bucket"), "line-entries")
-
-
 def _split_again(members: DataFrame, max_edits: int) -> DataFrame:
     """Index and probe the ``rest`` of each line, without the segment that its bucket shares."""
     places = F.expr(f"array({', '.join(map(str, _probe_places(max_edits)))})")
@@ -118,7 +106,7 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = lines.groupBy(F.col("place.doc").alias("doc")).agg(
         F.collect_list(F.struct("line_id", "place")).alias("wanted")
     )
-    split = texts.join(_hashed(wanted, "wanted-lines"), "doc").withColumn("all", F.split("text", "\n"))
+    split = texts.join(hashed_side(wanted, "wanted-lines"), "doc").withColumn("all", F.split("text", "\n"))
     found = F.transform(
         "wanted", lambda one: one.withField("line", _trimmed(F.get("all", one["place"]["line_no"])))
     )
@@ -179,7 +167,7 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, lane_lines
     are left, as with the lines of a template, the rest of the lines is cut into segments again.
     """
     probes = lines.select("line_id", F.posexplode("buckets").alias("slot", "bucket"))
-    entries = _in_shared_buckets(probes.withColumn("listed", F.col("slot") <= max_edits))
+    entries = in_shared_buckets(probes.withColumn("listed", F.col("slot") <= max_edits))
     suspects = _spelled_out(lines.join(entries, "line_id", "left_semi"), texts)
     whole_lines = entries.join(suspects, "line_id").withColumn("rest", F.lit(None).cast("binary"))
     members, settled = store(whole_lines, "line-members"), lines.select("line_id").limit(0)
@@ -194,7 +182,7 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, lane_lines
         if overfull.isEmpty():
             return settled
         regrouped = _split_again(crowded.join(overfull, "bucket", "left_semi"), max_edits)
-        members = _in_shared_buckets(regrouped)
+        members = in_shared_buckets(regrouped)
 
 
 def _cleaned(
@@ -218,7 +206,7 @@ def _cleaned(
     kept = F.transform(F.array_except(every_line, "removed"), lambda no: F.get("lines", no))
     return (
         docs.select(key, F.struct("*").alias("row"))
-        .join(_hashed(first_lines, "first-lines"), "doc", "left")
+        .join(hashed_side(first_lines, "first-lines"), "doc", "left")
         .withColumn("lines", F.split(F.col("row")[text_col].cast("string"), "\n"))
         .withColumn("filled", F.coalesce(filled, no_lines))
         .withColumn("removed", F.array_except("filled", F.coalesce("firsts", no_lines)))

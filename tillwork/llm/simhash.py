@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwork.llm.batches import Batches, map_batches, values
-from tillwork.llm.buckets import LANE_ROWS, deal_tiles, facing_pairs, search_tiles
+from tillwork.llm.buckets import (
+    LANE_ROWS,
+    deal_tiles,
+    facing_pairs,
+    search_tiles,
+    with_crowded_sizes,
+)
 from tillwork.llm.components import LINKS, to_stars, with_group_minimum
 from tillwork.llm.frames import document_key, row_hash, store, utf8
 from tillwork.plans.skew import spread
@@ -59,7 +65,7 @@ def _ball_entries(prints: DataFrame, max_distance: int, segments: int) -> DataFr
 
     The segments' radii, each plus one, add up to ``max_distance`` + 1, so a close pair can't
     exceed them all. A fingerprint is listed out to half the radius, rounded down, and probes out
-    to the rest.
+    to the rest. Of two fingerprints only one has to find the other, so a probe must clear a bit.
     """
     moves = []
     for segment in range(min(segments, max_distance + 1)):
@@ -71,6 +77,7 @@ def _ball_entries(prints: DataFrame, max_distance: int, segments: int) -> DataFr
                 for flipped in combinations(bits, flips)
             ]
     ball = prints.selectExpr("item", f"inline(array({', '.join(moves)})) AS (mask, flip, listed)")
+    ball = ball.where(F.col("listed") | (F.col("item").bitwiseAND(F.col("flip")) != 0))
     neighbour = F.col("item").bitwiseXOR(F.col("flip")).bitwiseAND(F.col("mask"))
     return ball.select(F.xxhash64("mask", neighbour).alias("bucket"), "item", "listed")
 
@@ -95,7 +102,8 @@ def hamming_links(
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, not {max_distance}")
     entries = _ball_entries(spread(prints, "item"), max_distance, segments or max_distance // 3 + 1)
-    return search_tiles(deal_tiles(entries, lane_rows), partial(_link_close, max_distance), LINKS)
+    tiles = deal_tiles(with_crowded_sizes(entries, lane_rows), lane_rows)
+    return search_tiles(tiles, partial(_link_close, max_distance), LINKS)
 
 
 def _group(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int):
