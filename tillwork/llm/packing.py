@@ -24,7 +24,7 @@ from tillwork.llm.frames import store, text_or_empty
 from tillwork.llm.prefix_sums import with_prefix_sums, with_slice
 from tillwork.llm.tokenizing import TOKEN, SentenceTokenizer, shared_tokenizer
 from tillwork.llm.words import in_chunks
-from tillwork.plans.skew import spread
+from tillwork.plans.skew import task_count
 
 RUN_BYTES = 2 * 1024 * 1024
 
@@ -170,8 +170,9 @@ def pack_documents(
         F.col(id_col).alias("id"),
         F.make_valid_utf8(text_or_empty(text_col)).cast("binary").alias("text"),
     )
-    runs = spread(with_slice(texts, _run_starts(texts, run_bytes)), "slice")
-    ordered = runs.sortWithinPartitions("key", "id", F.xxhash64("text"))
+    runs = with_slice(texts, _run_starts(texts, run_bytes))
+    in_turn = runs.repartitionById(task_count(docs.sparkSession), F.col("slice").cast("int"))
+    ordered = in_turn.sortWithinPartitions("key", "id", F.xxhash64("text"))
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {numbers}, ids binary"
