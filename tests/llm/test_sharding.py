@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import documents
 from tests.support import bag
+from tillwork.llm.prefix_sums import in_slices, with_prefix_sums
 from tillwork.llm.sharding import assign_shards, write_shards
 
 
@@ -34,6 +35,15 @@ def test_the_files_hold_contiguous_balanced_shards(tmp_path):
     assert len(list(tmp_path.glob("shards/shard=*"))) == 16
 
 
+def test_a_key_with_a_third_of_the_rows_is_summed_in_several_slices(spark):
+    key = "CASE id % 3 WHEN 0 THEN 1500 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(3000).selectExpr(key, "xxhash64(id) AS tie", "2L AS size")
+    assert max(bag(in_slices(rows).select("slice")).values()) < 200
+    summed, total = with_prefix_sums(rows)
+    found = summed.orderBy("key", "tie").select("size_before", "rows_before").collect()
+    assert (total, found) == (6000, [(2 * no, no) for no in range(3000)])
+
+
 def test_a_row_larger_than_a_share_leaves_shards_empty():
     rows = [(1, "a"), (2, "b" * 500_000), (3, "c")]
     placed = assign_shards(documents(rows), 5).select("doc_id", "shard", "slot")

@@ -138,7 +138,7 @@ def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Bat
 def _run_starts(texts: DataFrame, run_bytes: int) -> list[float]:
     """The first key of each run but the first. They follow from the data, not from its layout."""
     sizes = texts.groupBy("key").agg(F.sum(F.length("text") + 1).alias("size"))
-    summed, total = with_prefix_sums(store(sizes, "text-sizes"))
+    summed, total = with_prefix_sums(store(sizes, "text-sizes").withColumn("tie", F.xxhash64("key")))
     runs = min(max(total // run_bytes, 1), MAX_RUNS)
     run = F.floor(F.col("size_before") / max(total / runs, 1)).alias("run")
     starts = summed.groupBy(run).agg(F.min("key").cast("double")).where(F.col("run") > 0)
@@ -162,8 +162,8 @@ def pack_documents(
     ahead between runs. ``tokenizer_file`` need only exist where this function is called.
 
     A null or empty text is just the end id; a long one spans sequences. Null keys come first, and
-    ties are ordered by id and a hash of the text. Repeated rows are each packed. Other columns
-    are ignored, and no rows give no rows.
+    ties stay in one run, ordered by id and a hash of the text. Repeated rows are each packed.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(
         F.col(order_by or id_col).alias("key"),

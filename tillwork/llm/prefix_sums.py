@@ -1,9 +1,10 @@
 """Running totals over a whole table, from the totals of its slices."""
 
+from collections import Counter
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.skew import PIECES_PER_TASK, task_count
@@ -11,6 +12,13 @@ from tillwork.plans.skew import PIECES_PER_TASK, task_count
 # Bounds the slice totals, which are collected, added up and broadcast.
 MAX_SLICES = 50_000
 
+# Beyond this, different whole numbers can be the same double.
+_EXACT_DOUBLES = 2**53
+
+
+def _position() -> Column:
+    return F.coalesce(F.col("key").cast("double"), F.lit(-inf))
+
 
 def with_slice(rows: DataFrame, cuts: list[float]) -> DataFrame:
     """Add ``slice``, the number of ``cuts`` that ``key`` has reached; a null key reaches none."""
@@ -18,22 +26,35 @@ def with_slice(rows: DataFrame, cuts: list[float]) -> DataFrame:
     if len(splits) == 2:
         return rows.withColumn("slice", F.lit(0).cast("long"))
     cutter = Bucketizer(splits=splits, inputCol="position", outputCol="slice", handleInvalid="keep")
-    placed = rows.withColumn("position", F.coalesce(F.col("key").cast("double"), F.lit(-inf)))
-    return cutter.transform(placed).withColumn("slice", F.col("slice").cast("long")).drop("position")
+    sliced = cutter.transform(rows.withColumn("position", _position())).drop("position")
+    return sliced.withColumn("slice", F.col("slice").cast("long"))
 
 
 def in_slices(rows: DataFrame) -> DataFrame:
-    """Add ``slice``, which cuts the rows at quantiles of ``key`` into a few slices per task."""
+    """Add a ``slice`` that rises with ``key`` and then the hash ``tie``; each task gets a few.
+
+    Slices are cut at quantiles of the key. A key that fills several is cut by its ties.
+    """
     slices = min(PIECES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    quantiles = [step / slices for step in range(1, slices)]
-    return with_slice(rows, rows.approxQuantile("key", quantiles, 0.25 / slices))
+    shares = [step / slices for step in range(1, slices)]
+    cuts = rows.select(_position().alias("key")).approxQuantile("key", shares, 0.25 / slices)
+    hot = {
+        cut: count
+        for cut, count in Counter(cuts).items()
+        if count > 1 and (cut == -inf or abs(cut) < _EXACT_DOUBLES)
+    }
+    piece = F.lit(slices - 1)
+    if hot:
+        pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[_position()]
+        piece = F.coalesce(F.floor((F.shiftright("tie", 32) / 2**32 + 0.5) * pieces), piece)
+    return with_slice(rows, cuts).withColumn("slice", F.col("slice") * slices + piece)
 
 
-def with_prefix_sums(rows: DataFrame, *tie_breakers: str) -> tuple[DataFrame, int]:
-    """Rows with ``size_before`` and ``rows_before`` in order of the numeric ``key``, and the total.
+def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``size_before`` and ``rows_before`` in order of ``key`` and ``tie``; give the total too.
 
-    Each slice of keys is summed where it is read, and its rows continue from the totals of the
-    slices before it. The result doesn't depend on where the slices are cut.
+    Each slice is summed where it is read, and its rows continue from the totals of the slices
+    before it. The result doesn't depend on where the slices are cut.
     """
     sliced = in_slices(rows)
     totals = sliced.groupBy("slice").agg(F.sum("size"), F.count("*")).collect()
@@ -45,7 +66,7 @@ def with_prefix_sums(rows: DataFrame, *tie_breakers: str) -> tuple[DataFrame, in
     schema = "slice long, size_before long, rows_before long"
     offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, schema))
 
-    in_slice = Window.partitionBy("slice").orderBy("key", *tie_breakers)
+    in_slice = Window.partitionBy("slice").orderBy("key", "tie")
     so_far = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = {
         "size_before": F.col("size_before") + so_far - F.col("size"),

@@ -31,7 +31,7 @@ def assign_shards(
         (F.length(utf8(text_col)).cast("long") + 1).alias("size"),
         F.struct("*").alias("row"),
     )
-    summed, total = with_prefix_sums(rows.withColumn("tie", row_hash("row")), "tie")
+    summed, total = with_prefix_sums(rows.withColumn("tie", row_hash("row")))
     twice_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20,0)")
     shard = F.call_function("div", twice_middle * shards, F.lit(2 * max(total, 1)))
     placed = summed.withColumn("shard", shard.cast("int"))
