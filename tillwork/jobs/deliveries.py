@@ -19,6 +19,7 @@ from tillwork.operators.funnel import (
     purchase_lookup,
 )
 from tillwork.plans.joins import Lookup
+from tillwork.plans.projection import with_computed
 from tillwork.plans.scratch import cached, checkpoint
 from tillwork.sources.folders import list_names
 from tillwork.sources.keyed_table import KeyedTable, require_in_step
@@ -52,7 +53,9 @@ class _Delivery:
         folders = (f"{self._receipts}/{tag}" for tag in applied)
         known = spark.read.schema(self._files.schema).parquet(*folders)
         unseen = Lookup(self._files.subtract(known).select("file_name"), "file_name")
-        return unseen.join(self._lines, "inner", spread_by=["line_no"])
+        lines = unseen.join(self._lines, "inner", spread_by=["line_no"])
+        # Header checks go by line number and must not be pushed down to the files passed over.
+        return with_computed(lines, "line_no", F.col("line_no"))
 
 
 def lookup_table(spark: SparkSession, store_folder: str) -> KeyedTable:
