@@ -54,7 +54,8 @@ def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add ``size_before`` and ``rows_before`` in order of ``key`` and ``tie``; give the total too.
 
     Each slice is summed where it is read, and its rows continue from the totals of the slices
-    before it. The result doesn't depend on where the slices are cut.
+    before it. Each task gets an even share of neighbouring slices. The result doesn't depend on
+    where they are cut.
     """
     sliced = in_slices(rows)
     totals = sliced.groupBy("slice").agg(F.sum("size"), F.count("*")).collect()
@@ -66,10 +67,13 @@ def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
     schema = "slice long, size_before long, rows_before long"
     offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, schema))
 
-    in_slice = Window.partitionBy("slice").orderBy("key", "tie")
+    tasks = task_count(rows.sparkSession)
+    task = (F.col("size_before") / (size + 1) * tasks).cast("int")
+    placed = sliced.join(offsets, "slice").withColumn("task", task).repartitionById(tasks, "task")
+    in_slice = Window.partitionBy("task", "slice").orderBy("key", "tie")
     so_far = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = {
         "size_before": F.col("size_before") + so_far - F.col("size"),
         "rows_before": F.col("rows_before") + F.row_number().over(in_slice) - 1,
     }
-    return sliced.join(offsets, "slice").withColumns(running).drop("slice"), size
+    return placed.withColumns(running).drop("task", "slice"), size
