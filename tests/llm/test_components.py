@@ -41,7 +41,9 @@ def test_each_pair_of_a_crowded_bucket_meets_once_in_a_small_tile():
     sized = with_crowded_sizes(frame("bucket long, item long, listed boolean", entries), 10)
     tiles = deal_tiles(sized, lane_rows=10).orderBy("tile", "side").toArrow()
     items = tiles["item"].to_numpy()
-    met = [sorted(p) for left, right in facing_pairs(tiles, 50) for p in zip(items[left], items[right])]
+    met = [
+        sorted(p) for left, right in facing_pairs(tiles, 50) for p in zip(items[left], items[right])
+    ]
     assert bag(met) == bag(
         (one[1], other[1])
         for one, other in combinations(entries, 2)

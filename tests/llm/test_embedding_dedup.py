@@ -49,7 +49,8 @@ def plain_groups(rows):
     pairs = [
         (a, b)
         for a, b in combinations([at for at, one in enumerate(units) if one is not None], 2)
-        if rows[a][2] == rows[b][2] and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.98
+        if rows[a][2] == rows[b][2] and len(units[a]) == len(units[b])
+        if units[a] @ units[b] >= 0.98
     ]
     links, groups = Counter(end for pair in pairs for end in pair), smallest_ids(ids, pairs)
     return [(ids[at], links[at], groups[at], ids[at] == groups[at]) for at in range(len(rows))]

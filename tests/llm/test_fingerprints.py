@@ -36,7 +36,8 @@ def test_signatures_match_a_plain_rolling_hash(text):
 
 
 def test_null_and_empty_texts_share_a_fingerprint():
-    assert apply(fingerprint, [None, "", "é", "é"]) == ["3::"] * 2 + [piecewise_hash("é".encode())] * 2
+    other = piecewise_hash("é".encode())
+    assert apply(fingerprint, [None, "", "é", "é"]) == ["3::", "3::", other, other]
     assert documents([]).select(fingerprint(F.col("text"))).collect() == []
 
 
@@ -54,7 +55,10 @@ def test_likeness_follows_the_shared_part():
         "unrelated": (text, other[:5000], 0, 0.2),
         "sizes too far apart": (text, text + other, 0, 0),
     }
-    pairs = documents([(name, *case[:2]) for name, case in cases.items()], "name string, a string, b string")
+    pairs = documents(
+        [(name, *case[:2]) for name, case in cases.items()], "name string, a string, b string"
+    )
     left, right = fingerprint(F.col("a")), fingerprint(F.col("b"))
-    for name, score, reverse in pairs.select("name", likeness(left, right), likeness(right, left)).collect():
+    scores = pairs.select("name", likeness(left, right), likeness(right, left))
+    for name, score, reverse in scores.collect():
         assert cases[name][2] <= score == reverse <= cases[name][3], name

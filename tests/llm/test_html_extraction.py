@@ -35,7 +35,8 @@ TEMPLATES = {
     ),
     "wrapped": (
         "<form><div class='page with-sidebar'><div class='top'><h1>{title}</h1></div>"
-        "<div class='text post-{no}{no}'><section><p>{one}</section><section><p>{two}</section></div>"
+        "<div class='text post-{no}{no}'>"
+        "<section><p>{one}</section><section><p>{two}</section></div>"
         "<div class='sideBar'>{other}</div><div hidden>{other}</div></div></form>"
     ),
 }

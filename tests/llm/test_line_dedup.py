@@ -40,7 +40,9 @@ def plain_dedup(rows, max_edits: int):
         kept, removed, filled = [], [], 0
         for line_no, raw in enumerate((text or "").split("\n")):
             line = raw.strip(" \t\r\f\v")
-            near = (o for o in seen if min(len(o), len(line)) >= 20 and is_within(o, line, max_edits))
+            near = (
+                o for o in seen if min(len(o), len(line)) >= 20 and is_within(o, line, max_edits)
+            )
             if line and (line in seen or any(near)):
                 removed.append(line_no)
             else:
@@ -90,6 +92,10 @@ def test_emptied_rows_go_other_columns_stay_and_no_python_runs(monkeypatch):
     line = "A line that is long enough to be near another"
     rows = [(1, line), (2, f"{line}!\n\n"), (3, f"new\n{line}\nnew"), (4, None), (5, "")]
     kept = drop_repeated_lines(documents(rows))
-    assert bag(kept) == bag((*row, *CLASHING) for row in [(1, line), (3, "new"), (4, None), (5, "")])
+    assert bag(kept) == bag(
+        (*row, *CLASHING) for row in [(1, line), (3, "new"), (4, None), (5, "")]
+    )
     everything = "".join([*plans, plan_of(kept)])
-    assert not [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in everything]
+    assert not [
+        node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in everything
+    ]

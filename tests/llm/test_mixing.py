@@ -13,7 +13,8 @@ from tillwork.llm.quota_flow import capped_targets, route_quotas
 
 
 def test_what_a_small_source_cannot_take_is_shared_again():
-    sizes, weights = {"a": 10, "b": 100, "c": 890, None: 0, "x": 5}, {"a": 5, "b": 2, "c": 1, None: 5}
+    sizes = {"a": 10, "b": 100, "c": 890, None: 0, "x": 5}
+    weights = {"a": 5, "b": 2, "c": 1, None: 5}
     assert capped_targets(sizes, weights, 1000, 3) == {"a": 30, "b": 300, "c": 670, None: 0, "x": 0}
     with pytest.raises(ValueError, match="negative"):
         capped_targets(sizes, {"a": -1}, 10, 3)

@@ -23,7 +23,9 @@ def plain_ids(model: Tokenizer, text: str | None) -> list[int]:
     return model.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("file_name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "file_name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_those_of_the_tokenizer(file_name, by_word):
     definition = Path(tokenizer_path(file_name)).read_text("utf-8")
     model, tokenizer = Tokenizer.from_str(definition), SentenceTokenizer(definition, 300)

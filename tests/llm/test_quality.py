@@ -34,9 +34,10 @@ def test_words_with_the_same_neighbours_get_the_same_vector(monkeypatch):
     cat, dog, owl, lonely = pool([b"cat", b"dog", b"owl", b"lonely"], contexts)[:, :DIMENSIONS]
     assert cat @ dog == pytest.approx(1) and cat @ owl < 0.7 and not lonely.any()
 
-    whole = pool([b"the cat sleeps, THE dog dog sleeps!"], contexts)
+    text = b"the cat sleeps, THE dog dog sleeps!"
+    whole = pool([text], contexts)
     monkeypatch.setattr(word_vectors, "_WORDS_AT_ONCE", 2)
-    assert pool([b"the cat sleeps, THE dog dog sleeps!"], contexts) == pytest.approx(whole, abs=1e-3)
+    assert pool([text], contexts) == pytest.approx(whole, abs=1e-3)
 
 
 def test_the_hidden_layer_learns_what_no_line_separates():
@@ -62,7 +63,9 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, shop_dir
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.drop("lang", "source").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    again = dict(queries.quality_classifier(spark, str(tmp_path)).select("doc_id", "score").collect())
+    again = dict(
+        queries.quality_classifier(spark, str(tmp_path)).select("doc_id", "score").collect()
+    )
     assert again == pytest.approx(dict(zip(scores.doc_id, scores.score)))
 
 
@@ -74,7 +77,9 @@ def test_odd_documents_and_labels():
     marks = [(no, 1) for no in range(50)] + [(100 + no, 0) for no in range(20)]
     marks += [(0, 1), (100, 1), (55, None), (56, 7), (None, 0), (999, 0)]
     docs = documents([*good, *junk, *extra, (201, None), (202, ""), (203, " \n")])
-    classifier = fit_quality_classifier(docs, frame("doc_id long, quality int", marks), max_examples=60)
+    classifier = fit_quality_classifier(
+        docs, frame("doc_id long, quality int", marks), max_examples=60
+    )
     assert bag(classifier.accepted(docs, 0.5)) == bag((*row, *CLASHING) for row in good + extra)
 
 

@@ -17,13 +17,17 @@ from tillwork.sources.tables import table_path
 FIRST_COLUMNS = {
     queries.simhash_near_dedup: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.html_extraction: "page_id:bigint,url:string,text:string,n_chars:bigint",
-    queries.source_mixing: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
+    queries.source_mixing: (
+        "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint"
+    ),
     queries.url_filter: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.embedding_near_dedup: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     queries.packing: "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint",
     queries.line_dedup: "doc_id:bigint,text:string,lines_kept:bigint,lines_removed:bigint",
     queries.quality_classifier: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
-    queries.sharding: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint",
+    queries.sharding: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint"
+    ),
     corpus_pipeline.run: "doc_id:bigint,start:bigint,length:bigint",
 }
 
@@ -59,7 +63,9 @@ def test_the_url_filter_matches_its_sql(spark, shop_dir):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, shop_dir):
     sample = read_corpus_table(spark, shop_dir, "documents")
-    labels = dict(read_corpus_table(spark, shop_dir, "labels").select("doc_id", "quality").collect())
+    labels = dict(
+        read_corpus_table(spark, shop_dir, "labels").select("doc_id", "quality").collect()
+    )
     clean = next(row for row in sample.collect() if labels.get(row.doc_id) and row.n_chars > 3000)
     # Made up for the test: the clean document with other line breaks, and with its words reversed.
     rewrapped, reversed_words = (" ".join(clean.text.split()[::step]) for step in (1, -1))

@@ -82,4 +82,6 @@ def test_one_row_of_each_group_stays_unchanged(rows):
     roots = components(len(rows), expected_groups(rows)[1])
     for root, row in sorted(zip(roots, rows), key=lambda x: (x[1][0] is None, x[1][0] or 0)):
         first.setdefault(root, row)
-    assert bag(drop_near_duplicates(documents(rows))) == bag((*r, *CLASHING) for r in first.values())
+    assert bag(drop_near_duplicates(documents(rows))) == bag(
+        (*r, *CLASHING) for r in first.values()
+    )

@@ -1,4 +1,4 @@
-"""``python -m tillwork.llm``: apply one corpus operator to a folder of tables and save the result."""
+"""``python -m tillwork.llm``: apply one corpus operator and save its result."""
 
 import argparse
 import inspect

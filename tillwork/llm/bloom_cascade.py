@@ -103,8 +103,8 @@ class BloomCascade:
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Replace the array ``keys``, all from the universe, by the array ``is_member``."""
-        schema = rows.drop("keys").withColumn("is_member", F.lit(None).cast("array<boolean>")).schema
-        return map_batches(rows, partial(_add_membership, self._levels), schema)
+        answered = rows.drop("keys").withColumn("is_member", F.lit(None).cast("array<boolean>"))
+        return map_batches(rows, partial(_add_membership, self._levels), answered.schema)
 
     def _add_level(self, keys: DataFrame, count: int, others: int) -> None:
         """Size the filter so that no more of the ``others`` are expected to pass than it holds."""

@@ -49,7 +49,7 @@ class CrossPolytope:
         return np.stack([self._probe(padded, rotations) for rotations in signs], axis=1)
 
     def _probe(self, columns: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-        """Swapping the nearest axis for another costs their squared gap; keep the cheapest codes."""
+        """The cheapest codes; swapping the nearest axis for another costs their squared gap."""
         width, count = columns.shape
         codes, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1), np.float32)
         for rotation in rotations:

@@ -20,7 +20,7 @@ _FINDINGS = pa.schema([("item", pa.int64()), ("parent", pa.int64()), ("links", p
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The rows of each vector length with their matrix, scaled exactly so that nothing overflows."""
+    """The rows of each vector length with their matrix, scaled exactly to avoid overflow."""
     lengths = pc.list_value_length(rows["vector"])
     for length in pc.unique(lengths):
         part = rows.filter(pc.equal(lengths, length))
@@ -52,7 +52,7 @@ def _first_meetings(codes: np.ndarray, table: np.ndarray, host: np.ndarray, gues
 
 
 def _verify(hashing: CrossPolytope, threshold: float, tiles: pa.Table) -> pa.RecordBatch:
-    """Per vector with new links in these tiles: how many, and a parent that keeps them connected."""
+    """Per vector with new links in these tiles: how many, and a parent that connects them."""
     findings = []
     for part, matrix in _by_length(tiles):
         item, table, copies = (part[name].to_numpy() for name in ("item", "table", "copies"))

@@ -59,7 +59,7 @@ def row_hash(row: Column | str) -> Column:
 
 
 def in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of each ``bucket`` in which a ``listed`` entry meets another, with its ``size``."""
+    """The entries of each ``bucket`` where a ``listed`` one meets another, with its ``size``."""
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max("listed").alias("has_listed"))

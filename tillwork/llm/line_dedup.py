@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.edit_distance import char_count, cut, fixed_width, within_edits
-from tillwork.llm.frames import WORD, document_key, hashed_side, in_shared_buckets, lane_count, store
+from tillwork.llm.frames import (
+    WORD,
+    document_key,
+    hashed_side,
+    in_shared_buckets,
+    lane_count,
+    store,
+)
 from tillwork.plans.skew import spread
 
 LANE_LINES = 256
@@ -56,7 +63,7 @@ def _bucket_keys(line: Column, length: Column, max_edits: int) -> Column:
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Where each distinct line is first seen, and the ``buckets`` that it is listed in or probes."""
+    """Where each distinct line is first seen, and the ``buckets`` it is listed in or probes."""
     line, length = F.col("line"), F.col("length")
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -106,7 +113,8 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = lines.groupBy(F.col("place.doc").alias("doc")).agg(
         F.collect_list(F.struct("line_id", "place")).alias("wanted")
     )
-    split = texts.join(hashed_side(wanted, "wanted-lines"), "doc").withColumn("all", F.split("text", "\n"))
+    owners = texts.join(hashed_side(wanted, "wanted-lines"), "doc")
+    split = owners.withColumn("all", F.split("text", "\n"))
     found = F.transform(
         "wanted", lambda one: one.withField("line", _trimmed(F.get("all", one["place"]["line_no"])))
     )
@@ -117,7 +125,7 @@ def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _with_earlier_match(later: DataFrame, earlier: DataFrame, keys: list[str], max_edits: int):
-    """Ids of the ``later`` lines that are close to an earlier one. The first match ends a search."""
+    """Ids of the ``later`` lines that are close to an earlier one. One match ends a search."""
     length_gap = F.abs(char_count(F.col("new.chars")) - char_count(F.col("old.chars")))
     flips = F.bit_count(F.col("new.odd").bitwiseXOR(F.col("old.odd")))
     conditions = [

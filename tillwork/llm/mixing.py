@@ -24,6 +24,9 @@ MAX_PATTERNS = 200_000
 
 BLOCK_DOCS = 1024
 
+_CLAIMS = "pattern long, lap int, start long, end long, source string"
+_PICKS = "block long, draw long, source string"
+
 
 def _by_code_point(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
@@ -41,7 +44,7 @@ def _fill(draws: dict[int, int], words: int) -> Iterator[int]:
 
 
 def _pick(batches: Batches) -> Batches:
-    """Share out the blocks in which a source's words begin or end; no lap takes a document twice."""
+    """Share out the blocks in which a span begins or ends; no lap takes a document twice."""
     schema = pa.schema([("block", pa.int64()), ("draw", pa.int64()), ("source", pa.string())])
     for batch in batches:
         for block, docs, claims in zip(batch["block"], batch["docs"], batch["claims"], strict=True):
@@ -89,7 +92,9 @@ class SourceMixer:
         totals = self._sized.groupBy("sources").agg(F.sum("size"), F.count("*"))
         found = totals.take(MAX_PATTERNS + 1)
         if len(found) > MAX_PATTERNS:
-            raise ValueError(f"Over {MAX_PATTERNS} sets of sources; group the sources more coarsely")
+            raise ValueError(
+                f"Over {MAX_PATTERNS} sets of sources; group the sources more coarsely"
+            )
         found.sort(key=lambda row: [_by_code_point(source) for source in row.sources])
         self._sizes: dict[Pattern, int] = {tuple(names): words for names, words, _ in found}
         # Neither a pattern's blocks nor a block's documents outgrow the root of their count.
@@ -116,7 +121,7 @@ class SourceMixer:
         return capped_targets(self.source_sizes, weights, budget, self._max_repeats)
 
     def ledger(self, targets: Mapping[Source, float]) -> DataFrame:
-        """For each row its id, ``sources``, ``size`` and ``taken_for``: one source per copy taken."""
+        """For each row its id, ``sources``, ``size`` and ``taken_for``: one source per copy."""
         drawn = self._with_taken_for(self._sized, targets, F.col("size") > 0)
         return drawn.select(F.col("id").alias(self._id_col), "sources", "size", "taken_for")
 
@@ -147,10 +152,10 @@ class SourceMixer:
                     span = min(words, size - start)
                     claims.append((number, lap, start, start + span, source))
                     position, words = position + span, words - span
-        return self._small_table("pattern long, lap int, start long, end long, source string", claims)
+        return self._small_table(_CLAIMS, claims)
 
     def _with_taken_for(self, rows: DataFrame, targets: Mapping, has_words: Column) -> DataFrame:
-        """Blocks inside a span are taken whole. Only those at its ends are opened and picked from."""
+        """Blocks inside a span are taken whole. Only those at its ends are picked from."""
         sized = self._in_blocks(self._sized.where(F.col("size") > 0))
         reached = F.sum("size").over(Window.partitionBy("pattern").orderBy("block"))
         overlap = F.least("end", "reached") - F.greatest("start", F.col("reached") - F.col("size"))
@@ -177,13 +182,13 @@ class SourceMixer:
             .groupBy("block")
             .agg(gathered("docs", "draw", "size"))
         )
-        picks = map_batches(contents.join(opened, "block"), _pick, "block long, draw long, source string")
-        picked = store(picks.groupBy("block", "draw").agg(gathered("picked", "source")), "picks")
-        whole = store(claimed.where(is_whole).groupBy("block").agg(gathered("whole", "source")), "blocks")
+        picks = map_batches(contents.join(opened, "block"), _pick, _PICKS)
+        picked = picks.groupBy("block", "draw").agg(gathered("picked", "source"))
+        whole = claimed.where(is_whole).groupBy("block").agg(gathered("whole", "source"))
         takers = F.flatten(F.array_compact(F.array("whole.source", "picked.source")))
         return (
             self._in_blocks(rows)
-            .join(broadcast_if_small(whole), "block", "left")
-            .join(broadcast_if_small(picked), ["block", "draw"], "left")
+            .join(broadcast_if_small(store(whole, "whole-blocks")), "block", "left")
+            .join(broadcast_if_small(store(picked, "picks")), ["block", "draw"], "left")
             .withColumn("taken_for", F.when(has_words, takers).otherwise(F.array()))
         )

@@ -96,7 +96,9 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(_TEMPERATURES, key=lambda value: _log_loss(logits / value, targets)))
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed: int = 0
+) -> Network:
     """Train on four fifths of each class and calibrate on the rest.
 
     Too few examples to spare some of both classes leave the temperature at 1. With one class only,
@@ -113,4 +115,5 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed
         return _train(features, labels, hidden, seed)
     held = np.isin(np.arange(len(labels)), np.concatenate(spared))
     network = _train(features[~held], labels[~held], hidden, seed)
-    return replace(network, temperature=fit_temperature(network.logits(features[held]), labels[held]))
+    temperature = fit_temperature(network.logits(features[held]), labels[held])
+    return replace(network, temperature=temperature)

@@ -6,7 +6,6 @@ megabytes, which are packed independently and each optimally.
 """
 
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -138,7 +137,9 @@ def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Bat
 def _run_starts(texts: DataFrame, run_bytes: int) -> list[float]:
     """The first key of each run but the first. They follow from the data, not from its layout."""
     sizes = texts.groupBy("key").agg(F.sum(F.length("text") + 1).alias("size"))
-    summed, total = with_prefix_sums(store(sizes, "text-sizes").withColumn("tie", F.xxhash64("key")))
+    summed, total = with_prefix_sums(
+        store(sizes, "text-sizes").withColumn("tie", F.xxhash64("key"))
+    )
     runs = min(max(total // run_bytes, 1), MAX_RUNS)
     run = F.floor(F.col("size_before") / max(total / runs, 1)).alias("run")
     starts = summed.groupBy(run).agg(F.min("key").cast("double")).where(F.col("run") > 0)

@@ -173,7 +173,9 @@ class PageOutline(HTMLParser):
             self.handle_endtag("p")
         ended, shields = _IMPLIED_ENDS.get(tag, ((), ()))
         if ended and any(self._open_tags[name] for name in ended):
-            nearest = next(e.tag for e in reversed(self._stack) if e.tag in ended or e.tag in shields)
+            nearest = next(
+                e.tag for e in reversed(self._stack) if e.tag in ended or e.tag in shields
+            )
             if nearest in ended:
                 self.handle_endtag(nearest)
 
@@ -185,7 +187,9 @@ class PageOutline(HTMLParser):
         role = _role(tag, attributes, names, outer.in_article)
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if tag in _INLINE and (role != FURNITURE or outer.in_prose):
-            return _Open(tag, outer.node, False, in_link, outer.in_prose, outer.in_article, outer.siblings)
+            return _Open(
+                tag, outer.node, False, in_link, outer.in_prose, outer.in_article, outer.siblings
+            )
 
         self._end_block()
         look = step = f"{tag} {_NUMBER.sub('', attributes.get('class') or names)}" if names else tag

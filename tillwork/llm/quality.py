@@ -30,7 +30,7 @@ def _add_features(contexts: Broadcast, batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The word vectors, always 8 MiB, and the network that ``fit_quality_classifier`` has learnt."""
+    """The word vectors, always 8 MiB, and the network that ``fit_quality_classifier`` learns."""
 
     contexts: Broadcast
     network: Network
@@ -90,4 +90,6 @@ def fit_quality_classifier(
     # Ids may repeat among the documents, so the bound is applied to the rows as well.
     examples = described.orderBy("draw").limit(max_examples).toArrow()
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, FEATURES)
-    return QualityClassifier(contexts, fit_network(features, examples["label"].to_numpy(), seed=seed))
+    return QualityClassifier(
+        contexts, fit_network(features, examples["label"].to_numpy(), seed=seed)
+    )

@@ -88,7 +88,9 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_path(recipe.TOKENIZER_FILE), recipe.PACKING)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

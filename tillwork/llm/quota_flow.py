@@ -82,5 +82,6 @@ def route_quotas(
     # A pattern that once reaches no unmet quota never will again.
     able = list(sizes)
     for tier in range(max_repeats * steps):
-        able = [p for p in able if push(p, sizes[p] * (tier + 1) // steps - sizes[p] * tier // steps)]
+        tier_words = (sizes[p] * (tier + 1) // steps - sizes[p] * tier // steps for p in able)
+        able = [pattern for pattern, words in zip(able, tier_words) if push(pattern, words)]
     return flow

@@ -39,11 +39,12 @@ MAIN_SHARE = 0.5
 HEADED_SHARE = 0.3
 
 _NODE_FIELDS = ("key", "parent", "look", "role", "style", "chars", "link_chars")
+_FEATURE_FIELDS = ("key", "hash", "chars")
 _OUTLINE = pa.schema(
     [
         ("layout", pa.int64()),
         ("nodes", pa.list_(pa.struct([(name, pa.int64()) for name in _NODE_FIELDS]))),
-        ("features", pa.list_(pa.struct([(name, pa.int64()) for name in ("key", "hash", "chars")]))),
+        ("features", pa.list_(pa.struct([(name, pa.int64()) for name in _FEATURE_FIELDS]))),
         ("blocks", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())]))),
     ]
 )
@@ -98,9 +99,8 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     def entropy(repeats: str) -> Column:
         return 1 - F.coalesce(F.try_divide(repeats, F.log("pages")), F.lit(0))
 
-    varied = (
-        CONTENT_WEIGHT * entropy("content_repeats") + (1 - CONTENT_WEIGHT) * entropy("style_repeats")
-    )
+    content, presentation = entropy("content_repeats"), entropy("style_repeats")
+    varied = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
     unlinked = F.greatest(1 - F.col("link_chars") / F.col("chars"), F.lit(0))
     # The floor keeps lengths and links meaningful on a host whose pages are all copies. Rounding
     # hides the order in which the logarithms were added up.
@@ -114,7 +114,9 @@ class _Layout:
     """The part of a site's tree that some pages share, with the weight of each of its branches."""
 
     def __init__(self, nodes: list[dict], threshold: float):
-        self.parent, self.look, self.role = ([n[f] for n in nodes] for f in ("parent", "look", "role"))
+        self.parent, self.look, self.role = (
+            [n[f] for n in nodes] for f in ("parent", "look", "role")
+        )
         self.importance = [node["importance"] or 0 for node in nodes]
         chars = [(node["chars"] or 0) * (node["role"] != FURNITURE) for node in nodes]
         self.weight = [share * count for share, count in zip(self.importance, chars, strict=True)]

@@ -43,7 +43,9 @@ class SentenceTokenizer:
         self._model = Tokenizer.from_str(definition)
         self._model.no_truncation()
         self._model.no_padding()
-        self._added = [token["content"].encode() for token in json.loads(definition)["added_tokens"]]
+        self._added = [
+            token["content"].encode() for token in json.loads(definition)["added_tokens"]
+        ]
         self._max_known_words = max_known_words
         self._known_hashes, self._known_rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
@@ -101,7 +103,8 @@ class SentenceTokenizer:
             # Frequent words are met early, so it is the latest that are forgotten.
             self._known_ids = self._known_ids[: self._max_known_words * 3 // 4]
             early = self._known_rows < len(self._known_ids)
-            self._known_hashes, self._known_rows = self._known_hashes[early], self._known_rows[early]
+            self._known_hashes = self._known_hashes[early]
+            self._known_rows = self._known_rows[early]
         at = np.searchsorted(self._known_hashes, hashes)
         new = at == len(self._known_hashes)
         new[~new] = self._known_hashes[at[~new]] != hashes[~new]
@@ -113,7 +116,9 @@ class SentenceTokenizer:
             rows = len(self._known_ids) + np.arange(len(words))
             self._known_hashes = np.insert(self._known_hashes, at[new], hashes[new])
             self._known_rows = np.insert(self._known_rows, at[new], rows)
-            self._known_ids = pa.concat_arrays([self._known_ids, pa.ListArray.from_arrays(offsets, ids)])
+            self._known_ids = pa.concat_arrays(
+                [self._known_ids, pa.ListArray.from_arrays(offsets, ids)]
+            )
         return self._known_rows[at + np.cumsum(new) - new]
 
 

@@ -77,7 +77,9 @@ def judge_urls(
     )
     url = text_or_empty(url_col)
     urls = (
-        pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
+        pages.select(
+            F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path")
+        )
         .withColumn("possible", _possible_rules(listed))
         .withColumn("keys", F.transform("possible", lambda rule: digest(rule)))
     )

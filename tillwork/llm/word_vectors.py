@@ -29,7 +29,7 @@ _WORDS_AT_ONCE = 100_000
 
 
 def _shapes(data: np.ndarray) -> np.ndarray:
-    """The bytes with each run of capitals, digits or other letters cut down to ``A``, ``0`` or ``a``."""
+    """Cut each run of capitals, digits or other letters down to ``A``, ``0`` or ``a``."""
     kinds = np.arange(256, dtype=np.uint8)
     for first, last in ("AZ", "09", "az"):
         kinds[between(kinds, first, last)] = ord(first)

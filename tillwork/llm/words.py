@@ -22,7 +22,7 @@ def in_chunks(items: Iterable, chunk_bytes: int, size: Callable = len) -> Iterat
 
 
 def end_to_end(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, each after a line feed and with padding behind, and where each ends."""
+    """The bytes of all texts, each after a line feed and then padded, and where each ends."""
     joined = b"\n".join([b"", *texts, b" " * 8])
     return np.frombuffer(joined, np.uint8), np.cumsum([len(text) + 1 for text in texts])
 
