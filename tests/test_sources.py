@@ -208,7 +208,9 @@ def test_listed_files_count_alike_however_they_are_cut(spark, tmp_path, range_by
 def test_a_path_without_a_scheme_lies_on_the_default_file_system():
     paths = ["/data/a.txt", "b.txt", "file:/c", "s3a://bucket/d"]
     resolved = apply(lambda path: resolve_paths(path, "hdfs://head:8020/user/shop/"), paths)
-    assert resolved == ["hdfs://head:8020/data/a.txt", "hdfs://head:8020/user/shop/b.txt", *paths[2:]]
+    assert resolved == [
+        "hdfs://head:8020/data/a.txt", "hdfs://head:8020/user/shop/b.txt", *paths[2:]
+    ]
 
 
 def test_an_unreadable_file_gets_a_reason_and_stops_nothing(tmp_path):
@@ -220,7 +222,9 @@ def test_an_unreadable_file_gets_a_reason_and_stops_nothing(tmp_path):
 
 
 def test_inference_takes_any_numeral_and_any_heading():
-    lines = ["line_no,id,ID,,flag,note", f'+1,{10**19},1e3,.5,True,"two', 'lines"', "2,7,1,5.,false,1"]
+    lines = [
+        "line_no,id,ID,,flag,note", f'+1,{10**19},1e3,.5,True,"two', 'lines"', "2,7,1,5.,false,1"
+    ]
     typed = read_inferred(export(lines), multi_line=True)
     assert typed.columns[2:] == ["line_no_1", "id", "ID_3", "_4", "flag", "note"]
     assert bag(typed.drop("file_name")) == bag(

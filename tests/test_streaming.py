@@ -117,11 +117,14 @@ def test_reads_sent_again_after_a_restart_are_ignored(arrive, run, tmp_path):
     arrive("plate_reads", (5, plate), (6, None), (2, plate))
     assert run(stream_plate_registry, "plate_reads") == bag([(plate, "А222ВС", "96", 2, 2, 5)])
     assert stored(tmp_path / "out/invalid") == bag([(6, None)])
-    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoints/registry/offsets/0").read_text()
+    first_batch = (tmp_path / "out/checkpoints/registry/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in first_batch
 
 
 def stream_funnel_of_one_buyer(spark, watched_folder, output_folder):
-    return funnel.stream_funnel(frame("purchases", [(1, "a", "tea")]), watched_folder, output_folder)
+    return funnel.stream_funnel(
+        frame("purchases", [(1, "a", "tea")]), watched_folder, output_folder
+    )
 
 
 every_stream = pytest.mark.parametrize(

@@ -14,7 +14,9 @@ def event(event_id, hours, kind="view", user=1, value=None):
 
 
 def test_a_visit_leads_to_the_first_strictly_later_purchase():
-    events = [event(1, 0), event(2, 5, "click"), event(3, 5.25), event(4, 99), event(5, 0, user=None)]
+    events = [
+        event(1, 0), event(2, 5, "click"), event(3, 5.25), event(4, 99), event(5, 0, user=None)
+    ]
     events += [event(no, 5, "purchase", value=value) for no, value in ((7, None), (7, 3), (8, 1))]
     events += [event(9, 5.5, "purchase"), event(6, 1, "purchase", user=2)]
     assert bag(timed_funnel(frame("events", events))) == bag(

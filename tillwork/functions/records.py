@@ -71,7 +71,7 @@ def csv_line(values: Sequence[Column], quote_all: bool = False) -> Column:
 
 
 def has_odd_quotes(line: Column) -> Column:
-    """Whether a line of CSV leaves a quoted field open, or closes one that an earlier line opened."""
+    """Whether a line of CSV leaves a quoted field open, or closes one opened before it."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return quotes % 2 == 1
 

@@ -119,7 +119,7 @@ def _legs(chain: Chain, hubs: DataFrame, max_moves: int) -> DataFrame:
 def _series_by_source(
     sources: DataFrame, hubs: DataFrame, legs: DataFrame, max_moves: int
 ) -> DataFrame:
-    """Per ``source`` the series ``arrive``, ``return`` and ``buy``, beside the undisturbed ``base``.
+    """Per ``source`` the series ``arrive``, ``return`` and ``buy``, and the undisturbed ``base``.
 
     A return is a leg out to a hub, a walk between hubs and a leg back in. Putting the start in
     place of the first leg, or the purchase in place of the last, gives the other three.
@@ -136,7 +136,9 @@ def _series_by_source(
     back = back.union(sources.select("origin", F.lit(BOUGHT), at_once))
 
     starts, buys = F.col("origin") == START, F.col("target") == BOUGHT
-    kind = F.when(starts & buys, "base").when(starts, "arrive").when(buys, "buy").otherwise("return")
+    kind = (
+        F.when(starts & buys, "base").when(starts, "arrive").when(buys, "buy").otherwise("return")
+    )
     by_hubs = (
         out.toDF("source", "origin", "out")
         .join(back.toDF("source", "target", "back"), "source")

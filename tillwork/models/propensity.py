@@ -105,7 +105,9 @@ def propensity_quality(scored: DataFrame) -> DataFrame:
 
     The area follows from the buyers' ranks by score; equal scores share their mean rank.
     """
-    ranked = Ranking(scored.select("probability", "user_id", "is_buyer"), ["probability", "user_id"])
+    ranked = Ranking(
+        scored.select("probability", "user_id", "is_buyer"), ["probability", "user_id"]
+    )
     ties = ranked.numbered().groupBy("probability")
     ties = ties.agg(
         F.count("*").alias("users"),

@@ -42,7 +42,7 @@ def followed_by(first: Column | str, second: Column | str) -> Column:
 
 
 def first_times(arrivals: Column | str, returns: Column | str) -> Column:
-    """The chances of a first arrival, from those of any arrival and of any return (1 at 0 moves)."""
+    """The chances of a first arrival, from those of any arrival and return (1 at 0 moves)."""
     return F.arrow_udf(_divide, "array<double>")(arrivals, returns)
 
 

@@ -73,11 +73,15 @@ def keep_likely_members(rows: DataFrame, key: str, bloom: DataFrame) -> DataFram
         for place, bit in enumerate(_bits(key))
     ]
     pages_at_once = max(broadcast_limit(rows.sparkSession) // _PAGE_BYTES, 1)
+    shares = (
+        bloom.where(F.col("page").between(first, first + pages_at_once - 1))
+        for first in range(0, ceil(block_count / BLOCKS_PER_PAGE), pages_at_once)
+    )
     passed = [
         probes.withColumn("page", _page())
-        .join(F.broadcast(bloom.where(F.col("page").between(first, first + pages_at_once - 1))), "page")
+        .join(F.broadcast(share), "page")
         .where(reduce(and_, is_set))
         .select(*rows.columns)
-        for first in range(0, ceil(block_count / BLOCKS_PER_PAGE), pages_at_once)
+        for share in shares
     ]
     return reduce(DataFrame.union, [*map(checkpoint, passed[:-1]), passed[-1]])

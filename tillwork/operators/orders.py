@@ -48,7 +48,7 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 
 def undated_orders(orders: DataFrame, day: Column | None = None) -> DataFrame:
-    """The completed orders that no period can hold, as ``day``, by default the ISO date, is null."""
+    """The completed orders that no period can hold: ``day``, by default the ISO date, is null."""
     return completed_orders(orders).where((order_day() if day is None else day).isNull())
 
 

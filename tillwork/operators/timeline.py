@@ -20,12 +20,13 @@ def timed_events(events: DataFrame) -> DataFrame:
     """The visits and purchases with a user and a time, and ``micros`` on the clock as stored."""
     elapsed = F.col("ts") - F.lit("1970-01-01").cast("timestamp_ntz")
     seconds = elapsed.cast("interval second").cast("decimal(19,6)")
-    known = events.where(F.col("event_type").isin(*VISIT_TYPES, PURCHASE)).dropna(subset=["user_id", "ts"])
-    return known.withColumn("micros", (seconds * 1_000_000).cast("long"))
+    known = events.dropna(subset=["user_id", "ts"])
+    used = known.where(F.col("event_type").isin(*VISIT_TYPES, PURCHASE))
+    return used.withColumn("micros", (seconds * 1_000_000).cast("long"))
 
 
 def with_next_purchase(timed: DataFrame) -> DataFrame:
-    """Add ``next``: the user's first strictly later purchase as ``micros``, ``event_id``, ``value``.
+    """Add ``next``: the user's first strictly later purchase, with its time, id and value.
 
     Among purchases at the same time the lowest id wins, then the lowest value, null last. A hot
     user's events are cut into hours. Each hour has its own window and learns the first purchase of
@@ -82,7 +83,9 @@ def category_history(purchases: DataFrame) -> DataFrame:
         .select("user_id", "category", "seq", (F.col("group_total") - row_no + 1).alias("to_come"))
     )
     versions = Ranking(starts, ["seq"], within=["user_id"]).numbered()
-    after = versions.select("user_id", row_no - 1, "seq", "to_come").toDF(*place, "valid_to", "later")
+    after = versions.select("user_id", row_no - 1, "seq", "to_come").toDF(
+        *place, "valid_to", "later"
+    )
     return versions.join(after, place, "left").select(
         "user_id",
         row_no.alias("version_no"),

@@ -70,7 +70,9 @@ class Lookup:
         strategy = "shuffle_hash" if fits_tasks else "merge"
         return self._join_lanes(hot.deal(rows, spread_by), hot.copy(self.table), how, strategy)
 
-    def _join_lanes(self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str) -> DataFrame:
+    def _join_lanes(
+        self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str
+    ) -> DataFrame:
         return dealt.join(copied.hint(strategy), [self.key, LANE], how).drop(LANE)
 
 
@@ -89,8 +91,12 @@ class StandingLookup(Lookup):
         with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
             return checkpoint(spread(lanes, self.key, LANE).sortWithinPartitions(self.key, LANE))
 
-    def _join_lanes(self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str) -> DataFrame:
+    def _join_lanes(
+        self, dealt: DataFrame, copied: DataFrame, how: str, strategy: str
+    ) -> DataFrame:
         is_first = F.col(LANE) < 1
         first = super()._join_lanes(dealt.where(is_first), self._first_lanes, how, strategy)
-        further = super()._join_lanes(dealt.where(~is_first), copied.where(~is_first), how, strategy)
+        further = super()._join_lanes(
+            dealt.where(~is_first), copied.where(~is_first), how, strategy
+        )
         return first.unionByName(further)

@@ -20,9 +20,11 @@ from tillwork.queries import (
 from tillwork.sources.folders import require_apart
 from tillwork.sources.tables import write_table
 
+_MODULES = (funnel, timeline, logs, traffic, customers, revenue, branches, dates, plates, text)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (funnel, timeline, logs, traffic, customers, revenue, branches, dates, plates, text)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

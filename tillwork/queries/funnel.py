@@ -142,7 +142,9 @@ def purchase_funnel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, visit_lines = read_tables(spark, data_dir, "purchases", "visit_log")
     feed = replay_log(visit_lines)
     output_folder = scratch_folder(spark, "funnel-stream")
-    return stream_funnel(purchases, feed.folder, output_folder, feed.files_per_batch, in_pieces=True)
+    return stream_funnel(
+        purchases, feed.folder, output_folder, feed.files_per_batch, in_pieces=True
+    )
 
 
 PURCHASE_FUNNEL_STREAM_JOB_SQL = f"""

@@ -29,13 +29,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with CSV files. Each has a header, and there is one even without rows.
 
     Null and empty text are both written as an empty field, and all other text exactly as it is.
-    Spark's own CSV writer would turn an LF inside a value into CRLF, so records are written as text.
+    Spark's own CSV writer would turn an LF inside a value into CRLF, so this one writes text.
     """
     header = csv_line([F.lit(name) for name in rows.columns])
     values = [rows[place] for place in range(len(rows.columns))]
     plain = csv_line(values)
     # Quotes keep a record from passing for a blank line or for the header.
-    record = F.when(plain.isin(F.lit(""), header), csv_line(values, quote_all=True)).otherwise(plain)
+    quoted = csv_line(values, quote_all=True)
+    record = F.when(plain.isin(F.lit(""), header), quoted).otherwise(plain)
     # Spark writes a file for the first partition even if it is empty, so a null record opens it.
     opener = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("record"))
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0

@@ -3,7 +3,7 @@
 Every write goes to a new folder and counts only once an empty marker file of the same name
 exists. A run that stops midway therefore leaves the table as it was, and nothing is ever
 overwritten. An upsert stores only the changed rows; readers lay these layers over each other.
-Layers are merged only with others of about their size, so small upserts never rewrite a large table.
+Layers are merged only with others of about their size, so small upserts spare a large table.
 """
 
 import uuid
@@ -61,7 +61,9 @@ class KeyedTable:
     @property
     def tags(self) -> list[str]:
         """The tags of the upserts since the table was last replaced, oldest first."""
-        loaded = max((at for at, commit in enumerate(self._commits) if commit.kind == _LOAD), default=0)
+        loaded = max(
+            (at for at, commit in enumerate(self._commits) if commit.kind == _LOAD), default=0
+        )
         return [commit.tag for commit in self._commits[loaded:] if commit.kind == _UPSERT]
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -121,7 +123,7 @@ class KeyedTable:
         return max(place for place, commit in places if (commit.kind, commit.tag) == (_UPSERT, tag))
 
     def _layers(self, before: str | None = None) -> list[_Commit]:
-        """The writes that hold the rows, oldest first. A copy's tag is the first version it covers."""
+        """The writes that hold the rows, oldest first. A copy's tag is its first version."""
         commits = self._commits[: self._place(before)] if before in self.tags else self._commits
         layers: list[_Commit] = []
         for commit in commits:

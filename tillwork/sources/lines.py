@@ -111,7 +111,9 @@ def log_position() -> Column:
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per ``file_name``: its ``line_count`` and a ``checksum`` of its name and all its lines."""
     checksum = F.bit_xor(F.xxhash64("file_name", "line_no", "line"))
-    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), checksum.alias("checksum"))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"), checksum.alias("checksum")
+    )
 
 
 def fingerprint(files: DataFrame) -> str:

@@ -60,7 +60,9 @@ def stream_abandoned_visits(
             complete_until = _latest(followed) - delay_hours * HOUR_MICROS
             unanswered = ~is_purchase() & F.coalesce(F.col("next.micros") > deadline, F.lit(True))
             is_due = deadline < complete_until
-            write_table(_reported(followed.where(unanswered & is_due)), f"{abandoned}/batch={batch_id}")
+            write_table(
+                _reported(followed.where(unanswered & is_due)), f"{abandoned}/batch={batch_id}"
+            )
             matters = (unanswered & ~is_due) | (is_purchase() & (F.col("micros") >= complete_until))
             write_table(followed.where(matters).drop("next"), pending_after(batch_id))
 

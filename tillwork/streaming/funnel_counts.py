@@ -108,7 +108,9 @@ def _moved_visits(activity: KeyedTable, tag: str) -> DataFrame:
     movers = Lookup(moved.select("user_id", "old_category", "category"), "user_id")
     visited = activity.read_matching(movers.table, "user_id").where(F.col("source").isNotNull())
     joined = movers.join(visited.drop("category"), "inner", spread_by=["source"])
-    return joined.select("source", F.inline(F.array(entry(-1, "old_category"), entry(1, "category"))))
+    return joined.select(
+        "source", F.inline(F.array(entry(-1, "old_category"), entry(1, "category")))
+    )
 
 
 def _update_counts(activity: KeyedTable, tag: str, counts: KeyedTable) -> None:

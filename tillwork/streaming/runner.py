@@ -105,7 +105,8 @@ def run(
             for key, value in settings.items():
                 changed.enter_context(temporary_setting(spark, key, value))
             for name, writer in writers.items():
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints[name]))
+                location = checkpoints[name]
+                running.append(writer.trigger(**trigger).start(checkpointLocation=location))
                 started.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
