@@ -31,7 +31,7 @@ def close_pairs(prints: list[int], distance: int):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \t\n", "One", "a b c", "a b c d e", "É\N{NO-BREAK SPACE}É\x1cx\vY z\fw", "ab cd " * 35_000],
+    ["", " \t\n", "One", "a b c", "a b c d e", "É\xa0É\x1cx\vY z\fw", "ab cd " * 35_000],
     ids=len,
 )
 def test_fingerprints_follow_the_definition(text):
