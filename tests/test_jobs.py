@@ -240,7 +240,8 @@ def test_each_visit_is_decoded_once_even_without_broadcasts(spark, tmp_path, no_
 def test_an_export_with_eight_columns_month_first_dates_and_a_line_break(
     spark, tmp_path, date_format
 ):
-    orders = ['1,Completed,Cash,"Big', 'TV",10,1,Post,04/01/2024', "1,Completed,Cash,TV,5,2,Post,4/13/2024"]
+    orders = ['1,Completed,Cash,"Big', 'TV",10,1,Post,04/01/2024']
+    orders += ["1,Completed,Cash,TV,5,2,Post,4/13/2024"]
     folder = save_files(tmp_path / "in", {"orders.csv": [",".join(REQUIRED_HEADINGS), *orders]})
     series = sales.build_revenue_report(
         spark, folder, f"{tmp_path}/out", date_format, strict=True, multi_line=True

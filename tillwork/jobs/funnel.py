@@ -73,7 +73,11 @@ def build_funnel(
 
 
 def write_visit_funnel(
-    decoded: DataFrame, buyers: Lookup, funnel_folder: str, rejected_folder: str, strict: bool = False
+    decoded: DataFrame,
+    buyers: Lookup,
+    funnel_folder: str,
+    rejected_folder: str,
+    strict: bool = False,
 ) -> None:
     """Overwrite the two folders with the funnel and the rejects; each visit is decoded once."""
     with good_records(decoded, rejected_folder, strict) as visits:
