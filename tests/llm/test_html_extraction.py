@@ -1,11 +1,16 @@
 """Main text of made-up sites whose articles are known."""
 
+import re
+from html import unescape
+from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tillwork.llm.page_outline import PageOutline
+from tillwork.llm.recipe import read_corpus_table
 from tillwork.llm.style_tree import extract_main_text
 
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
@@ -61,8 +66,47 @@ def site(name: str, template: str, count: int):
         yield name, f"https://{name}.example/{no}", html, f"{title}\n{one}\n{two}"
 
 
+def varied_article(random: Random, heading: str) -> tuple[str, list[str]]:
+    """An article of mixed blocks, with links and numbers among them, and its lines."""
+    forms = ["<p>{}</p>"] * 7 + ["<h3>{}</h3>", "<ul><li>{}<li>{}</ul>", "<pre>{}</pre>"]
+    forms += ["<blockquote><p>{}</blockquote>", "<table><tr><th>Year<td>12.5</table>"]
+    forms += ["<p>See <a href='/'>this</a> too: {}</p>", "<div><div>{}</div></div>"]
+    chosen = [
+        f"<{heading}>{{}}</{heading}>", *forms[:2], *random.sample(forms, random.randint(0, 7))
+    ]
+    html = "".join(chosen).format(*(prose(random, random.randint(2, 50)) for _ in range(20)))
+    return html, [line for line in re.split("<[^>]*>", re.sub("</?a[^>]*>", "", html)) if line]
+
+
+def unmarked_site(classes: bool, heading: str, comment: str):
+    """Pages whose markup gives nothing away, with comments longer than the article."""
+    name = f"unmarked-{classes}-{heading}-{comment}"
+    random = Random(name)
+
+    def box(look, content, tag="div"):
+        return f"<{tag}{f' class={look}' * classes}>{content}</{tag}>"
+
+    articles = [varied_article(random, heading) for _ in range(11)]
+    for no, (article, lines) in enumerate([*articles, articles[0]]):
+        remarks = (
+            box("n", prose(random, 2)) + f"<p>{prose(random, 40)}</p>" for _ in range(no + 4)
+        )
+        parts = [
+            box("a", "Cookies are used here.") * (no % 2),
+            box("b", f"<ul>{MENU}</ul>"),
+            box("c", prose(random, 12)),
+            box("d", article),
+            box("e", "<h4>What readers say</h4>" + "".join(box("m", r, comment) for r in remarks)),
+            box("f", "".join(f"<p><a href='/'>{prose(random, 9)}</a>" for _ in range(5))),
+            box("g", f"<p>{LEGAL}</p>"),
+        ]
+        yield name, f"https://{name}.example/{no}", "".join(parts), "\n".join(lines)
+
+
 PAGES = [page for name, template in TEMPLATES.items() for page in site(name, template, 6)]
 PAGES += [*site("alone", TEMPLATES["semantic"], 1), *site("alone-too", TEMPLATES["wrapped"], 1)]
+UNMARKED = product([False, True], ["h1", "h2"], ["div", "li"])
+PAGES += [page for choices in UNMARKED for page in unmarked_site(*choices)]
 PAGES += [*site("copies", TEMPLATES["semantic"], 1)] * 3
 PAGES += [(name, f"x://{name}", *page) for name, page in ODD_PAGES.items()]
 PAGES += [("no url", None, *page[2:]) for page in site("no url", TEMPLATES["bare"], 3)]
@@ -87,3 +131,17 @@ def test_pages_share_nodes_only_on_the_same_host():
 
     assert keys("a", "<div><p>one") == keys("a", "<div><p>two<p><b>three</b></div>")
     assert not keys("a", "<div><p>one") & keys("b", "<div><p>one")
+
+
+def test_the_sample_pages_need_no_telling_markup(spark, shop_dir):
+    pages = read_corpus_table(spark, shop_dir, "pages")
+    expected = {}
+    for page_id, _, html in pages.collect():
+        pieces = re.split("<[^>]*>", html[html.index("<article>") : html.index("</article>")])
+        lines = (" ".join(unescape(piece).split()) for piece in pieces)
+        expected[page_id] = "\n".join(filter(None, lines))
+    assert dict(extract_main_text(pages).drop("url").collect()) == expected
+
+    bare = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    found = extract_main_text(pages.withColumn("html", bare)).collect()
+    assert sum(row.text == expected[row.page_id] for row in found) >= 0.98 * len(expected)

@@ -13,7 +13,7 @@ def _names(text: str) -> frozenset[str]:
 
 
 # What the markup says that a node is.
-PLAIN, PROSE, TITLE, SECTION, ARTICLE, FURNITURE = range(6)
+PLAIN, PROSE, CELLS, TITLE, SECTION, ARTICLE, FURNITURE = range(7)
 
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
@@ -22,6 +22,7 @@ _UNSEEN = _names(
 )
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _names("blockquote caption dd dl dt figcaption figure li ol p pre summary ul")
+_CELLS = _names("table tbody td tfoot th thead tr")
 _INLINE = _names(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
     "q rp rt ruby s samp small span strike strong sub sup time tt u var"
@@ -62,16 +63,23 @@ _NUMBER = re.compile(r"\d{2,}")
 class Node:
     """All elements of a page at one place of the site's tree; parents come before children."""
 
-    key: int
     index: int
     parent: int
     look: int
     role: int
+    ordinal: int = 0
+    key: int = 0
+    elements: int = 0
     chars: int = 0
     link_chars: int = 0
-    style: list[str] = field(default_factory=list)
+    child_looks: list[str] = field(default_factory=list)
     marks_content: bool = False
 
+    @property
+    def style(self) -> int:
+        """How the node presents itself: a hash of the sequence of its children."""
+        return short_hash("/".join(self.child_looks))
+
 
 @dataclass(slots=True)
 class _Open:
@@ -106,6 +114,8 @@ def _role(tag: str, attributes: dict, names: str, in_article: bool) -> int:
         return FURNITURE
     if tag in _PROSE:
         return TITLE if tag == "h1" else PLAIN if names else PROSE
+    if tag in _CELLS:
+        return CELLS
     return {"article": ARTICLE, "section": SECTION}.get(tag, PLAIN)
 
 
@@ -113,20 +123,21 @@ class PageOutline(HTMLParser):
     """A page's ``nodes``, and its ``blocks`` as (node index, text) in page order.
 
     A node's key stands for its host and its path of tags and class names. Containers that look
-    alike are told apart by their order; paragraphs, headings and list items are merged.
+    alike are told apart by their order and number; paragraphs, headings and list items are merged.
     """
 
     def __init__(self, host: str, html: str):
         super().__init__()
-        self.nodes = [Node(short_hash(host), 0, -1, 0, PLAIN)]
+        self.nodes = [Node(0, -1, 0, PLAIN, key=short_hash(host), elements=1)]
         self.blocks: list[tuple[int, str]] = []
-        self._by_key: dict[int, Node] = {}
+        self._by_place: dict[tuple, Node] = {}
         self._stack = [_Open("", self.nodes[0])]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._end_block()
+        self._add_keys()
         self._spread_furniture()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -192,18 +203,19 @@ class PageOutline(HTMLParser):
             )
 
         self._end_block()
-        look = step = f"{tag} {_NUMBER.sub('', attributes.get('class') or names)}" if names else tag
+        look = f"{tag} {_NUMBER.sub('', attributes.get('class') or names)}" if names else tag
         if tag not in _PROSE and role != FURNITURE:
             outer.siblings[look] = outer.siblings.get(look, 0) + 1
-            step = f"{look} {outer.siblings[look]}"
-        outer.node.style.append(look)
-        key = short_hash(f"{step} {role}", outer.node.key)
-        if key not in self._by_key:
-            self._by_key[key] = Node(key, len(self.nodes), outer.node.index, short_hash(look), role)
-            self.nodes.append(self._by_key[key])
-            self.nodes[-1].marks_content = tag in ("main", "h1")
+        outer.node.child_looks.append(look)
+        place = outer.node.index, short_hash(look), role, outer.siblings.get(look, 0)
+        if place not in self._by_place:
+            self._by_place[place] = Node(len(self.nodes), *place)
+            self.nodes.append(self._by_place[place])
+        node = self._by_place[place]
+        node.elements += 1
+        node.marks_content = tag in ("main", "h1")
         in_article = outer.in_article or role == ARTICLE or tag == "main"
-        return _Open(tag, self._by_key[key], False, in_link, tag in _PROSE, in_article)
+        return _Open(tag, node, False, in_link, tag in _PROSE, in_article)
 
     def _end_block(self) -> None:
         if self._pending:
@@ -213,6 +225,12 @@ class PageOutline(HTMLParser):
                 self.blocks.append((node.index, text))
             self._pending.clear()
 
+    def _add_keys(self) -> None:
+        alike = Counter((node.parent, node.look) for node in self.nodes)
+        for node in self.nodes[1:]:
+            step = f"{node.look} {node.role} {node.ordinal} of {alike[node.parent, node.look]}"
+            node.key = short_hash(step, self.nodes[node.parent].key)
+
     def _spread_furniture(self) -> None:
         """All below furniture is furniture, unless it wraps the title or ``main`` and most text."""
         chars = [node.chars - node.link_chars for node in self.nodes]

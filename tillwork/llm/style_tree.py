@@ -9,6 +9,7 @@ The tree is a table with one row per node, built by grouping, so no task holds a
 """
 
 from functools import partial
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,27 +19,17 @@ from pyspark.sql.types import StructType
 
 from tillwork.llm.batches import Batches, map_batches, values
 from tillwork.llm.frames import store, text_or_empty, utf8
-from tillwork.llm.page_outline import (
-    ARTICLE,
-    FURNITURE,
-    PROSE,
-    SECTION,
-    TITLE,
-    PageOutline,
-    short_hash,
-)
+from tillwork.llm.page_outline import PageOutline, short_hash
+from tillwork.llm.pruning import kept_nodes
 from tillwork.llm.urls import url_host
 from tillwork.plans.joins import broadcast_if_small
 
 # How much of a node's importance comes from its content rather than from its presentation.
 CONTENT_WEIGHT = 0.9
 
-# A child holds the article if it has this share of its parent's weight. Less will do if it alone
-# has both a title and paragraphs.
-MAIN_SHARE = 0.5
-HEADED_SHARE = 0.3
-
-_NODE_FIELDS = ("key", "parent", "look", "role", "style", "chars", "link_chars")
+_PLACE_FIELDS = ("parent", "look", "role")
+_COUNT_FIELDS = ("elements", "chars", "link_chars")
+_NODE_FIELDS = ("key", *_PLACE_FIELDS, "style", *_COUNT_FIELDS)
 _FEATURE_FIELDS = ("key", "hash", "chars")
 _OUTLINE = pa.schema(
     [
@@ -51,17 +42,17 @@ _OUTLINE = pa.schema(
 _DIGITS = b"0123456789"
 
 
+def _feature(text: str) -> int:
+    """A date or counter doesn't make a template line new, so a minority of digits is ignored."""
+    whole = text.encode()
+    letters = whole.translate(None, _DIGITS)
+    return short_hash(letters if 2 * len(letters) > len(whole) else whole)
+
+
 def _outline(host: str, html: bytes) -> tuple:
     page = PageOutline(host, html.decode(errors="replace"))
-    nodes = [
-        (n.key, n.parent, n.look, n.role, short_hash("/".join(n.style)), n.chars, n.link_chars)
-        for n in page.nodes
-    ]
-    # Dates and counters don't make a template line new, so features ignore digits.
-    features = [
-        (nodes[node][0], short_hash(text.encode().translate(None, _DIGITS)), len(text))
-        for node, text in page.blocks
-    ]
+    nodes = list(map(attrgetter(*_NODE_FIELDS), page.nodes))
+    features = [(page.nodes[node].key, _feature(text), len(text)) for node, text in page.blocks]
     return short_hash(repr([(n.key, n.role) for n in page.nodes])), nodes, features, page.blocks
 
 
@@ -74,17 +65,17 @@ def _read_pages(batches: Batches) -> Batches:
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
-    """Per node ``key``: its ``importance`` from 0 to 1 and its mean characters per page.
+    """Per node ``key``: its ``importance`` from 0 to 1, its pages, and its means per page.
 
     Entropies are to the base of the number of pages that have the node; one page gives 1.
     """
     styles = (
         outlines.select(F.inline("nodes"))
         .groupBy("key", "style")
-        .agg(F.count("*").alias("pages"), *(F.sum(n).alias(n) for n in ("chars", "link_chars")))
+        .agg(F.count("*").alias("pages"), *(F.sum(n).alias(n) for n in _COUNT_FIELDS))
         .groupBy("key")
         .agg(
-            *(F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")),
+            *(F.sum(name).alias(name) for name in ("pages", *_COUNT_FIELDS)),
             (F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")).alias("style_repeats"),
         )
     )
@@ -101,89 +92,22 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 
     content, presentation = entropy("content_repeats"), entropy("style_repeats")
     varied = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
-    unlinked = F.greatest(1 - F.col("link_chars") / F.col("chars"), F.lit(0))
+    unlinked = F.greatest(1 - F.try_divide("link_chars", "chars"), F.lit(0))
     # The floor keeps lengths and links meaningful on a host whose pages are all copies. Rounding
     # hides the order in which the logarithms were added up.
     importance = F.round(F.greatest(varied, F.lit(0.01)) * unlinked, 6)
-    return styles.join(contents, "key").select(
-        "key", importance.alias("importance"), (F.col("chars") / F.col("pages")).alias("chars")
+    return styles.join(contents, "key", "left").select(
+        "key",
+        "pages",
+        *((F.col(name) / F.col("pages")).alias(name) for name in ("elements", "chars")),
+        unlinked.alias("unlinked"),
+        importance.alias("importance"),
     )
 
 
-class _Layout:
-    """The part of a site's tree that some pages share, with the weight of each of its branches."""
-
-    def __init__(self, nodes: list[dict], threshold: float):
-        self.parent, self.look, self.role = (
-            [n[f] for n in nodes] for f in ("parent", "look", "role")
-        )
-        self.importance = [node["importance"] or 0 for node in nodes]
-        chars = [(node["chars"] or 0) * (node["role"] != FURNITURE) for node in nodes]
-        self.weight = [share * count for share, count in zip(self.importance, chars, strict=True)]
-        self.least = threshold * self.importance[self.weight.index(max(self.weight))]
-        self.titled = [role == TITLE and self._matters(at) for at, role in enumerate(self.role)]
-        self.titles = [at for at, titled in enumerate(self.titled) if titled]
-        self.has_prose = [role == PROSE and self._matters(at) for at, role in enumerate(self.role)]
-        self.has_article = [role == ARTICLE for role in self.role]
-        self.children: list[list[int]] = [[] for _ in nodes]
-        for at in range(len(nodes) - 1, 0, -1):
-            if self.weight[at]:
-                self.weight[self.parent[at]] += self.weight[at]
-                self.children[self.parent[at]].append(at)
-                for marks in (self.titled, self.has_prose, self.has_article):
-                    marks[self.parent[at]] |= marks[at]
-
-    def _matters(self, at: int) -> bool:
-        return self.role[at] != FURNITURE and self.importance[at] > self.least
-
-    def _main_child(self, at: int) -> int | None:
-        """The child that holds the whole article, if one does."""
-        children = self.children[at]
-        if self.role[at] == ARTICLE or not children:
-            return None
-        declared = [child for child in children if self.has_article[child] and self.titled[child]]
-        if len(declared) == 1:
-            return declared[0]
-        heaviest = max(children, key=self.weight.__getitem__)
-        headed = [child for child in children if self.titled[child] and self.has_prose[child]]
-        if len(headed) == 1 and self.weight[headed[0]] >= HEADED_SHARE * self.weight[at]:
-            heaviest = headed[0]
-        elif self.weight[heaviest] <= MAIN_SHARE * self.weight[at]:
-            return None
-        elif sum(self.look[child] == self.look[heaviest] for child in children) > 1:
-            return None
-        parts = (child for child in children if child != heaviest and self.has_prose[child])
-        goes_on = any(
-            self.role[part] == PROSE
-            or (self.role[part] == SECTION and self.look[part] == self.look[heaviest])
-            for part in parts
-        )
-        return None if goes_on or self.role[heaviest] in (PROSE, TITLE) else heaviest
-
-    def kept(self) -> list[bool]:
-        """Whether each node's own text stays.
-
-        Unimportant nodes go even inside the main branch, except for its title and its unstyled
-        paragraphs. A title just before the branch belongs to it.
-        """
-        main = 0
-        while (child := self._main_child(main)) is not None:
-            main = child
-        inside, kept = [False] * len(self.role), [False] * len(self.role)
-        for at in range(main, len(self.role)):
-            inside[at] = at == main or inside[self.parent[at]]
-            is_own_prose = self.parent[at] == main and self.role[at] in (PROSE, TITLE)
-            is_spared = is_own_prose and (self.role[main] == ARTICLE or self.role[at] == TITLE)
-            kept[at] = inside[at] and (self._matters(at) or is_spared)
-        earlier_titles = [at for at in self.titles if at < main]
-        if earlier_titles and not self.titled[main]:
-            kept[earlier_titles[-1]] = True
-        return kept
-
-
 def _prune(threshold: float, batches: Batches) -> Batches:
     for batch in batches:
-        kept = [_Layout(nodes, threshold).kept() for nodes in values(batch["nodes"])]
+        kept = [kept_nodes(nodes, threshold) for nodes in values(batch["nodes"])]
         yield batch.select(["layout"]).append_column("kept", pa.array(kept, pa.list_(pa.bool_())))
 
 
@@ -213,13 +137,13 @@ def extract_main_text(
     schema = StructType([*from_arrow_schema(_OUTLINE), raw.schema["id"]])
     outlines = store(map_batches(raw, _read_pages, schema), "outlines")
 
-    place = ("key", "parent", "look", "role")
-    node = F.struct("index", *place, "importance", "chars")
+    tree = store(site_style_tree(outlines), "style-tree")
+    node = F.struct("index", *_PLACE_FIELDS, *tree.drop("key").columns)
     layouts = (
         outlines.select("layout", F.posexplode("nodes").alias("index", "node"))
-        .select("layout", "index", *(f"node.{name}" for name in place))
+        .select("layout", "index", "node.key", *(f"node.{name}" for name in _PLACE_FIELDS))
         .distinct()
-        .join(store(site_style_tree(outlines), "style-tree"), "key", "left")
+        .join(tree, "key")
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
     )
