@@ -48,7 +48,8 @@ def _number_in(names: list[str], name: Column) -> Column:
     return F.find_in_set(F.lower(name), F.lit(",".join(names)))
 
 
-def _date(reordered: Column) -> Column:
+def parse_reordered(reordered: Column) -> Column:
+    """The date of a ``reorder_in_layout`` result, null if there is no such day."""
     year, month, day = (F.get(F.split(reordered, "-"), place) for place in range(3))
     century = F.when(F.length(year) == 4, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
     by_name = _number_in(MONTHS, month).cast("string")
@@ -58,22 +59,25 @@ def _date(reordered: Column) -> Column:
 
 def parse_month_first(text: Column) -> Column:
     """The date of a text like ``Tuesday, March 5, 1996``, else null."""
-    return _date(_reordered(text, "month_first"))
+    return parse_reordered(_reordered(text, "month_first"))
 
 
 def parse_dotted(text: Column) -> Column:
     """The date of a text like ``Tuesday, 05.03.96`` (day, month, year), else null."""
-    return _date(_reordered(text, "dotted"))
+    return parse_reordered(_reordered(text, "dotted"))
 
 
 def parse_day_first(text: Column) -> Column:
     """The date of a text like ``Tuesday, 5 March 1996``, else null."""
-    return _date(_reordered(text, "day_first"))
+    return parse_reordered(_reordered(text, "day_first"))
 
 
-def parse_in_layout(text: Column, layout: Column) -> Column:
-    """The date of ``text`` read in the named ``layout`` only; null if it doesn't fit."""
-    return _date(F.coalesce(*(F.when(layout == name, _reordered(text, name)) for name in LAYOUTS)))
+def reorder_in_layout(text: Column, layout: Column) -> Column:
+    """``year-month-day`` as ``text`` prints them in the named ``layout``; null if it doesn't fit.
+
+    Keep it in a column of its own for ``parse_reordered``, which mentions it many times.
+    """
+    return F.coalesce(*(F.when(layout == name, _reordered(text, name)) for name in LAYOUTS))
 
 
 def layout_of(text: Column) -> Column:

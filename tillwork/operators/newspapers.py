@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.basics import most_frequent, total
-from tillwork.functions.datelines import has_right_weekday, layout_of, parse_dotted, parse_in_layout
+from tillwork.functions.datelines import (
+    has_right_weekday,
+    layout_of,
+    parse_dotted,
+    parse_reordered,
+    reorder_in_layout,
+)
 from tillwork.functions.dates import days_between
 from tillwork.plans.joins import Lookup
 from tillwork.plans.projection import with_computed
 
 
 def _with_issue_date(datelines: DataFrame, layout: str) -> DataFrame:
-    issue_date = parse_in_layout(F.col("date_text"), F.col(layout))
-    return with_computed(datelines, "issue_date", issue_date)
+    printed = reorder_in_layout(F.col("date_text"), F.col(layout))
+    reordered = datelines.withColumn("issue_date", printed)
+    return with_computed(reordered, "issue_date", parse_reordered(F.col("issue_date")))
 
 
 def _layouts(newspapers: DataFrame) -> Lookup:
