@@ -1,8 +1,11 @@
 """Every query against its SQL statement: on the shop's tables, on edge cases and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import NO_BROADCAST, assert_same_table, plan_of, run_sql
 from tillwork.queries.catalog import QUERIES, sql_of
@@ -10,13 +13,29 @@ from tillwork.queries.catalog import QUERIES, sql_of
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def check_plan(rows):
+    plan = plan_of(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return rows
+
+
+@contextmanager
+def checking_inner_plans():
+    """Check the plan of everything that a job writes or checkpoints on its way."""
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    with (
+        mock.patch.object(DataFrame, "write", property(lambda rows: write(check_plan(rows)))),
+        mock.patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(check_plan(rows))),
+    ):
+        yield
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     rows = result.toArrow()
     if sql_of(name):
         assert_same_table(rows, run_sql(data_dir, sql_of(name)))
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    check_plan(result)
     return rows.num_rows
 
 
@@ -53,7 +72,8 @@ def on_shop_tables(request, spark, shop_dir):
 def on_awkward_tables(request, spark, awkward_dir):
     # Samoa skipped 30 December 2011, which trips up any date that passes through a timestamp.
     settings = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Apia"}
-    return check_all(request, spark, awkward_dir, settings)
+    with checking_inner_plans():
+        return check_all(request, spark, awkward_dir, settings)
 
 
 @pytest.fixture(scope="module")
