@@ -32,8 +32,8 @@ def _trimmed(line: Column) -> Column:
 def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     """Where to probe, as (characters that the other line lacks, segment, shift).
 
-    Some whole segment has no more edits before it, and none more after it, than segments; that
-    bounds its shift from both ends. The line's own segments come first.
+    One of the segments that stay whole has, on either side, no more edits than there are segments.
+    That bounds its shift from both ends of the line. The line's own segments come first.
     """
     edits = range(max_edits + 1)
     places = [
@@ -177,7 +177,8 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, lane_lines
     probes = lines.select("line_id", F.posexplode("buckets").alias("slot", "bucket"))
     entries = in_shared_buckets(probes.withColumn("listed", F.col("slot") <= max_edits))
     suspects = _spelled_out(lines.join(entries, "line_id", "left_semi"), texts)
-    whole_lines = entries.join(suspects, "line_id").withColumn("rest", F.lit(None).cast("binary"))
+    whole_lines = entries.join(suspects.distinct(), "line_id")
+    whole_lines = whole_lines.withColumn("rest", F.lit(None).cast("binary"))
     members, settled = store(whole_lines, "line-members"), lines.select("line_id").limit(0)
     while True:
         settled = store(settled.union(_near_leader(members, max_edits)), "near-lines")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwork.llm.batches import Batches, map_batches, share_package, values
 from tillwork.llm.frames import store, utf8
 from tillwork.llm.network import Network, fit_network
-from tillwork.llm.word_vectors import FEATURES, context_vectors, pool
+from tillwork.llm.word_vectors import FEATURES, context_vectors, pool, steadied
 
 MAX_EXAMPLES = 20_000
 
@@ -30,9 +30,10 @@ def _add_features(contexts: Broadcast, batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The word vectors, always 8 MiB, and the network that ``fit_quality_classifier`` learns."""
+    """The word vectors, always 8 MiB, the features of a typical text and the network."""
 
     contexts: Broadcast
+    typical: np.ndarray
     network: Network
 
     def score(self, text: Column) -> Column:
@@ -44,7 +45,8 @@ class QualityClassifier:
 
         def chances(texts: pa.Array) -> pa.Array:
             features = _pool_all(texts, self.contexts)
-            return pa.array(self.network.probabilities(features) * features.any(axis=1))
+            scores = self.network.probabilities(steadied(features, self.typical))
+            return pa.array(scores * features.any(axis=1))
 
         share_package(SparkSession.active())
         return F.arrow_udf(chances, "double")(text.cast("string").cast("binary"))
@@ -90,6 +92,6 @@ def fit_quality_classifier(
     # Ids may repeat among the documents, so the bound is applied to the rows as well.
     examples = described.orderBy("draw").limit(max_examples).toArrow()
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, FEATURES)
-    return QualityClassifier(
-        contexts, fit_network(features, examples["label"].to_numpy(), seed=seed)
-    )
+    typical = np.median(features, axis=0) if len(features) else np.zeros(FEATURES)
+    network = fit_network(steadied(features, typical), examples["label"].to_numpy(), seed=seed)
+    return QualityClassifier(contexts, typical, network)

@@ -22,7 +22,10 @@ WORD_ROWS = 1 << 16
 SHAPE_ROWS = 1 << 12
 DIMENSIONS = 32
 NON_ZEROS = 4
-FEATURES = 4 * DIMENSIONS + 3
+FEATURES = 4 * DIMENSIONS + 4
+
+# A few words say little, so a text is pooled as if it had this many typical ones besides.
+PRIOR_WORDS = 5
 
 _BYTES_AT_ONCE = 256 * 1024
 _WORDS_AT_ONCE = 100_000
@@ -110,14 +113,14 @@ def _pool_words(rows: np.ndarray, shapes: np.ndarray, contexts: np.ndarray) -> n
     mean, square, adjacent = moments / count
     spread = np.sqrt(np.maximum(square - mean**2, 0))
     repeats = np.count_nonzero(rows[:-1] == rows[1:]) / count
-    return np.concatenate([*mean, *spread, adjacent.sum(axis=1), [repeats]])
+    return np.concatenate([*mean, *spread, adjacent.sum(axis=1), [repeats, len(rows)]])
 
 
 def pool(texts: Iterable[bytes], contexts: np.ndarray) -> np.ndarray:
     """Each text's ``FEATURES``, all zero if it has no words.
 
     They are the mean and the spread of its word vectors, how far adjacent words agree in context
-    and in shape, and the share of adjacent words with the very same context vector.
+    and in shape, the share of adjacent words with the very same context vector, and the word count.
     """
     features = []
     for chunk in in_chunks(texts, _BYTES_AT_ONCE):
@@ -127,3 +130,9 @@ def pool(texts: Iterable[bytes], contexts: np.ndarray) -> np.ndarray:
         for start, end in pairwise([0, *text_ends]):
             features.append(_pool_words(rows[start:end], shapes[start:end], contexts))
     return np.array(features, np.float32).reshape(-1, FEATURES)
+
+
+def steadied(features: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """``pool`` without the word count, moved towards ``typical`` the more the shorter a text is."""
+    words = features[:, -1:]
+    return (typical + (features - typical) * words / (words + PRIOR_WORDS))[:, :-1]
