@@ -69,7 +69,8 @@ def stream_abandoned_visits(
     writers = {"abandoned": events.writeStream.foreachBatch(settle)}
     run(spark, writers, [watched_folder], output_folder, interval, side_outputs=["pending"])
 
-    pending = read_pending(spark, len(list_names(spark, abandoned)) - 1)
+    written = (int(name.removeprefix("batch=")) for name in list_names(spark, abandoned))
+    pending = read_pending(spark, max(written, default=-1))
     overdue = _reported(pending.where(~is_purchase() & (deadline < _latest(pending))))
     final = spark.read.schema(overdue.schema).parquet(abandoned, recursiveFileLookup=True)
     return final.union(write_table(overdue, f"{output_folder}/provisional"))
