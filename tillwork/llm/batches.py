@@ -6,14 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
 
 
-def share_package(spark: SparkSession) -> None:
+def _share_package(spark: SparkSession) -> None:
     """Tell workers on this machine where the package lies; remote ones get it by ``--py-files``."""
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -21,10 +22,33 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _PACKAGE_PARENT])
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, as a worker may now sit idle beside a JVM that needs it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    share_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _share_package(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def map_texts(text: Column, function: Callable[[Iterator[bytes]], pa.Array], result: str) -> Column:
+    """A column of type ``result`` from a function of many texts' UTF-8 bytes; null is empty."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        results = function(text or b"" for text in values(texts))
+        _release_memory()
+        return results
+
+    _share_package(SparkSession.active())
+    return F.arrow_udf(run, result)(text.cast("string").cast("binary"))
 
 
 def values(column: pa.Array) -> Iterator:

@@ -5,16 +5,17 @@ one character to a signature. An edit changes only the characters of the pieces
 the edit distance of two signatures measures how much of the texts differs.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillwork.llm.batches import share_package, values
+from tillwork.llm.batches import map_texts
 
 WINDOW_BYTES = 7
 LEAST_BLOCK = 3
@@ -60,8 +61,8 @@ def piecewise_hash(text: bytes) -> str:
     return f"{block}:{_signature(text, fine, block)}:{_signature(text, coarse, 2 * block)}"
 
 
-def _piecewise_hashes(texts: pa.Array) -> pa.Array:
-    return pa.array([piecewise_hash(text or b"") for text in values(texts)], pa.string())
+def _piecewise_hashes(texts: Iterator[bytes]) -> pa.Array:
+    return pa.array(map(piecewise_hash, texts), pa.string())
 
 
 def fingerprint(text: Column) -> Column:
@@ -70,8 +71,7 @@ def fingerprint(text: Column) -> Column:
     It depends on that text alone, so equal texts and repeated rows have equal fingerprints, and
     it stays under 400 characters however long the text is.
     """
-    share_package(SparkSession.active())
-    return F.arrow_udf(_piecewise_hashes, "string")(text.cast("string").cast("binary"))
+    return map_texts(text, _piecewise_hashes, "string")
 
 
 def likeness(left: Column, right: Column) -> Column:

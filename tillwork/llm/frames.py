@@ -1,7 +1,12 @@
 """Column expressions and intermediate tables that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwork.plans.scratch import scratch_folder
 from tillwork.session import temporary_setting
@@ -34,6 +39,15 @@ def hashed_side(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, label).hint("shuffle_hash")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A broadcast table of ``rows``, whose number the caller has bounded. It starts no worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist(
+        [dict(zip(fields.names, row, strict=True)) for row in rows], fields
+    )
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def text_or_empty(column: str) -> Column:
     """The text of ``column``, empty if it is null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwork.llm.batches import Batches, map_batches
-from tillwork.llm.frames import WORD, store, text_or_empty
+from tillwork.llm.frames import WORD, small_table, store, text_or_empty
 from tillwork.llm.quota_flow import Pattern, Source, capped_targets, route_quotas
 from tillwork.plans.joins import broadcast_if_small
 
@@ -133,7 +133,7 @@ class SourceMixer:
         return drawn.select("row", F.explode("taken_for")).select("row.*")
 
     def _small_table(self, schema: str, rows: list[tuple]) -> DataFrame:
-        return F.broadcast(self._docs.sparkSession.createDataFrame(rows, schema).coalesce(1))
+        return small_table(self._docs.sparkSession, schema, rows)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         block = F.pmod("draw", "blocks") * MAX_PATTERNS + F.col("pattern")

@@ -7,6 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwork.llm.frames import small_table
 from tillwork.plans.skew import PIECES_PER_TASK, task_count
 
 # Bounds the slice totals, which are collected, added up and broadcast.
@@ -65,7 +66,7 @@ def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
         starts.append((number, size, count))
         size, count = size + slice_size, count + slice_count
     schema = "slice long, size_before long, rows_before long"
-    offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, schema))
+    offsets = small_table(rows.sparkSession, schema, starts)
 
     tasks = task_count(rows.sparkSession)
     task = (F.col("size_before") / (size + 1) * tasks).cast("int")

@@ -1,5 +1,6 @@
 """A quality classifier: pooled random-indexing vectors and a small calibrated network."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.batches import Batches, map_batches, share_package, values
+from tillwork.llm.batches import Batches, map_batches, map_texts, values
 from tillwork.llm.frames import store, utf8
 from tillwork.llm.network import Network, fit_network
 from tillwork.llm.word_vectors import FEATURES, context_vectors, pool, steadied
@@ -18,13 +19,10 @@ from tillwork.llm.word_vectors import FEATURES, context_vectors, pool, steadied
 MAX_EXAMPLES = 20_000
 
 
-def _pool_all(texts: pa.Array, contexts: Broadcast) -> np.ndarray:
-    return pool((text or b"" for text in values(texts)), contexts.value)
-
-
 def _add_features(contexts: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        features = pa.array(list(_pool_all(batch["text"], contexts)), pa.list_(pa.float32()))
+        pooled = pool(values(batch["text"]), contexts.value)
+        features = pa.array(list(pooled), pa.list_(pa.float32()))
         yield batch.drop_columns("text").append_column("features", features)
 
 
@@ -43,13 +41,12 @@ class QualityClassifier:
         empty or blank text scores 0.
         """
 
-        def chances(texts: pa.Array) -> pa.Array:
-            features = _pool_all(texts, self.contexts)
+        def chances(texts: Iterator[bytes]) -> pa.Array:
+            features = pool(texts, self.contexts.value)
             scores = self.network.probabilities(steadied(features, self.typical))
             return pa.array(scores * features.any(axis=1))
 
-        share_package(SparkSession.active())
-        return F.arrow_udf(chances, "double")(text.cast("string").cast("binary"))
+        return map_texts(text, chances, "double")
 
     def accepted(self, docs: DataFrame, threshold: float, text_col: str = "text") -> DataFrame:
         """The rows that score at least ``threshold``, with all their columns unchanged."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.llm import recipe
 from tillwork.llm.embedding_dedup import embedding_groups
-from tillwork.llm.frames import utf8
+from tillwork.llm.frames import small_table, utf8
 from tillwork.llm.line_dedup import dedup_lines
 from tillwork.llm.packing import pack_documents
 from tillwork.llm.recipe import read_corpus_table
@@ -33,14 +33,15 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
     mixer, targets = recipe.source_mix(read_corpus_table(spark, data_dir, "documents"))
-    sources = spark.createDataFrame(
-        [([source], size, targets[source]) for source, size in mixer.source_sizes.items()],
+    sources = small_table(
+        spark,
         "sources array<string>, source_size long, target double",
+        [([source], size, targets[source]) for source, size in mixer.source_sizes.items()],
     )
     copies = F.array_size("taken_for")
     return (
         mixer.ledger(targets)
-        .join(F.broadcast(sources), "sources")
+        .join(sources, "sources")
         .select(
             "doc_id",
             "size",
