@@ -34,6 +34,10 @@ TEMPLATES = {
         "<h1>{title}</h1><div class='b'><p>{one}</p><div class='z'>Do follow us today!</div>"
         "<p>{two}</p></div></div><div class='c3'><div class='u'><p>{other}</p></div></div></div>"
     ),
+    "styled": (
+        "<p class='r'>Cookies are used here.</p><div class='s'><h2 id='social-side'>{title}</h2>"
+        "<p class='lead'>{one}</p><p class='t'>{two}</p></div><p class='v'>{other}</p>"
+    ),
     "table": (
         f"<table><tr><td>{LEGAL}<tr><td><ul>{MENU}</ul>"
         "<td><h1>{title}</h1>{one}<br><br>{two}<tr><td>Printed in {no}</table>"
@@ -51,6 +55,7 @@ ODD_PAGES = {
     "no markup": ("just  some\ntext", "just some text"),
     "no article": ("<nav>Home</nav><footer>Bye</footer><div class=cookie-notice>OK?</div>", ""),
     "references": ("<p>a&amp;lt;b&nbsp;&#x41;&eacute; <b>c</b>d &lt;p&gt;", "a&lt;b Aé cd <p>"),
+    "long codes": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
     "broken": ("</div><p>one<![strange]><!-- <p>no --><p>two</i></span>", "one\ntwo"),
     "deep": ("<div>" * 3000 + "bottom", "bottom"),
     "long": ("<article>" + "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000)),

@@ -12,8 +12,8 @@ def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
-# What the markup says that a node is.
-PLAIN, PROSE, CELLS, TITLE, SECTION, ARTICLE, FURNITURE = range(7)
+# What the markup says that a node is. Styled prose has a class, so it may be part of a template.
+PLAIN, PROSE, STYLED_PROSE, CELLS, TITLE, SECTION, ARTICLE, FURNITURE = range(8)
 
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
@@ -58,6 +58,9 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|no|with|is)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"\d{2,}")
 
+# Python refuses to read numbers of thousands of digits; nine are already beyond Unicode.
+_LONG_CHARACTER_CODE = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -113,7 +116,7 @@ def _role(tag: str, attributes: dict, names: str, in_article: bool) -> int:
     if cues:
         return FURNITURE
     if tag in _PROSE:
-        return TITLE if tag == "h1" else PLAIN if names else PROSE
+        return TITLE if tag == "h1" else STYLED_PROSE if names else PROSE
     if tag in _CELLS:
         return CELLS
     return {"article": ARTICLE, "section": SECTION}.get(tag, PLAIN)
@@ -134,7 +137,7 @@ class PageOutline(HTMLParser):
         self._stack = [_Open("", self.nodes[0])]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.feed(_LONG_CHARACTER_CODE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
         self.close()
         self._end_block()
         self._add_keys()
@@ -194,7 +197,9 @@ class PageOutline(HTMLParser):
         outer = self._stack[-1]
         if outer.unseen or tag in _UNSEEN or (attributes and _is_hidden(attributes)):
             return _Open(tag, outer.node, unseen=True)
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
+        # A heading's id is usually made from its words and says nothing about its purpose.
+        anchor = "" if tag in _HEADINGS else attributes.get("id")
+        names = f"{attributes.get('class') or ''} {anchor or ''}".strip()
         role = _role(tag, attributes, names, outer.in_article)
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if tag in _INLINE and (role != FURNITURE or outer.in_prose):

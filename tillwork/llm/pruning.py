@@ -3,7 +3,7 @@
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-from tillwork.llm.page_outline import ARTICLE, CELLS, FURNITURE, PROSE, SECTION, TITLE
+from tillwork.llm.page_outline import ARTICLE, CELLS, FURNITURE, PROSE, SECTION, STYLED_PROSE, TITLE
 
 # A child holds the article if it has this share of its parent's weight. Less will do if it alone
 # has both a title and paragraphs.
@@ -15,6 +15,8 @@ HEADED_SHARE = 0.3
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.3
 
+_TEXT = {PROSE, STYLED_PROSE}
+
 
 @dataclass(eq=False)
 class Branch:
@@ -62,7 +64,7 @@ class Branch:
         if len(declared) == 1:
             return declared[0]
         total = self.importance * self.chars + sum(child.weight for child in self.children)
-        headed = [child for child in self.children if {TITLE, PROSE} <= child.roles]
+        headed = [child for child in self.children if TITLE in child.roles and child.roles & _TEXT]
         if len(headed) == 1 and headed[0].weight >= HEADED_SHARE * total:
             best = headed[0]
         else:
@@ -72,14 +74,14 @@ class Branch:
             is_one_part = len(alike) > 1 and all(child.roles for child in alike)
             if is_one_part or best.weight <= MAIN_SHARE * total:
                 return None
-        goes_on = any(
-            child.roles and (
-                child.role == PROSE or (child.role, child.look) == (SECTION, best.look)
-            )
-            for child in self.children
-            if child is not best
-        )
-        return None if goes_on or best.role in (PROSE, TITLE) else best
+        return None if best.role in (*_TEXT, TITLE) or self._goes_on_beside(best) else best
+
+    def _goes_on_beside(self, best: "Branch") -> bool:
+        """Whether paragraphs, a lead under the title or further sections stand beside ``best``."""
+        others = [child for child in self.children if child.roles and child is not best]
+        roles = {child.role for child in others}
+        has_sections = any((child.role, child.look) == (SECTION, best.look) for child in others)
+        return PROSE in roles or {TITLE, STYLED_PROSE} <= roles or has_sections
 
 
 def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
