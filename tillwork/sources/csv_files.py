@@ -32,8 +32,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     Spark's own CSV writer would turn an LF inside a value into CRLF, so this one writes text.
     """
     header = csv_line([F.lit(name) for name in rows.columns])
-    values = [rows[place] for place in range(len(rows.columns))]
-    plain = csv_line(values)
+    names = [f"value_{place}" for place in range(len(rows.columns))]
+    values, plain = [F.col(name) for name in names], F.col("plain")
+    rows = rows.toDF(*names).withColumn("plain", csv_line(values))
     # Quotes keep a record from passing for a blank line or for the header.
     quoted = csv_line(values, quote_all=True)
     record = F.when(plain.isin(F.lit(""), header), quoted).otherwise(plain)
