@@ -147,7 +147,7 @@ class KeyedTable:
         schema = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
         if not commits:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
         folders = [self._data(commit.name) for commit in commits]
         return self._spark.read.schema(schema).parquet(*folders)
 
