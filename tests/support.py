@@ -87,8 +87,8 @@ def apply(function, texts) -> list:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
