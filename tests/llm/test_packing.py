@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose
 from tests.support import bag
-from tillwork.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
+from tillwork.llm.packing import Packing, assemble_sequences, cheapest_cuts, in_runs, pack_documents
 from tillwork.llm.recipe import TOKENIZER_FILE
 from tillwork.llm.tokenizing import TOKEN, SentenceTokenizer, tokenizer_path
 
@@ -88,3 +88,29 @@ def test_pieces_rebuild_every_document_in_order():
         ids = sequences[row.sequence_id]
         padding = 0 if len(ids).bit_count() == 1 else 256 - len(ids)
         assert np.frombuffer(row.ids, TOKEN).tolist() == ids + [7] * padding
+
+
+def test_a_key_with_a_third_of_the_rows_fills_several_runs(spark):
+    key = "CASE id % 3 WHEN 0 THEN 1500 WHEN 1 THEN NULL ELSE id END AS key"
+    texts = spark.range(3000).selectExpr(key, "id", "binary('same text') AS text")
+    runs = in_runs(texts, run_bytes=1000)
+    loads = bag(runs.select("run"))
+    assert loads.total() == 3000 and max(loads.values()) < 250
+    keys = [row.key or 0 for row in runs.orderBy("run", "key").collect()]
+    assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    "key_type, keys",
+    [
+        ("double", [None, -np.inf, -0.0, 0.0, 1.5, np.inf, np.nan]),
+        ("long", [-(2**63), 0, 2**63 - 3, 2**63 - 2, 2**63 - 1]),
+    ],
+)
+def test_extreme_keys_lose_no_document(key_type, keys):
+    rows = [(no, "Some words. " * 5, keys[no % len(keys)]) for no in range(70)]
+    docs = documents(rows, f"doc_id long, text string, rank {key_type}")
+    pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE), order_by="rank", run_bytes=200)
+    found = pieces.collect()
+    assert sorted(piece.doc_id for piece in found) == list(range(70))
+    assert len({(piece.sequence_id, piece.offset) for piece in found}) == 70

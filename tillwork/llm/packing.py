@@ -9,6 +9,7 @@ from collections import deque
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from math import inf, isfinite
 from operator import itemgetter
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Batches, map_batches, values
-from tillwork.llm.frames import store, text_or_empty
+from tillwork.llm.frames import small_table, store, text_or_empty
 from tillwork.llm.prefix_sums import with_prefix_sums, with_slice
 from tillwork.llm.tokenizing import TOKEN, SentenceTokenizer, shared_tokenizer
 from tillwork.llm.words import in_chunks
@@ -123,7 +124,7 @@ def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Bat
     rows = (
         row
         for batch in batches
-        for row in zip(values(batch["slice"]), batch["id"], values(batch["text"]), strict=True)
+        for row in zip(values(batch["run"]), batch["id"], values(batch["text"]), strict=True)
     )
     for run, docs in groupby(rows, itemgetter(0)):
         next_sequence = run * _SEQUENCES_PER_RUN
@@ -134,16 +135,35 @@ def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Bat
             yield pieces
 
 
-def _run_starts(texts: DataFrame, run_bytes: int) -> list[float]:
-    """The first key of each run but the first. They follow from the data, not from its layout."""
+def in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
+    """Add a ``run`` that rises with ``key``. Runs follow from the data, not from its layout.
+
+    A key that fills several runs is the last to begin in the first of them, and is dealt over all.
+    """
     sizes = texts.groupBy("key").agg(F.sum(F.length("text") + 1).alias("size"))
     summed, total = with_prefix_sums(
         store(sizes, "text-sizes").withColumn("tie", F.xxhash64("key"))
     )
-    runs = min(max(total // run_bytes, 1), MAX_RUNS)
-    run = F.floor(F.col("size_before") / max(total / runs, 1)).alias("run")
-    starts = summed.groupBy(run).agg(F.min("key").cast("double")).where(F.col("run") > 0)
-    return [key for _, key in starts.collect()]
+    share = max(total / min(max(total // run_bytes, 1), MAX_RUNS), 1)
+    begun = summed.groupBy(F.floor(F.col("size_before") / share)).agg(
+        F.min("key").cast("double"), F.max("key"), F.max_by("size", "size_before")
+    )
+    by_start = {
+        first_key if run else -inf: (run, last_key, max(int(last_size / share), 1))
+        for run, first_key, last_key, last_size in sorted(begun.collect())
+        if not run or isfinite(first_key)
+    }
+    slices = small_table(
+        texts.sparkSession,
+        f"slice long, run long, last_key {texts.schema['key'].dataType.simpleString()}, runs long",
+        [(number, *span) for number, span in enumerate(by_start.values())],
+    )
+    # A key that is not a number lies beyond the last cut.
+    last_slice = F.least("slice", F.lit(len(by_start) - 1))
+    sliced = with_slice(texts, list(by_start)).withColumn("slice", last_slice)
+    runs = F.when(F.col("key").eqNullSafe(F.col("last_key")), F.col("runs")).otherwise(1)
+    dealt = F.when(runs > 1, F.pmod(F.xxhash64("id", "text"), runs)).otherwise(0)
+    return sliced.join(slices, "slice").select(*texts.columns, (F.col("run") + dealt).alias("run"))
 
 
 def pack_documents(
@@ -162,18 +182,19 @@ def pack_documents(
     32-bit numbers. Sequence ids rise with the numeric ``order_by``, by default the id, and skip
     ahead between runs. ``tokenizer_file`` need only exist where this function is called.
 
-    A null or empty text is just the end id; a long one spans sequences. Null keys come first, and
-    ties stay in one run, ordered by id and a hash of the text. Repeated rows are each packed.
-    Other columns are ignored, and no rows give no rows.
+    A null or empty text is just the end id; a long one spans sequences. Null keys come first.
+    Ties that fill several runs are dealt over them by a hash, and within a run they are ordered by
+    id and a hash of the text. Repeated rows are each packed. Other columns are ignored, and no
+    rows give no rows.
     """
     texts = docs.select(
         F.col(order_by or id_col).alias("key"),
         F.col(id_col).alias("id"),
         F.make_valid_utf8(text_or_empty(text_col)).cast("binary").alias("text"),
     )
-    runs = with_slice(texts, _run_starts(texts, run_bytes))
-    in_turn = runs.repartitionById(task_count(docs.sparkSession), F.col("slice").cast("int"))
-    ordered = in_turn.sortWithinPartitions("key", "id", F.xxhash64("text"))
+    runs = in_runs(texts, run_bytes)
+    in_turn = runs.repartitionById(task_count(docs.sparkSession), F.col("run").cast("int"))
+    ordered = in_turn.sortWithinPartitions("run", "key", "id", F.xxhash64("text"))
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {numbers}, ids binary"
