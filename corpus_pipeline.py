@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences with their token ids; each repeat is packed anew."""
-    pieces = pack_documents(docs, tokenizer_path(recipe.TOKENIZER_FILE), recipe.PACKING)
+    """The pieces of the training sequences with their token ids; repeats are packed apart."""
+    tokenizer_file = tokenizer_path(recipe.TOKENIZER_FILE)
+    pieces = pack_documents(docs, tokenizer_file, recipe.PACKING, repeats_apart=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

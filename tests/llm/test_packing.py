@@ -114,3 +114,13 @@ def test_extreme_keys_lose_no_document(key_type, keys):
     found = pieces.collect()
     assert sorted(piece.doc_id for piece in found) == list(range(70))
     assert len({(piece.sequence_id, piece.offset) for piece in found}) == 70
+
+
+def test_repeats_can_be_kept_out_of_each_others_sequences():
+    random, path = Random(5), tokenizer_path(TOKENIZER_FILE)
+    rows = [(no or None, prose(random, 30)) for no in range(60)]
+    laps = [*rows, *rows[::2], *rows[::4]]
+    packed = pack_documents(documents(laps), path, Packing(256), repeats_apart=True)
+    starts = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in starts] == [doc_id for doc_id, _ in laps]
+    assert len({(piece.sequence_id, piece.doc_id) for piece in starts}) == len(laps)

@@ -120,7 +120,15 @@ def _pack_stretch(
     )
 
 
-def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Batches:
+def _lap_by_lap(stretch: list[tuple]) -> list[tuple]:
+    """Every row once, then the second copies, and so on. Copies must arrive as neighbours."""
+    laps = [numbered for _, copies in groupby(stretch) for numbered in enumerate(copies)]
+    return [row for _, row in sorted(laps, key=itemgetter(0))]
+
+
+def _pack_runs(
+    definition: Broadcast, packing: Packing, repeats_apart: bool, batches: Batches
+) -> Batches:
     rows = (
         row
         for batch in batches
@@ -130,7 +138,8 @@ def _pack_runs(definition: Broadcast, packing: Packing, batches: Batches) -> Bat
         next_sequence = run * _SEQUENCES_PER_RUN
         tokenizer = shared_tokenizer(definition.value)
         for stretch in in_chunks(docs, _STRETCH_BYTES, lambda row: len(row[2]) + _ROW_BYTES):
-            pieces = _pack_stretch(stretch, tokenizer, packing, next_sequence)
+            in_order = _lap_by_lap(stretch) if repeats_apart else stretch
+            pieces = _pack_stretch(in_order, tokenizer, packing, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
@@ -174,6 +183,7 @@ def pack_documents(
     text_col: str = "text",
     order_by: str | None = None,
     run_bytes: int = RUN_BYTES,
+    repeats_apart: bool = False,
 ) -> DataFrame:
     """One row per piece of a document in a sequence; every token lies in exactly one piece.
 
@@ -184,8 +194,10 @@ def pack_documents(
 
     A null or empty text is just the end id; a long one spans sequences. Null keys come first.
     Ties that fill several runs are dealt over them by a hash, and within a run they are ordered by
-    id and a hash of the text. Repeated rows are each packed. Other columns are ignored, and no
-    rows give no rows.
+    id and a hash of the text. Repeated rows are each packed, as neighbours. With ``repeats_apart``
+    the further copies follow the few megabytes around them instead, so that a model can't predict
+    a document from its copy in the same sequence. Other columns are ignored, and no rows give no
+    rows.
     """
     texts = docs.select(
         F.col(order_by or id_col).alias("key"),
@@ -198,7 +210,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {numbers}, ids binary"
-    pieces = map_batches(ordered, partial(_pack_runs, definition, packing), schema)
+    pieces = map_batches(ordered, partial(_pack_runs, definition, packing, repeats_apart), schema)
     return pieces.withColumnRenamed("id", id_col)
 
 
