@@ -85,7 +85,7 @@ def test_purchases_move_and_withdraw_earlier_visits(arrive, run, committed):
 @both_sides_of_a_commit
 def test_a_repeated_batch_adds_no_spend(arrive, run, committed):
     arrive("shop_orders", order(5, "Card"), order(6, None, customer=2))
-    with stopped_at_commit(2, committed):
+    with stopped_at_commit(1, committed):
         run(stream_customer_profiles, "shop_orders")
     arrive("shop_orders", order(1, "Cash"))
     assert run(stream_customer_profiles, "shop_orders") == bag(
@@ -93,6 +93,21 @@ def test_a_repeated_batch_adds_no_spend(arrive, run, committed):
     )
 
 
+def test_a_batch_of_orders_writes_only_its_own_customers(spark, arrive, run, tmp_path):
+    arrive("shop_orders", order(5, "Card"), order(6, "Card"), order(7), order(8, customer=2))
+    run(stream_customer_profiles, "shop_orders")
+    # Cash draws level but was used later, then overtakes, and stays ahead of orders without one.
+    batches = [([order(9)], 4, "Card"), ([order(10)], 5, "Cash")]
+    batches.append(([order(seq, None) for seq in range(4)], 9, "Cash"))
+    for batch_id, (orders, count, preferred) in enumerate(batches, 1):
+        arrive("shop_orders", *orders)
+        expected = [(1, count, 10 * count, count, preferred), (2, 1, 10, 1, "Cash")]
+        assert run(stream_customer_profiles, "shop_orders") == bag(expected)
+        (written,) = tmp_path.glob(f"out/profiles/data/*{batch_tag(batch_id)}")
+        assert stored(written, "customer_id") == bag([(1,)])
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
+
+
 def test_late_orders_restate_their_period(spark, arrive, run, tmp_path):
     arrive("shop_orders", order(1, day="2024-03-31"), order(2, day="someday"))
     with stopped_at_commit(1, committed=True):
@@ -159,7 +174,7 @@ def test_no_stream_passes_over_a_file_for_its_name(run, tmp_path, job, tables, r
 
 def test_results_without_their_checkpoint_are_refused(spark, arrive, run, tmp_path):
     store = ProfileStore(spark, f"{tmp_path}/out")
-    store.merge_orders(frame("shop_orders", [order(1)]), batch_tag(0))
+    store.replace(frame("shop_orders", [order(1)]))
     arrive("shop_orders", order(2))
     with pytest.raises(RuntimeError, match="no checkpoint"):
         run(stream_customer_profiles, "shop_orders")

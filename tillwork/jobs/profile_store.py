@@ -21,6 +21,11 @@ _TALLIES = (
 )
 
 
+def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table ``profiles`` below ``folder``, with one row per customer."""
+    return KeyedTable(spark, f"{folder}/profiles", _PROFILES, ["customer_id"])
+
+
 class ProfileStore:
     """The table ``profiles``, and beside it the ``tallies`` per payment method it is made from.
 
@@ -31,17 +36,13 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tallies = KeyedTable(spark, f"{folder}/tallies", _TALLIES, TALLY_KEYS)
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILES, ["customer_id"])
+        self.profiles = profile_table(spark, folder)
 
     def replace(self, orders: DataFrame) -> None:
         """Start over from orders that have a ``seq``."""
         self.tallies.replace(_sequenced_tallies(orders))
         self.profiles.replace(profiles_from_tallies(self.tallies.read()))
 
-    def merge_orders(self, orders: DataFrame, tag: str) -> None:
-        """Add orders that have a ``seq``, in any order, unless ``tag`` was merged before."""
-        self._merge(_sequenced_tallies(orders), tag)
-
     def merge_export(self, orders: DataFrame, tag: str) -> None:
         """Add the decoded orders of an export, unless ``tag`` was merged before."""
         seen = F.col("first_seen")

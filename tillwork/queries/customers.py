@@ -87,7 +87,7 @@ def customer_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer profiles after all orders have streamed in, out of order."""
     feed = replay_table(read_table(spark, data_dir, "shop_orders"))
     output_folder = scratch_folder(spark, "profile-stream")
-    stored = stream_customer_profiles(spark, feed.folder, output_folder, feed.files_per_batch)
+    stored = stream_customer_profiles(spark, feed.folder, output_folder, **feed.sizing)
     return money_as_double(stored)
 
 

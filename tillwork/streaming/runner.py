@@ -74,13 +74,15 @@ def run(
     interval: str | None,
     state_partitions: int | None = None,
     side_outputs: Sequence[str] = (),
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Run the ``writers`` side by side; each is named after its folder in ``output_folder``.
 
     Without an ``interval`` they take in the files that are there and stop. With one, such as
     ``"5 minutes"``, they keep polling. If one fails, the others are stopped too. The first run
     fixes the number of ``state_partitions``, by default the session's shuffle partitions, and
-    keeps state in RocksDB unless the session has chosen a store.
+    keeps state in RocksDB unless the session has chosen a store. ``settings`` hold for these
+    queries alone.
 
     Results or ``side_outputs`` without their checkpoint are refused, and so is a watched file that
     Spark would skip for its name.
@@ -97,12 +99,12 @@ def run(
 
     next_check = check_watched()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = state_partitions or shuffle_partitions(spark)
+    state = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
+    state["spark.sql.shuffle.partitions"] = state_partitions or shuffle_partitions(spark)
     with ExitStack() as started:
         running = []
         with ExitStack() as changed:
-            for key, value in settings.items():
+            for key, value in {**state, **(settings or {})}.items():
                 changed.enter_context(temporary_setting(spark, key, value))
             for name, writer in writers.items():
                 location = checkpoints[name]

@@ -3,18 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.basics import most_frequent
 from tillwork.functions.dates import periods_of
-from tillwork.jobs.profile_store import ProfileStore
-from tillwork.operators.orders import AMOUNTS, dated_orders, revenue_measures, undated_orders
+from tillwork.jobs.profile_store import profile_table
+from tillwork.operators.customers import SPEND, TALLY_KEYS
+from tillwork.operators.orders import (
+    AMOUNTS,
+    customer_orders,
+    dated_orders,
+    revenue_measures,
+    spend_measures,
+    undated_orders,
+)
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
-from tillwork.streaming.runner import append_to, batch_tag, run, upsert_into, watch_table
+from tillwork.streaming.runner import append_to, run, upsert_into, watch_table
 
 _PERIODS = (
     "grain string, label string, order_count bigint, "
     "revenue decimal(28,2), addon_revenue decimal(28,2)"
 )
 
+# Spark refuses an aggregate over updated totals unless told otherwise, as it can't retract the
+# outdated ones. That would spoil a sum, but not a maximum.
+_ALLOW_CHAIN = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+
+def _running_profiles(orders: DataFrame) -> DataFrame:
+    """Profiles from two aggregates in the state store, so a batch reads only its own customers.
+
+    The first keeps a tally per customer and method, and one over all methods. The second sees each
+    new version of a tally. Counts only grow, so taking maxima makes outdated versions harmless.
+    """
+    tallies = (
+        customer_orders(orders)
+        .groupingSets([list(TALLY_KEYS), ["customer_id"]], *TALLY_KEYS)
+        .agg(*spend_measures(), F.min("seq").alias("first_seen"))
+    )
+    preferred = most_frequent(F.col("payment_method"), F.col("order_count"), F.col("first_seen"))
+    return tallies.groupBy("customer_id").agg(
+        *(F.max_by(name, "order_count").alias(name) for name in SPEND),
+        preferred.alias("preferred_payment"),
+    )
+
 
 def stream_customer_profiles(
     spark: SparkSession,
@@ -22,23 +53,19 @@ def stream_customer_profiles(
     output_folder: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each customer's spend and preferred payment method current as orders arrive.
 
-    Writes ``profiles`` and ``tallies``; each batch rewrites only its own customers.
+    Writes ``profiles``; each batch rewrites only its own customers and looks nothing up there.
     """
     require_apart(spark, output_folder, watched_folder)
-    store = ProfileStore(spark, output_folder)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_orders(batch, batch_tag(batch_id))
-
-    orders = watch_table(spark, watched_folder, "shop_orders", files_per_batch).select(
-        "seq", "customer_id", "order_status", "payment_method", *AMOUNTS
-    )
-    writers = {"profiles": orders.writeStream.foreachBatch(merge)}
-    run(spark, writers, [watched_folder], output_folder, interval, side_outputs=["tallies"])
-    return store.profiles.read()
+    profiles = profile_table(spark, output_folder)
+    orders = watch_table(spark, watched_folder, "shop_orders", files_per_batch)
+    writers = {"profiles": upsert_into(_running_profiles(orders), profiles)}
+    watched = [watched_folder]
+    run(spark, writers, watched, output_folder, interval, state_partitions, settings=_ALLOW_CHAIN)
+    return profiles.read()
 
 
 def stream_period_revenue(
