@@ -1,5 +1,7 @@
 """Upserts, history and recovery of stored tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,20 @@ def test_merging_layers_keeps_rows_and_tags(reopen, monkeypatch):
     assert unused and not any(folder in file for folder in unused for file in read_files)
 
 
+def test_the_table_needs_none_of_its_expired_markers(reopen, monkeypatch, tmp_path):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    reopen().replace(rows(gone=1, kept=1))
+    reopen().upsert(rows(gone=0), "deletion", delete_if=F.col("value") == 0)
+    for no in range(8):
+        reopen().upsert(rows(last=no), str(no))
+        for marker in reopen().expired_markers(keep=3):
+            Path(marker).unlink()
+            assert contents(reopen()) == {"kept": 1, "last": no}
+    assert len(list(tmp_path.glob("table/commits/0*"))) <= 3 + 2
+    assert reopen().tags[-2:] == ["6", "7"]
+    assert contents(reopen(), before="7") == {"kept": 1, "last": 6}
+
+
 def test_replacing_forgets_the_applied_tags(reopen):
     reopen().upsert(rows(a=1), "delivery")
     reopen().replace(rows(b=2))

@@ -115,6 +115,21 @@ class KeyedTable:
         stored = list_names(self._spark, f"{self._folder}/data")
         return [self._data(name) for name in stored if name not in needed]
 
+    def expired_markers(self, keep: int) -> list[str]:
+        """Markers of merged writes before the last ``keep``, for a retention policy to remove.
+
+        Remove them in the order given. The rows stay as they are and the table opens faster, but
+        the tags of those writes are forgotten, so ``keep`` must span all that may be repeated.
+        """
+        if keep < 1:
+            raise ValueError("At least the last write must be remembered")
+        needed = self._layers()
+        expired = [commit for commit in self._commits[:-keep] if commit not in needed]
+        return [self._marker(commit.name) for commit in expired]
+
+    def _marker(self, name: str) -> str:
+        return f"{self._folder}/commits/{name}"
+
     def _data(self, name: str) -> str:
         return f"{self._folder}/data/{name}"
 
@@ -167,7 +182,7 @@ class KeyedTable:
         columns["_version"] = F.lit(version).cast("long")
         columns["_deleted"] = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         rows.withColumns(columns).write.parquet(self._data(name))
-        create_marker(self._spark, f"{self._folder}/commits/{name}")
+        create_marker(self._spark, self._marker(name))
         self._commits.append(_Commit.parse(name))
 
 
