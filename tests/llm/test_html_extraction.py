@@ -48,6 +48,34 @@ TEMPLATES = {
         "<section><p>{one}</section><section><p>{two}</section></div>"
         "<div class='sideBar'>{other}</div><div hidden>{other}</div></div></form>"
     ),
+    "nested": (
+        "<article><h1>{title}</h1><p>{one}</p><p>{two}</p>"
+        "<article><p>{other}</p></article><article><p>{other} {other}</p></article></article>"
+    ),
+    "doubled": "<article><article><h2>{title}</h2><p>{one}</p><p>{two}</p></article></article>",
+    "labelled": (
+        "<article aria-label='Social notice'><h1>{title}</h1><p>{one}</p>"
+        "<div aria-label='Advertisement'>{other}</div><div class='werbung'>{other}</div>"
+        "<p>{two}</p><div itemprop='comment'><p>{other}</p></div></article>"
+    ),
+    "misleading": (
+        "<nav>Home</nav><article class='post comments-open'><h1>{title}</h1>"
+        "<div itemprop='articleBody' class='share-target'><p>{one}</p><p>{two}</p></div></article>"
+        "<div id='comments'><p>{other}</p><p>{other} {other} {other}</p></div>"
+    ),
+    "outweighed": (
+        "<div class='layout sidebar-left'><h1>{title}</h1><p>{one}</p><p>{two}</p></div>"
+        "<div id='comments'><p>{other}</p><p>{other} {other} {other}</p></div>"
+    ),
+    "interrupted": (
+        "<div class='t'>Cookies are used here.</div><div class='m'><h1>{title}</h1>"
+        "<div class='x'><p>{one}</p></div><div class='y'><a href='/'>{other}</a></div>"
+        "<div class='x'><p>{two}</p></div></div>"
+    ),
+    "unclosed": (
+        "<div class='menu'><a href='/'>Home</div><a href='/top'/><svg/>"
+        "<article><h1>{title}</h1><p>{one}<p>{two}</article>"
+    ),
 }
 ODD_PAGES = {
     "null": (None, ""),
@@ -108,12 +136,21 @@ def unmarked_site(classes: bool, heading: str, comment: str):
         yield name, f"https://{name}.example/{no}", "".join(parts), "\n".join(lines)
 
 
+def site_with_an_empty_page():
+    """The last page has the site's unmarked template and nothing in it."""
+    *filled, (name, url, html, _) = site("gap", TEMPLATES["bare"], 8)
+    return [*filled, (name, url, re.sub("<h1>.*?(?=</div>)", "", html), "")]
+
+
 PAGES = [page for name, template in TEMPLATES.items() for page in site(name, template, 6)]
 PAGES += [*site("alone", TEMPLATES["semantic"], 1), *site("alone-too", TEMPLATES["wrapped"], 1)]
 UNMARKED = product([False, True], ["h1", "h2"], ["div", "li"])
 PAGES += [page for choices in UNMARKED for page in unmarked_site(*choices)]
 PAGES += [*site("copies", TEMPLATES["semantic"], 1)] * 3
 PAGES += [(name, f"x://{name}", *page) for name, page in ODD_PAGES.items()]
+PAGES += [*site_with_an_empty_page()]
+PAGES += [*site("mostly-copies", TEMPLATES["bare"], 4)]
+PAGES += [*site("mostly-copies", TEMPLATES["bare"], 1)] * 60
 PAGES += [("no url", None, *page[2:]) for page in site("no url", TEMPLATES["bare"], 3)]
 
 

@@ -38,7 +38,8 @@ _IMPLIED_ENDS = {
     "tr": (_names("tr"), _names("table")),
 }
 
-# Tags, ARIA roles and words in class names or ids that declare something beside the article.
+# Tags, ARIA roles and words in class names, ids or labels that declare something beside the
+# article. The last line of words is German, French and Spanish.
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
@@ -48,12 +49,16 @@ _FURNITURE_WORDS = _names(
     "comment comments consent cookie cookies copyright crumbs discussion disqus foot footer gdpr "
     "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo recommended related replies reply respond share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget"
+    "social sponsor sponsored subscribe toolbar topbar widget "
+    "anzeige kommentare werbung commentaires publicite anuncio comentarios publicidad"
 )
 
 # A header with one of these words, or inside the article, holds the title and is no furniture.
 _ARTICLE_WORDS = _names("article entry post story")
 
+# More text than a site's name and motto take.
+_MASTHEAD_CHARS = 200
+
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|no|with|is)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"\d{2,}")
@@ -107,8 +112,9 @@ def _is_hidden(attributes: dict) -> bool:
 
 def _role(tag: str, attributes: dict, names: str, in_article: bool) -> int:
     cues = {tag} & _FURNITURE_TAGS
-    if attributes:
+    if attributes and attributes.get("itemprop") != "articleBody":
         words = {word.lower() for word in _CLASS_WORD.findall(_STATE_CLASS.sub("", names))}
+        words |= {(attributes.get(name) or "").lower() for name in ("aria-label", "itemprop")}
         cues |= words & _FURNITURE_WORDS | {attributes.get("role")} & _FURNITURE_ROLES
         in_article |= not words.isdisjoint(_ARTICLE_WORDS)
     if in_article:
@@ -237,13 +243,27 @@ class PageOutline(HTMLParser):
             node.key = short_hash(step, self.nodes[node.parent].key)
 
     def _spread_furniture(self) -> None:
-        """All below furniture is furniture, unless it wraps the title or ``main`` and most text."""
+        """All below furniture is furniture, unless it wraps the title or ``main`` and most text.
+
+        On a page with no title outside furniture, the text of its other furniture, such as long
+        comments, doesn't count against a wrapper.
+        """
         chars = [node.chars - node.link_chars for node in self.nodes]
+        unmarked = chars.copy()
+        has_title = [node.role == TITLE for node in self.nodes]
         for node in self.nodes[:0:-1]:
             chars[node.parent] += chars[node.index]
             self.nodes[node.parent].marks_content |= node.marks_content
+            has_title[node.parent] |= has_title[node.index] and node.role != FURNITURE
+            if node.role != FURNITURE or node.marks_content:
+                unmarked[node.parent] += unmarked[node.index]
+
+        def has_most_text(index: int) -> bool:
+            outweighs_rest = unmarked[index] > max(unmarked[0] / 2, _MASTHEAD_CHARS)
+            return 2 * chars[index] > chars[0] or (outweighs_rest and not has_title[0])
+
         for node in self.nodes[1:]:
             if self.nodes[node.parent].role == FURNITURE:
                 node.role = FURNITURE
-            elif node.role == FURNITURE and node.marks_content and 2 * chars[node.index] > chars[0]:
+            elif node.role == FURNITURE and node.marks_content and has_most_text(node.index):
                 node.role = PLAIN

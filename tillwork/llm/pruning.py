@@ -31,6 +31,7 @@ class Branch:
     chars: float
     unlinked: float
     importance: float
+    is_fixed: bool
     children: list["Branch"] = field(default_factory=list)
     weight: float = 0.0
     text_nodes: int = 0
@@ -83,12 +84,24 @@ class Branch:
         has_sections = any((child.role, child.look) == (SECTION, best.look) for child in others)
         return PROSE in roles or {TITLE, STYLED_PROSE} <= roles or has_sections
 
+    def is_whole_article(self) -> bool:
+        """Whether it has a title and text of its own, so that articles inside it are comments."""
+        own = set().union(*(child.roles for child in self.children if ARTICLE not in child.roles))
+        return self.role == ARTICLE and TITLE in own and bool(own & _TEXT)
+
+
+def _is_bare_template(content: list[Branch], threshold: float) -> bool:
+    """Whether a page declares no article, and has only links and the fixed text of its site."""
+    texts = [branch for branch in content if branch.chars and branch.unlinked > threshold]
+    has_article = any(branch.role == ARTICLE and branch.text_nodes for branch in content)
+    return bool(texts) and all(branch.is_fixed for branch in texts) and not has_article
+
 
 def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     """Whether each node's own text stays; ``nodes`` have the first fields of ``Branch``.
 
-    Outside the main branch only a title just before it stays. Inside it, unimportant nodes go,
-    except for the unstyled paragraphs, lists and tables of the article itself.
+    Outside the main branch only a title just before it stays. Inside it, comments and unimportant
+    nodes go, except for the unstyled paragraphs, lists and tables of the article itself.
     """
     branches = [Branch(**node) for node in nodes]
     content = [branch for branch in branches if branch.role != FURNITURE]
@@ -97,11 +110,14 @@ def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
         branch.weigh(least)
         if branch.index and branch.text_nodes:
             branches[branch.parent].children.append(branch)
+    kept = [False] * len(branches)
+    if _is_bare_template(content, threshold):
+        return kept
     main = branches[0]
     while child := main.main_child():
         main = child
 
-    kept = [False] * len(branches)
+    is_whole = main.is_whole_article()
     is_prose = main.role == ARTICLE or any(c.role == PROSE and c.roles for c in main.children)
     inside = [(main, False)]
     while inside:
@@ -113,6 +129,7 @@ def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
         inside += [
             (child, hands_on and child.role in (PROSE, TITLE, SECTION, CELLS))
             for child in branch.children
+            if not (is_whole and child.role == ARTICLE and TITLE not in child.roles)
         ]
     titles = [one for one in content if one.role == TITLE and one.roles and one.index < main.index]
     if titles and TITLE not in main.roles:

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from tillwork.llm.batches import Batches, map_batches, values
 from tillwork.llm.frames import store, text_or_empty, utf8
-from tillwork.llm.page_outline import PageOutline, short_hash
-from tillwork.llm.pruning import kept_nodes
+from tillwork.llm.page_outline import FURNITURE, PageOutline, short_hash
+from tillwork.llm.pruning import TEMPLATE_PAGES, kept_nodes
 from tillwork.llm.urls import url_host
 from tillwork.plans.joins import broadcast_if_small
 
@@ -34,6 +34,7 @@ _FEATURE_FIELDS = ("key", "hash", "chars")
 _OUTLINE = pa.schema(
     [
         ("layout", pa.int64()),
+        ("version", pa.int64()),
         ("nodes", pa.list_(pa.struct([(name, pa.int64()) for name in _NODE_FIELDS]))),
         ("features", pa.list_(pa.struct([(name, pa.int64()) for name in _FEATURE_FIELDS]))),
         ("blocks", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())]))),
@@ -49,11 +50,18 @@ def _feature(text: str) -> int:
     return short_hash(letters if 2 * len(letters) > len(whole) else whole)
 
 
+def _version(page: PageOutline, features: list[tuple]) -> int:
+    """One bit, the same for pages that differ only in their furniture and links."""
+    own = {n.key for n in page.nodes if n.role != FURNITURE and n.chars > 2 * n.link_chars}
+    return 1 << sum(text_hash for key, text_hash, _ in features if key in own) % 63
+
+
 def _outline(host: str, html: bytes) -> tuple:
     page = PageOutline(host, html.decode(errors="replace"))
     nodes = list(map(attrgetter(*_NODE_FIELDS), page.nodes))
     features = [(page.nodes[node].key, _feature(text), len(text)) for node, text in page.blocks]
-    return short_hash(repr([(n.key, n.role) for n in page.nodes])), nodes, features, page.blocks
+    layout = short_hash(repr([(n.key, n.role) for n in page.nodes]))
+    return layout, _version(page, features), nodes, features, page.blocks
 
 
 def _read_pages(batches: Batches) -> Batches:
@@ -67,14 +75,17 @@ def _read_pages(batches: Batches) -> Batches:
 def site_style_tree(outlines: DataFrame) -> DataFrame:
     """Per node ``key``: its ``importance`` from 0 to 1, its pages, and its means per page.
 
-    Entropies are to the base of the number of pages that have the node; one page gives 1.
+    Entropies are to the base of the number of pages that have the node; one page gives 1. A node
+    ``is_fixed`` if its content has no entropy at all, although several of its pages differ.
     """
+    versions = F.bit_or("version").alias("version")
     styles = (
-        outlines.select(F.inline("nodes"))
+        outlines.select("version", F.inline("nodes"))
         .groupBy("key", "style")
-        .agg(F.count("*").alias("pages"), *(F.sum(n).alias(n) for n in _COUNT_FIELDS))
+        .agg(versions, F.count("*").alias("pages"), *(F.sum(n).alias(n) for n in _COUNT_FIELDS))
         .groupBy("key")
         .agg(
+            versions,
             *(F.sum(name).alias(name) for name in ("pages", *_COUNT_FIELDS)),
             (F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")).alias("style_repeats"),
         )
@@ -84,7 +95,10 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
         .groupBy("key", "hash")
         .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
         .groupBy("key")
-        .agg((F.sum(F.col("chars") * F.log("pages")) / F.sum("chars")).alias("content_repeats"))
+        .agg(
+            (F.sum(F.col("chars") * F.log("pages")) / F.sum("chars")).alias("content_repeats"),
+            F.min("pages").alias("rarest"),
+        )
     )
 
     def entropy(repeats: str) -> Column:
@@ -96,12 +110,14 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     # The floor keeps lengths and links meaningful on a host whose pages are all copies. Rounding
     # hides the order in which the logarithms were added up.
     importance = F.round(F.greatest(varied, F.lit(0.01)) * unlinked, 6)
+    is_fixed = (F.col("rarest") >= F.col("pages")) & (F.bit_count("version") >= TEMPLATE_PAGES)
     return styles.join(contents, "key", "left").select(
         "key",
         "pages",
         *((F.col(name) / F.col("pages")).alias(name) for name in ("elements", "chars")),
         unlinked.alias("unlinked"),
         importance.alias("importance"),
+        is_fixed.eqNullSafe(True).alias("is_fixed"),
     )
 
 
@@ -124,10 +140,10 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and ``<br>`` ends
     a block. Broken markup is read leniently, and pages of any length or depth are read whole.
 
-    Null or empty HTML, or a page without an article, gives an empty text. Pages without a host
-    count as one site. A page alone on its host, or among copies of itself, is judged by its markup
-    and lengths. Repeated rows are all returned and ids may be null. Other columns are ignored, and
-    no rows give no rows.
+    Null or empty HTML, or a page with nothing but its site's template, gives an empty text. Pages
+    without a host count as one site. A page alone on its host, or among copies of itself, is
+    judged by its markup and lengths. Repeated rows are all returned and ids may be null. Other
+    columns are ignored, and no rows give no rows.
     """
     raw = pages.select(
         F.struct(id_col, url_col).alias("id"),
