@@ -100,6 +100,18 @@ def test_a_key_with_a_third_of_the_rows_fills_several_runs(spark):
     assert keys == sorted(keys)
 
 
+def test_a_row_repeated_very_often_is_counted_and_fills_several_runs():
+    rows = [(no, f"Text {no}.") for no in range(600)] + [(300, "Once more.")] * 301
+    rows += [(None, None)] * 1500
+    packed = pack_documents(documents(rows), tokenizer_path(TOKENIZER_FILE), run_bytes=300)
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces] == [None] * 1500 + sorted([*range(600), *[300] * 301])
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
+    runs = bag((piece.doc_id, piece.sequence_id >> 32) for piece in pieces)
+    assert max(runs.values()) <= 400
+    assert max(count for (doc_id, _), count in runs.items() if doc_id) <= 40
+
+
 @pytest.mark.parametrize(
     "key_type, keys",
     [

@@ -6,9 +6,10 @@ megabytes, which are packed independently and each optimally.
 """
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, repeat
 from math import inf, isfinite
 from operator import itemgetter
 from pathlib import Path
@@ -126,14 +127,16 @@ def _lap_by_lap(stretch: list[tuple]) -> list[tuple]:
     return [row for _, row in sorted(laps, key=itemgetter(0))]
 
 
+def _with_copies(batch: pa.RecordBatch) -> Iterator[tuple]:
+    rows = zip(values(batch["run"]), batch["id"], values(batch["text"]), strict=True)
+    for row, copies in zip(rows, values(batch["copies"]), strict=True):
+        yield from repeat(row, copies)
+
+
 def _pack_runs(
     definition: Broadcast, packing: Packing, repeats_apart: bool, batches: Batches
 ) -> Batches:
-    rows = (
-        row
-        for batch in batches
-        for row in zip(values(batch["run"]), batch["id"], values(batch["text"]), strict=True)
-    )
+    rows = (row for batch in batches for row in _with_copies(batch))
     for run, docs in groupby(rows, itemgetter(0)):
         next_sequence = run * _SEQUENCES_PER_RUN
         tokenizer = shared_tokenizer(definition.value)
@@ -144,22 +147,38 @@ def _pack_runs(
             yield pieces
 
 
+def _dealt(hot: DataFrame) -> DataFrame:
+    """Spread rows over their key's ``runs``. Equal rows are counted, and the count is shared."""
+    copies, runs, turn = F.col("copies"), F.col("runs"), F.col("turn")
+    return (
+        hot.groupBy(*hot.drop("copies").columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, runs) - 1)))
+        .withColumn("run", F.col("run") + (F.pmod(F.xxhash64("id", "text"), runs) + turn) % runs)
+        .withColumn("copies", F.call_function("div", copies + runs - 1 - turn, runs))
+        .drop("turn")
+    )
+
+
 def in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     """Add a ``run`` that rises with ``key``. Runs follow from the data, not from its layout.
 
     A key that fills several runs is the last to begin in the first of them, and is dealt over all.
+    Each row stands for as many equal ones as its ``copies``.
     """
-    sizes = texts.groupBy("key").agg(F.sum(F.length("text") + 1).alias("size"))
+    sizes = texts.groupBy("key").agg(
+        F.sum(F.length("text") + 1).alias("size"), F.count("*").alias("rows")
+    )
     summed, total = with_prefix_sums(
         store(sizes, "text-sizes").withColumn("tie", F.xxhash64("key"))
     )
     share = max(total / min(max(total // run_bytes, 1), MAX_RUNS), 1)
     begun = summed.groupBy(F.floor(F.col("size_before") / share)).agg(
-        F.min("key").cast("double"), F.max("key"), F.max_by("size", "size_before")
+        F.min("key").cast("double"), F.max("key"), F.max_by(F.struct("size", "rows"), "size_before")
     )
     by_start = {
-        first_key if run else -inf: (run, last_key, max(int(last_size / share), 1))
-        for run, first_key, last_key, last_size in sorted(begun.collect())
+        first_key if run else -inf: (run, last_key, min(max(int(size / share), 1), rows))
+        for run, first_key, last_key, (size, rows) in sorted(begun.collect())
         if not run or isfinite(first_key)
     }
     slices = small_table(
@@ -171,8 +190,13 @@ def in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     last_slice = F.least("slice", F.lit(len(by_start) - 1))
     sliced = with_slice(texts, list(by_start)).withColumn("slice", last_slice)
     runs = F.when(F.col("key").eqNullSafe(F.col("last_key")), F.col("runs")).otherwise(1)
-    dealt = F.when(runs > 1, F.pmod(F.xxhash64("id", "text"), runs)).otherwise(0)
-    return sliced.join(slices, "slice").select(*texts.columns, (F.col("run") + dealt).alias("run"))
+    placed = sliced.join(slices, "slice").select(
+        *texts.columns, "run", runs.alias("runs"), F.lit(1).cast("long").alias("copies")
+    )
+    if any(count > 1 for *_, count in by_start.values()):
+        is_hot = F.col("runs") > 1
+        placed = placed.where(~is_hot).unionByName(_dealt(placed.where(is_hot)))
+    return placed.drop("runs")
 
 
 def pack_documents(
@@ -193,11 +217,11 @@ def pack_documents(
     ahead between runs. ``tokenizer_file`` need only exist where this function is called.
 
     A null or empty text is just the end id; a long one spans sequences. Null keys come first.
-    Ties that fill several runs are dealt over them by a hash, and within a run they are ordered by
-    id and a hash of the text. Repeated rows are each packed, as neighbours. With ``repeats_apart``
-    the further copies follow the few megabytes around them instead, so that a model can't predict
-    a document from its copy in the same sequence. Other columns are ignored, and no rows give no
-    rows.
+    Ties that fill several runs are dealt over them, even if the rows are all equal, and within a
+    run they are ordered by id and a hash of the text. Repeated rows are each packed, in one run as
+    neighbours. With ``repeats_apart`` the further copies follow the few megabytes around them
+    instead, so that a model can't predict a document from its copy in the same sequence. Other
+    columns are ignored, and no rows give no rows.
     """
     texts = docs.select(
         F.col(order_by or id_col).alias("key"),
