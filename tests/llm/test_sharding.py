@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tests.support import bag
@@ -44,6 +45,18 @@ def test_a_key_with_a_third_of_the_rows_is_summed_in_several_slices(spark):
     assert (total, found) == (6000, [(2 * no, no) for no in range(3000)])
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_overloads_no_task():
+    rows = [(no, "x" * (no % 9)) for no in range(0, 2000, 2)]
+    rows += [(501, "again")] * 1001 + [(None, None)] * 999
+    extras = {"tags": F.create_map(F.lit("a"), F.lit(1)), "zero": F.lit(-0.0)}
+    placed = assign_shards(documents(rows).withColumns(extras), 16)
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    places = bag((row.doc_id, row.text, row.size, row.shard, row.slot) for row in found)
+    assert places == bag(plain_shards(rows, 16))
+    assert {(row.tags["a"], str(row.zero)) for row in found} == {(1, "-0.0")}
+    assert max(bag([row.task] for row in found).values()) < len(rows) / 5
+
+
 def test_a_row_larger_than_a_share_leaves_shards_empty():
     rows = [(1, "a"), (2, "b" * 500_000), (3, "c")]
     placed = assign_shards(documents(rows), 5).select("doc_id", "shard", "slot")

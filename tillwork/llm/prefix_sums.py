@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.frames import small_table
-from tillwork.plans.skew import PIECES_PER_TASK, task_count
+from tillwork.plans.skew import PIECES_PER_TASK, spread, task_count
 
 # Bounds the slice totals, which are collected, added up and broadcast.
 MAX_SLICES = 50_000
@@ -16,6 +16,8 @@ MAX_SLICES = 50_000
 # Beyond this, different whole numbers can be the same double.
 _EXACT_DOUBLES = 2**53
 
+_COPIES_AT_ONCE = 100_000
+
 
 def _position() -> Column:
     return F.coalesce(F.col("key").cast("double"), F.lit(-inf))
@@ -51,12 +53,41 @@ def in_slices(rows: DataFrame) -> DataFrame:
     return with_slice(rows, cuts).withColumn("slice", F.col("slice") * slices + piece)
 
 
+def _continued(placed: DataFrame, copies: Column) -> DataFrame:
+    """Add to its slice's starting totals what precedes each row, which stands for ``copies``."""
+    in_slice = Window.partitionBy("task", "slice").orderBy("key", "tie")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amounts = {"size_before": F.col("size") * copies, "rows_before": copies}
+    return placed.withColumns(
+        {name: F.col(name) + F.sum(own).over(so_far) - own for name, own in amounts.items()}
+    )
+
+
+def _continued_by_count(placed: DataFrame) -> DataFrame:
+    """``_continued`` for equal rows, which no cut can part: count, sum, and copy in many tasks."""
+    copies, first, copy = F.col("copies"), F.col("first_copy"), F.col("copy")
+    counted = placed.groupBy(*placed.columns).agg(
+        F.first(F.struct(*placed.columns)).alias("one"), F.count("*").alias("copies")
+    )
+    pieces = PIECES_PER_TASK * task_count(placed.sparkSession)
+    step = F.least(F.ceil(copies / pieces), F.lit(_COPIES_AT_ONCE))
+    summed = _continued(counted.select("one.*", "copies"), copies)
+    stretches = summed.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    return (
+        spread(stretches, F.col("rows_before") + first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + step, copies) - 1)))
+        .withColumn("size_before", F.col("size_before") + copy * F.col("size"))
+        .withColumn("rows_before", F.col("rows_before") + copy)
+        .select(*placed.columns)
+    )
+
+
 def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add ``size_before`` and ``rows_before`` in order of ``key`` and ``tie``; give the total too.
 
     Each slice is summed where it is read, and its rows continue from the totals of the slices
-    before it. Each task gets an even share of neighbouring slices. The result doesn't depend on
-    where they are cut.
+    before it. Each task gets an even share of neighbouring slices; a slice that is too long for
+    one has its repeated rows counted first. The result doesn't depend on where they are cut.
     """
     sliced = in_slices(rows)
     totals = sliced.groupBy("slice").agg(F.sum("size"), F.count("*")).collect()
@@ -70,11 +101,10 @@ def with_prefix_sums(rows: DataFrame) -> tuple[DataFrame, int]:
 
     tasks = task_count(rows.sparkSession)
     task = (F.col("size_before") / (size + 1) * tasks).cast("int")
-    placed = sliced.join(offsets, "slice").withColumn("task", task).repartitionById(tasks, "task")
-    in_slice = Window.partitionBy("task", "slice").orderBy("key", "tie")
-    so_far = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = {
-        "size_before": F.col("size_before") + so_far - F.col("size"),
-        "rows_before": F.col("rows_before") + F.row_number().over(in_slice) - 1,
-    }
-    return placed.withColumns(running).drop("task", "slice"), size
+    placed = sliced.join(offsets, "slice").withColumn("task", task)
+    crowded = [number for number, _, slice_count in totals if slice_count > count / tasks + 1]
+    is_crowded = F.col("slice").isin(crowded)
+    summed = _continued(placed.where(~is_crowded).repartitionById(tasks, "task"), F.lit(1))
+    if crowded:
+        summed = summed.unionByName(_continued_by_count(placed.where(is_crowded)))
+    return summed.drop("task", "slice"), size
