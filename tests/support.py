@@ -127,3 +127,17 @@ def stopped_at_commit(number: int, committed: bool = False):
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run():
+    """Give a list that, after the block, holds Spark's counters for each stage that ran in it."""
+    context = SparkSession.active().sparkContext._jsc.sc()
+    scheduler, stages = context.dagScheduler(), []
+    first_job = scheduler.numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, range(first_job, scheduler.numTotalJobs()))
+    planned = sorted({stage_id for job in jobs for stage_id in job.get().stageIds()})
+    attempts = map(context.statusStore().lastStageAttempt, planned)
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]

@@ -1,11 +1,15 @@
 """Next purchases, abandoned visits and category versions, worked out by hand."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, frame, save_table, stored
+from tests.support import bag, frame, save_table, save_tables, sql_rows, stages_run, stored
 from tillwork.operators.timeline import HOUR_MICROS, category_history, lookup_as_of, timed_funnel
+from tillwork.plans.skew import find_hot_keys
+from tillwork.queries.timeline import PURCHASE_HISTORY_JOB_SQL, purchase_history_job
 from tillwork.streaming import abandoned
 
 
@@ -57,3 +61,36 @@ def test_a_category_that_comes_back_is_a_new_version():
         [(1, "tea", 0, 20, 2), (2, None, 20, 40, 2), (3, "", 40, 50, 1), (4, "tea", 50, None, 1)]
     )
     assert bag(lookup_as_of(history, 20)) == bag([("", None)])
+
+
+@pytest.mark.parametrize("other_users", [0, 2000])
+def test_odd_purchases_give_a_hot_and_an_ordinary_user_the_same_versions(other_users):
+    bought = [(None, "tea"), (1, "tea"), (2, None), (2, None), (3, None), (4, ""), (5, "tea")]
+    rows = [(seq, "", category) for seq, category in bought] + [(5, "", "tea"), (6, None, "x")]
+    purchases = frame("purchases", rows + [(no, str(no), "tea") for no in range(other_users)])
+    hot = purchases.where(find_hot_keys(purchases, "user_id").is_hot())
+    assert hot.where("user_id = ''").isEmpty() == bool(other_users)
+    spans = [(1, "tea", None, 2, 2), (2, None, 2, 4, 3), (3, "", 4, 5, 1), (4, "tea", 5, None, 2)]
+    assert bag(category_history(purchases)) == bag(
+        [("", *span) for span in spans]
+        + [(str(no), 1, "tea", no, None, 1) for no in range(other_users)]
+    )
+
+
+@pytest.mark.parametrize("hot_rows", [0, 6000])
+def test_only_a_hot_history_is_shuffled_more_than_once(spark, tmp_path, no_broadcast, hot_rows):
+    users = [str(no % 1000) for no in range(12_000)] + ["robot"] * hot_rows
+    rows = [(seq, user, ("tea", "", None)[seq % 7 // 3]) for seq, user in enumerate(users)]
+    data_dir = save_tables(tmp_path, {"purchases": rows})
+    with stages_run() as stages:
+        history = purchase_history_job(spark, data_dir)
+    assert bag(history) == bag(sql_rows(data_dir, PURCHASE_HISTORY_JOB_SQL))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 12_000 + 8 * hot_rows
+
+
+def test_the_versions_of_a_hot_user_are_shared_by_many_tasks(no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = [(seq, str(seq) if seq % 2 else "robot", str(seq)) for seq in range(8000)]
+    tasks = bag(category_history(frame("purchases", rows)).select(F.spark_partition_id(), "*"))
+    sizes = Counter(task for task, *_ in tasks)
+    assert sizes.total() == 8000 and max(sizes.values()) < 8000 / 4

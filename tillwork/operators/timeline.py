purchase_history_job: shuffle ordinary users' purchases once

Symptom: Building the purchase history shuffled 226 MB for 8 MB of purchases.
Evidence: Every user took the path meant for very large ones: two range sorts and six sort-merge joins, only to number rows and find their neighbours.
Fix: Find the hot users first. All others get their versions from one window per user; hot users keep the ranked path, so they still spread over all tasks.
Effect: at 1 GB of input CPU 598 -> 283 s, shuffle 2.39 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.31 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1640 -> 582 s, shuffle 13.69 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.83 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 529 -> 320 s, shuffle 2.39 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.31 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -1,9 +1,12 @@
 """Visits and purchases in time order: what each visit leads to, and what a category replaced."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.ordering import Ranking
+from tillwork.plans.scratch import checkpoint
 from tillwork.plans.skew import find_hot_keys
 
 VISIT_TYPES = ("view", "click")
@@ -71,22 +74,24 @@ def timed_funnel(events: DataFrame) -> DataFrame:
 def category_history(purchases: DataFrame) -> DataFrame:
     """Each run of a user's purchases in one category, and the span of ``seq`` in which it held.
 
-    Neighbours meet by their numbers within the user, so a hot user spreads over all tasks.
+    An ordinary user's purchases are shuffled once, into a window. A hot user's meet their
+    neighbours by number instead, which takes more shuffles but spreads them over all tasks.
     """
     known = purchases.where(F.col("user_id").isNotNull()).select("user_id", "seq", "category")
-    numbered = Ranking(known, ["seq"], within=["user_id"]).numbered()
-    row_no, place = F.col("row_no"), ["user_id", "row_no"]
-    before = numbered.select("user_id", row_no + 1, "category").toDF(*place, "previous")
+    is_hot = find_hot_keys(known, "user_id").is_hot()
+    ordinary = _versions(known.where(~is_hot), _neighbour_in_window)
+    return ordinary.unionByName(_versions(known.where(is_hot), _neighbour_by_number))
+
+
+def _versions(purchases: DataFrame, with_neighbour: Callable[..., DataFrame]) -> DataFrame:
+    """A version starts where the category changes, and ends where the next one starts."""
+    row_no = F.col("row_no")
     starts = (
-        numbered.join(before, place, "left")
+        with_neighbour(purchases, -1, previous="category")
         .where((row_no == 1) | ~F.col("category").eqNullSafe(F.col("previous")))
         .select("user_id", "category", "seq", (F.col("group_total") - row_no + 1).alias("to_come"))
     )
-    versions = Ranking(starts, ["seq"], within=["user_id"]).numbered()
-    after = versions.select("user_id", row_no - 1, "seq", "to_come").toDF(
-        *place, "valid_to", "later"
-    )
-    return versions.join(after, place, "left").select(
+    return with_neighbour(starts, 1, valid_to="seq", later="to_come").select(
         "user_id",
         row_no.alias("version_no"),
         "category",
@@ -96,6 +101,26 @@ def category_history(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _neighbour_in_window(rows: DataFrame, step: int, **copied: str) -> DataFrame:
+    """Add ``row_no``, ``group_total`` and columns ``copied`` from the user's row ``step`` ahead."""
+    history = Window.partitionBy("user_id").orderBy("seq")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        F.row_number().over(history).cast("long").alias("row_no"),
+        F.count("*").over(whole).alias("group_total"),
+        *(F.lead(column, step).over(history).alias(name) for name, column in copied.items()),
+    )
+
+
+def _neighbour_by_number(rows: DataFrame, step: int, **copied: str) -> DataFrame:
+    """Like ``_neighbour_in_window``, for users with more rows than one task should get."""
+    numbered = Ranking(checkpoint(rows), ["seq"], within=["user_id"]).numbered()
+    place = ["user_id", "row_no"]
+    neighbours = numbered.select("user_id", F.col("row_no") - step, *copied.values())
+    return numbered.join(neighbours.toDF(*place, *copied), place, "left")
+
+
 def lookup_as_of(history: DataFrame, seq: int) -> DataFrame:
     """The purchase lookup as it was just after ``seq``, from a ``category_history``."""
     still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > seq)
