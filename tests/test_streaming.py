@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support import bag, frame, save_files, save_table, stopped_at_commit, stored
+from tests.support import bag, frame, save_files, save_table, stages_run, stopped_at_commit, stored
 from tillwork.jobs.profile_store import ProfileStore
 from tillwork.streaming import funnel
 from tillwork.streaming.funnel_counts import stream_funnel_counts
@@ -190,3 +190,33 @@ def test_one_visit_writes_one_activity_row_and_one_count(arrive, run, tmp_path):
     for table in ("activity", "counts"):
         (written,) = tmp_path.glob(f"out/{table}/data/*{batch_tag(1)}")
         assert stored(written, "source", "visit_count") == bag([("link 7", 2)])
+
+
+def test_a_batch_reads_stored_visits_twice_and_its_own_changes_once(arrive, run):
+    def deliver(source, *purchases):
+        arrive("visits", *((seq, str(seq), source) for seq in range(5000)))
+        arrive("purchases", *purchases)
+        return run(stream_funnel_counts, "visits", "purchases")
+
+    deliver("ad", (1, "1", "tea"), (2, "2", "tea"))
+    with stages_run() as stages:
+        counts = deliver("mail", (3, "2", "cups"))
+    assert counts == bag((s, c, 1, 1) for s in ("ad", "mail") for c in ("tea", "cups"))
+    assert 5000 < sum(stage.inputRecords() for stage in stages) < 5 * 5000
+
+
+def test_odd_rows_count_once_after_a_stop_between_activity_and_counts(arrive, run, tmp_path):
+    tables = "visits", "purchases"
+    arrive("visits", (1, "", None), (1, "", None), (2, None, "ad"), (3, "a", "ad"), (4, "b", "ad"))
+    arrive("purchases", (1, "", " "), (1, "", " "), (2, None, "tea"), (3, "a", "tea"))
+    assert run(stream_funnel_counts, *tables) == bag([("", " ", 2, 1), ("ad", "tea", 1, 1)])
+
+    arrive("visits", (5, "", ""), (6, "a", "mail"), (7, "b", "ad"), (8, "c", "ad"))
+    arrive("purchases", (4, "a", None), (5, "b", "cups"), (5, "b", "cups"), (None, "c", "tea"))
+    with stopped_at_commit(1, committed=True):
+        run(stream_funnel_counts, *tables)
+    arrive("visits")
+    assert run(stream_funnel_counts, *tables) == bag([("", " ", 3, 1), ("ad", "cups", 2, 1)])
+    (written,) = tmp_path.glob(f"out/activity/data/*{batch_tag(1)}")
+    visited = [("", ""), ("a", "mail"), ("b", "ad"), ("c", "ad")]
+    assert stored(written, "user_id", "source") == bag(visited + [(user, None) for user in "abc"])

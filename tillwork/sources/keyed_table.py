@@ -167,8 +167,10 @@ class KeyedTable:
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), "_version").alias("newest")
-        return rows.groupBy(*self._keys).agg(newest).select("newest.*")
+        # The keys stay outside the struct, so that a reader's filter on them reaches the files.
+        values = [name for name in rows.columns if name not in self._keys]
+        newest = F.max_by(F.struct(*values), "_version").alias("newest")
+        return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self._schema.names)

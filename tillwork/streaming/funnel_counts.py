@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.basics import is_present, or_empty
 from tillwork.operators.orders import sums
 from tillwork.plans.joins import Lookup
-from tillwork.plans.scratch import cached
+from tillwork.plans.scratch import cached, checkpoint
 from tillwork.sources.folders import require_apart
 from tillwork.sources.keyed_table import KeyedTable
 from tillwork.streaming.runner import batch_tag, run, watch_table
@@ -46,10 +46,8 @@ def stream_funnel_counts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        if tag not in activity.tags:
-            _record_activity(batch, tag, activity)
         if tag not in counts.tags:
-            _update_counts(activity, tag, counts)
+            _apply_batch(batch, tag, activity, counts)
 
     writers = {"counts": events.writeStream.foreachBatch(apply)}
     watched = [visit_folder, purchase_folder]
@@ -57,33 +55,58 @@ def stream_funnel_counts(
     return counts.read()
 
 
-def _record_activity(events: DataFrame, tag: str, activity: KeyedTable) -> None:
-    """Rewrite the activity rows that the batch touches, each with its values from before."""
+def _is_visit() -> Column:
+    return F.col("source").isNotNull()
+
+
+def _apply_batch(events: DataFrame, tag: str, activity: KeyedTable, counts: KeyedTable) -> None:
+    """Write the batch's activity, unless a stopped run already has, and then its counts."""
     summary = events.groupBy("user_id", "source", "category").agg(
         *sums("visit_count"), F.max("seq").alias("seq")
     )
     with cached(summary):
-        stored = activity.read_matching(summary, "user_id", "source").withColumns(
-            {"old_count": F.col("visit_count"), "old_category": F.col("category")}
-        )
-        merged = (
-            stored.unionByName(summary, allowMissingColumns=True)
-            .groupBy("user_id", "source")
-            .agg(
-                *sums("visit_count", "old_count"),
-                F.max_by("category", "seq").alias("category"),
-                F.max("seq").alias("seq"),
-                F.max("old_category").alias("old_category"),
-            )
+        bought = checkpoint(_last_purchases(summary, tag, activity))
+        if tag not in activity.tags:
+            _record_activity(summary.where(_is_visit()), bought, tag, activity)
+    _update_counts(activity, bought, tag, counts)
+
+
+def _last_purchases(summary: DataFrame, tag: str, activity: KeyedTable) -> DataFrame:
+    """The last purchase of each of the batch's users, with their category from before the batch."""
+    stored = activity.read_matching(summary, "user_id", before=tag)
+    return (
+        stored.withColumn("old_category", F.col("category"))
+        .unionByName(summary.withColumn("bought_now", F.lit(True)), allowMissingColumns=True)
+        .where(~_is_visit())
+        .groupBy("user_id")
+        .agg(
+            F.max_by("category", "seq").alias("category"),
+            F.max("seq").alias("seq"),
+            F.max("old_category").alias("old_category"),
+            F.bool_or("bought_now").alias("bought_now"),
         )
-        activity.upsert(merged, tag)
+    )
+
+
+def _record_activity(visits: DataFrame, bought: DataFrame, tag: str, activity: KeyedTable) -> None:
+    """Rewrite the activity rows that the batch touches, each with its values from before.
+
+    Visits and purchases land in separate files, so a reader of one kind skips the other.
+    """
+    stored = activity.read_matching(visits, "user_id", "source").where(_is_visit())
+    visited = (
+        stored.withColumn("old_count", F.col("visit_count"))
+        .unionByName(visits, allowMissingColumns=True)
+        .groupBy("user_id", "source")
+        .agg(*sums("visit_count", "old_count"))
+    )
+    purchased = bought.where("bought_now").drop("bought_now")
+    activity.upsert(visited.unionByName(purchased, allowMissingColumns=True), tag)
 
 
-def _new_visits(activity: KeyedTable, tag: str) -> DataFrame:
-    """What the batch's visits add to the counts, under their users' categories from before it."""
-    visited = activity.changes(tag).where(F.col("source").isNotNull())
-    users = visited.withColumn("source", F.lit(None).cast("string"))
-    bought = activity.read_matching(users, "user_id", "source", before=tag)
+def _new_visits(activity: KeyedTable, bought: DataFrame, tag: str) -> DataFrame:
+    """What the batch's visits add to the counts, under their users' current categories."""
+    visited = activity.changes(tag).where(_is_visit())
     added = visited.select(
         "user_id",
         "source",
@@ -94,8 +117,8 @@ def _new_visits(activity: KeyedTable, tag: str) -> DataFrame:
     return categories.join(added, "inner", spread_by=["source"]).drop("user_id")
 
 
-def _moved_visits(activity: KeyedTable, tag: str) -> DataFrame:
-    """All visits of the users whose category changed: out of the old one and into the new."""
+def _moved_visits(activity: KeyedTable, bought: DataFrame, tag: str) -> DataFrame:
+    """Earlier visits of the users whose category changed: out of the old one and into the new."""
 
     def entry(sign: int, category: str) -> Column:
         return F.struct(
@@ -104,20 +127,20 @@ def _moved_visits(activity: KeyedTable, tag: str) -> DataFrame:
             F.lit(sign).alias("buyers"),
         )
 
-    moved = activity.changes(tag).where(~F.col("category").eqNullSafe(F.col("old_category")))
+    moved = bought.where(~F.col("category").eqNullSafe(F.col("old_category")))
     movers = Lookup(moved.select("user_id", "old_category", "category"), "user_id")
-    visited = activity.read_matching(movers.table, "user_id").where(F.col("source").isNotNull())
+    visited = activity.read_matching(movers.table, "user_id", before=tag).where(_is_visit())
     joined = movers.join(visited.drop("category"), "inner", spread_by=["source"])
     return joined.select(
         "source", F.inline(F.array(entry(-1, "old_category"), entry(1, "category")))
     )
 
 
-def _update_counts(activity: KeyedTable, tag: str, counts: KeyedTable) -> None:
+def _update_counts(activity: KeyedTable, bought: DataFrame, tag: str, counts: KeyedTable) -> None:
     """Rewrite the pairs whose counts the batch changes, and only those."""
     changes = (
-        _new_visits(activity, tag)
-        .unionByName(_moved_visits(activity, tag))
+        _new_visits(activity, bought, tag)
+        .unionByName(_moved_visits(activity, bought, tag))
         .where(is_present(F.col("category")))
         .groupBy(*_PAIR)
         .agg(*sums("visit_count", "buyers"))
