branch_orders_job: find headers and open quotes in one scan

Symptom: Combining the branch exports read every CSV file five times.
Evidence: Two of the scans, 643,422 lines each, only picked out a few lines: one the headers, the other those that open or close a quoted field.
Fix: Pick both in one scan, keeping only the headers' text, and hand the quote lines to join_quoted_lines. The raw lines are still neither cached nor shuffled as a whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 731 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.60 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3113 -> 2166 s, shuffle 7.42 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 26.01 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 845 -> 696 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.60 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -77,19 +77,24 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
     return rows.fillna("")
 
 
-def join_quoted_lines(lines: DataFrame, line_end: str = "\n") -> DataFrame:
+def join_quoted_lines(
+    lines: DataFrame, line_end: str = "\n", edges: DataFrame | None = None
+) -> DataFrame:
     """Make one ``line`` of the numbered lines of each record; it has the number of the first.
 
     In a file, lines with an odd number of quotes open and close a field by turns. Only they and
     the lines between them are shuffled, so files stay splittable. A field that is never closed
-    is left as it is.
+    is left as it is. A caller that has already checkpointed the ``file_name`` and ``line_no`` of
+    those odd lines saves a scan by passing them as ``edges``.
     """
-    edges = lines.where(has_odd_quotes(F.col("line"))).select("file_name", "line_no")
+    if edges is None:
+        odd = lines.where(has_odd_quotes(F.col("line")))
+        edges = checkpoint(odd.select("file_name", "line_no"))
     first, last = F.min("line_no"), F.max("line_no")
     stray = F.raise_error(F.format_string("%s, line %d: a quote stays open", "file_name", first))
     spanned = F.when(last - first < MAX_RECORD_LINES, F.sequence(first, last)).otherwise(stray)
     members = (
-        Ranking(checkpoint(edges), ["line_no"], within=["file_name"])
+        Ranking(edges, ["line_no"], within=["file_name"])
         .numbered()
         .groupBy("file_name", F.ceil(F.col("row_no") / 2))
         .agg(first.alias("first_line"), spanned.alias("spanned"))
